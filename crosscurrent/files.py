@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is not a folder."""
     system, location = _locate(spark, path)
@@ -18,7 +26,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
+    """The sorted names directly inside ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
@@ -31,7 +39,18 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a scratch file or folder that the caller made earlier in the same run."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)
+class OwnFolder:
+    """A new folder with a random name. Nothing else is ever removed by this library."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written to it."""
+        self._system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._system.deleteOnExit(self._location)

@@ -1,5 +1 @@
-"""Small building blocks for the operators.
-
-``numbers``, ``dates`` and ``text`` take and return Spark SQL expressions as text, ready for
-``selectExpr``, ``where`` or ``expr``. ``frames`` applies such expressions to DataFrames by name.
-"""
+"""Small building blocks for the operators, all made of Spark's built-in functions."""

@@ -1,80 +1,79 @@
-"""SQL expressions for days and times. All of them work in UTC, whatever the session's zone."""
+"""Column functions for days and times. All of them work in UTC, whatever the session's zone."""
 
 from __future__ import annotations
 
-from crosscurrent.functions.text import literal
-from crosscurrent.period import Period
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 QUARTER_HOUR = 900
 HALF_HOUR = 1_800
 DAY = 86_400
 
-_ISO_DATE = literal(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z")
+_ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
-def within(day: str, period: Period) -> str:
-    """Whether the date ``day`` lies in ``period``."""
-    return f"({day} >= DATE '{period.start}' AND {day} <= DATE '{period.end}')"
+def parse_iso_date(text: Column) -> Column:
+    """``text`` as a date if it is a real day written YYYY-MM-DD, else null."""
+    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def parse_iso_date(text: str) -> str:
-    """``text`` as a date if it is a real day written YYYY-MM-DD, else null."""
-    return f"CASE WHEN {text} RLIKE {_ISO_DATE} THEN try_cast({text} AS date) END"
+def _without_digits(number: Column, count: int) -> Column:
+    return F.call_function("div", number, F.lit(10**count))
 
 
-def packed_date(stamp: str) -> str:
+def packed_date(stamp: Column) -> Column:
     """The day of a 14-digit integer yyyymmddhhmmss, or null if there is no such day.
 
     This runs once per article, so it uses arithmetic and neither formats nor parses text.
     """
-    year = f"{stamp} div 10000000000"
-    month = f"{stamp} div 100000000 % 100"
-    day = f"{stamp} div 1000000 % 100"
-    counted = f"date_add(make_date({year}, {month}, 1), int({day}) - 1)"
-    return f"""CASE WHEN {year} >= 1000 AND {year} <= 9999 AND {month} >= 1 AND {month} <= 12
-        THEN CASE WHEN dayofmonth({counted}) = {day} THEN {counted} END
-    END"""
+    year = _without_digits(stamp, 10)
+    month = _without_digits(stamp, 8) % 100
+    day = _without_digits(stamp, 6) % 100
+    counted = F.date_add(F.make_date(year, month, F.lit(1)), (day - 1).cast("int"))
+    return F.when(
+        year.between(1000, 9999) & month.between(1, 12),
+        F.when(F.dayofmonth(counted) == day, counted),
+    )
 
 
-def packed_timestamp(stamp: str) -> str:
+def packed_timestamp(stamp: Column) -> Column:
     """A 14-digit integer yyyymmddhhmmss as a timestamp, or null if there is no such moment."""
-    hour, minute, second = f"{stamp} div 10000 % 100", f"{stamp} div 100 % 100", f"{stamp} % 100"
-    moment = at_second(packed_date(stamp), f"{hour} * 3600 + {minute} * 60 + {second}")
-    return f"CASE WHEN {hour} < 24 AND {minute} < 60 AND {second} < 60 THEN {moment} END"
+    hour = _without_digits(stamp, 4) % 100
+    minute = _without_digits(stamp, 2) % 100
+    second = stamp % 100
+    moment = _at_second(packed_date(stamp), hour * 3600 + minute * 60 + second)
+    return F.when((hour < 24) & (minute < 60) & (second < 60), moment)
 
 
-def at_second(day: str, second: str) -> str:
-    """The timestamp that lies the given number of seconds into a UTC day."""
-    return f"timestamp_seconds(unix_date({day}) * {DAY}L + {second})"
+def _at_second(day: Column, second: Column | int) -> Column:
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY + second)
 
 
-def utc_noon(day: str) -> str:
+def utc_noon(day: Column) -> Column:
     """12:00:00 UTC of a date."""
-    return at_second(day, str(DAY // 2))
+    return _at_second(day, DAY // 2)
 
 
-def slot_number(moment: str, seconds: int) -> str:
+def slot_number(moment: Column | str, seconds: int) -> Column:
     """Which of the consecutive spans of ``seconds`` since 1970 holds a timestamp."""
-    return f"floor(unix_seconds({moment}) / {seconds})"
+    return F.floor(F.unix_seconds(moment) / seconds)
 
 
-def slot_start(moment: str, seconds: int) -> str:
+def slot_start(moment: Column | str, seconds: int) -> Column:
     """The start of the tumbling window of ``seconds`` that holds a timestamp."""
-    return f"timestamp_seconds({slot_number(moment, seconds)} * {seconds})"
+    return F.timestamp_seconds(slot_number(moment, seconds) * seconds)
 
 
-def utc_date(moment: str) -> str:
+def utc_date(moment: Column | str) -> Column:
     """The UTC day of a timestamp."""
-    return f"date_from_unix_date({slot_number(moment, DAY)})"
+    return F.date_from_unix_date(slot_number(moment, DAY))
 
 
-def utc_text(moment: str, pattern: str) -> str:
+def utc_text(moment: Column | str, pattern: str) -> Column:
     """A timestamp in a Spark datetime pattern. ``date_format`` would use the session's zone."""
-    options = f"map('timestampFormat', {literal(pattern)}, 'timeZone', 'UTC')"
-    return f"to_csv(struct({moment}), {options})"
+    return F.to_csv(F.struct(moment), {"timestampFormat": pattern, "timeZone": "UTC"})
 
 
-def iso_timestamp(moment: str) -> str:
+def iso_timestamp(moment: Column | str) -> Column:
     """A timestamp in ISO-8601, ending in +00:00, with microseconds unless they are zero."""
-    full = utc_text(moment, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
-    return f"replace({full}, '.000000')"
+    return F.replace(utc_text(moment, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"), F.lit(".000000"))

@@ -1,27 +1,17 @@
-"""Shorthands for the DataFrame steps that most operators take."""
+"""DataFrame steps that several operators take."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(frame: DataFrame, /, *kept: str, **derived: str) -> DataFrame:
-    """The ``kept`` columns, followed by one column per named SQL expression."""
-    return frame.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in derived.items()))
-
-
-def with_columns(frame: DataFrame, /, **derived: str) -> DataFrame:
-    """Add or replace one column per named SQL expression."""
-    return frame.withColumns({name: F.expr(sql) for name, sql in derived.items()})
-
-
-def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """One row per value of ``keys``, with one column per named SQL aggregate."""
-    return frame.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key as its name, ready for ``select`` or ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -30,14 +20,14 @@ def union_all(*frames: DataFrame) -> DataFrame:
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that comes last by the ``order`` expressions.
+    """Per key, the whole row that comes last by the ``order`` columns.
 
     As an aggregate, it reduces each partition before the shuffle, so a hot key costs no more than
     any other.
     """
-    values = ", ".join(name for name in frame.columns if name not in keys)
-    winners = aggregate(frame, keys, winner=f"max_by(struct({values}), struct({', '.join(order)}))")
-    return project(winners, *keys, "winner.*")
+    values = F.struct(*(name for name in frame.columns if name not in keys))
+    winners = frame.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("winner"))
+    return winners.select(*keys, "winner.*")
 
 
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:

@@ -1,79 +1,101 @@
-"""SQL expressions that parse, round and print numbers. None of them fails on bad input."""
+"""Column functions that parse, round and print numbers. None of them fails on bad input."""
 
 from __future__ import annotations
 
-from crosscurrent.functions.text import literal
+import math
 
-_DECIMAL_NUMBER = literal(r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z")
-_HALF_MANTISSA = f"{2**27 + 1}D"
-_LAST_EXACT_INTEGER = f"{2**53}D"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_DECIMAL_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_HALF_MANTISSA = float(2**27 + 1)
+_LAST_EXACT_INTEGER = float(2**53)
 
-def finite(value: str) -> str:
+
+def finite(value: Column) -> Column:
     """``value``, or null if it is NaN or infinite."""
     # The remainder by infinity keeps finite values and makes the others NaN, in one evaluation.
-    return f"nanvl(({value}) % double('Infinity'), double(NULL))"
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
-def parse_number(text: str) -> str:
+def parse_number(text: Column) -> Column:
     """``text`` as a finite double: digits with optional sign, point, exponent and outer spaces.
 
     A plain cast would also accept ``NaN``, ``Infinity``, ``1d`` and hexadecimal numbers.
     """
-    return finite(f"CASE WHEN {text} RLIKE {_DECIMAL_NUMBER} THEN try_cast({text} AS double) END")
+    return finite(F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")))
 
 
-def clamp(value: str, low: float, high: float) -> str:
+def clamp(value: Column, low: float, high: float) -> Column:
     """``value`` limited to a range. A null stays null, which it would not under ``least``."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def round_exact(column: str, places: int) -> str:
+def round_exact(value: Column, places: int) -> Column:
     """A double rounded by its exact binary value, ties to even, like Python's ``round``.
 
     Spark's ``round`` and ``bround`` go by the decimal text instead, and take 2.675 to 2.68 although
     the double lies below the tie. That moves values across the scoring thresholds. Scaling can
     only mislead where the product lands on a half; there, the product's own rounding error
     (Dekker, 1971) tells which side the true value lies on. The result is never negative zero.
+
+    ``value`` is used many times over, so it should be a plain column or a very short expression.
     """
-    value, scale = f"({column})", f"1e{places}"
-    scaled = f"({value} * {scale})"
-    upper = f"({value} * {_HALF_MANTISSA} - ({value} * {_HALF_MANTISSA} - {value}))"
-    error = f"({upper} * {scale} - {scaled}) + ({value} - {upper}) * {scale}"
-    return f"""(CASE
-        WHEN abs({scaled}) >= {_LAST_EXACT_INTEGER} THEN {value}
-        WHEN abs({scaled} - rint({scaled})) = 0.5 THEN rint({scaled} + signum({error}) / 2) / {scale}
-        ELSE rint({scaled}) / {scale}
-    END + 0D)"""
-
-
-def to_decimal(column: str, precision: int, places: int) -> str:
+    scale = 10.0**places
+    scaled = value * scale
+    nearest = F.rint(scaled)
+    split = value * _HALF_MANTISSA
+    upper = split - (split - value)
+    error = (upper * scale - scaled) + (value - upper) * scale
+    return (
+        F.when(F.abs(scaled) >= _LAST_EXACT_INTEGER, value)
+        .when(F.abs(scaled - nearest) == 0.5, F.rint(scaled + F.signum(error) * 0.5) / scale)
+        .otherwise(nearest / scale)
+    ) + 0.0
+
+
+def round_quickly(value: Column, places: int) -> Column:
+    """A double rounded by plain scaling, for values whose ties may fall either way."""
+    scale = 10.0**places
+    return F.rint(value * scale) / scale + 0.0
+
+
+def to_decimal(value: Column, precision: int, places: int) -> Column:
     """A double rounded exactly and stored as a decimal; null if it does not fit."""
-    return f"try_cast({round_exact(column, places)} AS decimal({precision}, {places}))"
+    return round_exact(value, places).try_cast(f"decimal({precision}, {places})")
 
 
-def percent_change(before: str, after: str) -> str:
+def percent_change(before: Column, after: Column) -> Column:
     """The unrounded change in percent; null if a side is null or ``before`` is zero."""
-    return finite(f"try_divide({after} - {before}, {before}) * 100")
+    return finite(F.try_divide(after - before, before) * 100)
+
 
+def percentage(part: Column, whole: Column) -> Column:
+    """``part`` in percent of ``whole``; null where ``whole`` is zero."""
+    return F.try_divide(part * 100, whole)
 
-def ratio_or_zero(part: str, whole: str) -> str:
+
+def ratio_or_zero(part: Column, whole: Column) -> Column:
     """``part`` over ``whole``, or 0.0 where there is nothing to divide by."""
-    return f"coalesce(try_divide({part}, {whole}), 0D)"
+    return F.when(whole != 0, part / whole).otherwise(0.0)
 
 
-def flag(condition: str) -> str:
+def flag(condition: Column) -> Column:
     """1 where ``condition`` holds; 0 where it is false or null."""
-    return f"if({condition}, 1, 0)"
+    return F.when(condition, 1).otherwise(0)
 
 
-def fixed_text(column: str, places: int) -> str:
+def fixed_text(value: Column, places: int) -> Column:
     """A double with exactly ``places`` decimals. A negative value keeps its sign, even as -0.00."""
-    sign = f"CASE WHEN {column} < 0 THEN '-' WHEN {column} >= 0 THEN '' END"
-    return f"concat({sign}, format_string('%.{places}f', abs({round_exact(column, places)})))"
+    digits = _formatted(F.abs(round_exact(value, places)), f"0.{'0' * places}")
+    return F.concat(F.when(value < 0, "-").otherwise(""), digits)
 
 
-def exact_text(column: str) -> str:
+def exact_text(value: Column) -> Column:
     """A double as text that reads back as the same number, without an exponent where practical."""
-    plain = f"format_number({column}, '0.0{'#' * 29}')"
-    return f"if(abs({column}) BETWEEN 1e-9 AND 1e-3, {plain}, string({column}))"
+    is_small = F.abs(value).between(1e-9, 1e-3)
+    return F.when(is_small, _formatted(value, f"0.0{'#' * 29}")).otherwise(value.cast("string"))
+
+
+def _formatted(value: Column, pattern: str) -> Column:
+    return F.call_function("format_number", value, F.lit(pattern))

@@ -1,45 +1,50 @@
-"""SQL expressions for text and JSON."""
+"""Column functions for text and JSON."""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
+from string import Formatter
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
 
-
-def contains_any(text: str, terms: Iterable[str]) -> str:
+def contains_any(text: Column, terms: Iterable[str]) -> Column:
     """Whether ``text`` holds one of ``terms``, literally and in the same letter case."""
-    return f"({' OR '.join(f'contains({text}, {literal(term)})' for term in terms)})"
+    return reduce(operator.or_, map(text.contains, terms))
 
 
-def fill_template(template: str, *values: str) -> str:
-    """``template`` with each ``%s`` replaced by the next of ``values``."""
-    return f"format_string({literal(template)}, {', '.join(values)})"
+def fill_template(template: str, **values: Column) -> Column:
+    """``template`` with each ``{name}`` replaced by that one of ``values``, or by that column."""
+    pieces = []
+    for text, name, _, _ in Formatter().parse(template):
+        if text:
+            pieces.append(F.lit(text))
+        if name:
+            pieces.append(values.get(name, name))
+    return F.concat(*pieces)
 
 
-def parse_json(text: str, data_type: str) -> str:
+def parse_json(text: Column | str, data_type: str) -> Column:
     """``text`` as a value of ``data_type``; null unless it is one complete JSON document.
 
     A field of another type than declared is null. ``from_json`` alone ignores whatever follows the
     first document, so the text is parsed inside an envelope that such leftovers break.
     """
-    envelope = f"""concat('[{{"document":', {text}, '}},null]')"""
-    parsed = f"from_json({envelope}, 'array<struct<document: {data_type}>>', {_STRICT_JSON})"
-    return f"try_element_at({parsed}, -2).document"
+    envelope = F.concat(F.lit('[{"document":'), text, F.lit("},null]"))
+    parsed = F.from_json(envelope, f"array<struct<document: {data_type}>>", _STRICT_JSON)
+    return F.try_element_at(parsed, F.lit(-2))["document"]
 
 
-def struct_of(**fields: str) -> str:
-    """A struct with one field per named SQL expression."""
-    pairs = ", ".join(f"{literal(name)}, {sql}" for name, sql in fields.items())
-    return f"named_struct({pairs})"
+def struct_of(**fields: Column) -> Column:
+    """A struct with one field per keyword."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def json_record(**fields: str) -> str:
-    """A JSON object with one key per named SQL expression; nulls are written out."""
-    return f"to_json({struct_of(**fields)}, map('ignoreNullFields', 'false'))"
+def json_record(**fields: Column) -> Column:
+    """A JSON object with one key per keyword; nulls are written out."""
+    return F.to_json(struct_of(**fields), {"ignoreNullFields": "false"})

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import project, with_columns
 from crosscurrent.functions.numbers import percent_change, round_exact
 from crosscurrent.operators.asof import Lookup, asof_join
 from crosscurrent.period import Period
@@ -20,39 +20,42 @@ VIX = Lookup("vix", max_age=7)
 
 def weekday_calendar(instruments: DataFrame, period: Period) -> DataFrame:
     """One row per instrument and Monday to Friday of ``period``, holidays included."""
-    days = f"explode(sequence(DATE '{period.start}', DATE '{period.end}'))"
-    return project(instruments, "series_id", metric_date=days).where("weekday(metric_date) < 5")
+    days = F.explode(F.sequence(F.lit(period.start), F.lit(period.end))).alias("metric_date")
+    return instruments.select("series_id", days).where(F.weekday("metric_date") < 5)
 
 
 def _closes(bars: DataFrame) -> DataFrame:
-    return project(bars, "series_id", "close_price", metric_date="bar_date")
+    return bars.select("series_id", F.col("bar_date").alias("metric_date"), "close_price")
 
 
 def _readings(observations: DataFrame) -> DataFrame:
-    return project(observations, "series_id", "vix", metric_date="obs_date")
+    return observations.select("series_id", F.col("obs_date").alias("metric_date"), "vix")
 
 
 def _with_return(days: DataFrame) -> DataFrame:
-    changed = with_columns(days, change=percent_change("previous.value", "close.value"))
-    return with_columns(changed, market_return=or_neutral("market_return", round_exact("change", 2)))
+    change = percent_change(F.col("previous.value"), F.col("close.value"))
+    rounded = or_neutral("market_return", round_exact(F.col("market_return"), 2))
+    return days.withColumn("market_return", change).withColumn("market_return", rounded)
 
 
 def daily_return(calendar: DataFrame, bars: DataFrame) -> DataFrame:
     """Each day's close, previous close and percent return; 0.0 if a close is out of reach."""
     days = asof_join(calendar, [_closes(bars)], close=CLOSE, previous=PREVIOUS_CLOSE)
-    return project(
-        _with_return(days),
+    return _with_return(days).select(
         *DAY_KEY,
-        close_price="close.value",
-        previous_close="previous.value",
-        market_return="market_return",
+        F.col("close.value").alias("close_price"),
+        F.col("previous.value").alias("previous_close"),
+        "market_return",
     )
 
 
 def asof_vix(calendar: DataFrame, observations: DataFrame) -> DataFrame:
     """Each day's latest volatility reading of the past week, or the neutral value."""
-    days = asof_join(calendar, [_readings(observations)], reading=VIX)
-    return project(days, *DAY_KEY, obs_date="reading.date", vix=or_neutral("vix", "reading.value"))
+    return asof_join(calendar, [_readings(observations)], reading=VIX).select(
+        *DAY_KEY,
+        F.col("reading.date").alias("obs_date"),
+        or_neutral("vix", "reading.value").alias("vix"),
+    )
 
 
 def align_signals(
@@ -62,16 +65,15 @@ def align_signals(
 
     A gap is filled with the neutral value and flagged, since it would otherwise pass for calm.
     """
-    feeds = [project(sentiment, *DAY_KEY, "sentiment"), _closes(bars), _readings(observations)]
+    feeds = [sentiment.select(*DAY_KEY, "sentiment"), _closes(bars), _readings(observations)]
     days = asof_join(calendar, feeds, news=NEWS, close=CLOSE, previous=PREVIOUS_CLOSE, reading=VIX)
-    return project(
-        _with_return(days),
+    return _with_return(days).select(
         *DAY_KEY,
-        sentiment=or_neutral("sentiment", "news.value"),
-        market_return="market_return",
-        vix=or_neutral("vix", "reading.value"),
-        close_price=or_neutral("close_price", "close.value"),
-        sentiment_missing="news IS NULL",
-        price_missing="close IS NULL",
-        vix_missing="reading IS NULL",
+        or_neutral("sentiment", "news.value").alias("sentiment"),
+        "market_return",
+        or_neutral("vix", "reading.value").alias("vix"),
+        or_neutral("close_price", "close.value").alias("close_price"),
+        F.isnull("news").alias("sentiment_missing"),
+        F.isnull("close").alias("price_missing"),
+        F.isnull("reading").alias("vix_missing"),
     )

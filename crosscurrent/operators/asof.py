@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import project, union_all
+from crosscurrent.functions.frames import union_all
+from crosscurrent.functions.text import struct_of
 from crosscurrent.signals import DAY_KEY
 
 
@@ -19,12 +21,17 @@ class Lookup:
     max_age: int
     min_age: int = 0
 
-    def latest(self) -> str:
-        """SQL for the date and value of the latest reading that is old enough."""
-        reading = f"named_struct('date', metric_date, 'value', {self.column})"
-        return f"""last(CASE WHEN {self.column} IS NOT NULL THEN {reading} END, true) OVER (
-            PARTITION BY series_id ORDER BY day_no
-            RANGE BETWEEN UNBOUNDED PRECEDING AND {self.min_age} PRECEDING)"""
+    def latest(self) -> Column:
+        """The date and value of the latest reading that is old enough."""
+        value = F.col(self.column)
+        reading = F.when(value.isNotNull(), struct_of(date=F.col("metric_date"), value=value))
+        by_day = Window.partitionBy("series_id").orderBy("day_no")
+        old_enough = by_day.rangeBetween(Window.unboundedPreceding, -self.min_age)
+        return F.last(reading, ignorenulls=True).over(old_enough)
+
+    def if_fresh(self, reading: Column) -> Column:
+        """``reading``, or null if it is too old."""
+        return F.when(F.datediff("metric_date", reading["date"]) <= self.max_age, reading)
 
 
 def asof_join(calendar: DataFrame, feeds: Sequence[DataFrame], **lookups: Lookup) -> DataFrame:
@@ -34,15 +41,10 @@ def asof_join(calendar: DataFrame, feeds: Sequence[DataFrame], **lookups: Lookup
     are stacked and sorted once, and every lookup is a running frame over that order. Any number of
     lookups thus costs one shuffle, and no row is paired with all the rows in its reach.
     """
-    stacked = union_all(project(calendar, *DAY_KEY, on_calendar="true"), *feeds)
-    carried = project(
-        project(stacked, "*", day_no="unix_date(metric_date)"),
-        *DAY_KEY,
-        "on_calendar",
-        **{name: lookup.latest() for name, lookup in lookups.items()},
+    return (
+        union_all(calendar.select(*DAY_KEY, F.lit(True).alias("on_calendar")), *feeds)
+        .withColumn("day_no", F.unix_date("metric_date"))
+        .withColumns({name: lookup.latest() for name, lookup in lookups.items()})
+        .where("on_calendar")
+        .select(*DAY_KEY, *(lookups[name].if_fresh(F.col(name)).alias(name) for name in lookups))
     )
-    in_reach = {
-        name: f"CASE WHEN datediff(metric_date, {name}.date) <= {lookup.max_age} THEN {name} END"
-        for name, lookup in lookups.items()
-    }
-    return project(carried.where("on_calendar"), *DAY_KEY, **in_reach)

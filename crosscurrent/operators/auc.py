@@ -1,6 +1,7 @@
 """Area under the ROC curve: the share of crash and normal pairs in which the crash scores higher.
 
-Pairs are counted from running totals and never formed. A tie counts half.
+Pairs are counted from running totals and never formed. A tie counts half. Every function takes rows
+with an outcome ``did_crash`` of 0 or 1 and a finite score.
 """
 
 from __future__ import annotations
@@ -9,42 +10,53 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import aggregate, project, with_columns
+from crosscurrent.session import materialized
 
 # Each grade with the area that must be exceeded for it.
 GRADES = {"excellent": 0.9, "good": 0.8, "decent": 0.7}
 
 BANDS_PER_PARTITION = 8
+BINS_PER_ERROR = 4
 
-_AUC = "try_divide(wins, double(crash_rows) * normal_rows)"
 
+def class_counts() -> list[Column]:
+    """The aggregates ``crash_rows`` and ``normal_rows``."""
+    outcome = F.col("did_crash")
+    return [
+        F.count_if(outcome == 1).alias("crash_rows"),
+        F.count_if(outcome == 0).alias("normal_rows"),
+    ]
 
-def _tally(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of each class per key, and the pairs won if all rows of a key are tied."""
-    counts = aggregate(
-        scored, keys, crash_rows="count_if(did_crash = 1)", normal_rows="count_if(did_crash = 0)"
-    )
-    return with_columns(counts, wins="double(crash_rows) * normal_rows / 2")
-
-
-def _combine(tallies: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Merge tallies of score ranges: a crash also beats every normal row in the ranges below."""
-    below = f"sum(normal_rows) OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) - normal_rows"
-    return aggregate(
-        with_columns(tallies, wins=f"wins + double(crash_rows) * ({below})"),
-        keys,
-        crash_rows="sum(crash_rows)",
-        normal_rows="sum(normal_rows)",
-        wins="sum(wins)",
+
+def _pairs() -> Column:
+    return F.col("crash_rows").cast("double") * F.col("normal_rows")
+
+
+def _share_of_pairs(count: str) -> Column:
+    return F.try_divide(count, _pairs())
+
+
+def _combine(ranges: DataFrame, keys: Sequence[str], order: str, *sums: str) -> DataFrame:
+    """Merge the tallies of score ranges: a crash also beats every normal row in a lower range."""
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    below = F.sum("normal_rows").over(so_far) - F.col("normal_rows")
+    return (
+        ranges.withColumn("wins", F.col("wins") + F.col("crash_rows").cast("double") * below)
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in ("crash_rows", "normal_rows", "wins", *sums)))
     )
 
 
+def _areas(groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    return groups.select(*by, "crash_rows", "normal_rows", _share_of_pairs("wins").alias("auc"))
+
+
 def _with_bands(scored: DataFrame, score: str) -> DataFrame:
     """Add ``band``, which rises with the score and cuts the rows into ranges of like size."""
-    partitions = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bands = partitions * BANDS_PER_PARTITION
+    bands = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions")) * BANDS_PER_PARTITION
     limits = scored.approxQuantile(score, [n / bands for n in range(1, bands)], 0.25 / bands)
     splits = sorted({-math.inf, 0.0, math.inf, *limits})
     return Bucketizer(splits=splits, inputCol=score, outputCol="band").transform(scored)
@@ -57,47 +69,62 @@ def roc_auc(scored: DataFrame, by: Sequence[str], score: str = "probability") ->
     are quantiles of the data, so neither a large group nor a crowded range of scores falls to one
     task. The limits only spread the work and have no effect on the result.
     """
-    tallies = _tally(_with_bands(scored, score), [*by, "band", score])
-    groups = _combine(_combine(tallies, [*by, "band"], score), by, "band")
-    return project(groups, *by, "crash_rows", "normal_rows", auc=_AUC)
-
-
-def small_group_auc(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
-    """``roc_auc`` without the bands, for groups of bounded size such as the days of one series."""
-    groups = _combine(_tally(scored, [*by, score]), by, score)
-    return project(groups, *by, "crash_rows", "normal_rows", auc=_AUC)
+    without_negative_zero = (F.col(score) + 0.0).alias(score)
+    ties = (
+        _with_bands(scored.select(*by, "did_crash", without_negative_zero), score)
+        .groupBy(*by, "band", score)
+        .agg(*class_counts())
+        .withColumn("wins", _pairs() / 2)
+    )
+    return _areas(_combine(_combine(ties, [*by, "band"], score), by, "band"), by)
 
 
 def approx_roc_auc(
     scored: DataFrame, by: Sequence[str], score: str = "probability", error: float = 0.005
 ) -> DataFrame:
-    """``auc`` per group to within ``error``, in one pass that shuffles only quantile sketches.
+    """``auc`` per group to within ``error``, for scores from 0 to 1. Class sizes stay exact.
 
-    Each class of a group is replaced by k evenly spaced quantiles. That moves its distribution by
-    at most 1/2k plus the sketch's rank error, and the area by no more than the sum over both
-    classes. Half of ``error`` goes to each of the two causes. Class sizes stay exact.
+    One pass counts the classes in narrow bins, so only histograms are shuffled. Pairs within a bin
+    count as ties, and their number bounds the error. The rare group whose scores crowd too closely
+    for that is measured exactly.
     """
-    points = math.ceil(2 / error)
-    shares = ", ".join(f"{(n + 0.5) / points}D" for n in range(points))
-    sketches = aggregate(
-        scored,
-        [*by, "did_crash"],
-        class_rows="count(*)",
-        quantiles=f"percentile_approx({score}, array({shares}), {math.ceil(8 / error)})",
+    bins = (
+        scored.groupBy(*by, F.floor(F.col(score) * (BINS_PER_ERROR / error)).alias("bin"))
+        .agg(*class_counts(), (F.min(score) < F.max(score)).alias("is_mixed"))
+        .withColumn("wins", _pairs() / 2)
+        .withColumn("doubt", F.when(F.col("is_mixed"), F.col("wins")).otherwise(0.0))
     )
-    group = f"OVER (PARTITION BY {', '.join(by)})"
-    sized = with_columns(
-        sketches,
-        crashes=f"sum(if(did_crash = 1, class_rows, 0)) {group}",
-        normals=f"sum(if(did_crash = 0, class_rows, 0)) {group}",
+    groups = materialized(_combine(bins, by, "bin", "doubt"))
+    is_crowded = F.col("doubt") > _pairs() * error
+    crowded = groups.where(is_crowded).select(*by)
+    if crowded.isEmpty():
+        return _areas(groups, by)
+    exact = roc_auc(scored.join(crowded, list(by), "left_semi"), by, score)
+    return _areas(groups.where(~is_crowded), by).unionByName(exact)
+
+
+def series_auc(days: DataFrame, **scores: str) -> DataFrame:
+    """Per series, the exact area of each named score column, from the ranks of its crashes.
+
+    A series has one row per day, so it is ranked where it lies, without another shuffle.
+    """
+    crashes = F.col("crash_rows")
+
+    def crash_rank(score: str) -> Column:
+        rising = Window.partitionBy("series_id").orderBy(score)
+        middle_of_tie = (F.rank().over(rising) + F.count("*").over(rising)) / 2
+        return F.col("did_crash") * middle_of_tie
+
+    return (
+        days.withColumns({name: crash_rank(score) for name, score in scores.items()})
+        .groupBy("series_id")
+        .agg(*class_counts(), *(F.sum(name).alias(name) for name in scores))
+        .withColumns({name: F.col(name) - crashes * (crashes + 1) / 2 for name in scores})
+        .withColumns({name: _share_of_pairs(name) for name in scores})
     )
-    keys = [*by, "crashes", "normals"]
-    stand_ins = project(sized, *keys, "did_crash", point="explode(quantiles)")
-    areas = small_group_auc(stand_ins, keys, "point")
-    return project(areas, *by, crash_rows="crashes", normal_rows="normals", auc="auc")
 
 
 def auc_grade(areas: DataFrame) -> DataFrame:
     """Add ``grade``, a word for the ``auc``; null for an area too small to earn one."""
-    branches = " ".join(f"WHEN auc > {limit} THEN '{grade}'" for grade, limit in GRADES.items())
-    return with_columns(areas, grade=f"CASE {branches} END")
+    earned = (F.when(F.col("auc") > limit, grade) for grade, limit in GRADES.items())
+    return areas.withColumn("grade", F.coalesce(*earned))

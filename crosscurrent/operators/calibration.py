@@ -6,9 +6,10 @@ than the calendar, however many articles the series has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import aggregate, project, union_all, with_columns
+from crosscurrent.functions.frames import union_all
 from crosscurrent.period import Period
 
 MIN_CALIBRATION_DAYS = 10
@@ -21,64 +22,81 @@ HIGHEST_LOW = -0.45
 FALLBACK_HIGH = 0.0
 FALLBACK_LOW = -0.5
 
-_P10 = "get(sentiments, int(size(sentiments) div 10))"
-_P90 = "get(sentiments, int(size(sentiments) * 9 div 10))"
-_CALIBRATED = f"size(sentiments) >= {MIN_CALIBRATION_DAYS}"
-_THRESHOLDS = {
-    "day_count": "bigint(size(sentiments))",
-    "calibrated": _CALIBRATED,
-    "sentiment_high": f"if({_CALIBRATED}, greatest({_P90}, {LOWEST_HIGH}D), {FALLBACK_HIGH}D)",
-    "sentiment_low": f"if({_CALIBRATED}, least({_P10}, {HIGHEST_LOW}D), {FALLBACK_LOW}D)",
-}
-
 
 def _informative(daily: DataFrame) -> DataFrame:
     """A sentiment of zero mostly stands for missing tones, so it says nothing about the spread."""
-    return daily.where("sentiment != 0")
+    return daily.where(F.col("sentiment") != 0)
+
+
+def _sorted_sentiments() -> Column:
+    return F.sort_array(F.collect_list("sentiment")).alias("sentiments")
+
+
+def _decile(tenths: int) -> Column:
+    """The entry that many tenths into the sorted list ``sentiments``, without interpolation."""
+    return F.get("sentiments", (F.size("sentiments") * tenths / 10).cast("int"))
+
+
+def _thresholds() -> list[Column]:
+    days = F.size("sentiments")
+    enough = days >= MIN_CALIBRATION_DAYS
+    high = F.greatest(_decile(9), F.lit(LOWEST_HIGH))
+    low = F.least(_decile(1), F.lit(HIGHEST_LOW))
+    return [
+        days.cast("bigint").alias("day_count"),
+        enough.alias("calibrated"),
+        F.when(enough, high).otherwise(FALLBACK_HIGH).alias("sentiment_high"),
+        F.when(enough, low).otherwise(FALLBACK_LOW).alias("sentiment_low"),
+    ]
 
 
 def sentiment_distribution(daily: DataFrame) -> DataFrame:
     """Count, mean, spread, range and outer deciles of each series' non-zero daily sentiments."""
-    described = aggregate(
-        _informative(daily),
-        ["series_id"],
-        day_count="count(*)",
-        mean_sentiment="avg(sentiment)",
-        stddev_sentiment="stddev_samp(sentiment)",
-        min_sentiment="min(sentiment)",
-        max_sentiment="max(sentiment)",
-        sentiments="sort_array(collect_list(sentiment))",
+    return (
+        _informative(daily)
+        .groupBy("series_id")
+        .agg(
+            F.count("*").alias("day_count"),
+            F.avg("sentiment").alias("mean_sentiment"),
+            F.stddev_samp("sentiment").alias("stddev_sentiment"),
+            F.min("sentiment").alias("min_sentiment"),
+            F.max("sentiment").alias("max_sentiment"),
+            _sorted_sentiments(),
+        )
+        .withColumns({"p10": _decile(1), "p90": _decile(9)})
+        .drop("sentiments")
     )
-    return with_columns(described, p10=_P10, p90=_P90).drop("sentiments")
 
 
 def calibrate_thresholds(instruments: DataFrame, daily: DataFrame) -> DataFrame:
     """Per instrument, the sentiments above and below which its news counts as unusual."""
-    gathered = aggregate(
-        _informative(daily), ["series_id"], sentiments="sort_array(collect_list(sentiment))"
+    gathered = _informative(daily).groupBy("series_id").agg(_sorted_sentiments())
+    return (
+        instruments.select("series_id")
+        .join(gathered, "series_id", "left")
+        .withColumn("sentiments", F.coalesce("sentiments", F.array()))
+        .select("series_id", *_thresholds())
     )
-    listed = project(instruments, "series_id").join(gathered, "series_id", "left")
-    filled = project(listed, "series_id", sentiments="coalesce(sentiments, array())")
-    return project(filled, "series_id", **_THRESHOLDS)
 
 
 def calibrate_monthly(instruments: DataFrame, daily: DataFrame, period: Period) -> DataFrame:
     """Per instrument and month of ``period``, thresholds from the days before that month only."""
-    firsts = f"sequence(DATE '{period.start:%Y-%m}-01', DATE '{period.end}', INTERVAL 1 MONTH)"
-    wanted = project(instruments, "series_id", wanted="true", month_start=f"explode({firsts})")
-    news = project(
-        _informative(daily), "series_id", "sentiment", month_start="trunc(metric_date, 'month')"
+    months = F.explode(F.lit(period.month_starts())).alias("month_start")
+    wanted = instruments.select("series_id", months, F.lit(True).alias("wanted"))
+    news = _informative(daily).select(
+        "series_id", F.trunc("metric_date", "month").alias("month_start"), "sentiment"
     )
-    months = aggregate(
-        union_all(wanted, news).repartition("series_id"),
-        ["series_id", "month_start"],
-        wanted="max(wanted)",
-        sentiments="collect_list(sentiment)",
+    by_month = Window.partitionBy("series_id").orderBy("month_start")
+    earlier = F.collect_list("sentiments").over(by_month.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        union_all(wanted, news)
+        .repartition("series_id")
+        .groupBy("series_id", "month_start")
+        .agg(F.max("wanted").alias("wanted"), F.collect_list("sentiment").alias("sentiments"))
+        .withColumn("sentiments", F.sort_array(F.flatten(earlier)))
+        .where("wanted")
+        .select("series_id", "month_start", *_thresholds())
     )
-    earlier = """collect_list(sentiments) OVER (PARTITION BY series_id ORDER BY month_start
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    known = with_columns(months, sentiments=f"sort_array(flatten({earlier}))")
-    return project(known.where("wanted"), "series_id", "month_start", **_THRESHOLDS)
 
 
 def attach_thresholds(signals: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -87,9 +105,6 @@ def attach_thresholds(signals: DataFrame, thresholds: DataFrame) -> DataFrame:
     Thresholds grow with the number of series and get no broadcast hint. Aligned signals are already
     partitioned by series, so they are not shuffled again.
     """
-    pairs = project(thresholds, "series_id", "sentiment_high", "sentiment_low")
-    return with_columns(
-        signals.join(pairs, "series_id", "left"),
-        sentiment_high=f"coalesce(sentiment_high, {FALLBACK_HIGH}D)",
-        sentiment_low=f"coalesce(sentiment_low, {FALLBACK_LOW}D)",
-    )
+    fallback = {"sentiment_high": FALLBACK_HIGH, "sentiment_low": FALLBACK_LOW}
+    pairs = thresholds.select("series_id", *fallback)
+    return signals.join(pairs, "series_id", "left").fillna(fallback)

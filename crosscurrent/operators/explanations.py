@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import project, with_columns
 from crosscurrent.functions.numbers import exact_text, fixed_text
-from crosscurrent.functions.text import fill_template, literal
+from crosscurrent.functions.text import fill_template
 from crosscurrent.operators import scoring
 from crosscurrent.operators.generation import TextGenerator, answers
 from crosscurrent.operators.predictions import probability_text
-from crosscurrent.signals import SIGNALS
+from crosscurrent.signals import SIGNALS, or_neutral
 
 # The stored explanations where there is no generated one.
 HIGH_RISK_FALLBACK = "High-risk divergence detected. Manual review recommended."
@@ -19,15 +18,16 @@ MEDIUM_RISK_TEXT = "Medium-risk divergence detected."
 LIVE_FALLBACK = "LLM explanation unavailable"
 
 BACKFILL_PROMPT = (
-    "A trading day was rated high-risk under the pattern %s. News sentiment stood at %s, the market"
-    " moved by %s and the volatility index was at %s on that day. Give a two-sentence explanation"
-    " of what these readings mean together."
+    "A trading day was rated high-risk under the pattern {divergence_type}. News sentiment stood at"
+    " {sentiment_text}, the market moved by {return_text} and the volatility index was at"
+    " {vix_text} on that day. Give a two-sentence explanation of what these readings mean together."
 )
 LIVE_PROMPT = (
-    "A live market reading was flagged under the pattern %s with a score of %s. News sentiment is"
-    " %s on a scale of -10 to +10, the market has moved by %s%% and the volatility index is at %s"
-    " right now. The model puts the chance of a crash at %s. Give a risk manager an explanation in"
-    " two or three sentences of what is unusual here and why it matters."
+    "A live market reading was flagged under the pattern {divergence_type} with a score of"
+    " {score_text}. News sentiment is {sentiment} on a scale of -10 to +10, the market has moved by"
+    " {market_return}% and the volatility index is at {vix} right now. The model puts the chance of"
+    " a crash at {probability_text}. Give a risk manager an explanation in two or three sentences"
+    " of what is unusual here and why it matters."
 )
 
 _STORIES = {
@@ -38,77 +38,92 @@ _STORIES = {
     scoring.HIGH_VIX: "Volatility is high.",
 }
 _NARRATION = (
-    "%s Sentiment is %s, the return is %s and the volatility index stands at %s, for a score of %s."
-    " That makes it a %s-risk anomaly."
+    "{story} Sentiment is {sentiment_text}, the return is {return_text} and the volatility index"
+    " stands at {vix_text}, for a score of {score_text}. That makes it a {risk}-risk anomaly."
 )
 
-_DAY_TEXTS = {
-    "sentiment_text": fixed_text("sentiment", 2),
-    "return_text": f"concat({fixed_text('market_return', 2)}, '%')",
-    "vix_text": fixed_text("vix", 1),
-}
-_TICK_TEXTS = {
-    "score_text": "concat(anomaly_score, '/100')",
-    "probability_text": probability_text("crash_probability"),
-}
-_DAY_PROMPT = fill_template(BACKFILL_PROMPT, "divergence_type", *_DAY_TEXTS.values())
-_TICK_PROMPT = fill_template(
-    LIVE_PROMPT,
-    "divergence_type",
-    _TICK_TEXTS["score_text"],
-    *map(exact_text, SIGNALS),
-    _TICK_TEXTS["probability_text"],
-)
-_IS_HIGH = "risk_level = 'HIGH'"
+
+def _is_high_risk() -> Column:
+    return F.col("risk_level") == scoring.HIGH
+
+
+def _signal_texts() -> dict[str, Column]:
+    sentiment, market_return, vix = map(or_neutral, SIGNALS)
+    return {
+        "sentiment_text": fixed_text(sentiment, 2),
+        "return_text": F.concat(fixed_text(market_return, 2), F.lit("%")),
+        "vix_text": fixed_text(vix, 1),
+    }
+
+
+def _verdict_texts() -> dict[str, Column]:
+    return {
+        "score_text": F.concat("anomaly_score", F.lit(f"/{scoring.MAX_SCORE}")),
+        "probability_text": probability_text(F.col("crash_probability")),
+    }
+
+
+def _live_prompt() -> Column:
+    signals = {signal: exact_text(F.col(signal)) for signal in SIGNALS}
+    return fill_template(LIVE_PROMPT, **signals, **_verdict_texts())
 
 
 def backfill_prompts(days: DataFrame) -> DataFrame:
-    """The high-risk days among scored days without null signals, with texts and a ``prompt``."""
-    return with_columns(days.where(_IS_HIGH), **_DAY_TEXTS, prompt=_DAY_PROMPT)
+    """The high-risk days among scored days, with their signals as texts and a ``prompt``."""
+    worded = days.where(_is_high_risk()).withColumns(_signal_texts())
+    return worded.withColumn("prompt", fill_template(BACKFILL_PROMPT))
 
 
 def live_prompts(ticks: DataFrame) -> DataFrame:
-    """The anomalies among predicted ticks, with texts and a ``prompt``."""
-    return with_columns(ticks.where("is_anomaly"), **_TICK_TEXTS, prompt=_TICK_PROMPT)
-
-
-def _explain(
-    anomalies: DataFrame, generator: TextGenerator | None, prompt: str, text: str, origin: str
-) -> DataFrame:
-    """Add ``explanation`` and ``origin``: the answer to ``prompt``, else ``text`` and ``origin``."""
-    answer = F.expr("string(NULL)") if generator is None else answers(generator, F.expr(prompt))
-    return project(
-        anomalies.withColumn("answer", answer),
-        *anomalies.columns,
-        explanation=f"coalesce(answer, {text})",
-        origin=f"if(answer IS NULL, {origin}, 'generated')",
+    """The anomalies among predicted ticks, with their verdict as texts and a ``prompt``."""
+    return ticks.where("is_anomaly").withColumns({**_verdict_texts(), "prompt": _live_prompt()})
+
+
+def _with_explanation(rows: DataFrame, answer: Column, text: Column, origin: Column) -> DataFrame:
+    """Add ``explanation`` and ``origin``: the generated ``answer``, else ``text`` and ``origin``."""
+    return (
+        rows.withColumn("answer", answer)
+        .withColumns(
+            {
+                "explanation": F.coalesce("answer", text),
+                "origin": F.when(F.isnull("answer"), origin).otherwise("generated"),
+            }
+        )
+        .drop("answer")
     )
 
 
 def explain_days(anomalies: DataFrame, generator: TextGenerator | None = None) -> DataFrame:
     """Explain anomalous days. Only high-risk days are worth a call; the others get a fixed text."""
-    return _explain(
-        anomalies,
-        generator,
-        prompt=f"CASE WHEN {_IS_HIGH} THEN {_DAY_PROMPT} END",
-        text=f"if({_IS_HIGH}, {literal(HIGH_RISK_FALLBACK)}, {literal(MEDIUM_RISK_TEXT)})",
-        origin=f"if({_IS_HIGH}, 'fallback', 'fixed')",
-    )
+    is_high = _is_high_risk()
+    if generator is None:
+        answer = F.lit(None)
+    else:
+        prompt = fill_template(BACKFILL_PROMPT, **_signal_texts())
+        answer = answers(generator, F.when(is_high, prompt))
+    text = F.when(is_high, HIGH_RISK_FALLBACK).otherwise(MEDIUM_RISK_TEXT)
+    origin = F.when(is_high, "fallback").otherwise("fixed")
+    return _with_explanation(anomalies, answer, text, origin)
+
+
+def _live_answer(generator: TextGenerator | None) -> Column:
+    return F.lit(None) if generator is None else answers(generator, _live_prompt())
 
 
 def explain_ticks(anomalies: DataFrame, generator: TextGenerator | None = None) -> DataFrame:
     """Explain anomalous ticks, with a short notice where the generator fails or is absent."""
-    return _explain(anomalies, generator, _TICK_PROMPT, literal(LIVE_FALLBACK), "'fallback'")
+    answer = _live_answer(generator)
+    return _with_explanation(anomalies, answer, F.lit(LIVE_FALLBACK), F.lit("fallback"))
 
 
 def narrate_ticks(anomalies: DataFrame, generator: TextGenerator | None = None) -> DataFrame:
     """Like ``explain_ticks``, but the fallback is three sentences built from the tick's values."""
-    stories = " ".join(f"WHEN '{kind}' THEN {literal(story)}" for kind, story in _STORIES.items())
+    kind = F.col("divergence_type")
     narration = fill_template(
         _NARRATION,
-        f"CASE divergence_type {stories} END",
-        *_DAY_TEXTS.values(),
-        _TICK_TEXTS["score_text"],
-        "lower(risk_level)",
+        story=F.coalesce(*(F.when(kind == name, story) for name, story in _STORIES.items())),
+        risk=F.lower("risk_level"),
+        **_signal_texts(),
+        **_verdict_texts(),
     )
-    return _explain(anomalies, generator, _TICK_PROMPT, narration, "'template'")
+    return _with_explanation(anomalies, _live_answer(generator), narration, F.lit("template"))

@@ -2,140 +2,145 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from crosscurrent.functions.frames import with_columns
-from crosscurrent.functions.numbers import flag, round_exact
-from crosscurrent.operators.scoring import (
-    BAD_NEWS_RISE,
-    FIXED,
-    GOOD_NEWS_FALL,
-    HIGH_VIX,
-    PANIC_VIX,
-    STRESSED_GAP,
-)
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from crosscurrent.functions.numbers import flag, round_quickly
+from crosscurrent.operators import scoring
+from crosscurrent.operators.scoring import FIXED
 from crosscurrent.signals import SIGNALS
 
-BY_SERIES = "PARTITION BY series_id ORDER BY metric_date"
 MEAN_PLACES = 6
 
 BASE_FEATURES = (*SIGNALS, "divergence_magnitude", "anomaly_score")
+
+# Each flag with the risk level or the divergence type that it marks.
 RISK_FLAGS = {
-    "is_anomaly": flag("boolean(is_anomaly)"),
-    "is_high_risk": flag("risk_level = 'HIGH'"),
-    "is_medium_risk": flag("risk_level = 'MEDIUM'"),
-    "is_low_risk": flag("risk_level = 'LOW'"),
+    "is_high_risk": scoring.HIGH,
+    "is_medium_risk": scoring.MEDIUM,
+    "is_low_risk": scoring.LOW,
 }
 PATTERN_FLAGS = {
-    "div_positive_news_negative_market": flag(f"divergence_type = '{GOOD_NEWS_FALL}'"),
-    "div_negative_news_positive_market": flag(f"divergence_type = '{BAD_NEWS_RISE}'"),
-    "div_moderate_divergence": flag(f"divergence_type = '{STRESSED_GAP}'"),
-}
-DIVERGENCE_FLAGS = {
-    **PATTERN_FLAGS,
-    "div_high_vix": flag(f"divergence_type IN ('{HIGH_VIX}', '{PANIC_VIX}')"),
-}
-VIX_FLAGS = {
-    "vix_panic": flag(f"vix > {FIXED.vix_panic}"),
-    "vix_high": flag(f"vix > {FIXED.vix_high} AND vix <= {FIXED.vix_panic}"),
-    "vix_elevated": flag(f"vix > {FIXED.vix_elevated} AND vix <= {FIXED.vix_high}"),
-    "vix_normal": flag(f"vix <= {FIXED.vix_elevated}"),
-}
-INTERACTIONS = {
-    "sentiment_x_market": "sentiment * market_return",
-    "vix_x_divergence": "vix * divergence_magnitude",
-    "sentiment_x_vix": "sentiment * vix",
+    "div_positive_news_negative_market": scoring.GOOD_NEWS_FALL,
+    "div_negative_news_positive_market": scoring.BAD_NEWS_RISE,
+    "div_moderate_divergence": scoring.STRESSED_GAP,
 }
+VIX_FLAGS = ("vix_panic", "vix_high", "vix_elevated", "vix_normal")
+FLAGS = ("is_anomaly", *RISK_FLAGS, *PATTERN_FLAGS, "div_high_vix", *VIX_FLAGS)
 
-# Each trailing mean with its signal and number of rows, and each lag with its signal.
+# Each trailing mean with its signal and its number of rows.
 MEANS = {
     f"{signal}_{rows}day_avg": (signal, rows)
     for rows in (3, 7)
     for signal in ("sentiment", "vix", "market_return")
 }
-LAGS = {
-    "prev_day_sentiment": "sentiment",
-    "prev_day_market": "market_return",
-    "prev_day_vix": "vix",
-}
-FILLED_LAGS = {"prev_sentiment": "sentiment", "prev_market": "market_return", "prev_vix": "vix"}
 CONTEXT_ROWS = max(rows for _, rows in MEANS.values()) - 1
 
-GOLD_FEATURES = (
-    *BASE_FEATURES,
-    *RISK_FLAGS,
-    *DIVERGENCE_FLAGS,
-    *VIX_FLAGS,
-    *MEANS,
-    *INTERACTIONS,
-    *LAGS,
-)
-WHOLE_NUMBER_FEATURES = frozenset({"anomaly_score", *RISK_FLAGS, *DIVERGENCE_FLAGS, *VIX_FLAGS})
-GOLD_FEATURES_DDL = ", ".join(
-    f"{name} {'int' if name in WHOLE_NUMBER_FEATURES else 'double'}" for name in GOLD_FEATURES
-)
+# Each product with its factors, and each lag with its signal.
+PRODUCTS = {
+    "sentiment_x_market": ("sentiment", "market_return"),
+    "vix_x_divergence": ("vix", "divergence_magnitude"),
+    "sentiment_x_vix": ("sentiment", "vix"),
+}
+LAGS = dict(zip(("prev_day_sentiment", "prev_day_market", "prev_day_vix"), SIGNALS))
+FILLED_LAGS = dict(zip(("prev_sentiment", "prev_market", "prev_vix"), SIGNALS))
+
+GOLD_FEATURES = (*BASE_FEATURES, *FLAGS, *MEANS, *PRODUCTS, *LAGS)
+
+
+def by_series() -> WindowSpec:
+    """The days of one series in order. There is one row per day, so the calendar bounds them."""
+    return Window.partitionBy("series_id").orderBy("metric_date")
+
+
+def verdict_flags() -> dict[str, Column]:
+    """``is_anomaly``, the ``RISK_FLAGS`` and the ``PATTERN_FLAGS`` of a scored row, as 0 or 1."""
+    level, kind = F.col("risk_level"), F.col("divergence_type")
+    return {
+        "is_anomaly": flag(F.col("is_anomaly").cast("boolean")),
+        **{name: flag(level == marked) for name, marked in RISK_FLAGS.items()},
+        **{name: flag(kind == marked) for name, marked in PATTERN_FLAGS.items()},
+    }
+
+
+def vix_flags() -> dict[str, Column]:
+    """The ``VIX_FLAGS``: one of four bands is 1, or none if ``vix`` is null."""
+    vix = F.col("vix")
+    return {
+        "vix_panic": flag(vix > FIXED.vix_panic),
+        "vix_high": flag((vix > FIXED.vix_high) & (vix <= FIXED.vix_panic)),
+        "vix_elevated": flag((vix > FIXED.vix_elevated) & (vix <= FIXED.vix_high)),
+        "vix_normal": flag(vix <= FIXED.vix_elevated),
+    }
+
+
+def products(factors: Mapping[str, tuple[str, str]] = PRODUCTS) -> dict[str, Column]:
+    """Each named product of two columns."""
+    return {name: F.col(left) * F.col(right) for name, (left, right) in factors.items()}
 
 
 def normalize_metrics(metrics: DataFrame) -> DataFrame:
-    """Rows of the metrics table with their stored decimals as doubles."""
+    """Rows of daily metrics with their stored decimals as doubles."""
     numbers = (*SIGNALS, "divergence_magnitude")
-    return with_columns(metrics, **{name: f"double({name})" for name in numbers})
+    return metrics.withColumns({name: F.col(name).cast("double") for name in numbers})
 
 
 def metric_flags(days: DataFrame) -> DataFrame:
     """Add the features that a scored row gives by itself: 0/1 flags, never null, and products."""
-    return with_columns(days, **RISK_FLAGS, **DIVERGENCE_FLAGS, **VIX_FLAGS, **INTERACTIONS)
+    by_volatility = flag(F.col("divergence_type").isin(scoring.HIGH_VIX, scoring.PANIC_VIX))
+    return days.withColumns(
+        {**verdict_flags(), "div_high_vix": by_volatility, **vix_flags(), **products()}
+    )
 
 
 def rolling_means(
-    days: DataFrame, means: dict[str, tuple[str, int]] = MEANS, window: str = BY_SERIES
+    days: DataFrame, window: WindowSpec, means: Mapping[str, tuple[str, int]] = MEANS
 ) -> DataFrame:
     """Add trailing means. Frames count rows, may be short at the start, and skip nulls."""
-    averaged = with_columns(
-        days,
-        **{
-            name: f"avg({signal}) OVER ({window} ROWS {rows - 1} PRECEDING)"
-            for name, (signal, rows) in means.items()
-        },
-    )
-    return with_columns(averaged, **{name: round_exact(name, MEAN_PLACES) for name in means})
 
+    def mean(signal: str, rows: int) -> Column:
+        return round_quickly(F.avg(signal).over(window.rowsBetween(1 - rows, 0)), MEAN_PLACES)
+
+    return days.withColumns({name: mean(signal, rows) for name, (signal, rows) in means.items()})
 
-def lag_features(days: DataFrame) -> DataFrame:
-    """Add the signals of the series' previous row; null on its first."""
-    return with_columns(
-        days, **{name: f"lag({signal}) OVER ({BY_SERIES})" for name, signal in LAGS.items()}
-    )
 
+def lag_features(days: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add the signals of the previous row; null on the first."""
+    return days.withColumns({name: F.lag(signal).over(window) for name, signal in LAGS.items()})
 
-def lag_features_filled(days: DataFrame, window: str = BY_SERIES) -> DataFrame:
+
+def lag_features_filled(days: DataFrame, window: WindowSpec) -> DataFrame:
     """Add the signals of the previous row, with the first row's in place of any that is null."""
-    return with_columns(
-        days,
-        **{
-            name: f"coalesce(lag({signal}) OVER ({window}), first({signal}) OVER ({window}))"
+    return days.withColumns(
+        {
+            name: F.coalesce(F.lag(signal).over(window), F.first(signal).over(window))
             for name, signal in FILLED_LAGS.items()
-        },
+        }
     )
 
 
-def live_features() -> dict[str, str]:
-    """SQL for the features beyond the base ones where there is no history to draw on.
+def history_features(days: DataFrame) -> DataFrame:
+    """Add the features that look back over a series' earlier rows: ``MEANS`` and ``LAGS``."""
+    window = by_series()
+    return rolling_means(lag_features(days, window), window)
+
+
+def history_free_features() -> dict[str, Column]:
+    """Stand-ins for the features that a live tick cannot compute as they were in training.
 
     Means and lags repeat the current value, the pattern flags are off, and ``div_high_vix`` goes
     by the level of volatility instead of the divergence type.
     """
     return {
-        **RISK_FLAGS,
-        **dict.fromkeys(PATTERN_FLAGS, "0"),
-        "div_high_vix": flag(f"vix > {FIXED.vix_high}"),
-        **VIX_FLAGS,
-        **{name: signal for name, (signal, _) in MEANS.items()},
-        **INTERACTIONS,
-        **LAGS,
+        **dict.fromkeys(PATTERN_FLAGS, F.lit(0)),
+        "div_high_vix": flag(F.col("vix") > FIXED.vix_high),
+        **{name: F.col(signal) for name, (signal, _) in MEANS.items()},
+        **{name: F.col(signal) for name, signal in LAGS.items()},
     }
 
 
 def live_feature_vector(ticks: DataFrame) -> DataFrame:
     """Complete scored ticks to the ``GOLD_FEATURES``, each from its own row alone."""
-    return with_columns(ticks, **live_features())
+    return metric_flags(ticks).withColumns(history_free_features())

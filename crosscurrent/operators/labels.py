@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import with_columns
 from crosscurrent.functions.numbers import flag
-from crosscurrent.operators.features import BY_SERIES
+from crosscurrent.operators.features import by_series
 
 HORIZON = 7
 
@@ -15,39 +18,39 @@ CRASH_DROP = -3
 SEVERE_DROP = -5
 SAME_DAY_DROP = -2
 
-SAME_DAY_CRASH = f"market_return < {SAME_DAY_DROP}"
-FULL_HORIZON = f"horizon_rows = {HORIZON}"
+SEVERE = "severe"
 
 
-def future_returns(days: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Add the returns of the series' next rows as ``future_return_<n>``, and how many rows exist."""
-    ahead = f"ROWS BETWEEN 1 FOLLOWING AND {horizon} FOLLOWING"
-    return with_columns(
-        days,
-        horizon_rows=f"int(count(*) OVER ({BY_SERIES} {ahead}))",
-        **{
-            f"future_return_{step}": f"lead(market_return, {step}) OVER ({BY_SERIES})"
-            for step in range(1, horizon + 1)
-        },
-    )
+def same_day_crash() -> Column:
+    """Whether the market fell hard on the row's own day."""
+    return F.col("market_return") < SAME_DAY_DROP
+
 
+def has_full_horizon() -> Column:
+    """Whether a labelled row has all of the later rows that its label looks at."""
+    return F.col("horizon_rows") == HORIZON
 
-def forward_drop(days: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Add the sum of the falls in the series' next rows; gains do not offset them.
 
-    The terms are added from the nearest row to the farthest. That order is part of the label, as
-    it decides sums that land on a limit.
+def forward_drop(days: DataFrame) -> DataFrame:
+    """Add the sum of the falls in the series' next rows, and how many of those rows exist.
+
+    Gains do not offset falls. The terms are added from the nearest row to the farthest; that order
+    is part of the label, as it decides sums that land on a limit.
     """
-    returns = [f"future_return_{step}" for step in range(1, horizon + 1)]
-    falls = " + ".join(f"if({name} < 0, {name}, 0D)" for name in returns)
-    return with_columns(future_returns(days, horizon), forward_drop=falls).drop(*returns)
+    window, no_fall = by_series(), F.lit(0.0)
+    returns = (F.lead("market_return", step).over(window) for step in range(1, HORIZON + 1))
+    return days.withColumns(
+        {
+            "horizon_rows": F.count("*").over(window.rowsBetween(1, HORIZON)).cast("int"),
+            "forward_drop": reduce(operator.add, (F.least(move, no_fall) for move in returns)),
+        }
+    )
 
 
-def crash_labels(days: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def crash_labels(days: DataFrame) -> DataFrame:
     """Add ``did_crash`` and ``crash_severity``. Rows with a short horizon are labelled too."""
-    return with_columns(
-        forward_drop(days, horizon),
-        did_crash=flag(f"forward_drop < {CRASH_DROP}"),
-        crash_severity=f"""CASE WHEN forward_drop < {SEVERE_DROP} THEN 'severe'
-            WHEN forward_drop < {CRASH_DROP} THEN 'moderate' ELSE 'none' END""",
+    drop = F.col("forward_drop")
+    severity = F.when(drop < SEVERE_DROP, SEVERE).when(drop < CRASH_DROP, "moderate")
+    return forward_drop(days).withColumns(
+        {"did_crash": flag(drop < CRASH_DROP), "crash_severity": severity.otherwise("none")}
     )

@@ -6,6 +6,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,9 +14,12 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import aggregate, project, require_columns, with_columns
+from crosscurrent import files
+from crosscurrent.functions.frames import require_columns
+from crosscurrent.operators.auc import class_counts
 from crosscurrent.operators.features import GOLD_FEATURES, live_feature_vector
 from crosscurrent.operators.predictions import prediction_bands
 from crosscurrent.session import checkpointed
@@ -27,6 +31,9 @@ log = logging.getLogger(__name__)
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+_VERSION_PREFIX = "version-"
+_COMPLETE = "_COMPLETE"
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -41,7 +48,7 @@ class Boosting:
     seed: int = 42
 
     def classifier(self) -> GBTClassifier:
-        """An estimator with these settings, for the columns features, label and weight."""
+        """An estimator with these settings, for the columns features, did_crash and weight."""
         return GBTClassifier(
             lossType="logistic",
             maxIter=self.trees,
@@ -51,6 +58,7 @@ class Boosting:
             featureSubsetStrategy=str(float(self.feature_sample)),
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
+            labelCol="did_crash",
             weightCol="weight",
         )
 
@@ -83,29 +91,33 @@ class CrashModel:
     def predict(self, rows: DataFrame, name: str = "crash_probability") -> DataFrame:
         """Add the probability of a crash as ``name``. Features are matched by name."""
         require_columns(rows, self.features)
-        answered = self.pipeline.transform(rows)
-        answer = answered["probability"]
+        answered = self.pipeline.transform(rows.select(F.struct("*").alias("row"), *self.features))
+        answer = F.col("probability")
         probability = answer if self.ensemble is None else vector_to_array(answer)[1]
-        return project(answered.withColumn(name, probability), *rows.columns, name)
+        return answered.select("row.*", probability.alias(name))
 
-    def save(self, folder: str) -> None:
-        """Store the model in ``folder``, in place of the one that is there."""
-        self.pipeline.write().overwrite().save(folder)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Add the model to ``folder`` as its newest version. Earlier versions stay."""
+        version = f"{folder}/{_VERSION_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        self.pipeline.write().session(spark).save(version)
+        files.touch(spark, f"{version}/{_COMPLETE}")
 
     @classmethod
-    def load(cls, folder: str) -> CrashModel:
-        """The model that was saved in ``folder``."""
-        return cls(PipelineModel.load(folder))
+    def load(cls, spark: SparkSession, folder: str) -> CrashModel:
+        """The newest version in ``folder`` that was saved to its end."""
+        for name in reversed(files.names_in(spark, folder)):
+            version = f"{folder}/{name}"
+            if name.startswith(_VERSION_PREFIX) and files.is_file(spark, f"{version}/{_COMPLETE}"):
+                return cls(PipelineModel.read().session(spark).load(version))
+        raise FileNotFoundError(f"No saved model in {folder}")
 
 
-def load_if_available(folder: str | None) -> CrashModel | None:
+def load_if_available(spark: SparkSession, folder: str) -> CrashModel | None:
     """The model in ``folder``, or None if there is none or it cannot be read."""
-    if folder is None:
-        return None
     try:
-        return CrashModel.load(folder)
-    except (Py4JJavaError, PySparkException, LookupError, TypeError, ValueError) as error:
-        log.warning("Going on without a crash model, as %s cannot be loaded: %s", folder, error)
+        return CrashModel.load(spark, folder)
+    except (OSError, Py4JJavaError, PySparkException, LookupError, TypeError, ValueError) as error:
+        log.warning("Going on without a crash model: %s", error)
         return None
 
 
@@ -127,28 +139,23 @@ def train_crash_model(
     gets its rows back in the same order.
     """
     require_columns(train, [*features, *key, "did_crash"])
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    labelled = project(train, *key, *features, label="double(did_crash)")
-    normal, crashes = aggregate(
-        labelled, [], normal="count_if(label = 0)", crashes="count_if(label = 1)"
-    ).first()
-    if not (normal and crashes):
-        constant = f"SELECT *, {1 if crashes else 0}D AS probability FROM __THIS__"
+    assembler = VectorAssembler(inputCols=[*features], outputCol="features", handleInvalid="keep")
+    labelled = train.select(*key, *features, F.col("did_crash").cast("double"))
+    crashes, normals = labelled.agg(*class_counts()).first()
+    if not (crashes and normals):
+        constant = f"SELECT *, double({min(crashes, 1)}) AS probability FROM __THIS__"
         return CrashModel(PipelineModel([assembler, SQLTransformer(statement=constant)]))
 
-    dealt = labelled.repartition(_task_count(train, normal + crashes), *key)
-    examples = project(
-        assembler.transform(dealt.sortWithinPartitions(*(key or [*features, "label"]))),
-        "features",
-        "label",
-        weight=f"if(label = 1, {normal / crashes}D, 1D)",
-    )
+    dealt = labelled.repartition(_task_count(train, crashes + normals), *key)
+    ordered = dealt.sortWithinPartitions(*(key or labelled.columns))
+    weight = F.when(F.col("did_crash") == 1, normals / crashes).otherwise(1.0)
+    examples = assembler.transform(ordered).select("features", "did_crash", weight.alias("weight"))
     return CrashModel(PipelineModel([assembler, boosting.classifier().fit(checkpointed(examples))]))
 
 
 def predict_crash(ticks: DataFrame, model: CrashModel | None) -> DataFrame:
     """Add ``crash_probability`` and its bands to scored ticks; null if there is no model."""
     if model is None:
-        return prediction_bands(with_columns(ticks, crash_probability="double(NULL)"))
-    vectors = live_feature_vector(project(ticks, "*", tick="struct(*)"))
-    return prediction_bands(project(model.predict(vectors), "tick.*", "crash_probability"))
+        return prediction_bands(ticks.withColumn("crash_probability", F.lit(None).cast("double")))
+    vectors = live_feature_vector(ticks.withColumn("tick", F.struct("*")))
+    return prediction_bands(model.predict(vectors).select("tick.*", "crash_probability"))

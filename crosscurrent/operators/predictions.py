@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from http import HTTPStatus
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import with_columns
 from crosscurrent.functions.numbers import fixed_text
-from crosscurrent.functions.text import json_record, literal
+from crosscurrent.functions.text import json_record
 from crosscurrent.signals import LIVE_SOURCE, SIGNALS
 
+PREDICTION = ("crash_probability", "crash_predicted", "confidence")
+
 CRASH_CUTOFF = 0.5
 
 # Confidence is high outside this band of probabilities.
@@ -16,35 +20,39 @@ UNSURE_FROM = 0.3
 UNSURE_THROUGH = 0.7
 
 
-def is_probability(value: str) -> str:
-    """SQL for whether ``value`` lies from 0 to 1. NaN does not."""
-    return f"({value} >= 0 AND {value} <= 1)"
+def is_probability(value: Column) -> Column:
+    """Whether ``value`` lies from 0 to 1. NaN does not."""
+    return value.between(0.0, 1.0)
 
 
-def probability_text(probability: str) -> str:
-    """SQL for a probability in percent with one decimal, or N/A if there is none."""
-    percent = fixed_text(f"{probability} * 100", 1)
-    return f"if({is_probability(probability)}, concat({percent}, '%'), 'N/A')"
+def probability_text(probability: Column) -> Column:
+    """A probability in percent with one decimal, or N/A if there is none."""
+    percent = F.concat(fixed_text(probability * 100, 1), F.lit("%"))
+    return F.when(is_probability(probability), percent).otherwise("N/A")
 
 
 def prediction_bands(rows: DataFrame, probability: str = "crash_probability") -> DataFrame:
     """Add ``crash_predicted`` and ``confidence``. A missing reply predicts no crash."""
-    usable = is_probability(probability)
-    sure = f"{probability} > {UNSURE_THROUGH} OR {probability} < {UNSURE_FROM}"
-    return with_columns(
-        rows,
-        crash_predicted=f"if({usable}, {probability} > {CRASH_CUTOFF}, false)",
-        confidence=f"if({usable}, if({sure}, 'high', 'medium'), 'unavailable')",
+    value = F.col(probability)
+    usable = is_probability(value)
+    confidence = F.when(value.between(UNSURE_FROM, UNSURE_THROUGH), "medium").when(usable, "high")
+    return rows.withColumns(
+        {
+            "crash_predicted": F.when(usable, value > CRASH_CUTOFF).otherwise(False),
+            "confidence": confidence.otherwise("unavailable"),
+        }
     )
 
 
 def tick_status(ticks: DataFrame) -> DataFrame:
     """Add the live job's reply to each predicted tick: ``status_code``, ``status`` and ``body``."""
-    status = "if(is_anomaly, 'anomaly', 'normal')"
+    status = F.when(F.col("is_anomaly"), "anomaly").otherwise("normal")
     body = json_record(
         status=status,
-        **{signal: signal for signal in SIGNALS},
-        ml_crash_prob="crash_probability",
-        data_source=literal(LIVE_SOURCE),
+        **{signal: F.col(signal) for signal in SIGNALS},
+        ml_crash_prob=F.col("crash_probability"),
+        data_source=F.lit(LIVE_SOURCE),
+    )
+    return ticks.withColumns(
+        {"status_code": F.lit(HTTPStatus.OK.value), "status": status, "body": body}
     )
-    return with_columns(ticks, status_code="200", status=status, body=body)

@@ -1,19 +1,35 @@
-"""Row numbers and top rows that never bring a whole table or group into one task."""
+"""Row numbers, top rows and n-th rows that never bring a whole table or group into one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import aggregate, project
 from crosscurrent.session import checkpointed
 
+# The most rows that one task sorts, and the bits of a hash that one counting pass resolves.
+SORTABLE_ROWS = 100_000
+BITS_PER_PASS = 12
+
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 2**33 - 1
 
 
+def first_rows(
+    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``name``.
+
+    For counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark trims every partition
+    before the shuffle, so a group's size does not matter.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return frame.withColumn(name, place).where(F.col(name) <= count)
+
+
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``, which numbers all rows from 1 in an ``order`` that has no ties.
 
@@ -21,26 +37,32 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
     numbers. Range limits come from a sample, so the sorted rows are checkpointed: a retried task
     then sees the very partition that was counted.
     """
-    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    fixed = checkpointed(
-        project(
-            ranges,
-            "*",
-            range_no="spark_partition_id()",
-            range_row=f"monotonically_increasing_id() & {_ROW_BITS}",
-        )
+    ranges = checkpointed(
+        frame.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("range_no", F.spark_partition_id())
+        .withColumn("range_row", F.monotonically_increasing_id().bitwiseAND(_ROW_BITS))
     )
-    sizes = dict(aggregate(fixed, ["range_no"], row_count="count(*)").collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    start = f"array({', '.join(map(str, starts))})[range_no]"
-    return project(fixed, *frame.columns, **{name: f"{start} + range_row"})
+    sizes = dict(ranges.groupBy("range_no").count().collect())
+    before_last = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    start = F.get(F.lit(list(accumulate(before_last, initial=1))), "range_no")
+    return ranges.select(*frame.columns, (start + F.col("range_row")).alias(name))
 
 
-def first_rows(frame: DataFrame, by: Sequence[str], order: str, count: int, name: str) -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1 in the column ``name``.
+def nth_by_hash(frame: DataFrame, place: int, row_count: int) -> Row:
+    """The row at ``place``, from 1, of ``row_count`` rows ordered by all their columns.
 
-    For counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark trims every partition
-    before the shuffle, so a group's size does not matter.
+    The first column must be a 64-bit hash. Each pass counts the rows per leading bits of that hash
+    and keeps the one bucket that holds the place, until few enough rows are left to sort. Only
+    counts are shuffled.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {order})"
-    return project(frame, "*", **{name: place}).where(f"{name} <= {count}")
+    shift = 64
+    while row_count > SORTABLE_ROWS and shift > 0:
+        shift = max(shift - BITS_PER_PASS, 0)
+        bucket = F.shiftright(frame.columns[0], shift)
+        for number, row_count in sorted(frame.groupBy(bucket).count().collect()):
+            if place <= row_count:
+                frame = frame.where(bucket == number)
+                break
+            place -= row_count
+    return frame.orderBy(*frame.columns).offset(place - 1).first()

@@ -6,16 +6,18 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import require_columns, with_columns
+from crosscurrent.functions.frames import require_columns
 from crosscurrent.functions.numbers import round_exact
 from crosscurrent.signals import SIGNALS, or_neutral
-from crosscurrent.sources.stored import read_daily_signals, read_ticks
+from crosscurrent.sources.stored import flatten_ticks, newest_per_day, read_daily_signals
 
 VERDICT = ("anomaly_score", "is_anomaly", "risk_level", "divergence_type", "divergence_magnitude")
 
-# The scores from which a row is an anomaly of medium or high risk, and the greatest score.
+# The risk levels, the scores from which a row is of medium or high risk, and the greatest score.
+LOW, MEDIUM, HIGH = "LOW", "MEDIUM", "HIGH"
 MEDIUM_SCORE = 50
 HIGH_SCORE = 70
 MAX_SCORE = 100
@@ -38,9 +40,9 @@ class Thresholds:
     market_move: float = 0.5
     stressed_gap: float = 1.5
     wide_gap: float = 2.5
-    vix_elevated: float = 20
-    vix_high: float = 25
-    vix_panic: float = 35
+    vix_elevated: float = 20.0
+    vix_high: float = 25.0
+    vix_panic: float = 35.0
 
 
 FIXED = Thresholds()
@@ -48,40 +50,46 @@ CALIBRATED = Thresholds(sentiment_high="sentiment_high", sentiment_low="sentimen
 
 
 class _Finding(NamedTuple):
-    condition: str
+    holds: Column
     points: int
     divergence_type: str | None = None
 
 
-def _scorecard(tone: str, move: str, vix: str, limit: Thresholds) -> list[list[_Finding]]:
+def _limit(value: float | str) -> Column:
+    return F.col(value) if isinstance(value, str) else F.lit(value)
+
+
+def _scorecard(limits: Thresholds) -> list[list[_Finding]]:
     """Three groups of findings. The first that holds in each group earns its points."""
-    gap = f"abs({tone} - {move})"
-    good_news, bad_news = f"{tone} > {limit.sentiment_high}", f"{tone} < {limit.sentiment_low}"
-    stress = f"{vix} > {limit.vix_elevated}"
+    tone, move, fear, gap = map(F.col, ("_tone", "_move", "_fear", "_gap"))
+    good_news, bad_news = tone > _limit(limits.sentiment_high), tone < _limit(limits.sentiment_low)
+    stress = fear > limits.vix_elevated
     return [
         [
-            _Finding(f"{good_news} AND {move} < {-limit.market_move}", 50, GOOD_NEWS_FALL),
-            _Finding(f"{bad_news} AND {move} > {limit.market_move}", 40, BAD_NEWS_RISE),
-            _Finding(f"{gap} > {limit.stressed_gap} AND {stress}", 35, STRESSED_GAP),
+            _Finding(good_news & (move < -limits.market_move), 50, GOOD_NEWS_FALL),
+            _Finding(bad_news & (move > limits.market_move), 40, BAD_NEWS_RISE),
+            _Finding((gap > limits.stressed_gap) & stress, 35, STRESSED_GAP),
         ],
         [
-            _Finding(f"{vix} > {limit.vix_panic}", 50, PANIC_VIX),
-            _Finding(f"{vix} > {limit.vix_high}", 30, HIGH_VIX),
+            _Finding(fear > limits.vix_panic, 50, PANIC_VIX),
+            _Finding(fear > limits.vix_high, 30, HIGH_VIX),
             _Finding(stress, 15),
         ],
-        [_Finding(f"{gap} > {limit.wide_gap}", 20)],
+        [_Finding(gap > limits.wide_gap, 20)],
     ]
 
 
-def _first_match(outcomes: Iterable[tuple[str, int | str]], otherwise: int | str) -> str:
-    branches = " ".join(f"WHEN {condition} THEN {value!r}" for condition, value in outcomes)
-    return f"CASE {branches} ELSE {otherwise!r} END"
+def _first_match(outcomes: Iterable[tuple[Column, int | str]], otherwise: int | str) -> Column:
+    first, *others = outcomes
+    chain = F.when(*first)
+    for condition, value in others:
+        chain = chain.when(condition, value)
+    return chain.otherwise(otherwise)
 
 
-def risk_level(score: str) -> str:
-    """SQL for HIGH, MEDIUM or LOW."""
-    levels = [(f"{score} >= {HIGH_SCORE}", "HIGH"), (f"{score} >= {MEDIUM_SCORE}", "MEDIUM")]
-    return _first_match(levels, "LOW")
+def risk_level(score: Column) -> Column:
+    """HIGH, MEDIUM or LOW."""
+    return _first_match([(score >= HIGH_SCORE, HIGH), (score >= MEDIUM_SCORE, MEDIUM)], LOW)
 
 
 def detect_anomalies(
@@ -99,27 +107,37 @@ def detect_anomalies(
     signal columns themselves are left as they are.
     """
     require_columns(signals, SIGNALS)
-    tone, move, vix = map(or_neutral, SIGNALS) if neutral_nulls else SIGNALS
-    groups = _scorecard(tone, move, vix, thresholds)
-    points = (_first_match(((f.condition, f.points) for f in group), 0) for group in groups)
-    named = ((f.condition, f.divergence_type) for group in groups for f in group if f.divergence_type)
-    scored = with_columns(
-        signals,
-        anomaly_score=f"least({' + '.join(points)}, {MAX_SCORE})",
-        signal_gap=f"abs({tone} - {move})",
+    read = or_neutral if neutral_nulls else F.col
+    tone, move, fear = (read(signal).cast("double") for signal in SIGNALS)
+    readings = {"_tone": tone, "_move": move, "_fear": fear, "_gap": F.abs(tone - move)}
+
+    groups = _scorecard(thresholds)
+    points = sum(_first_match([(f.holds, f.points) for f in group], 0) for group in groups)
+    types = [(f.holds, f.divergence_type) for group in groups for f in group if f.divergence_type]
+    score, gap = F.col("anomaly_score"), F.col("_gap")
+    return (
+        signals.withColumns(readings)
+        .withColumn("anomaly_score", F.least(points, F.lit(MAX_SCORE)))
+        .withColumns(
+            {
+                "is_anomaly": score >= MEDIUM_SCORE,
+                "risk_level": risk_level(score),
+                "divergence_type": _first_match(types, NO_DIVERGENCE),
+                "divergence_magnitude": round_exact(gap, 2) if round_magnitude else gap,
+            }
+        )
+        .drop(*readings)
     )
-    return with_columns(
-        scored,
-        is_anomaly=f"anomaly_score >= {MEDIUM_SCORE}",
-        risk_level=risk_level("anomaly_score"),
-        divergence_type=_first_match(named, NO_DIVERGENCE),
-        divergence_magnitude=round_exact("signal_gap", 2) if round_magnitude else "signal_gap",
-    ).drop("signal_gap")
 
 
 def score_ticks(records: DataFrame) -> DataFrame:
-    """One scored row per tick of nested live readings."""
-    return detect_anomalies(read_ticks(records))
+    """One scored row per tick of nested live readings, however often it was delivered."""
+    return detect_anomalies(flatten_ticks(records).dropDuplicates(["tick_id"]))
+
+
+def score_newest_ticks(records: DataFrame) -> DataFrame:
+    """The last tick of each series and day, scored. Copies fall away with the older ticks."""
+    return detect_anomalies(newest_per_day(flatten_ticks(records)))
 
 
 def score_stored_days(stored_days: DataFrame) -> DataFrame:

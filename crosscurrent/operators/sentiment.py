@@ -2,95 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import aggregate, project, with_columns
 from crosscurrent.functions.numbers import clamp, round_exact
 from crosscurrent.signals import DAY_KEY, or_neutral
 from crosscurrent.sources.archives import ARCHIVE_COLUMNS, unpack_archives
-from crosscurrent.sources.articles import HAS_BACKFILL_THEME, HAS_LIVE_THEME, filter_themes_live
+from crosscurrent.sources.articles import has_backfill_theme, has_live_theme
 
-SENTIMENT_LIMIT = 10
+SENTIMENT_LIMIT = 10.0
 CONFIDENT_ARTICLES = 100
 
+TONE_TOTALS = ("tone_count", "tone_millionths", "tone_trillionths")
 
-def tone_totals(tone: str = "tone") -> dict[str, str]:
+
+def tone_totals(tone: str = "tone") -> list[Column]:
     """Aggregates of the column ``tone`` that add up exactly, across partitions and across batches.
 
     A plain sum of doubles depends on the row order, and its last bit decides how a mean at a tie
     is rounded. Whole numbers have no such error, so a tone is summed as whole millionths, plus the
     whole trillionths that are left over.
     """
-    return {
-        f"{tone}_count": f"count({tone})",
-        f"{tone}_millionths": f"sum(rint({tone} * 1e6))",
-        f"{tone}_trillionths": f"sum(rint(({tone} * 1e6 - rint({tone} * 1e6)) * 1e6))",
-    }
+    scaled = F.col(tone) * 1e6
+    millionths = F.rint(scaled)
+    return [
+        F.count(tone).alias(f"{tone}_count"),
+        F.sum(millionths).alias(f"{tone}_millionths"),
+        F.sum(F.rint((scaled - millionths) * 1e6)).alias(f"{tone}_trillionths"),
+    ]
 
 
 def with_sentiment(totals: DataFrame, tone: str = "tone", name: str = "sentiment") -> DataFrame:
     """Add the sentiment that the ``tone_totals`` of a row give; neutral if there is no tone."""
-    mean = f"try_divide({tone}_millionths + {tone}_trillionths / 1e6, {tone}_count * 1e6)"
-    limited = with_columns(totals, **{name: clamp(mean, -SENTIMENT_LIMIT, SENTIMENT_LIMIT)})
-    return with_columns(limited, **{name: or_neutral("sentiment", round_exact(name, 2))})
+    millionths = F.col(f"{tone}_millionths") + F.col(f"{tone}_trillionths") / 1e6
+    mean = F.try_divide(millionths, F.col(f"{tone}_count") * 1e6)
+    limited = totals.withColumn(name, clamp(mean, -SENTIMENT_LIMIT, SENTIMENT_LIMIT))
+    return limited.withColumn(name, or_neutral("sentiment", round_exact(F.col(name), 2)))
 
 
 def daily_sentiment(articles: DataFrame) -> DataFrame:
     """One sentiment per series and day of scanned articles, with a flag for thin coverage."""
     # A later join on the series would add this filter to its own branch only. With it in every
     # branch, all of them share one scan of the warehouse.
-    keyed = articles.where("series_id IS NOT NULL")
-    totals = aggregate(keyed, DAY_KEY, article_count="count(*)", **tone_totals())
-    return project(
-        with_sentiment(totals),
-        *DAY_KEY,
-        "sentiment",
-        "article_count",
-        low_confidence=f"article_count < {CONFIDENT_ARTICLES} OR tone_count = 0",
+    keyed = articles.where(F.col("series_id").isNotNull())
+    totals = keyed.groupBy(*DAY_KEY).agg(F.count("*").alias("article_count"), *tone_totals())
+    is_thin = (F.col("article_count") < CONFIDENT_ARTICLES) | (F.col("tone_count") == 0)
+    return with_sentiment(totals).select(
+        *DAY_KEY, "sentiment", "article_count", is_thin.alias("low_confidence")
     )
 
 
 def economic_tones(archives: DataFrame) -> DataFrame:
     """The unpacked rows of ``archives``, in which only economic articles keep their tone."""
-    return with_columns(unpack_archives(archives), tone=f"CASE WHEN {HAS_LIVE_THEME} THEN tone END")
+    lines = unpack_archives(archives)
+    return lines.withColumn("tone", F.when(has_live_theme(), F.col("tone"))).drop("themes")
 
 
 def snapshot_sentiment(archives: DataFrame) -> DataFrame:
     """The sentiment of the economic articles in each archive; neutral for empty and broken ones."""
-    totals = aggregate(
-        economic_tones(archives), ARCHIVE_COLUMNS, readable="count(problem) = 0", **tone_totals()
-    )
-    return project(
-        with_sentiment(totals),
-        *ARCHIVE_COLUMNS,
-        "readable",
-        article_count="tone_count",
-        sentiment="sentiment",
+    readable = (F.count("problem") == 0).alias("readable")
+    totals = economic_tones(archives).groupBy(*ARCHIVE_COLUMNS).agg(readable, *tone_totals())
+    return with_sentiment(totals).select(
+        *ARCHIVE_COLUMNS, "readable", F.col("tone_count").alias("article_count"), "sentiment"
     )
 
 
 def theme_filter_gap(articles: DataFrame) -> DataFrame:
     """Per series and month of dated articles, counts and sentiment under both theme filters."""
-    tones = project(
-        filter_themes_live(articles),
-        "series_id",
-        month_start="trunc(metric_date, 'month')",
-        backfill=f"CASE WHEN {HAS_BACKFILL_THEME} THEN tone END",
-        live="tone",
-    )
-    totals = aggregate(
-        tones, ["series_id", "month_start"], **tone_totals("backfill"), **tone_totals("live")
-    )
-    for tone in ("backfill", "live"):
-        totals = with_sentiment(totals, tone, f"{tone}_sentiment")
-    return project(
-        totals,
-        "series_id",
-        "month_start",
-        "backfill_count AS backfill_articles",
-        "live_count AS live_articles",
-        "backfill_sentiment",
-        "live_sentiment",
+    tone = F.col("tone")
+    return (
+        articles.where(has_live_theme())
+        .withColumns({"backfill": F.when(has_backfill_theme(), tone), "live": tone})
+        .groupBy("series_id", F.trunc("metric_date", "month").alias("month_start"))
+        .agg(*tone_totals("backfill"), *tone_totals("live"))
+        .where(F.col("live_count") > 0)
+        .transform(with_sentiment, "backfill", "backfill_sentiment")
+        .transform(with_sentiment, "live", "live_sentiment")
+        .select(
+            "series_id",
+            "month_start",
+            F.col("backfill_count").alias("backfill_articles"),
+            F.col("live_count").alias("live_articles"),
+            "backfill_sentiment",
+            "live_sentiment",
+        )
     )
 
 
@@ -99,17 +94,12 @@ def approx_tone_deciles(articles: DataFrame, rank_error: float = 0.001) -> DataF
 
     Each value is a real tone, whose rank is off by at most ``rank_error`` of the series' tones.
     """
-    sketched = aggregate(
-        articles,
-        ["series_id"],
-        tone_count="count(tone)",
-        deciles=f"percentile_approx(tone, array(0.1, 0.5, 0.9), {round(1 / rank_error)})",
-    )
-    return project(
-        sketched.where("tone_count > 0"),
-        "series_id",
-        "tone_count",
-        p10="deciles[0]",
-        p50="deciles[1]",
-        p90="deciles[2]",
+    quantiles = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    sketch = F.percentile_approx("tone", list(quantiles.values()), round(1 / rank_error))
+    return (
+        articles.groupBy("series_id")
+        .agg(F.count("tone").alias("tone_count"), sketch.alias("quantiles"))
+        .where(F.col("tone_count") > 0)
+        .withColumns({name: F.get("quantiles", place) for place, name in enumerate(quantiles)})
+        .drop("quantiles")
     )

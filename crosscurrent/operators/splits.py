@@ -2,30 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import aggregate, project, with_columns
-from crosscurrent.operators.features import BY_SERIES
-from crosscurrent.operators.ranking import number_rows
+from crosscurrent.operators.features import by_series
+from crosscurrent.operators.ranking import nth_by_hash
 from crosscurrent.signals import DAY_KEY
 
+TRAIN, TEST = "train", "test"
 TEST_PERCENT = 20
 SEED = 42
 
-IS_TRAIN = "split = 'train'"
-IS_TEST = "split = 'test'"
+
+def is_train() -> Column:
+    """Whether a row of a split is for training."""
+    return F.col("split") == TRAIN
+
+
+def is_test() -> Column:
+    """Whether a row of a split is held out."""
+    return F.col("split") == TEST
 
 
 def chronological_split(
-    rows: DataFrame, test_percent: int = TEST_PERCENT, window: str = BY_SERIES
+    rows: DataFrame, test_percent: int = TEST_PERCENT, window: WindowSpec | None = None
 ) -> DataFrame:
-    """Add ``row_no`` and ``split``: each series' earlier rows train, rounded down, the rest test."""
-    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    row_no = f"row_number() OVER ({window})"
-    train_rows = f"count(*) OVER ({window} {whole}) * {100 - test_percent} div 100"
-    return with_columns(rows, row_no=row_no, split=f"if({row_no} <= {train_rows}, 'train', 'test')")
+    """Add ``row_no`` and ``split``: the earlier rows train, rounded down, and the rest test.
+
+    Rows are counted per series, unless another ordered ``window`` is given.
+    """
+    window = window or by_series()
+    row_no = F.row_number().over(window)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_early = row_no.cast("bigint") * 100 <= F.count("*").over(whole) * (100 - test_percent)
+    return rows.withColumns({"row_no": row_no, "split": F.when(is_early, TRAIN).otherwise(TEST)})
+
+
+def _test_quotas(class_sizes: Mapping[int, int], test_percent: int) -> dict[int, int]:
+    """Test rows per class. Rounding up the running total keeps the sum exact and each share fair."""
+    quotas: dict[int, int] = {}
+    rows_so_far = 0
+    for label, size in sorted(class_sizes.items()):
+        rows_so_far += size
+        quotas[label] = (rows_so_far * test_percent + 99) // 100 - sum(quotas.values())
+    return quotas
 
 
 def stratified_split(
@@ -36,27 +58,41 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split``: a random choice of test rows, of exact size and with equal class shares.
 
-    The rows are lined up class by class, shuffled within a class by a seeded hash of their ``key``,
-    and test rows are taken from that line at even steps. The test size is rounded up. The split
-    depends on neither row order nor partitioning. Neighbouring days share most of their label
-    horizon, so ``chronological_split`` gives the more honest test.
+    Every row draws a seeded hash of its unique ``key``, and the lowest draws of each class are the
+    test rows. Finding the last of them takes a few passes over key and label, so ``rows`` should
+    be a stored table; the rows themselves are never shuffled. The split depends on neither row
+    order nor partitioning.
+
+    Neighbouring days share most of their label horizon, so ``chronological_split`` gives the more
+    honest test.
     """
-    drawn = project(rows, "*", draw=f"xxhash64({seed}, {', '.join(key)})")
-    lined_up = number_rows(drawn, ["did_crash", "draw", *key], "place")
-    due = f"(place * {test_percent} + 99) div 100"
-    due_before = f"((place - 1) * {test_percent} + 99) div 100"
-    return project(lined_up, *rows.columns, split=f"if({due} > {due_before}, 'test', 'train')")
+    label = F.col("did_crash")
+    ticket = [F.xxhash64(F.lit(seed), *key).alias("draw"), *key]
+    sizes = dict(rows.groupBy(label).count().collect())
+    drawn = F.lit(False)
+    for value, quota in _test_quotas(sizes, test_percent).items():
+        if quota:
+            tickets = rows.where(label == value).select(*ticket)
+            last = F.struct(*map(F.lit, nth_by_hash(tickets, quota, sizes[value])))
+            drawn |= (label == value) & (F.struct(*ticket) <= last.cast(tickets.schema))
+    return rows.withColumn("split", F.when(drawn, TEST).otherwise(TRAIN))
 
 
 def class_balance(rows: DataFrame) -> DataFrame:
     """Count and share of each label per split and over ``all``, with the weights for training."""
-    counted = aggregate(rows, ["split", "did_crash"], row_count="count(*)")
-    twice = project(counted, "did_crash", "row_count", split="explode(array(split, 'all'))")
-    totals = aggregate(twice.repartition("split"), ["split", "did_crash"], row_count="sum(row_count)")
-    normal_rows = "sum(if(did_crash = 0, row_count, 0)) OVER (PARTITION BY split)"
-    return project(
-        totals,
-        "*",
-        row_share="row_count / sum(row_count) OVER (PARTITION BY split)",
-        class_weight=f"CASE WHEN {IS_TRAIN} THEN {normal_rows} / row_count END",
+    count, per_split = F.col("row_count"), Window.partitionBy("split")
+    normal_rows = F.sum(F.when(F.col("did_crash") == 0, count).otherwise(0)).over(per_split)
+    return (
+        rows.groupBy("split", "did_crash")
+        .count()
+        .withColumn("split", F.explode(F.array("split", F.lit("all"))))
+        .repartition("split")
+        .groupBy("split", "did_crash")
+        .agg(F.sum("count").alias("row_count"))
+        .withColumns(
+            {
+                "row_share": count / F.sum(count).over(per_split),
+                "class_weight": F.when(is_train(), normal_rows / count),
+            }
+        )
     )

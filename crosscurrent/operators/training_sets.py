@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import project, with_columns
 from crosscurrent.functions.numbers import flag
 from crosscurrent.operators import features
-from crosscurrent.operators.features import GOLD_FEATURES, INTERACTIONS, VIX_FLAGS
-from crosscurrent.operators.labels import FULL_HORIZON, crash_labels
+from crosscurrent.operators.features import GOLD_FEATURES
+from crosscurrent.operators.labels import crash_labels, has_full_horizon
 from crosscurrent.operators.scoring import FIXED, NO_DIVERGENCE, detect_anomalies
 from crosscurrent.operators.splits import chronological_split
 from crosscurrent.signals import SIGNALS
+from crosscurrent.sources.history import HISTORY_KEY
 
 GOLD_COLUMNS = (
     "series_id",
@@ -32,77 +37,109 @@ _GOLD_INPUTS = (
     "risk_level",
     "divergence_type",
 )
-IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in _GOLD_INPUTS)
-
-HISTORY_KEY = ("file_id", "line_no", "series_id", "metric_date")
-BY_FILE = "PARTITION BY file_id ORDER BY metric_date, line_no"
-
-# In the CSV layout ``vix_high`` includes panic, and the band below panic has its own name.
-CSV_FLAGS = {
-    **features.RISK_FLAGS,
-    **features.PATTERN_FLAGS,
-    "div_none": flag(f"divergence_type = '{NO_DIVERGENCE}'"),
-    "vix_high": flag(f"vix > {FIXED.vix_high}"),
-    "vix_panic": VIX_FLAGS["vix_panic"],
-    "vix_elevated_high": VIX_FLAGS["vix_high"],
-    "vix_elevated": VIX_FLAGS["vix_elevated"],
-    "vix_normal": VIX_FLAGS["vix_normal"],
-}
+
+CSV_FLAGS = (
+    "is_anomaly",
+    *features.RISK_FLAGS,
+    *features.PATTERN_FLAGS,
+    "div_none",
+    "vix_high",
+    "vix_panic",
+    "vix_elevated_high",
+    "vix_elevated",
+    "vix_normal",
+)
 CSV_MEANS = {
     f"{signal.removesuffix('_return')}_{rows}d_avg": (signal, rows)
     for rows in (3, 7)
     for signal in SIGNALS
 }
-CSV_INTERACTIONS = {
-    "sentiment_market_interaction": INTERACTIONS["sentiment_x_market"],
-    "vix_divergence_interaction": INTERACTIONS["vix_x_divergence"],
-    "sentiment_vix_interaction": INTERACTIONS["sentiment_x_vix"],
+CSV_PRODUCTS = {
+    "sentiment_market_interaction": ("sentiment", "market_return"),
+    "vix_divergence_interaction": ("vix", "divergence_magnitude"),
+    "sentiment_vix_interaction": ("sentiment", "vix"),
 }
 CSV_FEATURES = (
     *features.BASE_FEATURES,
     *CSV_FLAGS,
     *CSV_MEANS,
-    *CSV_INTERACTIONS,
+    *CSV_PRODUCTS,
     *features.FILLED_LAGS,
 )
-CSV_FEATURES_DDL = ", ".join(
-    f"{name} {'int' if name in ('anomaly_score', *CSV_FLAGS) else 'double'}" for name in CSV_FEATURES
-)
 
+_WHOLE_NUMBERS = {"anomaly_score", *features.FLAGS, *CSV_FLAGS}
 
-def gold_candidates(days: DataFrame) -> DataFrame:
-    """Every scored day with its features and labels, complete or not, after one shuffle."""
-    return features.metric_flags(features.rolling_means(features.lag_features(crash_labels(days))))
 
+def feature_schema(names: Iterable[str]) -> str:
+    """The features of either layout with their types, as DDL."""
+    return ", ".join(f"{name} {'int' if name in _WHOLE_NUMBERS else 'double'}" for name in names)
+
+
+def gold_candidates(metrics: DataFrame) -> DataFrame:
+    """Every row of daily metrics with its features and labels, complete or not, in one shuffle."""
+    return (
+        metrics.transform(features.normalize_metrics)
+        .transform(features.history_features)
+        .transform(crash_labels)
+        .transform(features.metric_flags)
+    )
 
-def drop_incomplete(candidates: DataFrame) -> DataFrame:
-    """The gold columns of the rows that have a value in each of them.
 
-    That drops a series' first row, rows with a null signal, and the row after each of those.
+def is_complete() -> Column:
+    """Whether a candidate has a value in every gold column.
+
+    A series' first row does not, nor does a row with a null signal or the row after it.
     """
-    return project(candidates.where(IS_COMPLETE), *GOLD_COLUMNS)
+    return reduce(operator.and_, map(F.isnotnull, _GOLD_INPUTS))
+
+
+def drop_incomplete(candidates: DataFrame) -> DataFrame:
+    """The gold columns of the complete candidates."""
+    return candidates.where(is_complete()).select(*GOLD_COLUMNS)
 
 
-def gold_training_set(days: DataFrame, *, require_full_horizon: bool = False) -> DataFrame:
+def gold_training_set(metrics: DataFrame, *, require_full_horizon: bool = False) -> DataFrame:
     """The model's training rows, from scored days.
 
     A series' last rows are labelled from fewer than seven later ones, which understates crashes.
     ``require_full_horizon`` leaves them out.
     """
-    candidates = gold_candidates(days)
-    return drop_incomplete(candidates.where(FULL_HORIZON) if require_full_horizon else candidates)
+    candidates = gold_candidates(metrics)
+    if require_full_horizon:
+        candidates = candidates.where(has_full_horizon())
+    return drop_incomplete(candidates)
 
 
 def score_history(history: DataFrame) -> DataFrame:
-    """Add the row-wise features of the CSV layout. Here a null signal gets no neutral value."""
-    scored = detect_anomalies(history, neutral_nulls=False, round_magnitude=False)
-    return with_columns(scored, **CSV_FLAGS, **CSV_INTERACTIONS)
+    """Add the row-wise features of the CSV layout.
+
+    Here a null signal gets no neutral value, and ``vix_high`` includes panic while the band below
+    panic has its own name.
+    """
+    bands = features.vix_flags()
+    return detect_anomalies(history, neutral_nulls=False, round_magnitude=False).withColumns(
+        {
+            **features.verdict_flags(),
+            "div_none": flag(F.col("divergence_type") == NO_DIVERGENCE),
+            **bands,
+            "vix_high": flag(F.col("vix") > FIXED.vix_high),
+            "vix_elevated_high": bands["vix_high"],
+            **features.products(CSV_PRODUCTS),
+        }
+    )
 
 
 def csv_training_set(history: DataFrame) -> DataFrame:
-    """History rows with the 30 features, their given label and a split by time within each file."""
+    """History rows with the 30 features, their given label and a split by time within each file.
+
+    A file arrives as a single value, so its window holds no more than one input row already did.
+    """
+    by_file = Window.partitionBy("file_id").orderBy("metric_date", "line_no")
     # The windows come first, so that the shuffle moves the six input columns and no features.
-    split = chronological_split(history, window=BY_FILE)
-    lagged = features.lag_features_filled(split, BY_FILE)
-    rows = score_history(features.rolling_means(lagged, CSV_MEANS, BY_FILE))
-    return project(rows, *HISTORY_KEY, *CSV_FEATURES, "did_crash", "split")
+    return (
+        history.transform(chronological_split, window=by_file)
+        .transform(features.lag_features_filled, by_file)
+        .transform(features.rolling_means, by_file, CSV_MEANS)
+        .transform(score_history)
+        .select(*HISTORY_KEY, *CSV_FEATURES, "did_crash", "split")
+    )

@@ -25,3 +25,8 @@ class Period:
     def with_lookback(self, days: int) -> Period:
         """The same period, starting the given number of days earlier."""
         return Period(self.start - timedelta(days=days), self.end)
+
+    def month_starts(self) -> list[date]:
+        """The first day of every month that the period touches."""
+        first, last = (day.year * 12 + day.month - 1 for day in (self.start, self.end))
+        return [date(month // 12, month % 12 + 1, 1) for month in range(first, last + 1)]

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from crosscurrent import files
+from crosscurrent.files import OwnFolder
+
+T = TypeVar("T")
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -58,8 +62,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/crosscurrent/{purpose}-{uuid.uuid4().hex}"
+    """A new folder inside the shared one, which lasts as long as the application."""
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    folder.remove_on_exit()
+    return folder.path
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -68,26 +74,35 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """``frame`` as a Parquet table in the shared folder, for the length of the block.
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.mode("append").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
-    Unlike a cache it is never computed again, so it suits results that are costly or that would
-    come out differently a second time.
+
+def materialized(frame: DataFrame) -> DataFrame:
+    """``frame`` as a Parquet table in the shared folder, for as long as the application runs.
+
+    Unlike a cache it is never computed again, its columns can be read singly, and the planner
+    knows its true size.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, "staged")
-    try:
-        frame.write.parquet(folder)
-        yield spark.read.schema(frame.schema).parquet(folder)
-    finally:
-        files.remove(spark, folder)
+    return _written(frame, scratch_folder(frame.sparkSession, "table"))
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """``frame`` cached on the executors for the length of the block."""
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialized``, but only for the length of the block."""
+    folder = OwnFolder(frame.sparkSession, shared_folder(frame.sparkSession), "staged")
     try:
-        yield frame.persist()
+        yield _written(frame, folder.path)
     finally:
-        frame.unpersist()
+        folder.remove()
+
+
+def side_by_side(spark: SparkSession, **steps: Callable[[], T]) -> dict[str, T]:
+    """Run independent Spark actions at once, so that no executor idles while one of them commits.
+
+    Returns each step's result under its name. A failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps.values()]
+    return {name: step.result() for name, step in zip(steps, running)}

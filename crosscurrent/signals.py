@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 DAY_KEY = ("series_id", "metric_date")
+TICK_KEY = ("tick_id", "series_id", "tick_at")
+POLL_KEY = ("poll_id", "series_id", "polled_at")
+
 SIGNALS = ("sentiment", "market_return", "vix")
-MISSING_FLAGS = ("sentiment_missing", "price_missing", "vix_missing")
+
+# Each feed, with the flag that marks a row on which it had nothing to say.
+MISSING_FLAGS = {"news": "sentiment_missing", "market": "price_missing", "vix": "vix_missing"}
 
 # No news, no move and an ordinary level of fear.
 NEUTRAL = {"sentiment": 0.0, "market_return": 0.0, "vix": 20.0, "close_price": 0.0}
@@ -14,6 +22,6 @@ BACKFILL_SOURCES = {"sentiment": "news_warehouse", "market": "price_history", "v
 LIVE_SOURCE = "news_archive"
 
 
-def or_neutral(signal: str, value: str | None = None) -> str:
-    """SQL for the column ``signal``, or for ``value``, with the signal's neutral value for null."""
-    return f"coalesce({value or signal}, {NEUTRAL[signal]}D)"
+def or_neutral(signal: str, value: Column | str | None = None) -> Column:
+    """The column ``signal``, or ``value``, with the signal's neutral value in place of null."""
+    return F.coalesce(signal if value is None else value, F.lit(NEUTRAL[signal]))

@@ -1 +1 @@
-"""Readers that turn landed feeds into typed rows. A bad record gives a null or no row, not an error."""
+"""Readers that turn landed feeds into typed rows. A bad record gives a null or no row, no error."""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crosscurrent.functions.dates import packed_date
-from crosscurrent.functions.frames import project
 from crosscurrent.functions.numbers import parse_number
 from crosscurrent.functions.text import contains_any
 from crosscurrent.period import Period
@@ -15,24 +15,22 @@ from crosscurrent.period import Period
 BACKFILL_TERMS = ("FINANCE", "STOCK", "MARKET")
 LIVE_TERMS = ("ECON", "FINANCE", "STOCK", "MARKET", "TAX", "WB_", "GENERAL_BUSINESS", "WORLDBANK")
 
-HAS_BACKFILL_THEME = f"""({contains_any("themes", BACKFILL_TERMS)}
-    OR contains(themes, 'ECON') AND instr(themes, 'ECON') + 4 <= length(themes))"""
-HAS_LIVE_THEME = contains_any("themes", LIVE_TERMS)
 
+def has_backfill_theme() -> Column:
+    """Whether the backfill counts an article with these ``themes``."""
+    themes = F.col("themes")
+    opens_econ = themes.contains("ECON") & (~themes.endswith("ECON") | themes.like("%ECON_%"))
+    return opens_econ | contains_any(themes, BACKFILL_TERMS)
 
-def parse_tone(tone_list: str) -> str:
-    """SQL for the tone, the first entry of a comma-separated list; null if that is no number."""
-    return parse_number(f"substring_index({tone_list}, ',', 1)")
 
+def has_live_theme() -> Column:
+    """Whether the live jobs count an article with these ``themes``. They take a wider set."""
+    return contains_any(F.col("themes"), LIVE_TERMS)
 
-def filter_themes_backfill(articles: DataFrame) -> DataFrame:
-    """The articles that the backfill counts, with or without a tone."""
-    return articles.where(HAS_BACKFILL_THEME)
 
-
-def filter_themes_live(articles: DataFrame) -> DataFrame:
-    """The articles that the live jobs count: a wider set of themes, but only with a ``tone``."""
-    return articles.where(f"{HAS_LIVE_THEME} AND tone IS NOT NULL")
+def parse_tone() -> Column:
+    """The tone, the first entry of the comma-separated ``tone_list``; null if that is no number."""
+    return parse_number(F.substring_index("tone_list", ",", 1))
 
 
 def dated_articles(articles: DataFrame, period: Period) -> DataFrame:
@@ -40,17 +38,21 @@ def dated_articles(articles: DataFrame, period: Period) -> DataFrame:
 
     The range is tested on the stored integer, so that it reaches the Parquet scan.
     """
-    first, last = f"{period.start:%Y%m%d}000000", f"{period.end:%Y%m%d}235959"
-    return project(
-        articles.where(f"published >= {first} AND published <= {last}"),
-        "article_id",
-        "series_id",
-        "themes",
-        metric_date=packed_date("published"),
-        tone=parse_tone("tone_list"),
-    ).where("metric_date IS NOT NULL")
+    published = F.col("published")
+    first, last = int(f"{period.start:%Y%m%d}000000"), int(f"{period.end:%Y%m%d}235959")
+    return (
+        articles.where(published.between(first, last))
+        .select(
+            "article_id",
+            "series_id",
+            "themes",
+            packed_date(published).alias("metric_date"),
+            parse_tone().alias("tone"),
+        )
+        .where(F.col("metric_date").isNotNull())
+    )
 
 
 def scan_articles(articles: DataFrame, period: Period) -> DataFrame:
     """The economic articles of ``period`` with their day and tone. Repeated rows stay."""
-    return filter_themes_backfill(dated_articles(articles, period)).drop("themes")
+    return dated_articles(articles, period).where(has_backfill_theme()).drop("themes")

@@ -2,35 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crosscurrent.functions.dates import parse_iso_date
-from crosscurrent.functions.frames import project
 from crosscurrent.functions.numbers import parse_number
-from crosscurrent.functions.text import literal
 
 # The columns that a history file must have, in the order in which they are exported.
 HISTORY_COLUMNS = ("date", "sentiment", "market_return", "vix", "close_price", "did_crash")
+HISTORY_KEY = ("file_id", "line_no", "series_id", "metric_date")
 
 _NUMBER_COLUMNS = ("sentiment", "market_return", "vix", "close_price")
-_FIRST_LINE = literal(r"(?s)\A﻿?+(?:\r?\n)*+(.*?)(?:\r?\n|\z)")
-_HEADER = f"split(regexp_extract(coalesce(csv_text, ''), {_FIRST_LINE}), ',')"
-_BODY = f"regexp_replace(coalesce(csv_text, ''), {_FIRST_LINE}, '')"
-_DATA_LINES = rf"array_remove(split({_BODY}, '\r?\n'), '')"
-_MISSING = f"array_except(array({', '.join(map(literal, HISTORY_COLUMNS))}), {_HEADER})"
+
+# A byte-order mark, empty lines, and then the header as the first group.
+_FIRST_LINE = r"(?s)\A﻿?+(?:\r?\n)*+(.*?)(?:\r?\n|\z)"
+
+
+def _text() -> Column:
+    return F.coalesce("csv_text", F.lit(""))
+
+
+def _header() -> Column:
+    return F.split(F.regexp_extract(_text(), _FIRST_LINE, 1), ",")
+
+
+def _data_lines() -> Column:
+    return F.array_remove(F.split(F.regexp_replace(_text(), _FIRST_LINE, ""), r"\r?\n"), "")
+
+
+def _missing_columns() -> Column:
+    return F.array_except(F.lit(list(HISTORY_COLUMNS)), _header())
+
+
+def _parse_label(cell: Column) -> Column:
+    word = F.lower(cell)
+    return F.when(word.isin("true", "1"), True).when(word.isin("false", "0"), False)
 
 
 def validate_history_files(history_files: DataFrame) -> DataFrame:
     """Per file, whether its header has all required columns, which it lacks, and its length."""
-    checked = project(
-        history_files, "file_id", missing=_MISSING, data_lines=f"bigint(size({_DATA_LINES}))"
-    )
-    return project(
-        checked,
+    return history_files.withColumn("missing", _missing_columns()).select(
         "file_id",
-        is_valid="size(missing) = 0",
-        missing_columns="array_join(missing, ',')",
-        data_lines="data_lines",
+        (F.size("missing") == 0).alias("is_valid"),
+        F.array_join("missing", ",").alias("missing_columns"),
+        F.size(_data_lines()).cast("bigint").alias("data_lines"),
     )
 
 
@@ -40,22 +55,23 @@ def read_history_csv(history_files: DataFrame) -> DataFrame:
     ``line_no`` counts a file's non-empty lines after the header. Spark's CSV reader does not fit
     here, since it applies one column order to all files and does not number lines.
     """
-    headed = project(
-        history_files.where(f"size({_MISSING}) = 0"),
-        "file_id",
-        "series_id",
-        "csv_text",
-        **{f"{name}_at": f"int(array_position({_HEADER}, '{name}'))" for name in HISTORY_COLUMNS},
+    places = (F.array_position("header", name).cast("int").alias(name) for name in HISTORY_COLUMNS)
+    lines = (
+        history_files.where(F.size(_missing_columns()) == 0)
+        .withColumn("header", _header())
+        .withColumn("places", F.struct(*places))
+        .select("file_id", "series_id", "places", F.posexplode(_data_lines()).alias("at", "line"))
+        .withColumn("cells", F.split("line", ","))
     )
-    lines = project(headed, "*", f"posexplode({_DATA_LINES}) AS (position, line)")
-    cell = {name: f"trim(try_element_at(cells, {name}_at))" for name in HISTORY_COLUMNS}
-    return project(
-        project(lines, "*", cells="split(line, ',')"),
+
+    def cell(name: str) -> Column:
+        return F.trim(F.try_element_at("cells", f"places.{name}"))
+
+    return lines.select(
         "file_id",
-        line_no="position + 1",
-        series_id="series_id",
-        metric_date=parse_iso_date("trim(split_part(line, ',', date_at))"),
-        **{name: parse_number(cell[name]) for name in _NUMBER_COLUMNS},
-        did_crash=f"""CASE WHEN lower({cell["did_crash"]}) IN ('true', '1') THEN true
-            WHEN lower({cell["did_crash"]}) IN ('false', '0') THEN false END""",
-    ).where("metric_date IS NOT NULL")
+        (F.col("at") + 1).alias("line_no"),
+        "series_id",
+        parse_iso_date(cell("date")).alias("metric_date"),
+        *(parse_number(cell(name)).alias(name) for name in _NUMBER_COLUMNS),
+        _parse_label(cell("did_crash")).alias("did_crash"),
+    ).where(F.col("metric_date").isNotNull())

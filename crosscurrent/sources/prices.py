@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.dates import within
-from crosscurrent.functions.frames import aggregate, with_columns
 from crosscurrent.functions.numbers import finite, percent_change, round_exact
 from crosscurrent.functions.text import parse_json
 from crosscurrent.period import Period
+from crosscurrent.signals import NEUTRAL
 
 LOOKBACK_DAYS = 10
 
 _PRICES = ("open_price", "high_price", "low_price", "close_price")
-_CHART_TYPE = (
-    "struct<chart: struct<result: array<struct<"
-    "indicators: struct<quote: array<struct<close: array<double>>>>>>>>"
-)
+_RESULT_TYPE = "struct<indicators: struct<quote: array<struct<close: array<double>>>>>"
 
 
 def read_price_bars(bars: DataFrame, period: Period) -> DataFrame:
@@ -25,20 +22,31 @@ def read_price_bars(bars: DataFrame, period: Period) -> DataFrame:
     A delivery counts whole, even where it lacks a value that an earlier one had. Prices that are
     not finite become null.
     """
-    # ``bar_id`` is unique, so each ``max_by`` picks the same bar and unused ones are pruned.
-    return aggregate(
-        bars.where(within("bar_date", period.with_lookback(LOOKBACK_DAYS))),
-        ["series_id", "bar_date"],
-        **{price: finite(f"max_by({price}, bar_id)") for price in _PRICES},
-        volume="max_by(volume, bar_id)",
+    wanted = period.with_lookback(LOOKBACK_DAYS)
+    # ``bar_id`` is unique, so each ``max_by`` picks the same bar, and unused ones are pruned.
+    return (
+        bars.where(F.col("bar_date").between(wanted.start, wanted.end))
+        .groupBy("series_id", "bar_date")
+        .agg(
+            *(finite(F.max_by(price, "bar_id")).alias(price) for price in _PRICES),
+            F.max_by("volume", "bar_id").alias("volume"),
+        )
     )
 
 
-def parse_chart_json(polls: DataFrame) -> DataFrame:
-    """Add ``closes``: the closes in ``chart_json``, oldest first, without gaps; empty if broken."""
-    result = f"get({parse_json('chart_json', _CHART_TYPE)}.chart.result, 0)"
-    closes = f"get({result}.indicators.quote, 0).close"
-    return with_columns(polls, closes=f"coalesce(array_compact({closes}), array())")
+def parse_chart_json(chart: Column | str) -> Column:
+    """The closes of a chart reply's first quote, oldest first, without gaps; empty if broken.
+
+    Only where the plain parse finds nothing, a slower one gets past odd later results and quotes.
+    """
+
+    def first_result(data_type: str) -> Column:
+        reply = parse_json(chart, f"struct<chart: struct<result: array<{data_type}>>>")
+        return F.get(reply["chart"]["result"], 0)
+
+    regular = F.get(first_result(_RESULT_TYPE)["indicators"]["quote"], 0)["close"]
+    cut_out = F.get_json_object(first_result("string"), "$.indicators.quote[0].close")
+    return F.array_compact(F.coalesce(regular, parse_json(cut_out, "array<double>"), F.array()))
 
 
 def latest_return(polls: DataFrame) -> DataFrame:
@@ -46,15 +54,27 @@ def latest_return(polls: DataFrame) -> DataFrame:
 
     Without two closes, or after a close of zero, both are 0.0 and ``price_missing`` is true.
     """
-    measured = with_columns(
-        parse_chart_json(polls),
-        close_count="size(closes)",
-        close_price="try_element_at(closes, -1)",
-        market_return=percent_change("try_element_at(closes, -2)", "try_element_at(closes, -1)"),
-    )
-    return with_columns(
-        measured.drop("closes"),
-        close_price=f"if(market_return IS NULL, 0D, {round_exact('close_price', 2)})",
-        market_return=f"coalesce({round_exact('market_return', 2)}, 0D)",
-        price_missing="market_return IS NULL",
+    last, second_last = (F.try_element_at("closes", F.lit(place)) for place in (-1, -2))
+    missing = F.col("market_return").isNull()
+
+    def reported(name: str) -> Column:
+        return F.when(missing, NEUTRAL[name]).otherwise(round_exact(F.col(name), 2))
+
+    return (
+        polls.withColumn("closes", parse_chart_json("chart_json"))
+        .withColumns(
+            {
+                "close_count": F.size("closes"),
+                "market_return": percent_change(second_last, last),
+                "close_price": last,
+            }
+        )
+        .withColumns(
+            {
+                "market_return": reported("market_return"),
+                "close_price": reported("close_price"),
+                "price_missing": missing,
+            }
+        )
+        .drop("closes")
     )

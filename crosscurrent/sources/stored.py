@@ -3,39 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crosscurrent.functions.frames import project, with_columns
+from crosscurrent.functions.dates import utc_date
+from crosscurrent.functions.frames import latest_per_key
 from crosscurrent.functions.numbers import finite
-from crosscurrent.signals import SIGNALS, or_neutral
+from crosscurrent.signals import DAY_KEY, SIGNALS, TICK_KEY, or_neutral
 
-TICK_KEY = ("tick_id", "series_id", "tick_at")
+_READINGS = {
+    "sentiment": "sources.news.sentiment",
+    "market_return": "sources.market.return_pct",
+    "vix": "sources.vix.reading",
+}
 
 
-def read_ticks(records: DataFrame) -> DataFrame:
-    """One flat row per tick, however often it was delivered.
+def flatten_ticks(records: DataFrame) -> DataFrame:
+    """One flat row per nested record, in a batch or a stream. Repeated ticks stay repeated.
 
     A reading that is null at any level, or not finite, becomes neutral and sets ``used_default``.
     """
-    readings = project(
-        records,
+    readings = (finite(F.col(path)).alias(signal) for signal, path in _READINGS.items())
+    sentiment, market_return, vix = map(F.col, SIGNALS)
+    return records.select(*TICK_KEY, *readings).select(
         *TICK_KEY,
-        sentiment=finite("sources.news.sentiment"),
-        market_return=finite("sources.market.return_pct"),
-        vix=finite("sources.vix.reading"),
-    )
-    return project(
-        readings.dropDuplicates(["tick_id"]),
-        *TICK_KEY,
-        **{signal: or_neutral(signal) for signal in SIGNALS},
-        used_default=" OR ".join(f"{signal} IS NULL" for signal in SIGNALS),
+        *(or_neutral(signal).alias(signal) for signal in SIGNALS),
+        (sentiment.isNull() | market_return.isNull() | vix.isNull()).alias("used_default"),
     )
 
 
+def newest_per_day(ticks: DataFrame) -> DataFrame:
+    """Per series and UTC day, as ``metric_date``, the last tick by time and then by id."""
+    dated = ticks.withColumn("metric_date", utc_date("tick_at"))
+    return latest_per_key(dated, DAY_KEY, ["tick_at", "tick_id"])
+
+
 def read_daily_signals(stored_days: DataFrame) -> DataFrame:
-    """The key-value table of days with its texts and decimals as dates, times and doubles."""
-    return with_columns(
-        stored_days,
-        metric_date="date(metric_date)",
-        recorded_at="timestamp(recorded_at)",
-        **{signal: f"double({signal})" for signal in SIGNALS},
+    """The key-value table of days, with its texts as dates and times."""
+    return stored_days.withColumns(
+        {
+            "metric_date": F.col("metric_date").cast("date"),
+            "recorded_at": F.col("recorded_at").cast("timestamp"),
+        }
     )

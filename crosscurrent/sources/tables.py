@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,14 +40,18 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Sources:
-    """A folder with one ``<table>.parquet``, a file or a folder of files, per input table."""
+    """A folder with one ``<table>.parquet``, a file or a folder of files, per input table.
+
+    ``elsewhere`` gives the path of any table that lands outside the folder.
+    """
 
     spark: SparkSession
     folder: str
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         """Where ``table`` lies."""
-        return f"{self.folder}/{table}.parquet"
+        return self.elsewhere.get(table, f"{self.folder}/{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
         """All rows of ``table`` that have landed so far."""
@@ -57,7 +62,8 @@ class Sources:
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if files.is_file(self.spark, self.path(table)):
+        path = self.path(table)
+        if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-            return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
-        return reader.parquet(self.path(table))
+            path = f"{path[:-1]}[{path[-1]}]"
+        return reader.parquet(path)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crosscurrent.functions.dates import parse_iso_date, utc_date
-from crosscurrent.functions.frames import aggregate, project, with_columns
 from crosscurrent.functions.numbers import parse_number
-from crosscurrent.functions.text import parse_json
+from crosscurrent.functions.text import parse_json, struct_of
 from crosscurrent.signals import or_neutral
 
 HISTORY_DAYS = 730
@@ -20,33 +20,24 @@ NO_READING = "."
 _OBSERVATIONS_TYPE = "array<struct<date: string, value: string>>"
 
 
-def _observations(reply: str) -> str:
-    """SQL for a reply's observations. The slower second parse gets past stray elements."""
-    regular = parse_json(reply, f"struct<observations: {_OBSERVATIONS_TYPE}>")
-    mixed = parse_json(reply, "struct<observations: array<variant>>")
-    return f"coalesce({regular}.observations, try_cast({mixed}.observations AS {_OBSERVATIONS_TYPE}))"
+def _observations(reply: str) -> Column:
+    """A reply's observations. The slower second parse gets past elements that are no objects."""
+    regular = parse_json(reply, f"struct<observations: {_OBSERVATIONS_TYPE}>")["observations"]
+    mixed = parse_json(reply, "struct<observations: array<variant>>")["observations"]
+    return F.coalesce(regular, mixed.try_cast(_OBSERVATIONS_TYPE))
 
 
 def parse_observations(payloads: DataFrame, since: date) -> DataFrame:
     """One reading per series and day from ``since`` on: the last valid one of the last fetch."""
-    elements = project(
-        payloads,
-        "series_id",
-        "payload_id",
-        f"posexplode({_observations('json_text')}) AS (position, element)",
-    )
-    readings = project(
-        elements.where(f"element.date >= '{since}'"),
-        "series_id",
-        "payload_id",
-        "position",
-        obs_date=parse_iso_date("element.date"),
-        vix=parse_number("element.value"),
-    )
-    return aggregate(
-        readings.where("obs_date IS NOT NULL AND vix IS NOT NULL"),
-        ["series_id", "obs_date"],
-        vix="max_by(vix, struct(payload_id, position))",
+    elements = F.posexplode(_observations("json_text")).alias("position", "element")
+    day, value = F.col("element.date"), F.col("element.value")
+    return (
+        payloads.select("series_id", "payload_id", elements)
+        .where(day >= since.isoformat())
+        .withColumns({"obs_date": parse_iso_date(day), "vix": parse_number(value)})
+        .dropna(subset=["obs_date", "vix"])
+        .groupBy("series_id", "obs_date")
+        .agg(F.max_by("vix", F.struct("payload_id", "position")).alias("vix"))
     )
 
 
@@ -58,17 +49,25 @@ def latest_vix(polls: DataFrame) -> DataFrame:
     searched within its own row, without a shuffle.
     """
     today = utc_date("polled_at")
-    aged = f"""transform({_observations("vix_json")}, (element, position) -> struct(
-        datediff({today}, {parse_iso_date("element.date")}) AS age,
-        position AS position,
-        element.value AS value))"""
-    fresh = f"sort_array(filter({aged}, element -> element.age <= {FRESH_DAYS}))"
-    newest = f"slice({fresh}, 1, {NEWEST_OBSERVATIONS})"
-    chosen = f"get(filter({newest}, element -> element.value IS DISTINCT FROM '{NO_READING}'), 0)"
-    read = with_columns(with_columns(polls, chosen=chosen), vix=parse_number("chosen.value"))
-    return with_columns(
-        read,
-        vix=or_neutral("vix"),
-        obs_date=f"CASE WHEN vix IS NOT NULL THEN date_sub({today}, chosen.age) END",
-        vix_missing="vix IS NULL",
-    ).drop("chosen")
+
+    def with_age(element: Column, position: Column) -> Column:
+        age = F.datediff(today, parse_iso_date(element["date"]))
+        return struct_of(age=age, position=position, value=element["value"])
+
+    aged = F.transform(_observations("vix_json"), with_age)
+    fresh = F.filter(aged, lambda element: element["age"] <= FRESH_DAYS)
+    newest = F.slice(F.sort_array(fresh), 1, NEWEST_OBSERVATIONS)
+    readings = F.filter(newest, lambda element: ~element["value"].eqNullSafe(NO_READING))
+    found = F.col("vix").isNotNull()
+    return (
+        polls.withColumn("chosen", F.get(readings, 0))
+        .withColumn("vix", parse_number(F.col("chosen.value")))
+        .withColumns(
+            {
+                "obs_date": F.when(found, F.date_sub(today, F.col("chosen.age"))),
+                "vix": or_neutral("vix"),
+                "vix_missing": ~found,
+            }
+        )
+        .drop("chosen")
+    )
