@@ -21,7 +21,7 @@ _SIGNALS = "sentiment double, market_return double, vix double"
 _STORED_SIGNALS = "sentiment decimal(12,4), market_return decimal(12,4), vix decimal(8,2)"
 _RATING = "risk_level string, divergence_type string"
 _VERDICT = f"anomaly_score int, is_anomaly boolean, {_RATING}"
-_FETCH = f"{_DAY}, source string, fetched_at timestamp, lake_key string"
+_FETCH = f"{_DAY}, source string, fetched_at string, lake_key string"
 _EVENT = f"{_TICK}, event_id string, event_at timestamp, anomaly_score int, {_RATING}"
 _EVENT_NOTES = "crash_probability double, explanation string, backfilled boolean, lake_key string"
 _TOTALS = "tone_count bigint, tone_millionths double, tone_trillionths double, batch_id bigint"

@@ -24,8 +24,11 @@ FALLBACK_LOW = -0.5
 
 
 def _informative(daily: DataFrame) -> DataFrame:
-    """A sentiment of zero mostly stands for missing tones, so it says nothing about the spread."""
-    return daily.where(F.col("sentiment") != 0)
+    """Null in place of zero, which mostly stands for missing tones and says nothing of the spread.
+
+    The aggregates skip nulls. A filter would be pushed down, and round every day a second time.
+    """
+    return daily.withColumn("sentiment", F.nullifzero("sentiment"))
 
 
 def _sorted_sentiments() -> Column:
@@ -56,13 +59,14 @@ def sentiment_distribution(daily: DataFrame) -> DataFrame:
         _informative(daily)
         .groupBy("series_id")
         .agg(
-            F.count("*").alias("day_count"),
+            F.count("sentiment").alias("day_count"),
             F.avg("sentiment").alias("mean_sentiment"),
             F.stddev_samp("sentiment").alias("stddev_sentiment"),
             F.min("sentiment").alias("min_sentiment"),
             F.max("sentiment").alias("max_sentiment"),
             _sorted_sentiments(),
         )
+        .where(F.col("day_count") > 0)
         .withColumns({"p10": _decile(1), "p90": _decile(9)})
         .drop("sentiments")
     )

@@ -122,7 +122,7 @@ def narrate_ticks(anomalies: DataFrame, generator: TextGenerator | None = None)
     narration = fill_template(
         _NARRATION,
         story=F.coalesce(*(F.when(kind == name, story) for name, story in _STORIES.items())),
-        risk=F.lower("risk_level"),
+        risk=F.when(_is_high_risk(), "high").otherwise("medium"),
         **_signal_texts(),
         **_verdict_texts(),
     )

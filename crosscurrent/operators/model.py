@@ -28,7 +28,7 @@ from crosscurrent.signals import DAY_KEY
 log = logging.getLogger(__name__)
 
 # Every level of every tree is a pass over all tasks, so a small set trains faster on few of them.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 16_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 _VERSION_PREFIX = "version-"

@@ -44,5 +44,5 @@ def align_signals(spark: SparkSession, folder: str) -> DataFrame:
 def source_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per instrument and feed, whether the year rests on real data or on neutral values."""
     feeds = year_of_feeds(spark, folder)
-    landed = {feed: table(spark, folder, name) for feed, name in _FEED_TABLES.items()}
+    landed = {feed: feeds.sources.scan(name) for feed, name in _FEED_TABLES.items()}
     return feed_reports.source_quality(feeds.aligned, feeds.sentiment, landed)

@@ -1,5 +1,3 @@
 -- The metrics table after the ticks, with its numbers as doubles.
-SELECT * REPLACE (
-    sentiment::VARCHAR::DOUBLE AS sentiment, market_return::VARCHAR::DOUBLE AS market_return,
-    vix::VARCHAR::DOUBLE AS vix, divergence_magnitude::VARCHAR::DOUBLE AS divergence_magnitude)
-FROM {{upsert_daily_metrics}}
+WITH stored AS {{upsert_daily_metrics}}
+SELECT * FROM {{stored_doubles}}

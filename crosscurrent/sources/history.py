@@ -15,7 +15,8 @@ HISTORY_KEY = ("file_id", "line_no", "series_id", "metric_date")
 _NUMBER_COLUMNS = ("sentiment", "market_return", "vix", "close_price")
 
 # A byte-order mark, empty lines, and then the header as the first group.
-_FIRST_LINE = r"(?s)\A﻿?+(?:\r?\n)*+(.*?)(?:\r?\n|\z)"
+_FIRST_LINE = r"(?s)\A\x{FEFF}?+(?:\r?\n)*+(.*?)(?:\r?\n|\z)"
+_LABEL = r"(?i)\A(?:true|false|1|0)\z"
 
 
 def _text() -> Column:
@@ -34,9 +35,15 @@ def _missing_columns() -> Column:
     return F.array_except(F.lit(list(HISTORY_COLUMNS)), _header())
 
 
+def _cell(line: Column, place: Column) -> Column:
+    """The trimmed cell at ``place``, from 1; empty if the line is short. Faster than ``split``."""
+    comma = F.lit(",")
+    up_to_cell = F.call_function("substring_index", F.concat(line, comma), comma, place)
+    return F.trim(F.substring_index(up_to_cell, ",", -1))
+
+
 def _parse_label(cell: Column) -> Column:
-    word = F.lower(cell)
-    return F.when(word.isin("true", "1"), True).when(word.isin("false", "0"), False)
+    return F.when(cell.rlike(_LABEL), cell.try_cast("boolean"))
 
 
 def validate_history_files(history_files: DataFrame) -> DataFrame:
@@ -61,11 +68,10 @@ def read_history_csv(history_files: DataFrame) -> DataFrame:
         .withColumn("header", _header())
         .withColumn("places", F.struct(*places))
         .select("file_id", "series_id", "places", F.posexplode(_data_lines()).alias("at", "line"))
-        .withColumn("cells", F.split("line", ","))
     )
 
     def cell(name: str) -> Column:
-        return F.trim(F.try_element_at("cells", f"places.{name}"))
+        return _cell(F.col("line"), F.col("places")[name])
 
     return lines.select(
         "file_id",

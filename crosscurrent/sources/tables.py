@@ -37,6 +37,9 @@ SCHEMAS = {
         did_crash int, probability double""",
 }
 
+# Tables with whole documents in each row, which cost far more to parse than to move.
+_DOCUMENT_TABLES = ("vix_payloads", "polls", "news_archives", "history_files")
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -53,10 +56,14 @@ class Sources:
         """Where ``table`` lies."""
         return self.elsewhere.get(table, f"{self.folder}/{table}.parquet")
 
-    def read(self, table: str) -> DataFrame:
-        """All rows of ``table`` that have landed so far."""
+    def scan(self, table: str) -> DataFrame:
+        """All rows of ``table`` that have landed so far, partitioned as they are stored."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
+    def read(self, table: str) -> DataFrame:
+        """Like ``scan``, but ready to be parsed on all cores."""
+        return self._spread(table, self.scan(table))
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``table`` as a stream, in the order in which its files land."""
         reader = self.spark.readStream.schema(SCHEMAS[table])
@@ -66,4 +73,13 @@ class Sources:
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return reader.parquet(path)
+        return self._spread(table, reader.parquet(path))
+
+    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
+        """Deal out documents that landed as one file, which may be one row group and so one task.
+
+        A folder of files is parsed where it is read, without this shuffle.
+        """
+        if table in _DOCUMENT_TABLES and files.is_file(self.spark, self.path(table)):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        return rows

@@ -31,13 +31,15 @@ def parse_observations(payloads: DataFrame, since: date) -> DataFrame:
     """One reading per series and day from ``since`` on: the last valid one of the last fetch."""
     elements = F.posexplode(_observations("json_text")).alias("position", "element")
     day, value = F.col("element.date"), F.col("element.value")
+    # Invalid elements get no rank. A filter in place of that would have every element parsed twice.
+    rank = F.when(F.isnotnull("obs_date") & F.isnotnull("vix"), F.struct("payload_id", "position"))
     return (
         payloads.select("series_id", "payload_id", elements)
         .where(day >= since.isoformat())
         .withColumns({"obs_date": parse_iso_date(day), "vix": parse_number(value)})
-        .dropna(subset=["obs_date", "vix"])
         .groupBy("series_id", "obs_date")
-        .agg(F.max_by("vix", F.struct("payload_id", "position")).alias("vix"))
+        .agg(F.max_by("vix", rank).alias("vix"))
+        .where(F.isnotnull("vix"))
     )
 
 
