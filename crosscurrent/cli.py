@@ -14,10 +14,11 @@ from pyspark.sql import SparkSession
 
 from crosscurrent.jobs import Report, backfill, gold, history, replay, training
 from crosscurrent.jobs.feeds import DailyFeeds
-from crosscurrent.lake import Lake
+from crosscurrent.lake import GRAINS, Lake
 from crosscurrent.lake.metrics import import_stored_days
 from crosscurrent.operators.model import DEFAULT_BOOSTING, Boosting, load_if_available
 from crosscurrent.period import Period
+from crosscurrent.plans import named_query
 from crosscurrent.session import build_session
 from crosscurrent.sources.tables import Sources
 from crosscurrent.streaming import live, news, ticks
@@ -29,7 +30,6 @@ _STREAMS = {
     "detect": ticks.stream_detect,
     "daily-latest": ticks.stream_daily_latest,
     "daily-features": ticks.stream_daily_features,
-    "anomaly-events": ticks.stream_anomaly_events,
     "sentiment": news.stream_sentiment,
     "archive-sentiment": news.stream_archive_sentiment,
 }
@@ -37,21 +37,25 @@ _STREAMS = {
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--sources": {"required": True, "help": "folder of the landed tables"},
     "--lake": {"required": True, "help": "root folder of the lake"},
-    "--grain": {"choices": ["month", "day"], "default": "month", "help": "partitions of new tables"},
+    "--grain": {"choices": GRAINS, "default": "month", "help": "partitions of new tables"},
     "--output": {"required": True, "help": "folder for the CSV files"},
     "--end": {"type": date.fromisoformat, "help": "last day; today if left out"},
     "--days-back": {"type": int, "default": backfill.BACKFILL_DAYS, "help": "days before the end"},
     "--changed-since": {"type": date.fromisoformat, "required": True, "help": "first changed day"},
-    "--folders-by": {"choices": ["month", "day"], "help": "write folders by date"},
+    "--folders-by": {"choices": GRAINS, "help": "write folders by date"},
     "--trees": {"type": int, "default": DEFAULT_BOOSTING.trees, "help": "trees to boost"},
     "--generator": {"type": pkgutil.resolve_name, "help": "text generator, as module:function"},
     "--model": {"help": "folder of saved models; the lake's own if left out"},
     "--every": {"help": "keep running at this interval, such as '30 minutes'"},
     "--files-per-batch": {"type": int, "help": "most files in one batch"},
     "--name": {"choices": list(_STREAMS), "required": True, "help": "the stream to run"},
+    "query": {"type": named_query, "help": "name of a function in crosscurrent.plans"},
+    "--save-as": {"help": "new folder for the whole result as Parquet; else it is previewed"},
+    "--rows": {"type": int, "default": 10, "help": "rows to preview"},
 }
 _LAKE = ("--lake", "--grain")
 _PERIOD = ("--end", "--days-back")
+_HELPERS = ("--model", "--generator")
 _SCHEDULE = ("--every", "--files-per-batch")
 
 
@@ -112,6 +116,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _STREAMS[args.name](Sources(spark, args.sources), _lake(spark, args), schedule=schedule)
 
 
+def _stream_events(spark: SparkSession, args: Namespace) -> None:
+    """Follow the ticks, and record each anomaly in the events table and in silver."""
+    lake, schedule = _lake(spark, args), Schedule(args.every, args.files_per_batch)
+    model = load_if_available(spark, args.model or lake.models_folder)
+    ticks.stream_anomaly_events(Sources(spark, args.sources), lake, model, args.generator, schedule)
+
+
 def _replay(spark: SparkSession, args: Namespace) -> Report:
     """Rebuild metrics, silver and events from the live bronze records."""
     lake = _lake(spark, args)
@@ -140,6 +151,15 @@ def _csv_train(spark: SparkSession, args: Namespace) -> Report:
     return history.run_csv_training(spark, args.output, Boosting(trees=args.trees))
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query, and preview or save its result."""
+    result = args.query(spark, args.sources)
+    if args.save_as is None:
+        result.show(args.rows, truncate=False)
+    else:
+        result.write.parquet(args.save_as)
+
+
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "import-days": (_import_days, ["--sources", *_LAKE]),
     "backfill": (_backfill, ["--sources", *_LAKE, *_PERIOD, "--generator"]),
@@ -147,13 +167,15 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "refresh-gold": (_refresh_gold, [*_LAKE, "--changed-since"]),
     "train": (_train, [*_LAKE, "--trees"]),
     "feeds-to-model": (_feeds_to_model, ["--sources", *_LAKE, *_PERIOD, "--generator", "--trees"]),
-    "live": (_live, ["--sources", *_LAKE, "--model", "--generator", *_SCHEDULE]),
+    "live": (_live, ["--sources", *_LAKE, *_HELPERS, *_SCHEDULE]),
     "stream": (_stream, ["--name", "--sources", *_LAKE, *_SCHEDULE]),
-    "replay": (_replay, [*_LAKE, "--model", "--generator"]),
+    "stream-events": (_stream_events, ["--sources", *_LAKE, *_HELPERS, *_SCHEDULE]),
+    "replay": (_replay, [*_LAKE, *_HELPERS]),
     "export-history": (_export_history, ["--sources", "--output", *_PERIOD]),
     "export-dataset": (_export_dataset, ["--output"]),
     "csv-dataset": (_csv_dataset, ["--sources", "--output"]),
     "csv-train": (_csv_train, ["--output", "--trees"]),
+    "query": (_query, ["query", "--sources", "--save-as", "--rows"]),
 }
 
 

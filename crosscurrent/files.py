@@ -40,16 +40,16 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 class OwnFolder:
-    """A new folder with a random name. Nothing else is ever removed by this library."""
+    """A new folder with a random name, and so one that is safe to remove again."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 
-    def remove(self) -> None:
-        """Remove the folder and what was written to it."""
-        self._system.delete(self._location, True)
+    def remove(self, name: str = "") -> None:
+        """Remove one entry of the folder, or else the folder with all that was written to it."""
+        self._system.delete(self._location.suffix(f"/{name}"), True)
 
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends."""

@@ -44,7 +44,7 @@ def read_history_export(spark: SparkSession, output: str) -> DataFrame:
 
 
 def exported_files(spark: SparkSession, output: str) -> DataFrame:
-    """The files that ``run_history_export`` wrote, one per row, as input for ``run_csv_dataset``."""
+    """The files that ``run_history_export`` wrote, one per row, for ``run_csv_dataset``."""
     reader = spark.read.schema("csv_text string, series_id bigint")
     texts = reader.text(f"{output}/{HISTORY.name}", wholetext=True)
     return texts.withColumn("file_id", F.col("series_id"))

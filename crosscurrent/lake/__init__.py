@@ -1,6 +1,7 @@
 """The stores that the jobs keep, the shape of their records, and the rules for writing them."""
 
 from crosscurrent.lake.layout import Lake
-from crosscurrent.lake.table import Grain, Table
+from crosscurrent.lake.partitions import GRAINS, Grain
+from crosscurrent.lake.table import Table
 
-__all__ = ["Grain", "Lake", "Table"]
+__all__ = ["GRAINS", "Grain", "Lake", "Table"]

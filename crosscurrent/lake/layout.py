@@ -6,7 +6,8 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from crosscurrent.lake.table import Grain, Table
+from crosscurrent.lake.partitions import Grain
+from crosscurrent.lake.table import Table
 from crosscurrent.operators.features import GOLD_FEATURES, LAGS, MEANS
 from crosscurrent.operators.training_sets import feature_schema
 from crosscurrent.signals import DAY_KEY
@@ -61,8 +62,8 @@ class Lake:
     """All stores under one root folder.
 
     ``grain`` is the size of a partition in new tables. Merges rewrite whole partitions, so months
-    suit a lake until a month of rows outgrows a few files, and days suit it from there on. Live
-    bronze records and silver records are always kept by day.
+    suit a lake until a month of rows outgrows a few files, and days suit it from there on. Silver
+    and the stores with a row for every tick are always kept by day.
     """
 
     def __init__(self, spark: SparkSession, root: str, grain: Grain = "month") -> None:
@@ -71,19 +72,19 @@ class Lake:
         def table(name: str, schema: str, key: tuple[str, ...], **options: str) -> Table:
             return Table(spark, f"{root}/{name}", schema, key, **{"grain": grain, **options})
 
-        json_by_day = partial(table, format="json", grain="day")
+        tick_table = partial(table, key=("tick_id",), grain="day")
         self.bronze_daily = {
             feed: table(f"bronze/{feed}", schema, DAY_KEY, format="json")
             for feed, schema in BRONZE_DAILY.items()
         }
-        self.bronze_live = json_by_day("bronze/live", BRONZE_LIVE, ("tick_id",))
-        self.silver = json_by_day("silver/anomalies", SILVER, EVENT_KEY)
+        self.bronze_live = tick_table("bronze/live", BRONZE_LIVE, format="json")
+        self.silver = table("silver/anomalies", SILVER, EVENT_KEY, grain="day", format="json")
         self.gold = table("gold/training_set", GOLD, DAY_KEY)
         self.predictions = table("gold/predictions", PREDICTIONS, DAY_KEY)
         self.metrics = table("tables/daily_metrics", METRICS, DAY_KEY)
         self.events = table("tables/anomaly_events", EVENTS, EVENT_KEY)
-        self.live_results = table("tables/live_results", LIVE_RESULTS, ("tick_id",))
-        self.scored_ticks = table("tables/scored_ticks", SCORED_TICKS, ("tick_id",))
+        self.live_results = tick_table("tables/live_results", LIVE_RESULTS)
+        self.scored_ticks = tick_table("tables/scored_ticks", SCORED_TICKS)
         self.daily_features = table("tables/daily_features", DAILY_FEATURES, DAY_KEY)
         self.article_totals = table(
             "tables/article_totals", ARTICLE_TOTALS, ("series_id", "window_start")

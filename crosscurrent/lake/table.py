@@ -1,13 +1,13 @@
 """Keyed writes to plain folders of Parquet or JSON files, partitioned by day or month.
 
-Every write may be repeated or interrupted without losing or doubling a row, and touches only the
+A keyed write may be repeated or interrupted without losing or doubling a row, and touches only the
 partitions that its rows fall into. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosscurrent import files
-
-Grain = Literal["day", "month"]
+from crosscurrent.lake.partitions import Grain, Partitions, partition_start
 
 Resolver = Callable[[Column, Column], Column]
 """From a stored and an incoming row, both structs, the row to store; null keeps the stored one."""
@@ -32,6 +31,7 @@ _OPTIONS = {
     },
 }
 
+# The folder of drafts, which other readers skip for its underscore, and the markers in a draft.
 _DRAFTS = "_drafts"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
@@ -42,8 +42,8 @@ class Table:
     """A folder with one row per ``key``, in subfolders by the day or month of ``metric_date``.
 
     Rows that are handed in must be unique on the key. Surplus columns are ignored, and absent ones
-    are stored as null. Unless the table is empty, ``missing``, ``merge`` and ``replace`` read those
-    rows twice, first to find their partitions. All writes return the number of rows written.
+    are stored as null. Unless the table is empty, keyed writes read those rows twice, first to find
+    their partitions. All writes return how many rows they added or replaced.
     """
 
     spark: SparkSession
@@ -53,36 +53,34 @@ class Table:
     grain: Grain
     format: Literal["parquet", "json"] = "parquet"
 
+    def partitions(self) -> Partitions:
+        """Where the current rows of each day or month lie."""
+        return Partitions.under(self.spark, [self.folder, *self._waiting_drafts()], self.grain)
+
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written."""
-        if partitions := self._partitions():
-            return self._load(partitions.values())
-        return self._load([self.folder] if files.exists(self.spark, self.folder) else [])
+        stored = self.partitions()
+        if not stored.paths and files.exists(self.spark, self.folder):
+            return self._load(self.folder)
+        return self._rows_in(stored)
 
     def read_days(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows from ``first`` through ``last``, without listing the files of other days."""
-        lowest, highest = (self._partition_name(day) for day in (first, last))
-        paths = (path for name, path in self._partitions().items() if lowest <= name <= highest)
-        day = F.col("metric_date")
-        return self._load(paths).where(day.between(first.isoformat(), last.isoformat()))
+        rows = self._rows_in(self.partitions().between(first, last))
+        return rows.where(F.col("metric_date").between(first.isoformat(), last.isoformat()))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the partitions that ``rows`` fall into."""
-        return self._load(self._partitions_of(rows).values())
-
-    def is_partitioned(self) -> bool:
-        """Whether there is at least one subfolder for a day or month."""
-        return bool(self._partitions())
+        return self._rows_in(self.partitions().touched_by(rows))
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
-        touched = self._partitions_of(rows)
-        return self._without(rows, self._load(touched.values())) if touched else rows
+        touched = self.partitions().touched_by(rows)
+        return self._without(rows, self._rows_in(touched)) if touched.paths else rows
 
     def append(self, rows: DataFrame, *, bulk: bool = False) -> int:
         """Add rows that are known to be ``missing``. Use ``bulk`` for rows of very many days."""
-        self._publish_drafts()
-        return self._write(self._marked(rows, is_new=True), self.folder, self._grain(), bulk=bulk)
+        return self._write(self._marked(rows), self.folder, self._settle().grain, bulk=bulk)
 
     def insert_missing(self, rows: DataFrame, *, bulk: bool = False) -> int:
         """Add the rows whose key is new, and leave every stored row as it is."""
@@ -90,70 +88,71 @@ class Table:
 
     def merge(self, rows: DataFrame, resolve: Resolver) -> int:
         """Add the rows whose key is new, and let ``resolve`` decide on the others."""
-        touched = self._partitions_of(rows)
-        if not touched:
+        touched = self._settle().touched_by(rows)
+        if not touched.paths:
             return self.append(rows)
 
         def packed(frame: DataFrame, name: str) -> DataFrame:
             return self._conformed(frame).select(*self.key, F.struct("*").alias(name))
 
         stored, incoming, update = map(F.col, ("stored", "incoming", "update"))
-        on_both_sides = stored.isNotNull() & incoming.isNotNull()
+        contested = stored.isNotNull() & incoming.isNotNull()
         merged = (
-            packed(self._load(touched.values()), "stored")
+            packed(self._rows_in(touched), "stored")
             .join(packed(rows, "incoming"), list(self.key), "full")
-            .withColumn("update", F.when(on_both_sides, resolve(stored, incoming)).otherwise(incoming))
+            .withColumn("update", F.when(contested, resolve(stored, incoming)).otherwise(incoming))
             .select(F.coalesce(update, stored).alias("row"), update.isNotNull().alias("is_new"))
         )
         return self._rewrite(merged.select("row.*", "is_new"), touched)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> int:
-        """Store ``rows`` in place of the stored rows with their keys, or with any of ``keys``."""
+        """Store ``rows`` in place of the rows with their keys, or with the wider ``keys``."""
         keys = rows if keys is None else keys
-        touched = self._partitions_of(keys)
-        if not touched:
+        touched = self._settle().touched_by(keys)
+        if not touched.paths:
             return self.append(rows)
-        kept = self._marked(self._without(self._load(touched.values()), keys), is_new=False)
-        return self._rewrite(kept.unionByName(self._marked(rows, is_new=True)), touched)
+        kept = self._marked(self._without(self._rows_in(touched), keys), is_new=False)
+        return self._rewrite(kept.unionByName(self._marked(rows)), touched)
 
     def overwrite(self, rows: DataFrame, grain: Grain | None = None) -> int:
-        """Make ``rows`` the whole table, in subfolders by ``grain`` or, without a shuffle, in none."""
-        marked = self._marked(rows, is_new=True)
-        return self._write(marked, self.folder, grain, mode="overwrite", bulk=grain == "day")
+        """Make ``rows`` the whole table: in subfolders by ``grain``, or unshuffled and in none."""
+        return self._write(self._marked(rows), self.folder, grain, "overwrite", grain == "day")
 
-    def _rewrite(self, rows: DataFrame, partitions: Iterable[str]) -> int:
-        """Make ``rows`` the whole content of ``partitions`` and of any new ones.
+    def _rewrite(self, rows: DataFrame, touched: Partitions) -> int:
+        """Make ``rows`` the whole content of the ``touched`` partitions and of any new ones.
 
         Spark swaps a partition by deleting it first, which an interruption would turn into a loss.
         So the rows go to a draft beforehand. Readers prefer a complete draft to the table until it
         is published, and the next writer publishes one that was left behind.
         """
         draft = files.OwnFolder(self.spark, f"{self.folder}/{_DRAFTS}", "draft")
-        written = self._write(rows, draft.path, self._grain())
-        self._publish_drafts()
-        ready = files.OwnFolder(self.spark, draft.path, _READY)
-        self._publish(draft.path)
-        for emptied in set(partitions) - set(self._partitions_in(draft.path)):
-            self._writer(self._load([]), "overwrite").save(f"{self.folder}/{emptied}")
-        ready.remove()
+        written = self._write(rows, draft.path, touched.grain)
+        files.touch(self.spark, f"{draft.path}/{_READY}")
+        published = self._publish(draft.path)
+        for emptied in touched.paths.keys() - published.paths.keys():
+            self._writer(self._load(), "overwrite").save(touched.paths[emptied])
+        draft.remove(_READY)
         draft.remove()
         return written
 
-    def _publish(self, draft: str) -> None:
-        grain = self._grain()
-        rows = self._load(self._partitions_in(draft).values())
-        writer = self._writer(rows.withColumn(grain, self._partition_value(grain)), "overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(grain).save(self.folder)
+    def _publish(self, draft: str) -> Partitions:
+        drafted = Partitions.under(self.spark, [draft], self.grain)
+        rows = self._rows_in(drafted).withColumn(drafted.grain, partition_start(drafted.grain))
+        writer = self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.save(self.folder, partitionBy=drafted.grain)
+        return drafted
 
-    def _publish_drafts(self) -> None:
-        for draft in self._unpublished_drafts():
+    def _settle(self) -> Partitions:
+        """Finish what an interrupted run left unpublished, and list the partitions."""
+        for draft in self._waiting_drafts():
             self._publish(draft)
             files.touch(self.spark, f"{draft}/{_PUBLISHED}")
+        return Partitions.under(self.spark, [self.folder], self.grain)
 
-    def _unpublished_drafts(self) -> list[str]:
+    def _waiting_drafts(self) -> list[str]:
         def is_waiting(draft: str) -> bool:
             names = files.names_in(self.spark, draft)
-            return any(name.startswith(_READY) for name in names) and _PUBLISHED not in names
+            return _READY in names and _PUBLISHED not in names
 
         parent = f"{self.folder}/{_DRAFTS}"
         drafts = (f"{parent}/{name}" for name in files.names_in(self.spark, parent))
@@ -167,14 +166,18 @@ class Table:
         mode: str = "append",
         bulk: bool = False,
     ) -> int:
-        """Write ``rows`` and count those with ``is_new``. A crowded day is shared by many tasks."""
+        """Write marked rows to few, evenly sized files, and count the new ones.
+
+        Either shuffle spreads a crowded day over many tasks. Rebalancing goes by bytes and would
+        leave hundreds of small folders to one task, so a ``bulk`` load is cut into equal ranges.
+        """
         if grain is not None:
-            rows = rows.withColumn(grain, self._partition_value(grain))
-            tasks = self.spark.sparkContext.defaultParallelism
+            dated = rows.withColumn(grain, partition_start(grain))
             if bulk:
-                rows = rows.repartitionByRange(tasks, grain, *self.key)
+                cores = self.spark.sparkContext.defaultParallelism
+                rows = dated.repartitionByRange(cores, grain, *self.key)
             else:
-                rows = rows.hint("rebalance", grain)
+                rows = dated.hint("rebalance", grain)
         tally = Observation()
         counted = rows.observe(tally, F.count_if("is_new").alias("written")).drop("is_new")
         self._writer(counted, mode).save(folder, partitionBy=grain)
@@ -189,52 +192,21 @@ class Table:
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         )
 
-    def _load(self, paths: Iterable[str]) -> DataFrame:
-        paths = list(paths)
+    def _rows_in(self, partitions: Partitions) -> DataFrame:
+        return self._load(*partitions.paths.values())
+
+    def _load(self, *paths: str) -> DataFrame:
         if not paths:
             return self._conformed(self.spark.range(0).limit(0).select())
-        reader = self.spark.read.format(self.format).schema(self.schema)
-        return reader.options(**_OPTIONS[self.format]).load(paths)
+        return self.spark.read.load([*paths], self.format, self.schema, **_OPTIONS[self.format])
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _marked(self, rows: DataFrame, is_new: bool) -> DataFrame:
+    def _marked(self, rows: DataFrame, is_new: bool = True) -> DataFrame:
         return self._conformed(rows).withColumn("is_new", F.lit(is_new))
 
     def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         keys = others.select(*(F.col(name).alias(f"other_{name}") for name in self.key))
         same_key = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.key]
         return rows.join(keys, same_key, "left_anti")
-
-    def _grain(self) -> str:
-        """A table keeps the grain with which it was first written."""
-        return next((name.partition("=")[0] for name in self._partitions()), self.grain)
-
-    def _partition_value(self, grain: str) -> Column:
-        return F.col("metric_date") if grain == "day" else F.trunc("metric_date", grain)
-
-    def _partition_name(self, day: date) -> str:
-        grain = self._grain()
-        return f"{grain}={day if grain == 'day' else day.replace(day=1)}"
-
-    def _partitions_in(self, folder: str) -> dict[str, str]:
-        names = files.names_in(self.spark, folder)
-        return {name: f"{folder}/{name}" for name in names if "=" in name}
-
-    def _partitions(self) -> dict[str, str]:
-        """The name of each partition, with the path that holds its current rows."""
-        found: dict[str, str] = {}
-        for folder in (self.folder, *self._unpublished_drafts()):
-            found |= self._partitions_in(folder)
-        return found
-
-    def _partitions_of(self, rows: DataFrame) -> dict[str, str]:
-        """The stored partitions that ``rows`` fall into. The calendar bounds what is collected."""
-        stored = self._partitions()
-        if not stored:
-            return {}
-        grain = self._grain()
-        starts = rows.select(self._partition_value(grain)).distinct().collect()
-        wanted = {f"{grain}={start}" for (start,) in starts}
-        return {name: path for name, path in stored.items() if name in wanted}

@@ -14,7 +14,7 @@ from crosscurrent.signals import DAY_KEY, or_neutral
 # from the day itself, so on a holiday they are the same bar and the return is zero.
 NEWS = Lookup("sentiment", max_age=0)
 CLOSE = Lookup("close_price", max_age=7)
-PREVIOUS_CLOSE = Lookup("close_price", min_age=1, max_age=14)
+PREVIOUS_CLOSE = Lookup("close_price", max_age=14, strict=True)
 VIX = Lookup("vix", max_age=7)
 
 

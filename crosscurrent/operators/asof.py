@@ -5,46 +5,49 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.frames import union_all
 from crosscurrent.functions.text import struct_of
-from crosscurrent.signals import DAY_KEY
+from crosscurrent.signals import DAY_KEY, by_series
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """The latest non-null value of ``column`` that is ``min_age`` to ``max_age`` days old."""
+    """The latest non-null value of ``column`` that is at most ``max_age`` days old.
+
+    A ``strict`` lookup passes over the value of the day itself.
+    """
 
     column: str
     max_age: int
-    min_age: int = 0
-
-    def latest(self) -> Column:
-        """The date and value of the latest reading that is old enough."""
-        value = F.col(self.column)
-        reading = F.when(value.isNotNull(), struct_of(date=F.col("metric_date"), value=value))
-        by_day = Window.partitionBy("series_id").orderBy("day_no")
-        old_enough = by_day.rangeBetween(Window.unboundedPreceding, -self.min_age)
-        return F.last(reading, ignorenulls=True).over(old_enough)
+    strict: bool = False
 
-    def if_fresh(self, reading: Column) -> Column:
-        """``reading``, or null if it is too old."""
-        return F.when(F.datediff("metric_date", reading["date"]) <= self.max_age, reading)
+    def over(self, days: WindowSpec) -> Column:
+        """The date and value that each row finds among ``days``, or null."""
+        day, value = F.col("metric_date"), F.col(self.column)
+        so_far = days.rowsBetween(Window.unboundedPreceding, -1 if self.strict else 0)
+        found_on = F.last(F.when(value.isNotNull(), day), ignorenulls=True).over(so_far)
+        found = struct_of(date=found_on, value=F.last(value, ignorenulls=True).over(so_far))
+        return F.when(F.datediff(day, found_on) <= self.max_age, found)
 
 
 def asof_join(calendar: DataFrame, feeds: Sequence[DataFrame], **lookups: Lookup) -> DataFrame:
     """Per series and day of ``calendar``, one ``struct<date, value>`` per lookup, or null.
 
     Each feed has at most one row per ``series_id`` and ``metric_date``. The calendar and all feeds
-    are stacked and sorted once, and every lookup is a running frame over that order. Any number of
-    lookups thus costs one shuffle, and no row is paired with all the rows in its reach.
+    are stacked, folded to one row per day and sorted, and every lookup is a running frame over that
+    order. Any number of lookups thus costs one shuffle, and no row is paired with all in its reach.
     """
+    columns = sorted({"on_calendar", *(lookup.column for lookup in lookups.values())})
+    days = by_series()
     return (
         union_all(calendar.select(*DAY_KEY, F.lit(True).alias("on_calendar")), *feeds)
-        .withColumn("day_no", F.unix_date("metric_date"))
-        .withColumns({name: lookup.latest() for name, lookup in lookups.items()})
+        .repartition("series_id")
+        .groupBy(*DAY_KEY)
+        .agg(*(F.max(name).alias(name) for name in columns))
+        .withColumns({name: lookup.over(days) for name, lookup in lookups.items()})
         .where("on_calendar")
-        .select(*DAY_KEY, *(lookups[name].if_fresh(F.col(name)).alias(name) for name in lookups))
+        .select(*DAY_KEY, *lookups)
     )

@@ -18,7 +18,7 @@ from crosscurrent.session import materialized
 # Each grade with the area that must be exceeded for it.
 GRADES = {"excellent": 0.9, "good": 0.8, "decent": 0.7}
 
-BANDS_PER_PARTITION = 8
+BANDS_PER_PARTITION = 4
 BINS_PER_ERROR = 4
 
 

@@ -80,7 +80,7 @@ def live_prompts(ticks: DataFrame) -> DataFrame:
 
 
 def _with_explanation(rows: DataFrame, answer: Column, text: Column, origin: Column) -> DataFrame:
-    """Add ``explanation`` and ``origin``: the generated ``answer``, else ``text`` and ``origin``."""
+    """Add ``explanation`` and ``origin``: the generated ``answer``, or else the given pair."""
     return (
         rows.withColumn("answer", answer)
         .withColumns(

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.numbers import flag, round_quickly
 from crosscurrent.operators import scoring
 from crosscurrent.operators.scoring import FIXED
-from crosscurrent.signals import SIGNALS
+from crosscurrent.signals import SIGNALS, by_series
 
 MEAN_PLACES = 6
 
@@ -50,11 +50,6 @@ FILLED_LAGS = dict(zip(("prev_sentiment", "prev_market", "prev_vix"), SIGNALS))
 GOLD_FEATURES = (*BASE_FEATURES, *FLAGS, *MEANS, *PRODUCTS, *LAGS)
 
 
-def by_series() -> WindowSpec:
-    """The days of one series in order. There is one row per day, so the calendar bounds them."""
-    return Window.partitionBy("series_id").orderBy("metric_date")
-
-
 def verdict_flags() -> dict[str, Column]:
     """``is_anomaly``, the ``RISK_FLAGS`` and the ``PATTERN_FLAGS`` of a scored row, as 0 or 1."""
     level, kind = F.col("risk_level"), F.col("divergence_type")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.numbers import flag
-from crosscurrent.operators.features import by_series
+from crosscurrent.signals import by_series
 
 HORIZON = 7
 

@@ -7,9 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crosscurrent.operators.features import by_series
 from crosscurrent.operators.ranking import nth_by_hash
-from crosscurrent.signals import DAY_KEY
+from crosscurrent.signals import DAY_KEY, by_series
 
 TRAIN, TEST = "train", "test"
 TEST_PERCENT = 20
@@ -41,7 +40,7 @@ def chronological_split(
 
 
 def _test_quotas(class_sizes: Mapping[int, int], test_percent: int) -> dict[int, int]:
-    """Test rows per class. Rounding up the running total keeps the sum exact and each share fair."""
+    """Test rows per class. Rounding up the running total keeps the sum exact and shares fair."""
     quotas: dict[int, int] = {}
     rows_so_far = 0
     for label, size in sorted(class_sizes.items()):

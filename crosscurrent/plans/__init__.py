@@ -3,3 +3,22 @@
 A query that writes does so to a scratch lake in the session's shared folder, and returns what it
 reads back from there. To keep a lasting lake, call ``jobs`` and ``streaming`` directly.
 """
+
+from __future__ import annotations
+
+import importlib
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_query(name: str) -> Query:
+    """The query called ``name``, from whichever module of this package defines it."""
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        query = getattr(importlib.import_module(module.name), name, None)
+        if getattr(query, "__module__", None) == module.name:
+            return query
+    raise ValueError(f"There is no query called {name}")

@@ -10,7 +10,7 @@ from crosscurrent.operators.training_sets import gold_candidates
 from crosscurrent.plans.inputs import gold_rows, scored_days, scored_ticks, stored_metrics
 from crosscurrent.reports import datasets
 from crosscurrent.session import materialized
-from crosscurrent.signals import DAY_KEY, SIGNALS
+from crosscurrent.signals import DAY_KEY, SIGNALS, by_series
 
 
 def metric_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,13 +21,13 @@ def metric_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_means(spark: SparkSession, folder: str) -> DataFrame:
     """The means of the three signals over each series' last three and last seven rows."""
-    averaged = features.rolling_means(scored_days(spark, folder), features.by_series())
+    averaged = features.rolling_means(scored_days(spark, folder), by_series())
     return averaged.select(*DAY_KEY, *features.MEANS)
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
     """The signals of each day's previous row: as they are, and with their gaps filled."""
-    window = features.by_series()
+    window = by_series()
     return (
         scored_days(spark, folder)
         .transform(features.lag_features, window)

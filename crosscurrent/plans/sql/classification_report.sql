@@ -11,7 +11,8 @@ classes AS (
 )
 SELECT * FROM classes
 UNION ALL
-SELECT model_run, 'macro avg', avg(class_precision), avg(class_recall), avg(f1), sum(support)::BIGINT
+SELECT model_run, 'macro avg', avg(class_precision), avg(class_recall), avg(f1),
+    sum(support)::BIGINT
 FROM classes GROUP BY model_run
 UNION ALL
 SELECT model_run, 'weighted avg', weighted_avg(class_precision, support),

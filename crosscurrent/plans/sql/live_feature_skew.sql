@@ -1,6 +1,7 @@
 WITH trained AS (
     UNPIVOT (
-        SELECT * EXCLUDE (series_id, did_crash, crash_severity, metric_date, recorded_at, risk_level,
+        SELECT * EXCLUDE (
+            series_id, did_crash, crash_severity, metric_date, recorded_at, risk_level,
             divergence_type), sentiment AS s, market_return AS m, vix AS v
         FROM {{run_gold_etl}}
     ) ON COLUMNS(* EXCLUDE (s, m, v)) INTO NAME feature_name VALUE gold_value

@@ -10,7 +10,7 @@ texts AS (
     FROM (SELECT *, unnest(list_distinct(names)) AS name FROM lines)
 )
 SELECT file_id, line_no, series_id,
-    max(try_cast(cell AS DATE)) FILTER (name = 'date' AND regexp_full_match(cell, '\d{4}-\d\d-\d\d'))
+    max(try_cast(cell AS DATE)) FILTER (name = 'date' AND cell SIMILAR TO '\d{4}-\d\d-\d\d')
         AS metric_date,
     max(number) FILTER (name = 'sentiment') AS sentiment,
     max(number) FILTER (name = 'market_return') AS market_return,

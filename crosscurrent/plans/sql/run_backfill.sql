@@ -6,6 +6,7 @@ WITH offered AS (
     FROM {{detect_calibrated}}
 ),
 unrounded AS (SELECT DISTINCT ON (series_id, metric_date) * FROM offered ORDER BY precedence)
-SELECT series_id, metric_date, recorded_at, sentiment, market_return, vix, anomaly_score, is_anomaly,
+SELECT
+    series_id, metric_date, recorded_at, sentiment, market_return, vix, anomaly_score, is_anomaly,
     risk_level, divergence_type, divergence_magnitude, backfilled, metric_id
 FROM {{stored_decimals}}

@@ -4,7 +4,9 @@ WITH flat AS (
     FROM tick_records
 ),
 signals AS (
-    SELECT *, if(isfinite(tone), tone, 0) AS sentiment, if(isfinite(move), move, 0) AS market_return,
+    SELECT *,
+        if(isfinite(tone), tone, 0) AS sentiment,
+        if(isfinite(move), move, 0) AS market_return,
         if(isfinite(fear), fear, 20) AS vix,
         (isfinite(tone) AND isfinite(move) AND isfinite(fear)) IS NOT TRUE AS used_default
     FROM flat

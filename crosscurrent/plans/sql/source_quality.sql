@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT series_id, unnest(['news', 'market', 'vix']) AS feed,
-        unnest([count_if(sentiment_missing), count_if(price_missing), count_if(vix_missing)])::BIGINT
+        unnest([count_if(sentiment_missing), count_if(price_missing),
+            count_if(vix_missing)])::BIGINT
             AS missing_days
     FROM {{align_signals}}
     GROUP BY series_id

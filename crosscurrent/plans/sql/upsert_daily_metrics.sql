@@ -4,6 +4,7 @@ unrounded AS (
     FROM offered
     ORDER BY backfilled, recorded_at DESC, tick_id NULLS LAST
 )
-SELECT series_id, metric_date, recorded_at, sentiment, market_return, vix, anomaly_score, is_anomaly,
+SELECT
+    series_id, metric_date, recorded_at, sentiment, market_return, vix, anomaly_score, is_anomaly,
     risk_level, divergence_type, divergence_magnitude, backfilled, metric_id
 FROM {{stored_decimals}}

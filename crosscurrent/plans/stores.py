@@ -95,8 +95,8 @@ def union_backfill_live(spark: SparkSession, folder: str) -> DataFrame:
 def write_silver_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The year's anomalous days as silver records, written while no text generator is available."""
     lake = scratch_lake(spark)
-    events = anomalies.day_events(year_of_feeds(spark, folder).scored)
-    lake.silver.insert_missing(explain_days(events), bulk=True)
+    with staged(anomalies.day_events(year_of_feeds(spark, folder).scored)) as events:
+        lake.silver.insert_missing(explain_days(events), bulk=True)
     return lake.silver.read().select(
         *DAY_KEY,
         "event_id",

@@ -1,4 +1,4 @@
-"""What is in the training sets: sizes, labels, and how they relate to the rule and to live ticks."""
+"""What is in the training sets: sizes, labels, and how they relate to the rule and live ticks."""
 
 from __future__ import annotations
 
@@ -75,7 +75,7 @@ def label_agreement(labelled: DataFrame) -> DataFrame:
 
 
 def rule_crash_rates(labelled: DataFrame) -> DataFrame:
-    """Per risk level and divergence type, how often a crash followed, and the lift over all days."""
+    """Per risk level and divergence type, how often a crash followed, also relative to all days."""
     ratings = (
         labelled.where(has_full_horizon())
         .groupBy("risk_level", "divergence_type")

@@ -26,7 +26,8 @@ def source_quality(
     if it delivered rows for the series, and was ``unavailable`` if it did not.
     """
     coverage = aligned.groupBy("series_id").agg(
-        F.count("*").alias("days"), *(F.count_if(flag).alias(flag) for flag in MISSING_FLAGS.values())
+        F.count("*").alias("days"),
+        *(F.count_if(flag).alias(flag) for flag in MISSING_FLAGS.values()),
     )
     thin = sentiment.groupBy("series_id").agg(F.count_if("low_confidence").alias("thin_days"))
     deliveries = [

@@ -6,15 +6,13 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from crosscurrent.files import OwnFolder
 
-T = TypeVar("T")
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -98,7 +96,7 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def side_by_side(spark: SparkSession, **steps: Callable[[], T]) -> dict[str, T]:
+def side_by_side(spark: SparkSession, **steps: Callable[[], Any]) -> dict[str, Any]:
     """Run independent Spark actions at once, so that no executor idles while one of them commits.
 
     Returns each step's result under its name. A failure is raised once all steps have ended.

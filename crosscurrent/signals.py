@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DAY_KEY = ("series_id", "metric_date")
@@ -22,6 +22,11 @@ BACKFILL_SOURCES = {"sentiment": "news_warehouse", "market": "price_history", "v
 LIVE_SOURCE = "news_archive"
 
 
+def by_series() -> WindowSpec:
+    """The days of one series in order. There is one row per day, so the calendar bounds them."""
+    return Window.partitionBy("series_id").orderBy("metric_date")
+
+
 def or_neutral(signal: str, value: Column | str | None = None) -> Column:
     """The column ``signal``, or ``value``, with the signal's neutral value in place of null."""
     return F.coalesce(signal if value is None else value, F.lit(NEUTRAL[signal]))

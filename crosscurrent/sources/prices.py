@@ -45,8 +45,9 @@ def parse_chart_json(chart: Column | str) -> Column:
         return F.get(reply["chart"]["result"], 0)
 
     regular = F.get(first_result(_RESULT_TYPE)["indicators"]["quote"], 0)["close"]
-    cut_out = F.get_json_object(first_result("string"), "$.indicators.quote[0].close")
-    return F.array_compact(F.coalesce(regular, parse_json(cut_out, "array<double>"), F.array()))
+    untyped = F.try_variant_get(first_result("variant"), "$.indicators.quote[0].close", "variant")
+    cut_out = parse_json(F.to_json(untyped), "array<double>")
+    return F.array_compact(F.coalesce(regular, cut_out, F.array()))
 
 
 def latest_return(polls: DataFrame) -> DataFrame:

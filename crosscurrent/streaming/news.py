@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from crosscurrent.functions.dates import QUARTER_HOUR, packed_timestamp, slot_start, utc_date
 from crosscurrent.lake import Lake, Table
-from crosscurrent.operators.sentiment import TONE_TOTALS, economic_tones, tone_totals, with_sentiment
+from crosscurrent.operators.sentiment import (
+    TONE_TOTALS,
+    economic_tones,
+    tone_totals,
+    with_sentiment,
+)
 from crosscurrent.session import staged
 from crosscurrent.sources.articles import has_live_theme, parse_tone
 from crosscurrent.sources.tables import Sources

@@ -83,7 +83,8 @@ def _articles() -> Iterator[tuple]:
         yield next(ids), BUSY, next(days), None, themes, "0.3"
     for tone in (*NUMBERS, None):
         yield next(ids), BUSY, next(days), None, "MARKET", tone and f"{tone},3,4"
-    for tones in (["0.1", "0.2", "-0.225"], ["2.67", "2.68"], ["-0.004"], ["0.0050001"], ["1"] * 100):
+    ties = (["0.1", "0.2", "-0.225"], ["2.67", "2.68"], ["-0.004"], ["0.0050001"])
+    for tones in (*ties, ["1"] * 100):
         stamp = next(days)
         yield from ((next(ids), BUSY, stamp, None, "MARKET", tone) for tone in tones)
     yield from [(next(ids), BUSY, next(days), None, "MARKET", "none")] * 120
@@ -123,7 +124,7 @@ def _news_archives() -> Iterator[tuple]:
     contents = [
         zipped(b"\n".join(article_line(t or "", "0.4") for t in THEMES), article_line("TAX", "9")),
         zipped(b"\r\n".join(article_line("ECON", tone) for tone in NUMBERS)),
-        zipped(b"\r".join([good, b"", good, article_line("TAX", "1", 15), article_line("", "2", 16)])),
+        zipped(b"\r".join([good, b"", good, *(article_line("", "2", n) for n in (15, 16))])),
         zipped(good.replace(b"TAX", b"T\xffA\xc3X\x0b\xe2\x80\xa8") + b"\r\xff\n" + good + b"\n"),
         zipped(article_line("STOCK", "55")),
         zipped(b""),
@@ -148,13 +149,15 @@ def _polls() -> Iterator[tuple]:
         "",
         None,
     ]
-    closes = ("[100,null,102,99.96,null]", "[100]", "[0,5]", "[5,0]", "[]", "null", "7", "[2,2.675]")
+    closes = ("[100,null,102,99.96,null]", "[100]", "[0,5]", "[5,0]", "[2,2.675]")
+    closes += ("[]", "null", "7", '"[1,2]"')
     closes += ('[1,"2",3]', '[1,2,"NaN"]', "[1,true,3]", "[1,[2],3]", "[1,{},3]", "[1e2,99.999]")
     charts = [*map(chart, closes), *NOT_JSON, *_damaged(chart("[1,2]"))]
     charts += [chart('[4,5]},{"close":["x"]'), chart("[6,5]").replace("}}]}}", "}},3]}}")]
     week = [f"2024-02-{day:02}" for day in range(6, 18)]
-    replies = [observations((week[6], "19"), (week[7], value)) for value in (*NUMBERS, None, ".", 31)]
-    replies += [observations(("2024-02-05", "44")), observations((week[0], "45"), ("2024-02-31", "9"))]
+    replies = [observations((week[6], "19"), (week[7], v)) for v in (*NUMBERS, None, ".", 31)]
+    replies += [observations(("2024-02-05", "44"))]
+    replies += [observations((week[0], "45"), ("2024-02-31", "9"))]
     replies += [observations((week[1], "46"), *((day, ".") for day in week[n:])) for n in (2, 3)]
     replies += [observations((week[7], "."), (week[7], "47"), (week[7], "48")), *NOT_JSON]
     replies += _damaged(observations((week[7], "49")))
@@ -183,7 +186,8 @@ def _daily_signals() -> Iterator[tuple]:
         ("-0.5", "-0.5001", "0.5", "0.5001", "-1", "-2", "2", "-0.1", "-2.7", "-0.2"),
         ("20", "20.01", "21.25", "25", "25.01", "35", "35.01"),
     )
-    live_times = {"2023-03-02": "06:00:00", "2023-03-03": "06:00:00.000001", "2023-03-04": "00:00:00"}
+    clock_times = ("06:00:00", "06:00:00.000001", "00:00:00")
+    live_times = {f"2023-03-0{day}": time for day, time in enumerate(clock_times, 2)}
     for offset in (*range(70), 200, 201):
         day = str(date(2023, 1, 1) + timedelta(offset))
         signals = [None if chance.random() < 0.06 else Decimal(chance.choice(c)) for c in choices]
@@ -199,7 +203,7 @@ def _daily_signals() -> Iterator[tuple]:
 def _history_files() -> Iterator[tuple]:
     header = "date,sentiment,market_return,vix,close_price,did_crash"
     labels = cycle(("True", "FALSE", " 1 ", "0", "yes", "t", "1.0", ""))
-    cells = [f"2022-01-{1 + n % 9:02},{text},-1,,9,{next(labels)}" for n, text in enumerate(NUMBERS)]
+    cells = [f"2022-01-0{1 + n % 9},{text},-1,,9,{next(labels)}" for n, text in enumerate(NUMBERS)]
     lines = ["2022-02-30,1,1,1,1,0", " 2022-02-02 ,1", " ", "2022-02-01,,-3,40,1,1,x", "2022-02-03"]
     texts = [
         "\n".join([header, *cells]),

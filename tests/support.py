@@ -94,9 +94,10 @@ def land(rows: pa.Table, landing: Path) -> None:
     """Add ``rows`` to a landing folder as its newest file."""
     landing.mkdir(exist_ok=True)
     number = len(list(landing.iterdir()))
-    path = landing / f"delivery-{number}.parquet"
-    pq.write_table(rows, path)
-    os.utime(path, (0, 1_700_000_000 + number))
+    hidden = landing / "_incoming"
+    pq.write_table(rows, hidden)
+    os.utime(hidden, (0, 1_700_000_000 + number))
+    hidden.rename(landing / f"delivery-{number}.parquet")
 
 
 @contextmanager

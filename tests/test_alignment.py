@@ -18,7 +18,8 @@ def day(text: str) -> date:
 @pytest.fixture(scope="module")
 def aligned(spark):
     def feed(schema, values):
-        return frame(spark, f"series_id bigint, {schema}", [(1, day(d), v) for d, v in values.items()])
+        rows = [(1, day(when), value) for when, value in values.items()]
+        return frame(spark, f"series_id bigint, {schema}", rows)
 
     closes = {"01-11": 100, "01-12": 102, "01-16": 99.96, "01-30": 104.958, "02-14": 110}
     instruments = frame(spark, "series_id bigint", [[1], [2]])

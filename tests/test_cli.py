@@ -7,7 +7,7 @@ import json
 import pytest
 
 from crosscurrent import cli
-from tests.support import column
+from tests.support import assert_same_rows, column
 
 
 @pytest.fixture
@@ -51,6 +51,11 @@ def test_the_csv_route(run, folder, tmp_path):
     assert sum(metrics[count] for count in ("tn", "fp", "fn", "tp")) == dataset["test_rows"]
 
 
+def test_a_named_query_can_be_saved(run, spark, folder, tmp_path, expected):
+    run(f"query top_anomalies --sources {folder} --save-as {tmp_path}/top")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/top"), expected("top_anomalies"))
+
+
 def test_a_missing_option_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.parse_arguments(["backfill", "--lake", "somewhere"])

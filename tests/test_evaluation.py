@@ -78,7 +78,8 @@ def assert_close_deciles(deciles, articles):
         ordered = sorted(tones[series])
         assert row["tone_count"] == len(ordered)
         for name, share in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)):
-            places = range(bisect_left(ordered, row[name]) + 1, bisect_right(ordered, row[name]) + 1)
+            value = row[name]
+            places = range(bisect_left(ordered, value) + 1, bisect_right(ordered, value) + 1)
             assert min(abs(p - share * len(ordered)) for p in places) <= 0.005 * len(ordered) + 1
 
 

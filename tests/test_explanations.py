@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.compute as pc
+
 from crosscurrent.operators.explanations import HIGH_RISK_FALLBACK, MEDIUM_RISK_TEXT, explain_days
 from crosscurrent.operators.scoring import detect_anomalies
 from crosscurrent.plans import explanations
@@ -12,11 +14,11 @@ from tests.support import column, frame, keyed, records
 
 
 def anomalous_ticks(expected):
-    return keyed([tick for tick in records(expected("score_ticks")) if tick["is_anomaly"]], "tick_id")
+    return keyed(expected("score_ticks").filter(pc.field("is_anomaly")), "tick_id")
 
 
 def test_backfill_prompts(spark, folder, expected):
-    days = keyed([d for d in records(expected("stored_days")) if d["risk_level"] == "HIGH"], *DAY_KEY)
+    days = keyed(expected("stored_days").filter(pc.field("risk_level") == "HIGH"), *DAY_KEY)
     prompts = keyed(explanations.backfill_prompts(spark, folder), *DAY_KEY)
     assert prompts.keys() == days.keys()
     for key, day in days.items():
@@ -46,7 +48,7 @@ def test_narration_comes_from_the_generator_or_from_the_values(spark, folder, ex
         assert (row["origin"], len(row["explanation"].split(". "))) == ("template", 3)
         assert f"{ticks[tick_id]['market_return']:.2f}%" in row["explanation"]
     # The answer is made up for the test.
-    generated = explanations.narrate_anomalies(spark, folder, lambda prompt: " It fell. Take care. ")
+    generated = explanations.narrate_anomalies(spark, folder, lambda _: " It fell. Take care. ")
     assert set(column(generated, "explanation")) == {"It fell. Take care."}
 
 
@@ -60,8 +62,10 @@ def test_the_generator_is_called_once_per_high_risk_day(spark, tmp_path):
         return {"40.0": "Fine.", "41.0": " \n", "42.0": None}[re.search(r"4\d\.0", prompt)[0]]
 
     signals = [(0.5, -3.0, vix) for vix in (40, 41, 42, 43)] + [(0.0, -1.0, 10)]
-    days = detect_anomalies(frame(spark, "sentiment double, market_return double, vix double", signals))
+    schema = "sentiment double, market_return double, vix double"
+    days = detect_anomalies(frame(spark, schema, signals))
     explained = records(explain_days(days, generator).where("explanation != ''"))
     assert column(explained, "origin") == ["generated", "fallback", "fallback", "fallback", "fixed"]
-    assert column(explained, "explanation") == ["Fine.", *[HIGH_RISK_FALLBACK] * 3, MEDIUM_RISK_TEXT]
+    texts = ["Fine.", *[HIGH_RISK_FALLBACK] * 3, MEDIUM_RISK_TEXT]
+    assert column(explained, "explanation") == texts
     assert len(calls.read_text().splitlines()) == 4

@@ -52,7 +52,7 @@ def test_means_and_labels_count_rows_and_not_days(spark):
 
 def test_a_later_day_changes_labels_but_no_feature(spark):
     mild, harsh = (
-        records(gold_training_set(scored_series(spark, [*RETURNS[:-1], last])).orderBy("metric_date"))
+        records(gold_training_set(scored_series(spark, [*RETURNS[:-1], last])).sort("metric_date"))
         for last in (-3.0, -5.0)
     )
     assert column(harsh, "crash_severity") == ["none", *["severe"] * 6, "moderate", "none"]

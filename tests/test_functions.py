@@ -34,7 +34,8 @@ def test_round_exact_rounds_like_python(spark, places):
 
 def test_rounding_leaves_no_negative_zero(spark):
     for rounding in (numbers.round_exact, numbers.round_quickly):
-        assert str(apply_to(spark, "double", [-0.001, None], rounding(F.col("x"), 2))) == "[0.0, None]"
+        rounded = apply_to(spark, "double", [-0.001, None], rounding(F.col("x"), 2))
+        assert str(rounded) == "[0.0, None]"
 
 
 def test_fixed_text_prints_like_python(spark):

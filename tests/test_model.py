@@ -45,7 +45,8 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_rows(spark):
 
 def test_rare_crashes_weigh_as_much_as_all_normal_rows(spark):
     rows = planted(spark, [int(n % 10 == 0) for n in range(2000)]).withColumn("x", F.lit(1.0))
-    answers = column(train_crash_model(rows, ["x"], boosting=FEW_TREES).predict(rows), "crash_probability")
+    model = train_crash_model(rows, ["x"], boosting=FEW_TREES)
+    answers = column(model.predict(rows), "crash_probability")
     assert answers[0] == pytest.approx(0.5, abs=0.05)
 
 
@@ -73,7 +74,8 @@ def test_the_newest_complete_model_is_loaded(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("query", "gold"), [(models.run_training, "run_gold_etl"), (models.feeds_to_model, "feeds_to_gold")]
+    ("query", "gold"),
+    [(models.run_training, "run_gold_etl"), (models.feeds_to_model, "feeds_to_gold")],
 )
 def test_training_jobs_predict_every_gold_row(spark, folder, expected, query, gold):
     rows = records(query(spark, folder, FEW_TREES))
@@ -117,7 +119,8 @@ def test_dual_detection(spark, folder, by_time, expected):
     model = {key for key in test if test[key]["crash_predicted"]}
     crashes = {key for key in test if test[key]["did_crash"]}
     warned = {"rules": rules, "model": model, "either": rules | model, "both": rules & model}
-    assert [tuple(r.values()) for r in records(models.dual_detection(spark, folder, FEW_TREES))] == [
+    compared = records(models.dual_detection(spark, folder, FEW_TREES))
+    assert [tuple(row.values()) for row in compared] == [
         (name, len(test), len(crashes), len(keys), len(keys & crashes))
         for name, keys in warned.items()
     ]
@@ -132,12 +135,13 @@ def test_series_are_ranked_by_their_newest_day(spark, folder, expected):
     gold = sorted(records(expected("run_gold_etl")), key=lambda row: row["metric_date"])
     newest = list({row["series_id"]: row for row in gold}.values())
     ranked = records(models.predict_latest_day(spark, folder, FEW_TREES).orderBy("risk_rank"))
-    assert_same_rows(only(ranked, *DAY_KEY, "anomaly_score"), only(newest, *DAY_KEY, "anomaly_score"))
+    columns = (*DAY_KEY, "anomaly_score")
+    assert_same_rows(only(ranked, *columns), only(newest, *columns))
     assert ranked == sorted(ranked, key=lambda row: (-row["crash_probability"], row["series_id"]))
     assert column(ranked, "risk_rank") == list(range(1, len(ranked) + 1))
 
 
-def test_ticks_and_polls_with_equal_signals_get_equal_answers(spark, folder, expected, scored_polls):
+def test_equal_signals_get_equal_answers(spark, folder, expected, scored_polls):
     ticks = keyed(models.predict_crash(spark, folder, FEW_TREES), "tick_id")
     polls = keyed(streams.run_live(spark, folder, FEW_TREES), "poll_id")
     assert (len(ticks), len(polls)) == (expected("score_ticks").num_rows, len(scored_polls))

@@ -82,7 +82,7 @@ def test_feed_sentiment_averages_articles_and_not_snapshots(spark, folder, archi
 
 def test_only_the_quarter_hours_of_a_batch_are_unpacked(spark, sources, archives):
     landed, named = sources.read("news_archives"), archives[-1]
-    readings = frame(spark, "archive_url string", [[named["archive_url"]], ["never landed"], [None]])
+    readings = frame(spark, "archive_url string", [[named["archive_url"]], ["not landed"], [None]])
     assert set(column(archives_for(readings, landed), "snapshot_at")) == {named["snapshot_at"]}
     assert archives_for(readings.limit(0), landed).isEmpty()
 
@@ -159,4 +159,5 @@ def test_live_rows_replace_backfilled_ones(spark, folder, scored_polls, expected
         assert row["has_data_source"] == (row["metric_id"] is None) == (key in live)
         assert row["anomaly_score"] == source["anomaly_score"]
         assert float(row["vix"]) == round(source["vix"], 2)
-    assert all(keyed(stored, *DAY_KEY)[key]["recorded_at"] == live[key]["polled_at"] for key in live)
+        if key in live:
+            assert row["recorded_at"] == source["polled_at"]

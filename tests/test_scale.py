@@ -86,7 +86,7 @@ def test_a_folder_of_documents_is_parsed_without_a_shuffle(spark, sources, tmp_p
     assert "Exchange" not in plan_of(Sources(spark, str(tmp_path)).read("polls"))
 
 
-def test_an_archive_that_most_polls_name_is_shared_by_several_tasks(spark, sources, archives, plan_of):
+def test_a_hot_archive_is_shared_by_several_tasks(spark, sources, archives, plan_of):
     hot_url = F.when(F.col("id") % 3 > 0, archives[0]["archive_url"]).otherwise(F.hex("id"))
     readings = spark.range(0, 60_000, 1, 8).withColumn("archive_url", hot_url)
     small_limits = {

@@ -15,7 +15,7 @@ from crosscurrent.operators.scoring import (
     STRESSED_GAP,
     detect_anomalies,
 )
-from tests.support import column, frame, keyed, records
+from tests.support import column, frame, records
 
 SIGNALS = "sentiment double, market_return double, vix double"
 
@@ -68,7 +68,7 @@ def test_thresholds_follow_the_outer_deciles(spark):
         frame(spark, "series_id bigint", [[1], [2], [3], [4]]),
         frame(spark, "series_id bigint, metric_date date, sentiment double", days),
     )
-    assert {key: tuple(row.values())[1:] for key, row in keyed(thresholds, "series_id").items()} == {
+    assert {row["series_id"]: tuple(row.values())[1:] for row in records(thresholds)} == {
         1: (10, True, 0.1, -0.8),
         2: (10, True, -0.15, -0.45),
         3: (9, False, 0.0, -0.5),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -47,6 +49,25 @@ def test_scored_ticks(run_roughly, lake, expected):
     assert_same_rows(lake.scored_ticks.read().drop("metric_date"), expected("score_ticks"))
 
 
+def test_a_scheduled_stream_picks_up_files_while_it_runs(spark, folder, lake, tmp_path, expected):
+    rows, landing = pq.read_table(f"{folder}/tick_records.parquet"), tmp_path / "landing"
+    sources = Sources(spark, folder, elsewhere={"tick_records": str(landing)})
+    land(rows[:100], landing)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(ticks.stream_detect, sources, lake, Schedule(every="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(rows[100:], landing)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    running.result()
+    assert_same_rows(lake.scored_ticks.read().drop("metric_date"), expected("score_ticks"))
+
+
 def test_newest_tick_of_each_day(run_roughly, lake, expected):
     run_roughly(ticks.stream_daily_latest, "tick_records")
     wanted = expected("stream_daily_latest")
@@ -80,7 +101,8 @@ def test_quarter_hour_sentiment(run_roughly, lake, expected):
 
 def test_feed_sentiment(spark, folder, run_roughly, lake):
     run_roughly(news.stream_archive_sentiment, "news_archives")
-    assert_same_rows(news.read_feed_sentiment(lake), streams.stream_archive_sentiment(spark, folder))
+    unbroken = streams.stream_archive_sentiment(spark, folder)
+    assert_same_rows(news.read_feed_sentiment(lake), unbroken)
 
 
 def assert_live_stores_are_complete(lake, polls):
@@ -94,10 +116,12 @@ def assert_live_stores_are_complete(lake, polls):
 
     assert keyed(lake.bronze_live.read(), "tick_id").keys() == set(column(polls, "poll_id"))
     for store in (lake.events, lake.silver):
-        assert keyed(store.read(), "tick_id").keys() == {p["poll_id"] for p in polls if p["is_anomaly"]}
+        events = keyed(store.read(), "tick_id")
+        assert events.keys() == {poll["poll_id"] for poll in polls if poll["is_anomaly"]}
     in_order = sorted(polls, key=lambda poll: (poll["polled_at"], poll["poll_id"]))
     newest = {(poll["series_id"], poll["polled_at"].date()): poll["poll_id"] for poll in in_order}
-    assert {key: row["tick_id"] for key, row in keyed(lake.metrics.read(), *DAY_KEY).items()} == newest
+    days = keyed(lake.metrics.read(), *DAY_KEY)
+    assert {key: row["tick_id"] for key, row in days.items()} == newest
 
 
 def test_live_job(run_roughly, lake, scored_polls):

@@ -98,7 +98,7 @@ def test_a_merge_that_stops_in_the_middle_of_a_swap_loses_nothing(table, rows, m
 
 
 def test_files_that_a_killed_job_left_are_not_committed_by_the_next(table, rows):
-    left_behind = Path(table.folder, "_temporary/0/task_202401010000_0001_m_000000/month=2024-02-01")
+    left_behind = Path(table.folder, "_temporary/0/task_20240101_0001_m_000000/month=2024-02-01")
     shutil.copytree(Path(table.folder, "month=2024-02-01"), left_behind)
     table.insert_missing(rows({4: 40}))
     assert amounts(table.read()) == {1: 10, 2: 20, 3: 30, 4: 40}
