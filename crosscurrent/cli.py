@@ -20,6 +20,7 @@ from crosscurrent.operators.model import DEFAULT_BOOSTING, Boosting, load_if_ava
 from crosscurrent.period import Period
 from crosscurrent.plans import named_query
 from crosscurrent.session import build_session
+from crosscurrent.sources.loose_files import history_files_in
 from crosscurrent.sources.tables import Sources
 from crosscurrent.streaming import live, news, ticks
 from crosscurrent.streaming.runner import Schedule
@@ -39,6 +40,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--grain": {"choices": GRAINS, "default": "month", "help": "partitions of new tables"},
     "--output": {"required": True, "help": "folder for the CSV files"},
+    "--files": {"required": True, "help": "folder of history CSV files"},
     "--end": {"type": date.fromisoformat, "help": "last day; today if left out"},
     "--days-back": {"type": int, "default": backfill.BACKFILL_DAYS, "help": "days before the end"},
     "--changed-since": {"type": date.fromisoformat, "required": True, "help": "first changed day"},
@@ -141,9 +143,9 @@ def _csv_dataset(spark: SparkSession, args: Namespace) -> Report:
     return history.run_csv_dataset(Sources(spark, args.sources).read("history_files"), args.output)
 
 
-def _export_dataset(spark: SparkSession, args: Namespace) -> Report:
-    """Turn the files of export-history into the 30-feature data set."""
-    return history.run_csv_dataset(history.exported_files(spark, args.output), args.output)
+def _files_dataset(spark: SparkSession, args: Namespace) -> Report:
+    """Turn a folder of plain history CSV files into the 30-feature data set."""
+    return history.run_csv_dataset(history_files_in(spark, args.files), args.output)
 
 
 def _csv_train(spark: SparkSession, args: Namespace) -> Report:
@@ -172,7 +174,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "stream-events": (_stream_events, ["--sources", *_LAKE, *_HELPERS, *_SCHEDULE]),
     "replay": (_replay, [*_LAKE, *_HELPERS]),
     "export-history": (_export_history, ["--sources", "--output", *_PERIOD]),
-    "export-dataset": (_export_dataset, ["--output"]),
+    "files-dataset": (_files_dataset, ["--files", "--output"]),
     "csv-dataset": (_csv_dataset, ["--sources", "--output"]),
     "csv-train": (_csv_train, ["--output", "--trees"]),
     "query": (_query, ["query", "--sources", "--save-as", "--rows"]),

@@ -43,13 +43,6 @@ def read_history_export(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def exported_files(spark: SparkSession, output: str) -> DataFrame:
-    """The files that ``run_history_export`` wrote, one per row, for ``run_csv_dataset``."""
-    reader = spark.read.schema("csv_text string, series_id bigint")
-    texts = reader.text(f"{output}/{HISTORY.name}", wholetext=True)
-    return texts.withColumn("file_id", F.col("series_id"))
-
-
 def run_csv_dataset(history_files: DataFrame, output: str) -> Report:
     """Write the 30-feature data set whole and as train and test, and list the rejected files."""
     rejected = validate_history_files(history_files).where(~F.col("is_valid"))

@@ -35,7 +35,10 @@ BRONZE_DAILY = {
 BRONZE_LIVE = f"{_TICK}, tick_at string, sources {READINGS_TYPE}, lake_key string"
 SILVER = f"""{_EVENT}, {_SIGNALS}, divergence_magnitude double, {_EVENT_NOTES},
     detection_method string, data_sources {DATA_SOURCES_TYPE}"""
-EVENTS = f"{_EVENT}, {_STORED_SIGNALS}, divergence_magnitude decimal(12,4), {_EVENT_NOTES}"
+
+# origin tells whether the explanation was generated, or is a fixed or a fallback text.
+EVENTS = f"""{_EVENT}, {_STORED_SIGNALS}, divergence_magnitude decimal(12,4), {_EVENT_NOTES},
+    origin string"""
 
 # The backfill fills metric_id and data_sources; the live job fills data_source and tick_id.
 METRICS = f"""{_DAY}, recorded_at timestamp, {_STORED_SIGNALS}, {_VERDICT},

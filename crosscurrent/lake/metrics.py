@@ -76,10 +76,10 @@ def upsert_daily_metrics(lake: Lake, newest: DataFrame) -> int:
 
 def _unless_outdated(stored: Column, incoming: Column) -> Column:
     # An imported row has no tick id. Null sorts first, so it yields to a tick of the same time.
-    def age(row: Column) -> Column:
+    def recency(row: Column) -> Column:
         return struct_of(time=row["recorded_at"], id=row["tick_id"])
 
-    return F.when(stored["backfilled"] | (age(incoming) > age(stored)), incoming)
+    return F.when(stored["backfilled"] | (recency(incoming) > recency(stored)), incoming)
 
 
 @contextmanager

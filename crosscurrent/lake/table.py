@@ -116,7 +116,8 @@ class Table:
 
     def overwrite(self, rows: DataFrame, grain: Grain | None = None) -> int:
         """Make ``rows`` the whole table: in subfolders by ``grain``, or unshuffled and in none."""
-        return self._write(self._marked(rows), self.folder, grain, "overwrite", grain == "day")
+        marked = self._marked(rows)
+        return self._write(marked, self.folder, grain, mode="overwrite", bulk=grain == "day")
 
     def _rewrite(self, rows: DataFrame, touched: Partitions) -> int:
         """Make ``rows`` the whole content of the ``touched`` partitions and of any new ones.
@@ -163,6 +164,7 @@ class Table:
         rows: DataFrame,
         folder: str,
         grain: Grain | None,
+        *,
         mode: str = "append",
         bulk: bool = False,
     ) -> int:

@@ -17,6 +17,9 @@ HIGH_RISK_FALLBACK = "High-risk divergence detected. Manual review recommended."
 MEDIUM_RISK_TEXT = "Medium-risk divergence detected."
 LIVE_FALLBACK = "LLM explanation unavailable"
 
+# The origin of an explanation that came from the text generator.
+GENERATED = "generated"
+
 BACKFILL_PROMPT = (
     "A trading day was rated high-risk under the pattern {divergence_type}. News sentiment stood at"
     " {sentiment_text}, the market moved by {return_text} and the volatility index was at"
@@ -86,7 +89,7 @@ def _with_explanation(rows: DataFrame, answer: Column, text: Column, origin: Col
         .withColumns(
             {
                 "explanation": F.coalesce("answer", text),
-                "origin": F.when(F.isnull("answer"), origin).otherwise("generated"),
+                "origin": F.when(F.isnull("answer"), origin).otherwise(GENERATED),
             }
         )
         .drop("answer")

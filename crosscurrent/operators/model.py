@@ -22,7 +22,7 @@ from crosscurrent.functions.frames import require_columns
 from crosscurrent.operators.auc import class_counts
 from crosscurrent.operators.features import GOLD_FEATURES, live_feature_vector
 from crosscurrent.operators.predictions import prediction_bands
-from crosscurrent.session import checkpointed
+from crosscurrent.session import staged
 from crosscurrent.signals import DAY_KEY
 
 log = logging.getLogger(__name__)
@@ -135,7 +135,7 @@ def train_crash_model(
     """Fit the classifier to ``did_crash``, with crashes weighted up to balance the classes.
 
     Rows are dealt to tasks by their ``key``, or in turn if it is empty, and are then sorted and
-    checkpointed. Row sampling goes by position, so this makes a fit repeatable, and a lost executor
+    written down. Row sampling goes by position, so this makes a fit repeatable, and a lost executor
     gets its rows back in the same order.
     """
     require_columns(train, [*features, *key, "did_crash"])
@@ -149,8 +149,11 @@ def train_crash_model(
     dealt = labelled.repartition(_task_count(train, crashes + normals), *key)
     ordered = dealt.sortWithinPartitions(*(key or labelled.columns))
     weight = F.when(F.col("did_crash") == 1, normals / crashes).otherwise(1.0)
-    examples = assembler.transform(ordered).select("features", "did_crash", weight.alias("weight"))
-    return CrashModel(PipelineModel([assembler, boosting.classifier().fit(checkpointed(examples))]))
+    with staged(ordered.drop(*key)) as examples:
+        ensemble = boosting.classifier().fit(
+            assembler.transform(examples).select("features", "did_crash", weight.alias("weight"))
+        )
+    return CrashModel(PipelineModel([assembler, ensemble]))
 
 
 def predict_crash(ticks: DataFrame, model: CrashModel | None) -> DataFrame:

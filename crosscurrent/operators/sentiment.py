@@ -21,7 +21,7 @@ def tone_totals(tone: str = "tone") -> list[Column]:
 
     A plain sum of doubles depends on the row order, and its last bit decides how a mean at a tie
     is rounded. Whole numbers have no such error, so a tone is summed as whole millionths, plus the
-    whole trillionths that are left over.
+    whole trillionths that are left over. That is exact until the tones of a group add up to 9e9.
     """
     scaled = F.col(tone) * 1e6
     millionths = F.rint(scaled)

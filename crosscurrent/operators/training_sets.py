@@ -29,14 +29,8 @@ GOLD_COLUMNS = (
     "divergence_type",
 )
 
-# Every other gold column is null only where one of these is.
-_GOLD_INPUTS = (
-    "recorded_at",
-    *features.BASE_FEATURES,
-    *features.LAGS,
-    "risk_level",
-    "divergence_type",
-)
+# Keys and times are never null, and any other gold column is null only where one of these is.
+_GOLD_INPUTS = (*features.BASE_FEATURES, *features.LAGS, "risk_level", "divergence_type")
 
 CSV_FLAGS = (
     "is_anomaly",

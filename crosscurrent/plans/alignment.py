@@ -8,6 +8,7 @@ from crosscurrent.operators import alignment
 from crosscurrent.period import Period
 from crosscurrent.plans.inputs import YEAR, table, year_of_feeds
 from crosscurrent.reports import feeds as feed_reports
+from crosscurrent.session import materialized
 from crosscurrent.sources import volatility
 
 _FEED_TABLES = {"news": "articles", "market": "price_bars", "vix": "vix_payloads"}
@@ -44,5 +45,8 @@ def align_signals(spark: SparkSession, folder: str) -> DataFrame:
 def source_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per instrument and feed, whether the year rests on real data or on neutral values."""
     feeds = year_of_feeds(spark, folder)
+    # Its two uses need different columns, so left lazy it would parse the warehouse twice.
+    sentiment = materialized(feeds.sentiment)
+    aligned = alignment.align_signals(feeds.calendar, sentiment, feeds.bars, feeds.observations)
     landed = {feed: feeds.sources.scan(name) for feed, name in _FEED_TABLES.items()}
-    return feed_reports.source_quality(feeds.aligned, feeds.sentiment, landed)
+    return feed_reports.source_quality(aligned, sentiment, landed)

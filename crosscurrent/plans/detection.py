@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosscurrent.operators.calibration import calibrate_monthly
 from crosscurrent.operators.scoring import VERDICT
-from crosscurrent.plans.inputs import scored_ticks, stored_metrics, table, year_of_feeds
+from crosscurrent.plans.inputs import YEAR, scored_ticks, stored_metrics, table, year_of_feeds
 from crosscurrent.reports import anomalies
 from crosscurrent.signals import DAY_KEY, SIGNALS
 from crosscurrent.sources.stored import read_daily_signals
@@ -39,7 +39,7 @@ def anomaly_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_summary(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the backfill: per series, its findings and the stored rows it would change."""
-    stored = read_daily_signals(table(spark, folder, "daily_signals"))
+    stored = read_daily_signals(table(spark, folder, "daily_signals"), YEAR)
     return anomalies.backfill_summary(year_of_feeds(spark, folder).scored, stored)
 
 

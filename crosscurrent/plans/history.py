@@ -17,7 +17,7 @@ from crosscurrent.sources import history
 
 def validate_history_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per history file, whether it has the six required columns, and those that it lacks."""
-    return history.validate_history_files(table(spark, folder, "history_files"))
+    return history.validate_history_files(table(spark, folder, "history_files")).drop("file_name")
 
 
 def read_history_csv(spark: SparkSession, folder: str) -> DataFrame:

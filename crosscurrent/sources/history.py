@@ -50,6 +50,7 @@ def validate_history_files(history_files: DataFrame) -> DataFrame:
     """Per file, whether its header has all required columns, which it lacks, and its length."""
     return history_files.withColumn("missing", _missing_columns()).select(
         "file_id",
+        "file_name",
         (F.size("missing") == 0).alias("is_valid"),
         F.array_join("missing", ",").alias("missing_columns"),
         F.size(_data_lines()).cast("bigint").alias("data_lines"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crosscurrent.functions.dates import utc_date
 from crosscurrent.functions.frames import latest_per_key
 from crosscurrent.functions.numbers import finite
+from crosscurrent.period import Period
 from crosscurrent.signals import DAY_KEY, SIGNALS, TICK_KEY, or_neutral
 
 _READINGS = {
@@ -37,8 +38,14 @@ def newest_per_day(ticks: DataFrame) -> DataFrame:
     return latest_per_key(dated, DAY_KEY, ["tick_at", "tick_id"])
 
 
-def read_daily_signals(stored_days: DataFrame) -> DataFrame:
-    """The key-value table of days, with its texts as dates and times."""
+def read_daily_signals(stored_days: DataFrame, period: Period | None = None) -> DataFrame:
+    """The key-value table of days, with its texts as dates and times.
+
+    A ``period`` is tested on the stored text, so that it reaches the Parquet scan.
+    """
+    if period is not None:
+        first, last = period.start.isoformat(), period.end.isoformat()
+        stored_days = stored_days.where(F.col("metric_date").between(first, last))
     return stored_days.withColumns(
         {
             "metric_date": F.col("metric_date").cast("date"),

@@ -46,7 +46,7 @@ def test_the_stored_days_route(run, folder, lake):
 
 def test_the_csv_route(run, folder, tmp_path):
     run(f"export-history --sources {folder} --output {tmp_path} --end 2024-12-31")
-    dataset = run(f"export-dataset --output {tmp_path}")
+    dataset = run(f"files-dataset --files {tmp_path}/history --output {tmp_path}")
     (metrics,) = run(f"csv-train --output {tmp_path} --trees 2")["metrics"]
     assert sum(metrics[count] for count in ("tn", "fp", "fn", "tp")) == dataset["test_rows"]
 
