@@ -38,7 +38,7 @@ _STREAMS = {
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--sources": {"required": True, "help": "folder of the landed tables"},
     "--lake": {"required": True, "help": "root folder of the lake"},
-    "--grain": {"choices": GRAINS, "default": "month", "help": "partitions of new tables"},
+    "--grain": {"choices": GRAINS, "default": "day", "help": "partitions of new tables"},
     "--output": {"required": True, "help": "folder for the CSV files"},
     "--files": {"required": True, "help": "folder of history CSV files"},
     "--end": {"type": date.fromisoformat, "help": "last day; today if left out"},

@@ -64,12 +64,12 @@ FEED_TOTALS = f"""feed_name string, metric_date date, archive_count bigint,
 class Lake:
     """All stores under one root folder.
 
-    ``grain`` is the size of a partition in new tables. Merges rewrite whole partitions, so months
-    suit a lake until a month of rows outgrows a few files, and days suit it from there on. Silver
-    and the stores with a row for every tick are always kept by day.
+    ``grain`` is the size of a partition in new tables. A merge rewrites whole partitions, so days
+    keep the batches of a stream cheap, while months spare a small lake hundreds of tiny files.
+    Silver and the stores with a row for every tick are always kept by day.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = "month") -> None:
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = "day") -> None:
         self.spark, self.root, self.grain = spark, root, grain
 
         def table(name: str, schema: str, key: tuple[str, ...], **options: str) -> Table:

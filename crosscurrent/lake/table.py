@@ -127,7 +127,11 @@ class Table:
         is published, and the next writer publishes one that was left behind.
         """
         draft = files.OwnFolder(self.spark, f"{self.folder}/{_DRAFTS}", "draft")
-        written = self._write(rows, draft.path, touched.grain)
+        try:
+            written = self._write(rows, draft.path, touched.grain)
+        except Exception:
+            draft.remove()
+            raise
         files.touch(self.spark, f"{draft.path}/{_READY}")
         published = self._publish(draft.path)
         for emptied in touched.paths.keys() - published.paths.keys():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crosscurrent.session import checkpointed
 
 # The most rows that one task sorts, and the bits of a hash that one counting pass resolves.
-SORTABLE_ROWS = 100_000
+SORTABLE_ROWS = 5_000
 BITS_PER_PASS = 12
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.

@@ -7,6 +7,7 @@ reads back from there. To keep a lasting lake, call ``jobs`` and ``streaming`` d
 from __future__ import annotations
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
 
@@ -15,10 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def _is_query(candidate: Callable) -> bool:
+    signature = inspect.signature(candidate, eval_str=True)
+    required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+    return required == ["spark", "folder"] and signature.return_annotation is DataFrame
+
+
 def named_query(name: str) -> Query:
     """The query called ``name``, from whichever module of this package defines it."""
     for module in pkgutil.iter_modules(__path__, f"{__name__}."):
         query = getattr(importlib.import_module(module.name), name, None)
-        if getattr(query, "__module__", None) == module.name:
+        if getattr(query, "__module__", None) == module.name and _is_query(query):
             return query
     raise ValueError(f"There is no query called {name}")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crosscurrent.jobs.feeds import DailyFeeds
-from crosscurrent.lake import Lake
+from crosscurrent.lake import Grain, Lake
 from crosscurrent.operators.features import normalize_metrics
 from crosscurrent.operators.scoring import score_stored_days, score_ticks
 from crosscurrent.operators.training_sets import gold_training_set
@@ -49,6 +49,6 @@ def scored_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return score_ticks(table(spark, folder, "tick_records"))
 
 
-def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake that lasts as long as the application."""
-    return Lake(spark, scratch_folder(spark, "lake"))
+def scratch_lake(spark: SparkSession, grain: Grain = "day") -> Lake:
+    """An empty lake that lasts as long as the application. A year's load is best kept by month."""
+    return Lake(spark, scratch_folder(spark, "lake"), grain)

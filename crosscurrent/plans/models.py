@@ -59,7 +59,7 @@ def feeds_to_model(
     spark: SparkSession, folder: str, boosting: Boosting = DEFAULT_BOOSTING
 ) -> DataFrame:
     """Go from raw feeds to a saved and evaluated model, and return every row's prediction."""
-    lake = scratch_lake(spark)
+    lake = scratch_lake(spark, "month")
     training.feeds_to_model(Sources(spark, folder), lake, YEAR.end, boosting=boosting)
     return lake.predictions.read()
 

@@ -33,7 +33,7 @@ SHARED_LOAD_DAY = date(2024, 2, 10)
 
 def lake_with_stored_days(spark: SparkSession, folder: str) -> Lake:
     """A scratch lake whose metrics table holds the stored days."""
-    lake = scratch_lake(spark)
+    lake = scratch_lake(spark, "month")
     metrics.import_stored_days(lake, table(spark, folder, "daily_signals"))
     return lake
 
@@ -47,7 +47,7 @@ def run_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_bronze_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The backfill's audit records, one per series, day and feed."""
-    lake, feeds = scratch_lake(spark), year_of_feeds(spark, folder)
+    lake, feeds = scratch_lake(spark, "month"), year_of_feeds(spark, folder)
     with staged(feeds.aligned.join(feeds.instruments, "series_id", "left")) as days:
         bronze.write_bronze_daily(lake, days)
     fields = ("raw_tone", "symbol", "daily_return_pct", "vix_code", "vix_value")
@@ -79,7 +79,7 @@ def upsert_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_backfill_live(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics table after first the backfill and then the live job have written to it."""
-    lake = scratch_lake(spark)
+    lake = scratch_lake(spark, "month")
     metrics.insert_daily_metrics(lake, year_of_feeds(spark, folder).scored)
     ticks = polls_as_ticks(assemble_ticks(spark, folder))
     with staged(detect_anomalies(newest_per_day(ticks))) as newest:
@@ -150,7 +150,7 @@ def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def feeds_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Gold from raw feeds, by way of a stored metrics table and so with calibrated scores."""
-    lake = scratch_lake(spark)
+    lake = scratch_lake(spark, "month")
     metrics.insert_daily_metrics(lake, year_of_feeds(spark, folder).scored)
     gold.run_gold_etl(lake.metrics.read(), lake.gold)
     return lake.gold.read()

@@ -62,7 +62,7 @@ def expected(folder: str) -> Callable[[str], pa.Table]:
 
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"))
+    return Lake(spark, str(tmp_path / "lake"), grain="month")
 
 
 @pytest.fixture(scope="session")

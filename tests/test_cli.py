@@ -23,7 +23,7 @@ def run(spark, monkeypatch, capsys):
 
 
 def test_the_lake_route(run, folder, lake):
-    places = f"--sources {folder} --lake {lake.root}"
+    places = f"--sources {folder} --lake {lake.root} --grain month"
     report = run(f"feeds-to-model {places} --end 2024-02-12 --days-back 40 --trees 2")
     assert report["backfill"]["metric_rows"] == report["gold"]["rows_in"] > 0
 
@@ -38,7 +38,7 @@ def test_the_lake_route(run, folder, lake):
 
 
 def test_the_stored_days_route(run, folder, lake):
-    places = f"--sources {folder} --lake {lake.root}"
+    places = f"--sources {folder} --lake {lake.root} --grain month"
     imported = run(f"import-days {places}")["metric_rows"]
     run(f"stream --name daily-latest {places}")
     assert run(f"gold --lake {lake.root} --folders-by month")["rows_in"] > imported
@@ -56,7 +56,11 @@ def test_a_named_query_can_be_saved(run, spark, folder, tmp_path, expected):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/top"), expected("top_anomalies"))
 
 
-def test_a_missing_option_is_refused(capsys):
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [("backfill --lake here", "required: --sources"), ("query table --sources here", "'table'")],
+)
+def test_a_faulty_command_line_is_refused(capsys, line, complaint):
     with pytest.raises(SystemExit):
-        cli.parse_arguments(["backfill", "--lake", "somewhere"])
-    assert "--sources" in capsys.readouterr().err
+        cli.parse_arguments(line.split())
+    assert complaint in capsys.readouterr().err
