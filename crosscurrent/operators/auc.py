@@ -99,7 +99,8 @@ def approx_roc_auc(
     crowded = groups.where(is_crowded).select(*by)
     if crowded.isEmpty():
         return _areas(groups, by)
-    exact = roc_auc(scored.join(crowded, list(by), "left_semi"), by, score)
+    crowded_rows = scored.select(*by, "did_crash", score).join(crowded, list(by), "left_semi")
+    exact = roc_auc(materialized(crowded_rows), by, score)
     return _areas(groups.where(~is_crowded), by).unionByName(exact)
 
 
