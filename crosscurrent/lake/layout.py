@@ -90,9 +90,11 @@ class Lake:
         self.scored_ticks = tick_table("tables/scored_ticks", SCORED_TICKS)
         self.daily_features = table("tables/daily_features", DAILY_FEATURES, DAY_KEY)
         self.article_totals = table(
-            "tables/article_totals", ARTICLE_TOTALS, ("series_id", "window_start")
+            "tables/article_totals", ARTICLE_TOTALS, ("series_id", "window_start", "batch_id")
+        )
+        self.feed_totals = table(
+            "tables/feed_totals", FEED_TOTALS, ("feed_name", "metric_date", "batch_id")
         )
-        self.feed_totals = table("tables/feed_totals", FEED_TOTALS, ("feed_name", "metric_date"))
         self.exports_folder = f"{root}/gold/exports"
         self.models_folder = f"{root}/models"
 

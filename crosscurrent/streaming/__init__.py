@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 No row may be dropped for being late, so no watermark could bound Spark's own state. The streams
-therefore hold none: each batch is merged into a table partitioned by date, in a way that a replayed
+therefore hold none: each batch is written to a table partitioned by date, in a way that a replayed
 batch changes nothing.
 """

@@ -1,14 +1,16 @@
-"""Streams that keep running sentiment totals over articles and over zipped news archives."""
+"""Streams that keep sentiment totals over articles and over zipped news archives.
 
-from __future__ import annotations
+Each batch appends its own totals under its number, and readers add the batches up. A replayed batch
+finds its rows already stored, and a late article costs one more row instead of a rewritten day.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.dates import QUARTER_HOUR, packed_timestamp, slot_start, utc_date
-from crosscurrent.lake import Lake, Table
+from crosscurrent.lake import Lake
 from crosscurrent.operators.sentiment import (
     TONE_TOTALS,
     economic_tones,
@@ -21,36 +23,20 @@ from crosscurrent.sources.tables import Sources
 from crosscurrent.streaming.runner import CATCH_UP, Schedule
 
 
-def add_totals(
-    table: Table, totals: DataFrame, batch_id: int, sums: Sequence[str], peaks: Sequence[str] = ()
-) -> int:
-    """Fold the totals of one batch into the stored ones: ``sums`` add up, ``peaks`` only rise.
-
-    Each row notes the last batch that it took in, so a replayed batch is not counted again.
-    """
-
-    def fold(stored: Column, incoming: Column) -> Column:
-        row = incoming
-        for name in sums:
-            row = row.withField(name, stored[name] + incoming[name])
-        for name in peaks:
-            row = row.withField(name, F.greatest(stored[name], incoming[name]))
-        return F.when(stored["batch_id"] < incoming["batch_id"], row)
-
-    return table.merge(totals.fillna(0, list(sums)).withColumn("batch_id", F.lit(batch_id)), fold)
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def stream_sentiment(sources: Sources, lake: Lake, schedule: Schedule = CATCH_UP) -> None:
     """Keep the tone totals of economic articles per series and quarter hour of publication."""
 
     def store(tones: DataFrame, batch_id: int) -> None:
-        totals = (
+        lake.article_totals.insert_missing(
             tones.groupBy("series_id", "window_start")
             .agg(*tone_totals())
             .where(F.col("tone_count") > 0)
-            .withColumn("metric_date", utc_date("window_start"))
+            .withColumns({"metric_date": utc_date("window_start"), "batch_id": F.lit(batch_id)})
         )
-        add_totals(lake.article_totals, totals, batch_id, TONE_TOTALS)
 
     window_start = slot_start(packed_timestamp(F.col("published")), QUARTER_HOUR)
     tones = (
@@ -62,9 +48,10 @@ def stream_sentiment(sources: Sources, lake: Lake, schedule: Schedule = CATCH_UP
     schedule.run(tones, store, lake.progress_folder("sentiment"))
 
 
-def read_quarter_hour_sentiment(lake: Lake) -> DataFrame:
-    """The sentiment per series and quarter hour, as ``stream_sentiment`` has counted it so far."""
-    return with_sentiment(lake.article_totals.read()).select(
+def quarter_hour_sentiment(article_totals: DataFrame) -> DataFrame:
+    """The sentiment per series and quarter hour, from the rows that ``stream_sentiment`` stored."""
+    totals = article_totals.groupBy("series_id", "window_start").agg(*_sums(*TONE_TOTALS))
+    return with_sentiment(totals).select(
         "series_id", "window_start", F.col("tone_count").alias("article_count"), "sentiment"
     )
 
@@ -79,17 +66,20 @@ def stream_archive_sentiment(sources: Sources, lake: Lake, schedule: Schedule =
             F.max("snapshot_at").alias("last_snapshot_at"),
             *tone_totals(),
         )
-        sums = ["archive_count", "unreadable_count", *TONE_TOTALS]
         with staged(totals) as unpacked_once:
-            add_totals(lake.feed_totals, unpacked_once, batch_id, sums, ["last_snapshot_at"])
+            lake.feed_totals.insert_missing(unpacked_once.withColumn("batch_id", F.lit(batch_id)))
 
     lines = economic_tones(sources.stream("news_archives", schedule.files_per_batch))
     schedule.run(lines, store, lake.progress_folder("archive_sentiment"))
 
 
-def read_feed_sentiment(lake: Lake) -> DataFrame:
-    """The sentiment per feed and day, as ``stream_archive_sentiment`` has counted it so far."""
-    return with_sentiment(lake.feed_totals.read()).select(
+def feed_sentiment(feed_totals: DataFrame) -> DataFrame:
+    """The sentiment per feed and day, from the rows that ``stream_archive_sentiment`` stored."""
+    totals = feed_totals.groupBy("feed_name", "metric_date").agg(
+        *_sums("archive_count", "unreadable_count", *TONE_TOTALS),
+        F.max("last_snapshot_at").alias("last_snapshot_at"),
+    )
+    return with_sentiment(totals).select(
         "feed_name",
         F.col("metric_date").alias("snapshot_date"),
         "archive_count",

@@ -16,6 +16,7 @@ from crosscurrent.plans import alignment, detection, evaluation, features, histo
 from crosscurrent.plans.inputs import gold_rows
 from crosscurrent.session import materialized, shared_folder, staged
 from crosscurrent.sources.tables import Sources
+from crosscurrent.streaming.news import stream_sentiment
 from tests.support import land, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -100,6 +101,12 @@ def test_a_hot_archive_is_shared_by_several_tasks(spark, sources, archives, plan
     assert "skew=true" in plan_of(ticks)
 
 
+def test_a_batch_of_totals_is_checked_against_its_own_rows_only(sources, lake, plan_of):
+    stream_sentiment(sources, lake)
+    next_batch = materialized(lake.article_totals.read()).withColumn("batch_id", F.lit(1))
+    assert "EqualNullSafe(batch_id,1)" in plan_of(lake.article_totals.missing(next_batch))
+
+
 def test_event_ids_stay_distinct_within_one_crowded_second(spark):
     ticks = spark.range(500_000).select(
         F.col("id").alias("tick_id"),

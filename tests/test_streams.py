@@ -96,13 +96,14 @@ def test_anomaly_events(spark, folder, run_roughly, lake, expected):
 
 def test_quarter_hour_sentiment(run_roughly, lake, expected):
     run_roughly(news.stream_sentiment, "articles")
-    assert_same_rows(news.read_quarter_hour_sentiment(lake), expected("stream_sentiment"))
+    sentiment = news.quarter_hour_sentiment(lake.article_totals.read())
+    assert_same_rows(sentiment, expected("stream_sentiment"))
 
 
 def test_feed_sentiment(spark, folder, run_roughly, lake):
     run_roughly(news.stream_archive_sentiment, "news_archives")
     unbroken = streams.stream_archive_sentiment(spark, folder)
-    assert_same_rows(news.read_feed_sentiment(lake), unbroken)
+    assert_same_rows(news.feed_sentiment(lake.feed_totals.read()), unbroken)
 
 
 def assert_live_stores_are_complete(lake, polls):
