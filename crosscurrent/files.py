@@ -33,12 +33,29 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below ``path`` and their bytes; zeros if it does not exist."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return 0, 0
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _locate(spark, path)
     system.create(location).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must not be taken."""
+    system, location = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 class OwnFolder:
     """A new folder with a random name, and so one that is safe to remove again."""
 

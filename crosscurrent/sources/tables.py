@@ -40,6 +40,20 @@ SCHEMAS = {
 # Tables with whole documents in each row, which cost far more to parse than to move.
 _DOCUMENT_TABLES = ("vix_payloads", "polls", "news_archives", "history_files")
 
+# The usual size of a Parquet row group, which is the least that one task reads.
+_ROW_GROUP_BYTES = 128 * 2**20
+
+
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """The ``rows`` read from ``path``, a file or a folder, in enough parts to keep all cores busy.
+
+    They are only shuffled if there are fewer files, and fewer row groups' worth of bytes, than
+    cores. So this never moves more than one row group per core.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    count, size = files.count_and_size(rows.sparkSession, path)
+    return rows.repartition(cores) if 0 < max(count, size / _ROW_GROUP_BYTES) < cores else rows
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -76,10 +90,4 @@ class Sources:
         return self._spread(table, reader.parquet(path))
 
     def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """Deal out documents that landed as one file, which may be one row group and so one task.
-
-        A folder of files is parsed where it is read, without this shuffle.
-        """
-        if table in _DOCUMENT_TABLES and files.is_file(self.spark, self.path(table)):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism)
-        return rows
+        return spread(rows, self.path(table)) if table in _DOCUMENT_TABLES else rows
