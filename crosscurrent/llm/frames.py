@@ -90,9 +90,3 @@ def lookup(table: DataFrame, row_bytes: int = 64) -> DataFrame:
     has the plain shape in which adaptive execution splits a hot key.
     """
     return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
-
-
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in a written table."""
-    ids = lookup(unwanted.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
