@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosscurrent.llm.bpe import BpeTokenizer, round_trip
+from crosscurrent.llm.decontamination import find_leaks
 from crosscurrent.llm.embedding_dedup import near_duplicate_vectors
+from crosscurrent.llm.licenses import label_list, scan_licenses
 from crosscurrent.llm.minhash import MinHash
 from crosscurrent.llm.near_dedup import near_duplicates
+from crosscurrent.llm.secret_examples import starter_findings
+from crosscurrent.llm.secret_scan import scan_secrets, train_forest
 from crosscurrent.llm.substring_dedup import remove_repeats
+from crosscurrent.llm.token_counts import length_histogram
+from crosscurrent.llm.toxicity import grade_documents, severity_grades, train_severity
 from crosscurrent.llm.warc import read_warc, resolve_revisits, write_warc
 from crosscurrent.session import materialized, scratch_folder
 from crosscurrent.sources.tables import spread
@@ -20,6 +27,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(path), path)
 
 
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encodes and decodes every document: its token count, and digests of its ids and their text."""
+    tokenizer = BpeTokenizer.from_file(tokenizer_file)
+    return round_trip(read_table(spark, folder, "documents"), tokenizer).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archives all pages and reads them back: per page, its record and the payload behind it."""
     archives = f"{scratch_folder(spark, 'warc')}/archives"
@@ -39,11 +57,52 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.93)
 
 
+def redacted_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the credentials that it holds, and the text without them."""
+    forest = train_forest(starter_findings(spark))
+    return scan_secrets(read_table(spark, folder, "documents"), forest, path="source")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the passages that the corpus already holds, and the text without them."""
     return remove_repeats(read_table(spark, folder, "documents"))
 
 
+def token_lengths(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Per length in tokens: its documents, its quantile, and the corpus size if cut off there."""
+    tokenizer = BpeTokenizer.from_file(tokenizer_file)
+    return length_histogram(read_table(spark, folder, "documents"), tokenizer)
+
+
+def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its expected severity under a model that is fitted to the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    grades = severity_grades(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return grade_documents(docs, train_severity(docs, grades))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, where the base phrases stand, and the labels of all licence wording in it."""
+    scanned = scan_licenses(read_table(spark, folder, "documents"))
+    base = F.filter("matches", lambda match: match["kind"] == "phrase")
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        label_list(F.col("base")).alias("base_labels"),
+        label_list(F.col("matches")).alias("labels"),
+        "score",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it copies, verbatim or edited."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return find_leaks(read_table(spark, folder, "documents"), items)
+
+
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its group among those that share 85% of their five-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"), MinHash(percent=85))
