@@ -33,7 +33,7 @@ INSULTS = """asshole bastard bitch clown cretin disgusting dumb fool garbage idi
     loser moron pathetic scum stupid trash ugly worthless""".split()
 
 _FEATURE_BITS = 20
-_STEM_BYTES = 4
+_STEM_BYTES = range(3, 7)
 _FOLDS = 3
 _LEAST_DOCUMENTS = 2
 _PRIOR_DOCUMENTS = 10
@@ -48,7 +48,7 @@ class Training:
 
     rows_per_grade: int = 4000
     features_per_grade: int = 3_000_000
-    penalty: float = 0.1
+    penalty: float = 0.02
     iterations: int = 50
 
 
@@ -80,13 +80,20 @@ class SeverityModel(NamedTuple):
         return next(toxic, F.lit(0.0))
 
 
+def _feature_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _FEATURE_BITS)).view(np.int64)
+
+
 def text_features(texts: pa.Array) -> SparseRows:
     """Per text, the damped counts of its hashed words and word stems, scaled to length 1."""
     words = folded_words(texts)
-    stem_ends = np.minimum(words.ends, words.starts + _STEM_BYTES)
-    hashes = np.stack([words.hashes(), mix(hash_ranges(words.data, words.starts, stem_ends))])
-    cells = owners(words.offsets) << _FEATURE_BITS | (hashes >> 64 - _FEATURE_BITS).view(np.int64)
-    cells, counts = np.unique(cells, return_counts=True)
+    text_of, lengths = owners(words.offsets), words.ends - words.starts
+    cells = [text_of << _FEATURE_BITS | _feature_of(words.hashes())]
+    for size in _STEM_BYTES:
+        starts = words.starts[lengths >= size]
+        stems = mix(hash_ranges(words.data, starts, starts + size))
+        cells.append(text_of[lengths >= size] << _FEATURE_BITS | _feature_of(stems))
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, values = cells >> _FEATURE_BITS, 1 + np.log(counts)
     return SparseRows(
         (cells & 2**_FEATURE_BITS - 1).astype(np.int32),
@@ -146,11 +153,12 @@ def _blocks(tables: Sequence[pa.Table]) -> list[SparseRows]:
     return blocks
 
 
-def _fit_weights(tables: Sequence[pa.Table], training: Training) -> np.ndarray:
+def _fit_weights(tables: Sequence[pa.Table], training: Training, part: float = 1.0) -> np.ndarray:
     """Weights from one table per grade, in which every grade counts alike.
 
     Each feature is first scaled by how unevenly it occurs in the lowest grade and above it (Wang and
-    Manning, 2012), so that many weak signs add up before rare words are learnt by heart.
+    Manning, 2012), so that many weak signs add up before rare words are learnt by heart. For a
+    ``part`` of the sample, prior and penalty shrink with it, so its scores have the same scale.
     """
     tables, weights = [table for table in tables if len(table)], np.zeros(2**_FEATURE_BITS)
     if len(tables) < 2:
@@ -162,13 +170,13 @@ def _fit_weights(tables: Sequence[pa.Table], training: Training) -> np.ndarray:
             np.add.at(counts, block.columns, 1.0)
     is_used = holders.sum(axis=0) >= _LEAST_DOCUMENTS
     shares = np.array([[sizes[0]], [sizes[1:].sum()]]) / sizes.sum()
-    scales = np.abs(np.subtract(*np.log(holders[:, is_used] / shares + _PRIOR_DOCUMENTS)))
+    scales = np.abs(np.subtract(*np.log(holders[:, is_used] / shares + _PRIOR_DOCUMENTS * part)))
 
     places = np.where(is_used, np.cumsum(is_used, dtype=np.int32) - 1, -1)
     blocks = [block.renumbered(places, scales) for block in _blocks(tables)]
     levels = np.repeat(np.arange(len(sizes)), sizes)
-    balance = (sizes.mean() / sizes)[levels]
-    fitted, _ = fit_ordinal(blocks, levels, balance, len(scales), training.penalty, training.iterations)
+    balance, penalty = (sizes.mean() / sizes)[levels], training.penalty * part
+    fitted, _ = fit_ordinal(blocks, levels, balance, len(scales), penalty, training.iterations)
     weights[is_used] = fitted * scales
     return weights
 
@@ -178,9 +186,9 @@ def train_severity(
 ) -> SeverityModel:
     """Fit a model to the documents that have a ``grade``: a few ordered integers, 0 for clean.
 
-    Spark draws and featurises the bounded sample. Weights are averaged over three folds, and the
-    thresholds are fitted to the scores of held-out rows, under the true share of each grade. The
-    model does not depend on partitioning.
+    Spark draws and featurises the bounded sample. The weights are fitted to all of it. Their scale
+    and the thresholds are then fitted to held-out scores from three folds, under the true share of
+    each grade. The model does not depend on partitioning.
 
     Null ids and grades are ignored, and of several grades for one id the highest counts. With one
     grade the model always gives that grade, and with none it gives 0.
@@ -190,18 +198,17 @@ def train_severity(
         tables = _sample(docs, grades, training)
         labelled = dict(grades.groupBy("grade").count().collect())
     names = [table["grade"][0].as_py() for table in tables]
-    weights = np.zeros(2**_FEATURE_BITS)
     if len(tables) < 2:
-        return SeverityModel(weights.astype(np.float32), [], names or [0])
+        return SeverityModel(np.zeros(2**_FEATURE_BITS, np.float32), [], names or [0])
 
     sizes = np.array([len(table) for table in tables])
     folds = [np.arange(size) % _FOLDS for size in sizes]
     held_out = np.zeros(sizes.sum())
     for fold in range(_FOLDS):
-        fitted = _fit_weights([t.filter(f != fold) for t, f in zip(tables, folds)], training)
+        others = [table.filter(numbers != fold) for table, numbers in zip(tables, folds)]
+        fitted = _fit_weights(others, training, part=1 - 1 / _FOLDS)
         scores = np.concatenate([block.dot(fitted) for block in _blocks(tables)])
         held_out += scores * (np.concatenate(folds) == fold)
-        weights += fitted / _FOLDS
 
     levels = np.repeat(np.arange(len(sizes)), sizes)
     stands_for = (np.array([labelled[name] for name in names]) / sizes)[levels]
@@ -209,7 +216,8 @@ def train_severity(
     (slope,), thresholds = fit_ordinal(
         [as_feature], levels, stands_for / stands_for.mean(), 1, training.penalty, training.iterations
     )
-    return SeverityModel((weights * slope).astype(np.float32), thresholds.tolist(), names)
+    weights = _fit_weights(tables, training) * slope
+    return SeverityModel(weights.astype(np.float32), thresholds.tolist(), names)
 
 
 def grade_documents(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
