@@ -33,9 +33,12 @@ def parse_json(text: Column | str, data_type: str) -> Column:
     """``text`` as a value of ``data_type``; null unless it is one complete JSON document.
 
     A field of another type than declared is null. ``from_json`` alone ignores whatever follows the
-    first document, so the text is parsed inside an envelope that such leftovers break.
+    first document, so the text must serve as the value of a field and as exactly one element of an
+    array. Leftovers that fit the one envelope break the other.
     """
-    envelope = F.concat(F.lit('[{"document":'), text, F.lit("},null]"))
+    as_element = F.concat(F.lit("["), text, F.lit(",null]"))
+    as_field = F.concat(F.lit('[{"document":'), text, F.lit("},null]"))
+    envelope = F.when(F.json_array_length(as_element) == 2, as_field)
     parsed = F.from_json(envelope, f"array<struct<document: {data_type}>>", _STRICT_JSON)
     return F.try_element_at(parsed, F.lit(-2))["document"]
 
