@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from functools import lru_cache, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,22 +23,26 @@ from crosscurrent.functions.frames import require_columns
 from crosscurrent.operators.auc import class_counts
 from crosscurrent.operators.features import GOLD_FEATURES, live_feature_vector
 from crosscurrent.operators.predictions import prediction_bands
+from crosscurrent.operators.ranking import nth_by_hash
 from crosscurrent.session import checkpointed
 from crosscurrent.signals import DAY_KEY
 
 log = logging.getLogger(__name__)
 
-# Every level of every tree is a pass over all tasks, so a small set trains faster on few of them.
-MIN_ROWS_PER_TASK = 16_000
-MAX_ROWS_PER_TASK = 1_000_000
-
 _VERSION_PREFIX = "version-"
 _COMPLETE = "_COMPLETE"
+_SETTINGS = "boosting.json"
+_UNREADABLE = (OSError, Py4JJavaError, PySparkException, LookupError, TypeError, ValueError)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the boosted trees. Twelve rows per leaf stand for a child weight of 3."""
+    """Settings of the boosted trees. Twelve rows per leaf stand for a child weight of 3.
+
+    MLlib samples rows within each task, so the layout of the rows is part of the model. A fit runs
+    in ``base_tasks`` plus one task for every ``rows_per_task`` rows, on a cluster of any size.
+    ``max_rows`` bounds a fit to so many rows, chosen by hash; by default it takes them all.
+    """
 
     trees: int = 100
     depth: int = 5
@@ -46,6 +51,13 @@ class Boosting:
     feature_sample: float = 0.8
     min_leaf_rows: int = 12
     seed: int = 42
+    base_tasks: int = 4
+    rows_per_task: int = 250_000
+    max_rows: int | None = None
+
+    def task_count(self, rows: int) -> int:
+        """How many tasks share a fit on so many rows."""
+        return self.base_tasks + rows // self.rows_per_task
 
     def classifier(self) -> GBTClassifier:
         """An estimator with these settings, for the columns features, did_crash and weight."""
@@ -68,9 +80,10 @@ DEFAULT_BOOSTING = Boosting()
 
 @dataclass(frozen=True)
 class CrashModel:
-    """A fitted classifier together with the names and the order of its features."""
+    """A fitted classifier together with its features and the settings that it was fitted with."""
 
     pipeline: PipelineModel
+    boosting: Boosting | None = None
 
     @property
     def assembler(self) -> VectorAssembler:
@@ -100,30 +113,59 @@ class CrashModel:
         """Add the model to ``folder`` as its newest version. Earlier versions stay."""
         version = f"{folder}/{_VERSION_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
         self.pipeline.write().session(spark).save(version)
+        if self.boosting is not None:
+            files.write_text(spark, f"{version}/{_SETTINGS}", json.dumps(asdict(self.boosting)))
         files.touch(spark, f"{version}/{_COMPLETE}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> CrashModel:
         """The newest version in ``folder`` that was saved to its end."""
-        for name in reversed(files.names_in(spark, folder)):
-            version = f"{folder}/{name}"
-            if name.startswith(_VERSION_PREFIX) and files.is_file(spark, f"{version}/{_COMPLETE}"):
-                return cls(PipelineModel.read().session(spark).load(version))
-        raise FileNotFoundError(f"No saved model in {folder}")
+        return cls.load_version(spark, _newest_version(spark, folder))
+
+    @classmethod
+    def load_version(cls, spark: SparkSession, version: str) -> CrashModel:
+        """The model in the folder of one version."""
+        pipeline, path = PipelineModel.read().session(spark).load(version), f"{version}/{_SETTINGS}"
+        if not files.exists(spark, path):
+            return cls(pipeline)
+        return cls(pipeline, Boosting(**json.loads(files.read_text(spark, path))))
+
+
+def _newest_version(spark: SparkSession, folder: str) -> str:
+    for name in reversed(files.names_in(spark, folder)):
+        version = f"{folder}/{name}"
+        if name.startswith(_VERSION_PREFIX) and files.is_file(spark, f"{version}/{_COMPLETE}"):
+            return version
+    raise FileNotFoundError(f"No saved model in {folder}")
+
+
+class NewestModel:
+    """Follows a folder of saved models for a long-running job, and reads each version only once."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._load = lru_cache(maxsize=1)(partial(CrashModel.load_version, spark))
+
+    def if_available(self) -> CrashModel | None:
+        """The model that is the newest now, or None if there is none or it cannot be read."""
+        try:
+            return self._load(_newest_version(self._spark, self._folder))
+        except _UNREADABLE as error:
+            log.warning("Going on without a crash model: %s", error)
+            return None
 
 
 def load_if_available(spark: SparkSession, folder: str) -> CrashModel | None:
     """The model in ``folder``, or None if there is none or it cannot be read."""
-    try:
-        return CrashModel.load(spark, folder)
-    except (OSError, Py4JJavaError, PySparkException, LookupError, TypeError, ValueError) as error:
-        log.warning("Going on without a crash model: %s", error)
-        return None
+    return NewestModel(spark, folder).if_available()
 
 
-def _task_count(train: DataFrame, rows: int) -> int:
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))
+def _at_most(rows: DataFrame, key: Sequence[str], limit: int | None) -> DataFrame:
+    """The rows whose keys have the lowest hashes, up to ``limit`` of them."""
+    if limit is None or (count := rows.count()) <= limit:
+        return rows
+    lot = F.xxhash64(*key)
+    return rows.where(lot < nth_by_hash(rows.select(lot.alias("lot")), limit + 1, count).lot)
 
 
 def train_crash_model(
@@ -134,23 +176,26 @@ def train_crash_model(
 ) -> CrashModel:
     """Fit the classifier to ``did_crash``, with crashes weighted up to balance the classes.
 
-    Rows are dealt to tasks by their ``key``, or in turn if it is empty, and are then sorted and
-    checkpointed. Row sampling goes by position, so this makes a fit repeatable, and a lost executor
-    gets its rows back in the same order.
+    Rows are dealt to tasks by their ``key``, or by their values if it is empty, and are then sorted
+    and checkpointed. Row sampling goes by position, so this makes a fit the same on any cluster,
+    and a lost executor gets its rows back in the same order.
     """
     require_columns(train, [*features, *key, "did_crash"])
     assembler = VectorAssembler(inputCols=[*features], outputCol="features", handleInvalid="keep")
     labelled = train.select(*key, *features, F.col("did_crash").cast("double"))
+    key = key or labelled.columns
+    labelled = _at_most(labelled, key, boosting.max_rows)
     crashes, normals = labelled.agg(*class_counts()).first()
     if not (crashes and normals):
         constant = f"SELECT *, double({min(crashes, 1)}) AS probability FROM __THIS__"
-        return CrashModel(PipelineModel([assembler, SQLTransformer(statement=constant)]))
+        return CrashModel(PipelineModel([assembler, SQLTransformer(statement=constant)]), boosting)
 
-    dealt = labelled.repartition(_task_count(train, crashes + normals), *key)
-    ordered = dealt.sortWithinPartitions(*(key or labelled.columns))
+    dealt = labelled.repartition(boosting.task_count(crashes + normals), *key)
+    ordered = dealt.sortWithinPartitions(*key)
     weight = F.when(F.col("did_crash") == 1, normals / crashes).otherwise(1.0)
     examples = assembler.transform(ordered).select("features", "did_crash", weight.alias("weight"))
-    return CrashModel(PipelineModel([assembler, boosting.classifier().fit(checkpointed(examples))]))
+    ensemble = boosting.classifier().fit(checkpointed(examples))
+    return CrashModel(PipelineModel([assembler, ensemble]), boosting)
 
 
 def predict_crash(ticks: DataFrame, model: CrashModel | None) -> DataFrame:
