@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from crosscurrent.plans import polls, stores, streams
 from crosscurrent.signals import DAY_KEY, MISSING_FLAGS, POLL_KEY, SIGNALS
 from crosscurrent.sources import unzip
@@ -80,13 +83,27 @@ def test_feed_sentiment_averages_articles_and_not_snapshots(spark, folder, archi
     assert_same_rows(streams.stream_archive_sentiment(spark, folder), wanted)
 
 
-def test_only_the_quarter_hours_of_a_batch_are_unpacked(spark, sources, archives):
-    landed, named = sources.read("news_archives"), archives[-1]
-    readings = frame(spark, "archive_url string", [[named["archive_url"]], ["not landed"], [None]])
-    assert set(column(archives_for(readings, landed), "snapshot_at")) == {named["snapshot_at"]}
+def test_only_the_archives_that_a_batch_names_are_unpacked(spark, sources, archives):
+    landed, url = sources.read("news_archives"), archives[-1]["archive_url"]
+    other_feed = landed.withColumn("archive_url", F.concat("archive_url", F.lit("?other")))
+    readings = frame(spark, "archive_url string", [[url], [url], ["not landed"], [None]])
+    assert column(archives_for(readings, landed.union(other_feed)), "archive_url") == [url]
     assert archives_for(readings.limit(0), landed).isEmpty()
 
 
+def test_an_archive_is_inflated_once_however_its_text_is_cut(monkeypatch):
+    opened, open_member = [], unzip._open_first_member
+    monkeypatch.setattr(
+        unzip, "_open_first_member", lambda data: opened.append(1) or open_member(data)
+    )
+    monkeypatch.setattr(unzip, "_BYTES_PER_READ", 7)
+    content = odd_rows.zipped(b"TAX\t1.5\r\n\nshort\rWB_\t-2\tmore\n" * 50)
+    batch = pa.record_batch({"archive_url": ["url"], "zip_bytes": [content]})
+    _, *lines = pa.Table.from_batches(unzip.unzip_batches([batch], 0, 1)).to_pylist()
+    assert column(lines, "line_no") == [n for n in range(1, 201) if n % 4 < 2]
+    assert (column(lines, "tone_list"), len(opened)) == (["1.5", "-2"] * 50, 1)
+
+
 def test_each_feed_falls_back_alone(spark, folder, scored_polls):
     wanted = only(scored_polls, *POLL_KEY, *SIGNALS, "close_price", *MISSING_FLAGS.values())
     assert_same_rows(polls.assemble_ticks(spark, folder), wanted)
