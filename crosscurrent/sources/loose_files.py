@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from crosscurrent import files
 from crosscurrent.functions.dates import packed_timestamp
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def history_files_in(spark: SparkSession, folder: str, series_id: int = 0) -> DataFrame:
     """Every CSV file under ``folder`` as a row of ``history_files``, with its path's hash as id.
@@ -24,21 +30,44 @@ def history_files_in(spark: SparkSession, folder: str, series_id: int = 0) -> Da
     )
 
 
-def news_archives_in(spark: SparkSession, folder: str, feed_name: str, base_url: str) -> DataFrame:
-    """Every ZIP file of one feed in ``folder`` as a row of ``news_archives``.
+@dataclass(frozen=True)
+class ZipFolder:
+    """News archives as plain files under ``path``, in subfolders of any depth.
 
-    A file's name starts with its snapshot time as yyyymmddhhmmss, and follows ``base_url`` in the
-    feed's manifests. Files with other names are not snapshots.
+    An archive's url is ``base_url`` followed by its path in the folder, so a mirror of the feeds'
+    hosts has the base ``http://``. What a file name cannot hold may be percent-encoded. The feed is
+    ``feed_name``, or else the subfolder. The snapshot time is the yyyymmddhhmmss that the name
+    starts with, or else the time of landing. Files whose names do not match ``pattern`` are passed
+    over.
     """
-    name = F.col("_metadata.file_name")
-    stamp = F.regexp_extract(name, r"\A\d{14}", 0).try_cast("bigint")
-    return (
-        spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip")
-        .select(
-            F.concat(F.lit(base_url), name).alias("archive_url"),
-            F.lit(feed_name).alias("feed_name"),
-            packed_timestamp(stamp).alias("snapshot_at"),
+
+    path: str
+    base_url: str = "http://"
+    feed_name: str | None = None
+    pattern: str = "*.zip"
+
+    def load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The files as rows of ``news_archives``, through the reader of a batch or of a stream."""
+        reader = reader.format("binaryFile").schema(_BINARY_FILES)
+        found = reader.load(self.path, pathGlobFilter=self.pattern, recursiveFileLookup=True)
+        root = files.qualified(spark, self.path)
+        path = _unquoted(F.col("_metadata.file_path"))
+        inner = _unquoted(F.substr(path, F.lit(len(root) + 2)))
+        subfolder = F.regexp_replace(inner, "/?[^/]*$", "")
+        stamp = F.regexp_extract("_metadata.file_name", r"\A\d{14}", 0).try_cast("bigint")
+        landed_at = F.col("_metadata.file_modification_time")
+        return found.select(
+            F.concat(F.lit(self.base_url), inner).alias("archive_url"),
+            F.coalesce(F.lit(self.feed_name), subfolder).alias("feed_name"),
+            F.coalesce(packed_timestamp(stamp), landed_at).alias("snapshot_at"),
             F.col("content").alias("zip_bytes"),
         )
-        .where(F.isnotnull("snapshot_at"))
-    )
+
+
+def _unquoted(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def news_archives_in(spark: SparkSession, folder: str, feed_name: str, base_url: str) -> DataFrame:
+    """One feed's ``ZipFolder``, in which only files that are named by their time are snapshots."""
+    return ZipFolder(folder, base_url, feed_name, f"{'[0-9]' * 14}*.zip").load(spark, spark.read)

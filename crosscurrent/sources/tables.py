@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from crosscurrent import files
+from crosscurrent.sources.loose_files import ZipFolder
 
 READINGS_TYPE = (
     "struct<news: struct<sentiment: double>,"
@@ -59,20 +61,24 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
 class Sources:
     """A folder with one ``<table>.parquet``, a file or a folder of files, per input table.
 
-    ``elsewhere`` gives the path of any table that lands outside the folder.
+    ``elsewhere`` gives the path of any table that lands outside the folder. With ``zips``, news
+    archives come from that folder of plain files instead of their table.
     """
 
     spark: SparkSession
     folder: str
     elsewhere: Mapping[str, str] = field(default_factory=dict)
+    zips: ZipFolder | None = None
 
     def path(self, table: str) -> str:
         """Where ``table`` lies."""
+        if self._is_zipped(table):
+            return self.zips.path
         return self.elsewhere.get(table, f"{self.folder}/{table}.parquet")
 
     def scan(self, table: str) -> DataFrame:
         """All rows of ``table`` that have landed so far, partitioned as they are stored."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return self._load(table, self.spark.read, self.path(table))
 
     def read(self, table: str) -> DataFrame:
         """Like ``scan``, but ready to be parsed on all cores."""
@@ -80,14 +86,21 @@ class Sources:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``table`` as a stream, in the order in which its files land."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader, path = self.spark.readStream, self.path(table)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        path = self.path(table)
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return self._spread(table, reader.parquet(path))
+        return self._spread(table, self._load(table, reader, path))
+
+    def _is_zipped(self, table: str) -> bool:
+        return table == "news_archives" and self.zips is not None
+
+    def _load(self, table: str, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        if self._is_zipped(table):
+            return self.zips.load(self.spark, reader)
+        return reader.schema(SCHEMAS[table]).parquet(path)
 
     def _spread(self, table: str, rows: DataFrame) -> DataFrame:
         return spread(rows, self.path(table)) if table in _DOCUMENT_TABLES else rows

@@ -82,9 +82,15 @@ def test_no_plan_needs_a_broadcast_a_single_task_or_python(spark, folder, plan_o
     assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", plan)
 
 
-def test_a_folder_of_documents_is_parsed_without_a_shuffle(spark, sources, tmp_path, plan_of):
-    land(sources.scan("polls").toArrow(), tmp_path / "polls.parquet")
-    assert "Exchange" not in plan_of(Sources(spark, str(tmp_path)).read("polls"))
+def test_documents_are_only_shuffled_if_their_files_leave_cores_idle(
+    spark, sources, tmp_path, plan_of
+):
+    assert "Exchange" in plan_of(sources.read("polls"))
+    shuffled = []
+    for _ in range(spark.sparkContext.defaultParallelism):
+        land(sources.scan("polls").toArrow(), tmp_path / "polls.parquet")
+        shuffled.append("Exchange" in plan_of(Sources(spark, str(tmp_path)).read("polls")))
+    assert shuffled == [True, True, True, False]
 
 
 def test_a_hot_archive_is_shared_by_several_tasks(spark, sources, archives, plan_of):
