@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosscurrent.operators.calibration import calibrate_monthly
 from crosscurrent.operators.scoring import VERDICT
 from crosscurrent.plans.inputs import YEAR, scored_ticks, stored_metrics, table, year_of_feeds
-from crosscurrent.reports import anomalies
+from crosscurrent.reports import anomalies, episodes
 from crosscurrent.signals import DAY_KEY, SIGNALS
 from crosscurrent.sources.stored import read_daily_signals
 
@@ -27,6 +27,11 @@ def score_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return scored_ticks(spark, folder)
 
 
+def anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run of anomalous live readings as one episode: its start, its peak and its end."""
+    return episodes.anomaly_episodes(scored_ticks(spark, folder))
+
+
 def top_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' ten most severe stored days, for review."""
     return anomalies.top_anomalies(stored_metrics(spark, folder))
