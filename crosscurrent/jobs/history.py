@@ -46,13 +46,18 @@ def read_history_export(spark: SparkSession, output: str) -> DataFrame:
 def run_csv_dataset(history_files: DataFrame, output: str) -> Report:
     """Write the 30-feature data set whole and as train and test, and list the rejected files."""
     rejected = validate_history_files(history_files).where(~F.col("is_valid"))
+
+    def list_rejections() -> int:
+        with staged(rejected) as listed:
+            REJECTED_FILES.write(listed, output)
+            return listed.count()
+
     with staged(csv_training_set(read_history_csv(history_files))) as dataset:
         done = side_by_side(
             history_files.sparkSession,
             full=lambda: FULL_DATASET.write(dataset, output),
             sides=lambda: LABEL_LAST.write(dataset, output),
-            rejections=lambda: REJECTED_FILES.write(rejected, output),
-            rejected_files=rejected.count,
+            rejected_files=list_rejections,
             summary=lambda: dataset_summary(dataset, by=[]).first().asDict(),
         )
     return reported("CSV data set", rejected_files=done["rejected_files"], **done["summary"])

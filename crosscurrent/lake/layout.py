@@ -25,36 +25,42 @@ _VERDICT = f"anomaly_score int, is_anomaly boolean, {_RATING}"
 _FETCH = f"{_DAY}, source string, fetched_at string, lake_key string"
 _EVENT = f"{_TICK}, event_id string, event_at timestamp, anomaly_score int, {_RATING}"
 _EVENT_NOTES = "crash_probability double, explanation string, backfilled boolean, lake_key string"
-_TOTALS = "tone_count bigint, tone_millionths double, tone_trillionths double, batch_id bigint"
+_TOTALS = "tone_count bigint, tone_millionths bigint, tone_trillionths bigint, batch_id bigint"
+_GAPS = "archive_url string, sentiment_missing boolean, price_missing boolean, vix_missing boolean"
+_PREDICTION = "crash_probability double, crash_predicted boolean, confidence string"
 
 BRONZE_DAILY = {
     "news": f"{_FETCH}, raw_tone double",
     "market": f"{_FETCH}, symbol string, daily_return_pct double",
     "vix": f"{_FETCH}, vix_code string, vix_value double",
 }
-BRONZE_LIVE = f"{_TICK}, tick_at string, sources {READINGS_TYPE}, lake_key string"
+BRONZE_LIVE = f"{_TICK}, tick_at string, sources {READINGS_TYPE}, lake_key string, {_GAPS}"
 SILVER = f"""{_EVENT}, {_SIGNALS}, divergence_magnitude double, {_EVENT_NOTES},
     detection_method string, data_sources {DATA_SOURCES_TYPE}"""
 
 # origin tells whether the explanation was generated, or is a fixed or a fallback text.
 EVENTS = f"""{_EVENT}, {_STORED_SIGNALS}, divergence_magnitude decimal(12,4), {_EVENT_NOTES},
-    origin string"""
+    origin string, prompt string"""
 
 # The backfill fills metric_id and data_sources; the live job fills data_source and tick_id.
 METRICS = f"""{_DAY}, recorded_at timestamp, {_STORED_SIGNALS}, {_VERDICT},
     divergence_magnitude decimal(12,4), backfilled boolean, metric_id string,
     data_sources {DATA_SOURCES_TYPE}, data_source string, tick_id bigint"""
 
+# metric_date is the first of a month, and bit n of days says that its day n + 1 has a metrics row.
+METRIC_DAYS = f"{_DAY}, days int"
+
 GOLD = f"""series_id bigint, did_crash int, crash_severity string, metric_date date,
     recorded_at timestamp, {feature_schema(GOLD_FEATURES)}, {_RATING}"""
 PREDICTIONS = f"""{_DAY}, did_crash int, split string, crash_probability double,
     crash_predicted boolean"""
+BACKTEST = f"""{_DAY}, cutoff_date date, train_rows bigint, train_crashes bigint, did_crash int,
+    crash_probability double, crash_predicted boolean"""
 
 LIVE_RESULTS = f"""{_TICK}, tick_at timestamp, {_SIGNALS}, anomaly_score int, {_RATING},
-    status string, crash_probability double, crash_predicted boolean, confidence string,
-    explanation string"""
+    status string, {_PREDICTION}, explanation string, close_price double, {_GAPS}"""
 SCORED_TICKS = f"""{_TICK}, tick_at timestamp, {_SIGNALS}, used_default boolean, {_VERDICT},
-    divergence_magnitude double"""
+    divergence_magnitude double, {_PREDICTION}"""
 DAILY_FEATURES = f"{_DAY}, {_SIGNALS}, {feature_schema([*MEANS, *LAGS])}"
 ARTICLE_TOTALS = f"{_DAY}, window_start timestamp, {_TOTALS}"
 FEED_TOTALS = f"""feed_name string, metric_date date, archive_count bigint,
@@ -81,10 +87,13 @@ class Lake:
             for feed, schema in BRONZE_DAILY.items()
         }
         self.bronze_live = tick_table("bronze/live", BRONZE_LIVE, format="json")
+        self.bronze_repairs = tick_table("bronze/repairs", BRONZE_LIVE, format="json")
         self.silver = table("silver/anomalies", SILVER, EVENT_KEY, grain="day", format="json")
         self.gold = table("gold/training_set", GOLD, DAY_KEY)
         self.predictions = table("gold/predictions", PREDICTIONS, DAY_KEY)
+        self.backtest = table("gold/backtest", BACKTEST, DAY_KEY)
         self.metrics = table("tables/daily_metrics", METRICS, DAY_KEY)
+        self.metric_days = table("tables/metric_days", METRIC_DAYS, DAY_KEY, grain="month")
         self.events = table("tables/anomaly_events", EVENTS, EVENT_KEY)
         self.live_results = tick_table("tables/live_results", LIVE_RESULTS)
         self.scored_ticks = tick_table("tables/scored_ticks", SCORED_TICKS)

@@ -1,10 +1,11 @@
-"""The table of daily metrics: one row per series and day, shared by backfill and live job."""
+"""The table of daily metrics: one row per series and day, shared by backfill and live job.
+
+Each write reads its rows several times, so rows that are costly to compute should be staged first.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import date, timedelta
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from crosscurrent.functions.dates import utc_noon
 from crosscurrent.functions.numbers import to_decimal
 from crosscurrent.functions.text import struct_of
+from crosscurrent.lake.day_index import index_days
 from crosscurrent.lake.layout import Lake
+from crosscurrent.lake.table import Resolver
 from crosscurrent.operators.scoring import score_stored_days
-from crosscurrent.session import staged
 from crosscurrent.signals import BACKFILL_SOURCES, LIVE_SOURCE
 
 # The digits and the decimal places of each stored number.
@@ -25,9 +27,6 @@ _DECIMALS = {
     "divergence_magnitude": (12, 4),
 }
 
-# Calendar days to allow for each earlier row that is needed, given weekends and short gaps.
-_DAYS_PER_ROW = 3
-
 
 def storage_decimals(rows: DataFrame) -> DataFrame:
     """Round the signals and the magnitude to their stored decimals, where they are doubles."""
@@ -35,15 +34,31 @@ def storage_decimals(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: to_decimal(F.col(name), *_DECIMALS[name]) for name in doubles})
 
 
+def overflowed_values() -> Column:
+    """An aggregate of scored rows: their numbers that are too large to store and become null."""
+    lost = (
+        F.count(name) - F.count(to_decimal(F.col(name), *digits))
+        for name, digits in _DECIMALS.items()
+    )
+    return sum(lost).alias("overflowed_values")
+
+
 def backfill_provenance() -> dict[str, Column]:
     """The columns that mark a record as the backfill's."""
     sources = struct_of(**{feed: F.lit(source) for feed, source in BACKFILL_SOURCES.items()})
     return {"backfilled": F.lit(True), "data_sources": sources}
 
 
+def _merge(lake: Lake, rows: DataFrame, resolve: Resolver, *, bulk: bool = False) -> int:
+    index_days(lake, rows)
+    return lake.metrics.merge(storage_decimals(rows), resolve, bulk=bulk)
+
+
 def import_stored_days(lake: Lake, stored_days: DataFrame) -> int:
     """Score the key-value table of days and add the days that the lake lacks."""
-    return lake.metrics.insert_missing(storage_decimals(score_stored_days(stored_days)))
+    rows = score_stored_days(stored_days)
+    index_days(lake, rows)
+    return lake.metrics.insert_missing(storage_decimals(rows), bulk=True)
 
 
 def insert_daily_metrics(lake: Lake, days: DataFrame) -> int:
@@ -55,51 +70,41 @@ def insert_daily_metrics(lake: Lake, days: DataFrame) -> int:
             **backfill_provenance(),
         }
     )
-    return lake.metrics.merge(storage_decimals(rows), _unless_backfilled)
+    return _merge(lake, rows, _unless_backfilled, bulk=True)
 
 
-def _unless_backfilled(stored: Column, incoming: Column) -> Column:
+def _unless_backfilled(stored: Mapping[str, Column], incoming: Column) -> Column:
     return F.when(stored["metric_id"].isNull(), incoming)
 
 
-def upsert_daily_metrics(lake: Lake, newest: DataFrame) -> int:
-    """Write the scored ticks of ``newest_per_day``. A late tick never rolls a day back."""
-    rows = newest.withColumns(
+def _as_live_rows(newest: DataFrame) -> DataFrame:
+    return newest.withColumns(
         {
             "recorded_at": F.col("tick_at"),
             "backfilled": F.lit(False),
             "data_source": F.lit(LIVE_SOURCE),
         }
     )
-    return lake.metrics.merge(storage_decimals(rows), _unless_outdated)
 
 
-def _unless_outdated(stored: Column, incoming: Column) -> Column:
+def _recency(row: Mapping[str, Column] | Column) -> Column:
     # An imported row has no tick id. Null sorts first, so it yields to a tick of the same time.
-    def recency(row: Column) -> Column:
-        return struct_of(time=row["recorded_at"], id=row["tick_id"])
+    return struct_of(time=row["recorded_at"], id=row["tick_id"])
 
-    return F.when(stored["backfilled"] | (recency(incoming) > recency(stored)), incoming)
 
+def upsert_daily_metrics(lake: Lake, newest: DataFrame) -> int:
+    """Write the scored ticks of ``newest_per_day``. A late tick never rolls a day back."""
 
-@contextmanager
-def history_around(lake: Lake, changed: DataFrame, rows_before: int) -> Iterator[DataFrame]:
-    """The metrics of each series in ``changed``, from enough rows before its first changed day.
+    def unless_outdated(stored: Mapping[str, Column], incoming: Column) -> Column:
+        return F.when(stored["backfilled"] | (_recency(incoming) > _recency(stored)), incoming)
 
-    That day is added as ``changed_from``. Most series find their ``rows_before`` rows in the last
-    few weeks. Older partitions are read only if some do not, and only those series are kept.
-    """
-    first_day = F.min("metric_date").alias("changed_from")
-    earliest = changed.agg(first_day).first().changed_from or date.max
-    last_old_day = earliest - timedelta(days=rows_before * _DAYS_PER_ROW)
-    recent = lake.metrics.read_days(first=last_old_day + timedelta(days=1)).join(
-        changed.groupBy("series_id").agg(first_day), "series_id"
-    )
-    found = F.count_if(F.col("metric_date") < F.col("changed_from")).alias("found")
-    counts = recent.groupBy("series_id", "changed_from").agg(found)
-    with staged(counts.where(F.col("found") < rows_before).drop("found")) as sparse:
-        if sparse.isEmpty():
-            yield recent
-        else:
-            older = lake.metrics.read_days(last=last_old_day).join(sparse, "series_id")
-            yield recent.unionByName(older)
+    return _merge(lake, _as_live_rows(newest), unless_outdated)
+
+
+def correct_daily_metrics(lake: Lake, newest: DataFrame) -> int:
+    """Like ``upsert_daily_metrics``, but a tick also replaces its own stored row."""
+
+    def if_same_or_newer(stored: Mapping[str, Column], incoming: Column) -> Column:
+        return F.when(~stored["backfilled"] & (_recency(incoming) >= _recency(stored)), incoming)
+
+    return _merge(lake, _as_live_rows(newest), if_same_or_newer)

@@ -1,14 +1,17 @@
 """Keyed writes to plain folders of Parquet or JSON files, partitioned by day or month.
 
 A keyed write may be repeated or interrupted without losing or doubling a row, and touches only the
-partitions that its rows fall into. A table takes one writer at a time.
+partitions that its rows fall into. A table takes one writer at a time, and a file system that
+renames a folder in one step.
 """
 
 from __future__ import annotations
 
+import posixpath
 import secrets
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Literal
 
@@ -18,9 +21,10 @@ from pyspark.sql.types import StructType
 
 from crosscurrent import files
 from crosscurrent.lake.partitions import Grain, Partitions, partition_start
+from crosscurrent.session import staged
 
-Resolver = Callable[[Column, Column], Column]
-"""From a stored and an incoming row, both structs, the row to store; null keeps the stored one."""
+Resolver = Callable[[Mapping[str, Column], Column], Column]
+"""From a stored row's columns and an incoming struct, the row to store; null keeps the old one."""
 
 _OPTIONS = {
     "parquet": {"compression": "snappy"},
@@ -31,8 +35,11 @@ _OPTIONS = {
     },
 }
 
-# The folder of drafts, which other readers skip for its underscore, and the markers in a draft.
+# Folders that other readers skip for their underscore, and the markers in a draft.
 _DRAFTS = "_drafts"
+_RETIRED = "_retired"
+_WRITER = "_writer"
+_EMPTY = "_EMPTY"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -52,6 +59,7 @@ class Table:
     key: tuple[str, ...]
     grain: Grain
     format: Literal["parquet", "json"] = "parquet"
+    _own_files: dict[str, list[str]] = field(default_factory=dict, init=False, compare=False)
 
     def partitions(self) -> Partitions:
         """Where the current rows of each day or month lie."""
@@ -78,6 +86,10 @@ class Table:
         touched = self.partitions().touched_by(rows)
         return self._without(rows, self._rows_in(touched)) if touched.paths else rows
 
+    def computed_once(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Costly ``rows`` for a keyed write: staged, unless an empty table reads them once."""
+        return staged(rows) if self.partitions().paths else nullcontext(rows)
+
     def append(self, rows: DataFrame, *, bulk: bool = False) -> int:
         """Add rows that are known to be ``missing``. Use ``bulk`` for rows of very many days."""
         return self._write(self._marked(rows), self.folder, self._settle().grain, bulk=bulk)
@@ -86,72 +98,95 @@ class Table:
         """Add the rows whose key is new, and leave every stored row as it is."""
         return self.append(self.missing(rows), bulk=bulk)
 
-    def merge(self, rows: DataFrame, resolve: Resolver) -> int:
-        """Add the rows whose key is new, and let ``resolve`` decide on the others."""
+    def merge(self, rows: DataFrame, resolve: Resolver, *, bulk: bool = False) -> int:
+        """Add the rows whose key is new, and let ``resolve`` decide on the others.
+
+        The winning rows are found first, from the few stored columns that ``resolve`` reads. Only
+        their partitions are written, and only appended to unless a stored row has to go.
+        """
         touched = self._settle().touched_by(rows)
         if not touched.paths:
-            return self.append(rows)
-
-        def packed(frame: DataFrame, name: str) -> DataFrame:
-            return self._conformed(frame).select(*self.key, F.struct("*").alias(name))
-
-        stored, incoming, update = map(F.col, ("stored", "incoming", "update"))
-        contested = stored.isNotNull() & incoming.isNotNull()
-        merged = (
-            packed(self._rows_in(touched), "stored")
-            .join(packed(rows, "incoming"), list(self.key), "full")
-            .withColumn("update", F.when(contested, resolve(stored, incoming)).otherwise(incoming))
-            .select(F.coalesce(update, stored).alias("row"), update.isNotNull().alias("is_new"))
-        )
-        return self._rewrite(merged.select("row.*", "is_new"), touched)
-
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> int:
+            return self.append(rows, bulk=bulk)
+
+        names = StructType.fromDDL(self.schema).names
+        stored = {name: F.col(f"stored_{name}") for name in names}
+        rivals = self._rows_in(touched).toDF(*(f"stored_{name}" for name in names))
+        same_key = [F.col(name).eqNullSafe(stored[name]) for name in self.key]
+        contested, incoming = stored["metric_date"].isNotNull(), F.struct(*names)
+        winner = F.when(contested, resolve(stored, incoming)).otherwise(incoming)
+        decided = self._conformed(rows).join(rivals, same_key, "left")
+        decided = decided.select(winner.alias("row"), contested.alias("replaces"))
+        with staged(decided.where(F.isnotnull("row")).select("row.*", "replaces")) as winners:
+            (replaces,) = winners.agg(F.max("replaces")).first()
+            if replaces is None:
+                return 0
+            return self.replace(winners, bulk=bulk) if replaces else self.append(winners, bulk=bulk)
+
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, *, bulk: bool = False) -> int:
         """Store ``rows`` in place of the rows with their keys, or with the wider ``keys``."""
         keys = rows if keys is None else keys
         touched = self._settle().touched_by(keys)
         if not touched.paths:
-            return self.append(rows)
+            return self.append(rows, bulk=bulk)
         kept = self._marked(self._without(self._rows_in(touched), keys), is_new=False)
-        return self._rewrite(kept.unionByName(self._marked(rows)), touched)
+        return self._rewrite(kept.unionByName(self._marked(rows)), touched, bulk)
 
     def overwrite(self, rows: DataFrame, grain: Grain | None = None) -> int:
         """Make ``rows`` the whole table: in subfolders by ``grain``, or unshuffled and in none."""
         marked = self._marked(rows)
-        return self._write(marked, self.folder, grain, mode="overwrite", bulk=grain == "day")
+        return self._write(marked, self.folder, grain, mode="overwrite", bulk=True)
+
+    def claim(self, writer: str) -> None:
+        """Tie the table to one ``writer`` for good, and raise if it is tied to another."""
+        path = f"{self.folder}/{_WRITER}"
+        if others := set(files.names_in(self.spark, path)) - {writer}:
+            raise ValueError(f"{self.folder} belongs to the writer {others.pop()}, not to {writer}")
+        files.touch(self.spark, f"{path}/{writer}")
 
-    def _rewrite(self, rows: DataFrame, touched: Partitions) -> int:
+    def _rewrite(self, rows: DataFrame, touched: Partitions, bulk: bool) -> int:
         """Make ``rows`` the whole content of the ``touched`` partitions and of any new ones.
 
-        Spark swaps a partition by deleting it first, which an interruption would turn into a loss.
-        So the rows go to a draft beforehand. Readers prefer a complete draft to the table until it
-        is published, and the next writer publishes one that was left behind.
+        They are written once, to a draft, whose folders then move into place. Readers prefer what a
+        complete draft still holds to the table, and the next writer finishes one that was left.
         """
         draft = files.OwnFolder(self.spark, f"{self.folder}/{_DRAFTS}", "draft")
         try:
-            written = self._write(rows, draft.path, touched.grain)
+            written = self._write(rows, draft.path, touched.grain, bulk=bulk)
         except Exception:
             draft.remove()
             raise
+        drafted = Partitions.under(self.spark, [draft.path], touched.grain)
+        for emptied in touched.paths.keys() - drafted.paths.keys():
+            files.touch(self.spark, f"{draft.path}/{touched.grain}={emptied}/{_EMPTY}")
         files.touch(self.spark, f"{draft.path}/{_READY}")
-        published = self._publish(draft.path)
-        for emptied in touched.paths.keys() - published.paths.keys():
-            self._writer(self._load(), "overwrite").save(touched.paths[emptied])
-        draft.remove(_READY)
+        self._publish(draft.path)
         draft.remove()
         return written
 
-    def _publish(self, draft: str) -> Partitions:
-        drafted = Partitions.under(self.spark, [draft], self.grain)
-        rows = self._rows_in(drafted).withColumn(drafted.grain, partition_start(drafted.grain))
-        writer = self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.save(self.folder, partitionBy=drafted.grain)
-        return drafted
+    def _publish(self, draft: str) -> None:
+        """Swap each drafted partition in. This can be repeated from any point.
+
+        A displaced partition goes with the draft if this very object wrote it. Files of any other
+        origin are never deleted: they are set aside under ``_retired`` for their owner to expire.
+        """
+        retired = f"{self.folder}/{_RETIRED}/{posixpath.basename(draft)}"
+        for drafted in Partitions.under(self.spark, [draft], self.grain).paths.values():
+            name = posixpath.basename(drafted)
+            current = f"{self.folder}/{name}"
+            if files.exists(self.spark, current):
+                is_own = files.names_in(self.spark, current) == self._own_files.get(name)
+                aside = f"{draft}/{_RETIRED}" if is_own else retired
+                files.move(self.spark, current, f"{aside}/{name}")
+            self._own_files[name] = files.names_in(self.spark, drafted)
+            files.move(self.spark, drafted, current)
 
     def _settle(self) -> Partitions:
         """Finish what an interrupted run left unpublished, and list the partitions."""
         for draft in self._waiting_drafts():
             self._publish(draft)
-            files.touch(self.spark, f"{draft}/{_PUBLISHED}")
+            self._own_files.clear()
+            finished = f"{self.folder}/{_RETIRED}/finished-{posixpath.basename(draft)}"
+            files.move(self.spark, draft, finished)
         return Partitions.under(self.spark, [self.folder], self.grain)
 
     def _waiting_drafts(self) -> list[str]:
@@ -179,7 +214,7 @@ class Table:
         """
         if grain is not None:
             dated = rows.withColumn(grain, partition_start(grain))
-            if bulk:
+            if bulk and grain == "day":
                 cores = self.spark.sparkContext.defaultParallelism
                 rows = dated.repartitionByRange(cores, grain, *self.key)
             else:

@@ -42,7 +42,7 @@ _STORIES = {
 }
 _NARRATION = (
     "{story} Sentiment is {sentiment_text}, the return is {return_text} and the volatility index"
-    " stands at {vix_text}, for a score of {score_text}. That makes it a {risk}-risk anomaly."
+    " stands at {vix_text}, for a score of {score_text}. That makes it a {risk}-risk anomaly{odds}."
 )
 
 
@@ -99,34 +99,31 @@ def _with_explanation(rows: DataFrame, answer: Column, text: Column, origin: Col
 def explain_days(anomalies: DataFrame, generator: TextGenerator | None = None) -> DataFrame:
     """Explain anomalous days. Only high-risk days are worth a call; the others get a fixed text."""
     is_high = _is_high_risk()
-    if generator is None:
-        answer = F.lit(None)
-    else:
-        prompt = fill_template(BACKFILL_PROMPT, **_signal_texts())
-        answer = answers(generator, F.when(is_high, prompt))
+    prompt = F.when(is_high, fill_template(BACKFILL_PROMPT, **_signal_texts()))
+    answer = answers(generator, F.col("prompt"))
     text = F.when(is_high, HIGH_RISK_FALLBACK).otherwise(MEDIUM_RISK_TEXT)
     origin = F.when(is_high, "fallback").otherwise("fixed")
-    return _with_explanation(anomalies, answer, text, origin)
-
-
-def _live_answer(generator: TextGenerator | None) -> Column:
-    return F.lit(None) if generator is None else answers(generator, _live_prompt())
+    return _with_explanation(anomalies.withColumn("prompt", prompt), answer, text, origin)
 
 
 def explain_ticks(anomalies: DataFrame, generator: TextGenerator | None = None) -> DataFrame:
     """Explain anomalous ticks, with a short notice where the generator fails or is absent."""
-    answer = _live_answer(generator)
-    return _with_explanation(anomalies, answer, F.lit(LIVE_FALLBACK), F.lit("fallback"))
+    asked = anomalies.withColumn("prompt", _live_prompt())
+    answer = answers(generator, F.col("prompt"), trim=False)
+    return _with_explanation(asked, answer, F.lit(LIVE_FALLBACK), F.lit("fallback"))
 
 
 def narrate_ticks(anomalies: DataFrame, generator: TextGenerator | None = None) -> DataFrame:
     """Like ``explain_ticks``, but the fallback is three sentences built from the tick's values."""
     kind = F.col("divergence_type")
+    odds = fill_template(", with a {probability_text} chance of a crash", **_verdict_texts())
     narration = fill_template(
         _NARRATION,
         story=F.coalesce(*(F.when(kind == name, story) for name, story in _STORIES.items())),
         risk=F.when(_is_high_risk(), "high").otherwise("medium"),
+        odds=F.when(F.isnotnull("crash_probability"), odds).otherwise(""),
         **_signal_texts(),
         **_verdict_texts(),
     )
-    return _with_explanation(anomalies, _live_answer(generator), narration, F.lit("template"))
+    answer = answers(generator, _live_prompt())
+    return _with_explanation(anomalies, answer, narration, F.lit("template"))

@@ -15,20 +15,23 @@ CONFIDENT_ARTICLES = 100
 
 TONE_TOTALS = ("tone_count", "tone_millionths", "tone_trillionths")
 
+# Real tones lie within 100 of zero. A corrupt one counts as this much, so it overflows no total.
+_ABSURD_TONE = 1e6
+
 
 def tone_totals(tone: str = "tone") -> list[Column]:
     """Aggregates of the column ``tone`` that add up exactly, across partitions and across batches.
 
     A plain sum of doubles depends on the row order, and its last bit decides how a mean at a tie
     is rounded. Whole numbers have no such error, so a tone is summed as whole millionths, plus the
-    whole trillionths that are left over. That is exact until the tones of a group add up to 9e9.
+    whole trillionths that are left over. Both are 64-bit integers.
     """
-    scaled = F.col(tone) * 1e6
+    scaled = clamp(F.col(tone), -_ABSURD_TONE, _ABSURD_TONE) * 1e6
     millionths = F.rint(scaled)
     return [
         F.count(tone).alias(f"{tone}_count"),
-        F.sum(millionths).alias(f"{tone}_millionths"),
-        F.sum(F.rint((scaled - millionths) * 1e6)).alias(f"{tone}_trillionths"),
+        F.sum(millionths.cast("bigint")).alias(f"{tone}_millionths"),
+        F.sum(F.rint((scaled - millionths) * 1e6).cast("bigint")).alias(f"{tone}_trillionths"),
     ]
 
 

@@ -5,26 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crosscurrent.operators import explanations
-from crosscurrent.operators.generation import TextGenerator
-from crosscurrent.operators.model import predict_crash
-from crosscurrent.operators.scoring import BAD_NEWS_RISE, GOOD_NEWS_FALL, HIGH_VIX, PANIC_VIX
+from crosscurrent.operators.generation import TextGenerator, spread_calls
+from crosscurrent.operators.model import CrashModel, predict_crash
 from crosscurrent.plans.inputs import scored_days, scored_ticks
 from crosscurrent.signals import DAY_KEY, TICK_KEY
 
 
-def acknowledging_generator() -> TextGenerator:
-    """A generator for dry runs. It names a clear-cut pattern in the prompt, and fails on others."""
-    clear_cut = (GOOD_NEWS_FALL, BAD_NEWS_RISE, PANIC_VIX, HIGH_VIX)
-
-    def acknowledge(prompt: str) -> str:
-        for pattern in clear_cut:
-            if pattern in prompt:
-                return f" Reviewed: {pattern}\n"
-        raise ValueError("The prompt names no clear-cut pattern")
-
-    return acknowledge
-
-
 def backfill_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """The prompt that each high-risk day would send to the text generator."""
     return explanations.backfill_prompts(scored_days(spark, folder)).select(
@@ -45,22 +31,25 @@ def explain_anomalies(
 ) -> DataFrame:
     """An explanation for every anomalous day, and where it came from.
 
-    Only high-risk days go to ``generator``, which defaults to ``acknowledging_generator``.
+    Only high-risk days go to ``generator``. Without one, they get a fallback text.
     """
     anomalies = scored_days(spark, folder).where("is_anomaly")
-    explained = explanations.explain_days(anomalies, generator or acknowledging_generator())
+    explained = explanations.explain_days(spread_calls(anomalies, DAY_KEY), generator)
     return explained.select(*DAY_KEY, "risk_level", "explanation", "origin")
 
 
 def narrate_anomalies(
-    spark: SparkSession, folder: str, generator: TextGenerator | None = None
+    spark: SparkSession,
+    folder: str,
+    generator: TextGenerator | None = None,
+    model: CrashModel | None = None,
 ) -> DataFrame:
-    """Two or three plain sentences on each anomalous tick.
+    """Two or three plain sentences on each anomalous tick, with the crash risk by ``model``.
 
     They come from the language model behind ``generator``. Without one, or where it fails, they
     are built from the tick's own values, and ``origin`` says so.
     """
-    anomalies = predict_crash(scored_ticks(spark, folder).where("is_anomaly"), model=None)
-    return explanations.narrate_ticks(anomalies, generator).select(
+    anomalies = predict_crash(scored_ticks(spark, folder).where("is_anomaly"), model)
+    return explanations.narrate_ticks(spread_calls(anomalies, ["tick_id"]), generator).select(
         *TICK_KEY, "anomaly_score", "risk_level", "divergence_type", "explanation", "origin"
     )

@@ -38,6 +38,13 @@ def lake_with_stored_days(spark: SparkSession, folder: str) -> Lake:
     return lake
 
 
+def _lake_with_backfilled_metrics(spark: SparkSession, folder: str) -> Lake:
+    lake = scratch_lake(spark, "month")
+    with staged(year_of_feeds(spark, folder).scored) as days:
+        metrics.insert_daily_metrics(lake, days)
+    return lake
+
+
 def run_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the year on top of the stored days, and return the whole metrics table."""
     lake = lake_with_stored_days(spark, folder)
@@ -73,14 +80,14 @@ def write_bronze_live(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics table after each day's newest tick has been merged into the stored days."""
     lake = lake_with_stored_days(spark, folder)
-    metrics.upsert_daily_metrics(lake, score_newest_ticks(table(spark, folder, "tick_records")))
+    with staged(score_newest_ticks(table(spark, folder, "tick_records"))) as newest:
+        metrics.upsert_daily_metrics(lake, newest)
     return lake.metrics.read().select(*METRIC_COLUMNS, "metric_id")
 
 
 def union_backfill_live(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics table after first the backfill and then the live job have written to it."""
-    lake = scratch_lake(spark, "month")
-    metrics.insert_daily_metrics(lake, year_of_feeds(spark, folder).scored)
+    lake = _lake_with_backfilled_metrics(spark, folder)
     ticks = polls_as_ticks(assemble_ticks(spark, folder))
     with staged(detect_anomalies(newest_per_day(ticks))) as newest:
         metrics.upsert_daily_metrics(lake, newest)
@@ -150,8 +157,7 @@ def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def feeds_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Gold from raw feeds, by way of a stored metrics table and so with calibrated scores."""
-    lake = scratch_lake(spark, "month")
-    metrics.insert_daily_metrics(lake, year_of_feeds(spark, folder).scored)
+    lake = _lake_with_backfilled_metrics(spark, folder)
     gold.run_gold_etl(lake.metrics.read(), lake.gold)
     return lake.gold.read()
 

@@ -10,33 +10,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.dates import QUARTER_HOUR, packed_timestamp, slot_start, utc_date
-from crosscurrent.lake import Lake
+from crosscurrent.lake import Lake, Table
 from crosscurrent.operators.sentiment import (
     TONE_TOTALS,
     economic_tones,
     tone_totals,
     with_sentiment,
 )
-from crosscurrent.session import staged
 from crosscurrent.sources.articles import has_live_theme, parse_tone
 from crosscurrent.sources.tables import Sources
-from crosscurrent.streaming.runner import CATCH_UP, Schedule
+from crosscurrent.streaming.runner import CATCH_UP, Schedule, stream_id
 
 
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def _append_totals(table: Table, totals: DataFrame, batch_id: int, progress_folder: str) -> None:
+    """Batch numbers start anew under a new progress folder, so a table serves one stream only."""
+    table.claim(stream_id(table.spark, progress_folder))
+    with table.computed_once(totals) as rows:
+        table.insert_missing(rows.withColumn("batch_id", F.lit(batch_id)))
+
+
 def stream_sentiment(sources: Sources, lake: Lake, schedule: Schedule = CATCH_UP) -> None:
     """Keep the tone totals of economic articles per series and quarter hour of publication."""
+    progress = lake.progress_folder("sentiment")
 
     def store(tones: DataFrame, batch_id: int) -> None:
-        lake.article_totals.insert_missing(
-            tones.groupBy("series_id", "window_start")
-            .agg(*tone_totals())
-            .where(F.col("tone_count") > 0)
-            .withColumns({"metric_date": utc_date("window_start"), "batch_id": F.lit(batch_id)})
-        )
+        totals = tones.groupBy("series_id", "window_start").agg(*tone_totals())
+        dated = totals.where("tone_count > 0").withColumn("metric_date", utc_date("window_start"))
+        _append_totals(lake.article_totals, dated, batch_id, progress)
 
     window_start = slot_start(packed_timestamp(F.col("published")), QUARTER_HOUR)
     tones = (
@@ -45,7 +49,7 @@ def stream_sentiment(sources: Sources, lake: Lake, schedule: Schedule = CATCH_UP
         .select("series_id", window_start.alias("window_start"), parse_tone().alias("tone"))
         .where(F.isnotnull("window_start"))
     )
-    schedule.run(tones, store, lake.progress_folder("sentiment"))
+    schedule.run(tones, store, progress)
 
 
 def quarter_hour_sentiment(article_totals: DataFrame) -> DataFrame:
@@ -58,6 +62,7 @@ def quarter_hour_sentiment(article_totals: DataFrame) -> DataFrame:
 
 def stream_archive_sentiment(sources: Sources, lake: Lake, schedule: Schedule = CATCH_UP) -> None:
     """Unpack every archive as it lands, and keep the totals of each feed and day."""
+    progress = lake.progress_folder("archive_sentiment")
 
     def store(lines: DataFrame, batch_id: int) -> None:
         totals = lines.groupBy("feed_name", utc_date("snapshot_at").alias("metric_date")).agg(
@@ -66,11 +71,10 @@ def stream_archive_sentiment(sources: Sources, lake: Lake, schedule: Schedule =
             F.max("snapshot_at").alias("last_snapshot_at"),
             *tone_totals(),
         )
-        with staged(totals) as unpacked_once:
-            lake.feed_totals.insert_missing(unpacked_once.withColumn("batch_id", F.lit(batch_id)))
+        _append_totals(lake.feed_totals, totals, batch_id, progress)
 
     lines = economic_tones(sources.stream("news_archives", schedule.files_per_batch))
-    schedule.run(lines, store, lake.progress_folder("archive_sentiment"))
+    schedule.run(lines, store, progress)
 
 
 def feed_sentiment(feed_totals: DataFrame) -> DataFrame:

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pyarrow.compute as pc
+import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from crosscurrent.operators.explanations import HIGH_RISK_FALLBACK, MEDIUM_RISK_TEXT, explain_days
+from crosscurrent.operators.generation import Limited, answers
+from crosscurrent.operators.model import train_crash_model
 from crosscurrent.operators.scoring import detect_anomalies
 from crosscurrent.plans import explanations
+from crosscurrent.plans.inputs import gold_rows
 from crosscurrent.signals import DAY_KEY, NEUTRAL, SIGNALS
 from tests.support import column, frame, keyed, records
 
@@ -69,3 +76,35 @@ def test_the_generator_is_called_once_per_high_risk_day(spark, tmp_path):
     texts = ["Fine.", *[HIGH_RISK_FALLBACK] * 3, MEDIUM_RISK_TEXT]
     assert column(explained, "explanation") == texts
     assert len(calls.read_text().splitlines()) == 4
+
+
+def test_a_hanging_call_costs_only_its_own_row(spark):
+    def generator(prompt):
+        time.sleep(600 if prompt == "3" else 0.5)
+        return prompt
+
+    started, limited = time.monotonic(), Limited(generator, calls_at_once=40, seconds=3)
+    asked = spark.range(0, 200, 1, 1).select(
+        answers(limited, F.col("id").cast("string")).alias("text")
+    )
+    assert column(asked, "text") == [None if n == 3 else str(n) for n in range(200)]
+    assert time.monotonic() - started < 50
+
+
+@pytest.mark.parametrize("query", [explanations.explain_anomalies, explanations.narrate_anomalies])
+def test_calls_run_in_several_tasks(spark, folder, query):
+    explained = query(spark, folder, lambda _: str(TaskContext.get().partitionId()))
+    assert len(set(column(explained.where("origin = 'generated'"), "explanation"))) == 4
+
+
+def test_no_text_counts_as_generated_without_a_generator(spark, folder):
+    assert set(
+        column(explanations.explain_anomalies(spark, folder), "origin")
+    ) == {"fixed", "fallback"}
+
+
+def test_a_narration_states_the_models_probability(spark, folder):
+    certain = train_crash_model(gold_rows(spark, folder).where("did_crash = 1"))
+    for generator in (None, str.strip):
+        narrated = explanations.narrate_anomalies(spark, folder, generator, certain)
+        assert all("100.0%" in text for text in column(narrated, "explanation"))

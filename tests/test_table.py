@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from crosscurrent import files
 from crosscurrent.lake import Table
 from tests.support import frame, keyed
 
@@ -53,6 +54,46 @@ def test_merge_rewrites_only_the_partitions_that_it_touches(table, rows):
     assert not any(Path(table.folder, "_drafts").iterdir())
 
 
+def test_merge_rewrites_nothing_unless_a_stored_row_loses(table, rows):
+    files_before = set(Path(table.folder).glob("month=*/*"))
+    assert table.merge(rows({1: 9, 3: 30}), if_greater) == 0
+    assert set(Path(table.folder).glob("month=*/*")) == files_before
+    assert table.merge(rows({1: 9, 3: 31}), if_greater) == 1
+    assert {path.parent.name for path in files_before if path.exists()} == {"month=2024-01-01"}
+
+
+def test_a_rewrite_is_written_once_and_deletes_only_its_own_files(table, rows, monkeypatch):
+    first_files = {path.name for path in Path(table.folder).glob("month=2024-01-01/*")}
+    writes, writer = [], Table._writer
+    monkeypatch.setattr(Table, "_writer", lambda *call: writes.append(call) or writer(*call))
+    for amount in (11, 12, 13):
+        table.merge(rows({1: amount}), if_greater)
+    assert len(writes) == 3
+    assert {path.name for path in Path(table.folder).glob("_retired/*/*/*")} == first_files
+
+
+@pytest.mark.parametrize("moves_before_the_stop", range(4))
+def test_an_interrupted_replace_leaves_no_stale_row(
+    table, rows, monkeypatch, moves_before_the_stop
+):
+    allowed, move = [True] * moves_before_the_stop, files.move
+
+    def move_or_stop(*call):
+        if not allowed:
+            raise InterruptedError
+        allowed.pop()
+        move(*call)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", move_or_stop)
+        table.replace(rows({1: 5}), keys=rows({1: 0, 3: 0}))
+    assert amounts(table.read()) == {1: 5, 2: 20}
+
+    dataclasses.replace(table).append(rows({4: 40}))
+    assert amounts(table.spark.read.format(table.format).load(table.folder)) == {1: 5, 2: 20, 4: 40}
+    assert not any(Path(table.folder, "_drafts").iterdir())
+
+
 def test_replace_can_empty_a_partition(table, rows):
     table.replace(rows({1: 5}), keys=rows({1: 0, 3: 0}))
     assert amounts(table.read()) == {1: 5, 2: 20}
@@ -80,7 +121,7 @@ def test_a_merge_that_fails_while_computing_changes_nothing(table, rows):
     with pytest.raises(Exception, match="lost"):
         table.merge(rows({1: 11}), lambda stored, incoming: F.raise_error("lost"))
     assert amounts(table.read()) == {1: 10, 2: 20, 3: 30}
-    assert not any(Path(table.folder, "_drafts").iterdir())
+    assert not any(Path(table.folder).glob("_drafts/*"))
 
 
 def test_a_merge_that_stops_in_the_middle_of_a_swap_loses_nothing(table, rows, monkeypatch):
