@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import logging
 import pkgutil
@@ -12,15 +13,15 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from crosscurrent.jobs import Report, backfill, gold, history, replay, training
+from crosscurrent.jobs import Report, backfill, backtest, gold, history, repair, replay, training
 from crosscurrent.jobs.feeds import DailyFeeds
 from crosscurrent.lake import GRAINS, Lake
 from crosscurrent.lake.metrics import import_stored_days
-from crosscurrent.operators.model import DEFAULT_BOOSTING, Boosting, load_if_available
+from crosscurrent.operators.model import DEFAULT_BOOSTING, Boosting, CrashModel, load_if_available
 from crosscurrent.period import Period
 from crosscurrent.plans import named_query
 from crosscurrent.session import build_session
-from crosscurrent.sources.loose_files import history_files_in
+from crosscurrent.sources.loose_files import ZipFolder, history_files_in
 from crosscurrent.sources.tables import Sources
 from crosscurrent.streaming import live, news, ticks
 from crosscurrent.streaming.runner import Schedule
@@ -37,6 +38,8 @@ _STREAMS = {
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--sources": {"required": True, "help": "folder of the landed tables"},
+    "--zips": {"help": "folder of plain ZIP files, read in place of the table of news archives"},
+    "--base-url": {"default": "http://", "help": "what precedes a ZIP file's path in its url"},
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--grain": {"choices": GRAINS, "default": "day", "help": "partitions of new tables"},
     "--output": {"required": True, "help": "folder for the CSV files"},
@@ -44,6 +47,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--end": {"type": date.fromisoformat, "help": "last day; today if left out"},
     "--days-back": {"type": int, "default": backfill.BACKFILL_DAYS, "help": "days before the end"},
     "--changed-since": {"type": date.fromisoformat, "required": True, "help": "first changed day"},
+    "--since": {"type": date.fromisoformat, "default": date.min, "help": "first day to look at"},
+    "--cutoffs": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "refit days"},
     "--folders-by": {"choices": GRAINS, "help": "write folders by date"},
     "--trees": {"type": int, "default": DEFAULT_BOOSTING.trees, "help": "trees to boost"},
     "--generator": {"type": pkgutil.resolve_name, "help": "text generator, as module:function"},
@@ -56,6 +61,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--rows": {"type": int, "default": 10, "help": "rows to preview"},
 }
 _LAKE = ("--lake", "--grain")
+_FEEDS = ("--sources", "--zips", "--base-url")
 _PERIOD = ("--end", "--days-back")
 _HELPERS = ("--model", "--generator")
 _SCHEDULE = ("--every", "--files-per-batch")
@@ -65,6 +71,10 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.lake, args.grain)
 
 
+def _feeds(spark: SparkSession, args: Namespace) -> Sources:
+    return Sources(spark, args.sources, zips=args.zips and ZipFolder(args.zips, args.base_url))
+
+
 def _end(args: Namespace) -> date:
     return args.end or datetime.now(UTC).date()
 
@@ -98,6 +108,12 @@ def _train(spark: SparkSession, args: Namespace) -> Report:
     return training.run_training(_lake(spark, args), Boosting(trees=args.trees))
 
 
+def _backtest(spark: SparkSession, args: Namespace) -> Report:
+    """Refit the model at each cut-off on what was known then, and judge it on the days after."""
+    lake, boosting = _lake(spark, args), Boosting(trees=args.trees)
+    return backtest.run_backtest(lake.metrics.read(), args.cutoffs, lake.backtest, boosting)
+
+
 def _feeds_to_model(spark: SparkSession, args: Namespace) -> Report:
     """Run backfill, gold and training one after the other."""
     sources, lake = Sources(spark, args.sources), _lake(spark, args)
@@ -108,14 +124,14 @@ def _feeds_to_model(spark: SparkSession, args: Namespace) -> Report:
 
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Follow the polls and keep all stores current."""
-    sources, schedule = Sources(spark, args.sources), Schedule(args.every, args.files_per_batch)
+    sources, schedule = _feeds(spark, args), Schedule(args.every, args.files_per_batch)
     live.run_live(sources, _lake(spark, args), args.model, args.generator, schedule)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the single-purpose streams over ticks, articles or archives."""
     schedule = Schedule(args.every, args.files_per_batch)
-    _STREAMS[args.name](Sources(spark, args.sources), _lake(spark, args), schedule=schedule)
+    _STREAMS[args.name](_feeds(spark, args), _lake(spark, args), schedule=schedule)
 
 
 def _stream_events(spark: SparkSession, args: Namespace) -> None:
@@ -125,6 +141,19 @@ def _stream_events(spark: SparkSession, args: Namespace) -> None:
     ticks.stream_anomaly_events(Sources(spark, args.sources), lake, model, args.generator, schedule)
 
 
+def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Follow the ticks, store each with its crash probability, and explain the anomalies."""
+    sources, schedule = Sources(spark, args.sources), Schedule(args.every, args.files_per_batch)
+    ticks.stream_crash_alerts(sources, _lake(spark, args), args.model, args.generator, schedule)
+
+
+def _repair_news(spark: SparkSession, args: Namespace) -> Report:
+    """Score again the polls whose news archive landed after the live job had stored them."""
+    lake, archives = _lake(spark, args), _feeds(spark, args).read("news_archives")
+    model = load_if_available(spark, args.model or lake.models_folder)
+    return repair.repair_late_news(lake, archives, model, args.generator, args.since)
+
+
 def _replay(spark: SparkSession, args: Namespace) -> Report:
     """Rebuild metrics, silver and events from the live bronze records."""
     lake = _lake(spark, args)
@@ -155,7 +184,12 @@ def _csv_train(spark: SparkSession, args: Namespace) -> Report:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and preview or save its result."""
-    result = args.query(spark, args.sources)
+    model = args.model and CrashModel.load(spark, args.model)
+    offered = {"generator": args.generator, "model": model}
+    helpers = {name: helper for name, helper in offered.items() if helper is not None}
+    if unused := helpers.keys() - inspect.signature(args.query).parameters.keys():
+        raise SystemExit(f"The query {args.query.__name__} takes no --{unused.pop()}")
+    result = args.query(spark, args.sources, **helpers)
     if args.save_as is None:
         result.show(args.rows, truncate=False)
     else:
@@ -168,16 +202,19 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "gold": (_gold, [*_LAKE, "--folders-by"]),
     "refresh-gold": (_refresh_gold, [*_LAKE, "--changed-since"]),
     "train": (_train, [*_LAKE, "--trees"]),
+    "backtest": (_backtest, [*_LAKE, "--cutoffs", "--trees"]),
     "feeds-to-model": (_feeds_to_model, ["--sources", *_LAKE, *_PERIOD, "--generator", "--trees"]),
-    "live": (_live, ["--sources", *_LAKE, *_HELPERS, *_SCHEDULE]),
-    "stream": (_stream, ["--name", "--sources", *_LAKE, *_SCHEDULE]),
+    "live": (_live, [*_FEEDS, *_LAKE, *_HELPERS, *_SCHEDULE]),
+    "stream": (_stream, ["--name", *_FEEDS, *_LAKE, *_SCHEDULE]),
     "stream-events": (_stream_events, ["--sources", *_LAKE, *_HELPERS, *_SCHEDULE]),
+    "stream-alerts": (_stream_alerts, ["--sources", *_LAKE, *_HELPERS, *_SCHEDULE]),
+    "repair-news": (_repair_news, [*_FEEDS, *_LAKE, *_HELPERS, "--since"]),
     "replay": (_replay, [*_LAKE, *_HELPERS]),
     "export-history": (_export_history, ["--sources", "--output", *_PERIOD]),
     "files-dataset": (_files_dataset, ["--files", "--output"]),
     "csv-dataset": (_csv_dataset, ["--sources", "--output"]),
     "csv-train": (_csv_train, ["--output", "--trees"]),
-    "query": (_query, ["query", "--sources", "--save-as", "--rows"]),
+    "query": (_query, ["query", "--sources", *_HELPERS, "--save-as", "--rows"]),
 }
 
 

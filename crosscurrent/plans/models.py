@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.frames import latest_per_key
 from crosscurrent.jobs import training
+from crosscurrent.jobs.backtest import run_backtest
 from crosscurrent.jobs.gold import run_gold_etl
 from crosscurrent.lake import Lake
 from crosscurrent.operators import model as crash_model
@@ -23,6 +26,9 @@ from crosscurrent.session import materialized, staged
 from crosscurrent.signals import DAY_KEY, SIGNALS
 from crosscurrent.sources.tables import Sources
 
+# The starts of the quarters that have at least half a year of stored days before them.
+BACKTEST_CUTOFFS = (date(2023, 7, 1), date(2023, 10, 1), date(2024, 1, 1))
+
 
 def _fit_by_class(spark: SparkSession, folder: str, boosting: Boosting) -> CrashModel:
     """The model that the training job fits, without that job's exports and reports."""
@@ -74,6 +80,15 @@ def train_chronological(
     )
 
 
+def backtest_crash_model(
+    spark: SparkSession, folder: str, boosting: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
+    """Each later day's prediction by a model of the outcomes known as its quarter began."""
+    results = scratch_lake(spark).backtest
+    run_backtest(stored_metrics(spark, folder), BACKTEST_CUTOFFS, results, boosting)
+    return results.read()
+
+
 def validation_curve(
     spark: SparkSession, folder: str, boosting: Boosting = DEFAULT_BOOSTING
 ) -> DataFrame:

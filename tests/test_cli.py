@@ -32,8 +32,10 @@ def test_the_lake_route(run, folder, lake):
     assert None not in column(events, "crash_probability")
     assert {text[:21] for text in column(events, "explanation")} == {"A LIVE MARKET READING"}
     assert set(run(f"replay --lake {lake.root}").values()) == {0}
+    assert run(f"repair-news {places}") == {"polls": 0}
 
     refreshed = run(f"refresh-gold --lake {lake.root} --changed-since 2024-02-13")
+    assert refreshed["rebuilt"]
     assert refreshed["rows_out"] > report["gold"]["rows_out"]
 
 
@@ -42,6 +44,8 @@ def test_the_stored_days_route(run, folder, lake):
     imported = run(f"import-days {places}")["metric_rows"]
     run(f"stream --name daily-latest {places}")
     assert run(f"gold --lake {lake.root} --folders-by month")["rows_in"] > imported
+    backtest = run(f"backtest --lake {lake.root} --trees 2 --cutoffs 2023-10-01")
+    assert list(backtest) == ["2023-10-01", "overall"]
 
 
 def test_the_csv_route(run, folder, tmp_path):
@@ -56,6 +60,14 @@ def test_a_named_query_can_be_saved(run, spark, folder, tmp_path, expected):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/top"), expected("top_anomalies"))
 
 
+def test_a_named_query_takes_a_generator_if_it_has_use_for_one(run, spark, folder, tmp_path):
+    options = f"--sources {folder} --generator builtins:str.upper --save-as {tmp_path}/texts"
+    run(f"query narrate_anomalies {options}")
+    assert set(column(spark.read.parquet(f"{tmp_path}/texts"), "origin")) == {"generated"}
+    with pytest.raises(SystemExit, match="takes no --generator"):
+        run(f"query top_anomalies {options}")
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [("backfill --lake here", "required: --sources"), ("query table --sources here", "'table'")],

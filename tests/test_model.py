@@ -7,15 +7,26 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from crosscurrent.jobs.backtest import run_backtest
 from crosscurrent.operators.features import GOLD_FEATURES
-from crosscurrent.operators.model import Boosting, CrashModel, load_if_available, train_crash_model
+from crosscurrent.operators.model import (
+    Boosting,
+    CrashModel,
+    NewestModel,
+    load_if_available,
+    train_crash_model,
+)
 from crosscurrent.plans import history, models, streams
+from crosscurrent.plans.inputs import stored_metrics
+from crosscurrent.reports import models as model_reports
 from crosscurrent.reports.models import feature_importance, validation_curve
 from crosscurrent.signals import DAY_KEY, SIGNALS
 from tests.brute_force import auc_of
-from tests.support import assert_same_rows, column, frame, keyed, only, records
+from tests.support import assert_same_rows, column, frame, keyed, only, records, settings
 
 # Enough trees to test how a query is wired. Model quality is tested with the full settings.
 FEW_TREES = Boosting(trees=4)
@@ -43,6 +54,76 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_rows(spark):
     assert_same_rows(first, second)
 
 
+def test_a_fit_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    rows = planted(spark, [int(n * 7919 % 100 < n // 400) for n in range(40_000)])
+    answers = []
+    for cores in (1, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            model = train_crash_model(rows.repartition(cores), ["x"], (), FEW_TREES)
+        answers.append(column(model.predict(rows), "crash_probability"))
+    assert answers[0] == answers[1]
+    assert [FEW_TREES.task_count(count) for count in (1, 10**9)] == [4, 4004]
+
+
+def test_a_fit_can_be_bounded_and_its_settings_are_saved(spark, tmp_path, monkeypatch):
+    sizes, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(
+        GBTClassifier, "fit", lambda *call: sizes.append(call[1].count()) or fit(*call)
+    )
+    bounded = Boosting(trees=1, max_rows=100)
+    train_crash_model(
+        planted(spark, [0, 1] * 200), ["x"], boosting=bounded
+    ).save(spark, str(tmp_path))
+    assert (sizes, CrashModel.load(spark, str(tmp_path)).boosting) == ([100], bounded)
+
+
+def test_a_running_job_loads_each_version_once(spark, tmp_path):
+    followed, model = NewestModel(spark, str(tmp_path)), train_crash_model(
+        planted(spark, [0]), ["x"]
+    )
+    assert followed.if_available() is None
+    model.save(spark, str(tmp_path))
+    first = followed.if_available()
+    assert followed.if_available() is first is not None
+    model.save(spark, str(tmp_path))
+    assert followed.if_available() is not first
+
+
+def test_a_backtest_learns_only_from_labels_that_were_known(spark, folder, lake, expected):
+    cutoffs = [date(1999, 1, 1), date(2023, 7, 1), date(2023, 10, 1)]
+    metrics, gold = stored_metrics(spark, folder), records(expected("run_gold_etl"))
+    report = run_backtest(metrics, cutoffs, lake.backtest, FEW_TREES)
+    found = keyed(lake.backtest.read(), *DAY_KEY)
+
+    days = sorted(keyed(metrics, *DAY_KEY))
+    known_on = {key: later[1] for key, later in zip(days, days[7:]) if key[0] == later[0]}
+    labels = {key: row["did_crash"] for key, row in keyed(gold, *DAY_KEY).items()}
+    known = {c: [y for key, y in labels.items() if known_on.get(key, c) < c] for c in cutoffs}
+    assert found.keys() == {key for key in labels if key[1] >= cutoffs[0]}
+    for key, row in found.items():
+        cutoff = max(each for each in cutoffs if each <= key[1])
+        assert list(row.values())[2:6] == [
+            cutoff, len(known[cutoff]), sum(known[cutoff]), labels[key]
+        ]
+        assert (row["crash_probability"] is None) == (not known[cutoff])
+        assert row["crash_predicted"] == ((row["crash_probability"] or 0) > 0.5)
+    assert report["overall"]["auc"] == pytest.approx(
+        area([r for r in found.values() if r["train_rows"]])
+    )
+
+    upside_down = F.when(
+        F.col("metric_date") >= cutoffs[2], -1
+    ).otherwise(1) * F.col("market_return")
+    run_backtest(
+        metrics.withColumn("market_return", upside_down), cutoffs, lake.backtest, FEW_TREES
+    )
+    for key, row in keyed(
+        lake.backtest.read().where(F.col("cutoff_date") == cutoffs[1]), *DAY_KEY
+    ).items():
+        assert row["crash_probability"] == found[key]["crash_probability"]
+
+
 def test_rare_crashes_weigh_as_much_as_all_normal_rows(spark):
     rows = planted(spark, [int(n % 10 == 0) for n in range(2000)]).withColumn("x", F.lit(1.0))
     model = train_crash_model(rows, ["x"], boosting=FEW_TREES)
@@ -94,6 +175,24 @@ def test_training_by_time_keeps_the_split(by_time, expected):
     assert_same_rows(only(by_time, *columns), only(expected("chronological_split"), *columns))
 
 
+def test_labels_of_test_rows_never_influence_the_model(spark, folder, by_time, monkeypatch):
+    split = models.chronological_split
+    flipped = F.when(F.col("split") == "test", 1 - F.col("did_crash")).otherwise(F.col("did_crash"))
+    monkeypatch.setattr(
+        models, "chronological_split", lambda rows: split(rows).withColumn("did_crash", flipped)
+    )
+    again = models.train_chronological(spark, folder, FEW_TREES)
+    assert_same_rows(*(only(rows, *DAY_KEY, "crash_probability") for rows in (again, by_time)))
+
+
+def test_misread_leaves_fail_the_validation_curve(spark, monkeypatch):
+    rows = planted(spark, [0] * 50 + [1] * 50).withColumn("split", F.lit("train"))
+    model, margins = train_crash_model(rows, ["x"], boosting=FEW_TREES), model_reports._leaf_margins
+    monkeypatch.setattr(model_reports, "_leaf_margins", lambda trees: margins(trees) * 2)
+    with pytest.raises(Exception, match="do not add up"):
+        records(validation_curve(rows, model, 4))
+
+
 def test_the_validation_curve_matches_models_of_as_many_trees(spark, folder, by_time):
     curve = keyed(models.validation_curve(spark, folder, FEW_TREES), "round_no")
     one_tree = records(models.train_chronological(spark, folder, Boosting(trees=1)))

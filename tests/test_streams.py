@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from crosscurrent.lake import Table
+from crosscurrent.jobs.repair import repair_late_news
+from crosscurrent.jobs.replay import replay_bronze
+from crosscurrent.lake import Lake, Table
 from crosscurrent.lake.metrics import import_stored_days
 from crosscurrent.operators.explanations import LIVE_FALLBACK
-from crosscurrent.plans import streams
-from crosscurrent.signals import DAY_KEY, POLL_KEY, SIGNALS
+from crosscurrent.operators.model import Boosting, CrashModel, predict_crash
+from crosscurrent.operators.predictions import PREDICTION
+from crosscurrent.plans import models, streams
+from crosscurrent.plans.inputs import scored_ticks
+from crosscurrent.signals import DAY_KEY, MISSING_FLAGS, POLL_KEY, SIGNALS
+from crosscurrent.sources.loose_files import ZipFolder
 from crosscurrent.sources.tables import Sources
 from crosscurrent.streaming import live, news, ticks
 from crosscurrent.streaming.runner import Schedule
@@ -44,9 +52,15 @@ def run_roughly(spark, folder, lake, tmp_path):
     return run
 
 
+def assert_scored_without_a_model(lake, expected):
+    stored = lake.scored_ticks.read()
+    assert_same_rows(stored.drop("metric_date", *PREDICTION), expected("score_ticks"))
+    assert set(column(stored, "confidence")) == {"unavailable"}
+
+
 def test_scored_ticks(run_roughly, lake, expected):
     run_roughly(ticks.stream_detect, "tick_records")
-    assert_same_rows(lake.scored_ticks.read().drop("metric_date"), expected("score_ticks"))
+    assert_scored_without_a_model(lake, expected)
 
 
 def test_a_scheduled_stream_picks_up_files_while_it_runs(spark, folder, lake, tmp_path, expected):
@@ -65,7 +79,7 @@ def test_a_scheduled_stream_picks_up_files_while_it_runs(spark, folder, lake, tm
         finally:
             query.stop()
     running.result()
-    assert_same_rows(lake.scored_ticks.read().drop("metric_date"), expected("score_ticks"))
+    assert_scored_without_a_model(lake, expected)
 
 
 def test_newest_tick_of_each_day(run_roughly, lake, expected):
@@ -109,8 +123,11 @@ def test_feed_sentiment(spark, folder, run_roughly, lake):
 def assert_live_stores_are_complete(lake, polls):
     scored = (*POLL_KEY, *SIGNALS, "anomaly_score", "risk_level", "divergence_type")
     results = records(live.read_live_results(lake))
-    assert_same_rows(only(results, *scored), only(polls, *scored))
-    assert {tuple(row.values())[-5:] for row in results} == {
+    gaps = ("archive_url", *MISSING_FLAGS.values())
+    assert_same_rows(only(results, *scored, *gaps), only(polls, *scored, *gaps))
+    bronze = lake.bronze_live.read().withColumnRenamed("tick_id", "poll_id")
+    assert_same_rows(only(bronze, "poll_id", *gaps), only(polls, "poll_id", *gaps))
+    assert {tuple(row.values()) for row in only(results, "status", *PREDICTION, "explanation")} == {
         ("anomaly", None, False, "unavailable", LIVE_FALLBACK),
         ("normal", None, False, "unavailable", None),
     }
@@ -146,3 +163,91 @@ def test_live_job_completes_a_batch_that_failed_halfway(sources, lake, scored_po
 
     live.run_live(sources, lake)
     assert_live_stores_are_complete(lake, scored_polls)
+
+
+def test_bronze_is_not_searched_after_finished_batches(run_roughly, lake, monkeypatch):
+    searched, missing = [], Table.missing
+    monkeypatch.setattr(Table, "missing", lambda *call: searched.append(call[0]) or missing(*call))
+    run_roughly(live.run_live, "polls")
+    assert lake.live_results in searched
+    assert lake.bronze_live not in searched
+
+
+def test_totals_refuse_a_stream_with_another_progress_folder(sources, lake):
+    news.stream_sentiment(sources, lake)
+    shutil.rmtree(lake.progress_folder("sentiment"))
+    with pytest.raises(StreamingQueryException, match="belongs to the writer"):
+        news.stream_sentiment(sources, lake)
+
+
+def test_alerts_carry_the_saved_models_probability(spark, folder, run_roughly, lake):
+    def generator(prompt):
+        # The answer and the failure are made up for the test.
+        return 1 / 0 if "panic_level_vix" in prompt else f" Noted: {prompt}"
+
+    saved = models.lake_with_model(spark, folder, Boosting(trees=3)).models_folder
+    stream = partial(ticks.stream_crash_alerts, model_folder=saved, generator=generator)
+    run_roughly(stream, "tick_records")
+    alerts = records(ticks.read_crash_alerts(lake))
+    predicted = predict_crash(scored_ticks(spark, folder), CrashModel.load(spark, saved))
+    assert_same_rows(only(alerts, *list(alerts[0])[:-3]), only(predicted, *list(alerts[0])[:-3]))
+    for alert in alerts:
+        *_, shown, prompt, explanation = alert.values()
+        if alert["anomaly_score"] < 50:
+            assert shown is prompt is explanation is None
+        else:
+            assert shown == f"{alert['crash_probability']:.1%}" and shown in prompt
+            failed = alert["divergence_type"] == "panic_level_vix"
+            assert explanation == (LIVE_FALLBACK if failed else f" Noted: {prompt}")
+    told = ("tick_id", "crash_probability", "explanation")
+    assert_same_rows(
+        only(lake.silver.read(), *told), only([a for a in alerts if a["prompt"]], *told)
+    )
+
+
+@pytest.fixture(scope="module")
+def punctual(spark, sources, tmp_path_factory):
+    """The lake of a live job that found every archive in their table."""
+    lake = Lake(spark, str(tmp_path_factory.mktemp("punctual")))
+    live.run_live(sources, lake)
+    return lake
+
+
+def assert_same_stores(lake, other, *more):
+    for name in ("live_results", "metrics", "events", "silver", *more):
+        assert_same_rows(getattr(lake, name).read(), getattr(other, name).read())
+
+
+def test_a_folder_of_zip_files_gives_the_same_stores(
+    spark, folder, archives, lake, punctual, tmp_path
+):
+    mirror = tmp_path / "the mirror"
+    for archive in archives:
+        if archive["zip_bytes"]:
+            path = mirror / archive["archive_url"].removeprefix("http://")
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(archive["zip_bytes"])
+    sources = Sources(spark, folder, zips=ZipFolder(str(mirror)))
+    live.run_live(sources, lake)
+    assert_same_stores(lake, punctual, "bronze_live")
+
+    news.stream_archive_sentiment(sources, lake)
+    from_table = streams.stream_archive_sentiment(spark, folder)
+    from_files = news.feed_sentiment(lake.feed_totals.read())
+    assert sum(column(from_files, "article_count")) == sum(column(from_table, "article_count"))
+
+
+def test_a_repair_ends_where_punctual_news_would_have(
+    spark, folder, sources, lake, punctual, tmp_path
+):
+    land(pq.read_table(f"{folder}/news_archives.parquet")[::3], tmp_path / "early")
+    live.run_live(Sources(spark, folder, {"news_archives": str(tmp_path / "early")}), lake)
+    bronze = records(lake.bronze_live.read())
+    raised, due = (keyed(each.events.read(), "tick_id").keys() for each in (lake, punctual))
+    assert raised - due and due - raised
+
+    assert repair_late_news(lake, sources.read("news_archives"))["polls"] > 0
+    assert repair_late_news(lake, sources.read("news_archives")) == {"polls": 0}
+    assert set(replay_bronze(lake).values()) == {0}
+    assert_same_stores(lake, punctual)
+    assert_same_rows(lake.bronze_live.read(), bronze)
