@@ -1,8 +1,8 @@
-"""The training job with its full settings, judged on held-out rows."""
+"""The crash model with its full settings, judged on held-out rows."""
 
 from __future__ import annotations
 
-from statistics import mean
+from statistics import correlation, mean
 
 import pytest
 
@@ -11,13 +11,16 @@ from crosscurrent.jobs.training import run_training
 from crosscurrent.lake import Lake
 from crosscurrent.lake.exports import LABEL_FIRST
 from crosscurrent.operators.features import FLAGS, GOLD_FEATURES, MEANS
-from crosscurrent.operators.model import CrashModel, predict_crash
+from crosscurrent.operators.model import DEFAULT_BOOSTING, CrashModel, predict_crash
 from crosscurrent.operators.splits import is_test
-from crosscurrent.plans.inputs import scored_ticks, stored_metrics
+from crosscurrent.plans import models, stores
+from crosscurrent.plans.inputs import gold_rows, scored_ticks, stored_metrics
 from crosscurrent.reports.models import feature_importance
 from crosscurrent.signals import DAY_KEY
+from crosscurrent.sources.tables import Sources
+from crosscurrent.streaming.live import read_live_results, run_live
 from tests.brute_force import auc_of
-from tests.support import assert_same_rows, column, records
+from tests.support import assert_same_rows, column, keyed, records
 
 
 def area(rows, score="crash_probability"):
@@ -71,8 +74,64 @@ def test_means_matter_more_than_flags(spark, model):
     assert sum(map(shares.get, MEANS)) > sum(map(shares.get, FLAGS))
 
 
-def test_bad_news_raises_the_risk_of_live_ticks(spark, folder, model):
-    ticks = records(predict_crash(scored_ticks(spark, folder), model))
-    gloomy = [tick["crash_probability"] for tick in ticks if tick["sentiment"] < -0.45]
-    upbeat = [tick["crash_probability"] for tick in ticks if tick["sentiment"] > -0.06]
+def assert_bad_news_raises_the_risk(rows):
+    gloomy = [row["crash_probability"] for row in rows if row["sentiment"] < -0.45]
+    upbeat = [row["crash_probability"] for row in rows if row["sentiment"] > -0.06]
+    assert min(len(gloomy), len(upbeat)) >= 100
     assert mean(gloomy) > mean(upbeat)
+
+
+def test_bad_news_raises_the_risk_of_live_ticks(spark, folder, model):
+    assert_bad_news_raises_the_risk(records(predict_crash(scored_ticks(spark, folder), model)))
+
+
+def test_bad_news_raises_the_risk_of_live_polls(spark, folder, lake):
+    run_live(Sources(spark, folder), lake)
+    assert_bad_news_raises_the_risk(records(read_live_results(lake)))
+
+
+def with_vix(rows, gold):
+    return records(rows.join(gold.select(*DAY_KEY, "vix"), list(DAY_KEY)))
+
+
+@pytest.fixture(scope="module")
+def later_days(spark, folder):
+    """The test rows of a split by time. All queries on that split share one full fit."""
+    fitted = models._fit_by_time(spark, folder, DEFAULT_BOOSTING)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(models, "_fit_by_time", lambda *_: fitted)
+        rows = with_vix(models.train_chronological(spark, folder).where(is_test()), fitted[0])
+        assert len(rows) >= 1000
+        yield rows
+
+
+def test_it_matches_volatility_on_later_days_also_after_loading(spark, folder, later_days):
+    assert area(later_days) >= area(later_days, "vix")
+    loaded = records(models.model_roundtrip(spark, folder))
+    assert area(loaded, "probability_after") == pytest.approx(area(later_days))
+
+
+def test_more_trees_fit_better(spark, folder, later_days):
+    curve = keyed(models.validation_curve(spark, folder), "round_no")
+    assert curve[100]["train_auc"] > curve[1]["train_auc"]
+    assert curve[100]["validation_auc"] >= area(later_days, "vix")
+
+
+def test_its_warnings_are_right_more_often_than_chance(spark, folder, later_days):
+    line = keyed(models.dual_detection(spark, folder), "detector")["model"]
+    assert line["caught"] / line["warnings"] > line["crash_rows"] / len(later_days)
+
+
+def test_from_raw_feeds_it_keeps_up_with_volatility(spark, folder):
+    predictions = models.feeds_to_model(spark, folder).where(is_test())
+    test = with_vix(predictions, stores.feeds_to_gold(spark, folder))
+    assert len(test) >= 1000
+    assert area(test) >= area(test, "vix") - 0.05
+
+
+def test_series_with_a_gloomy_week_rank_as_riskier(spark, samples):
+    folder = str(samples / "sf0.1")
+    ranked = models.predict_latest_day(spark, folder).select(*DAY_KEY, "crash_probability")
+    rows = records(ranked.join(gold_rows(spark, folder), list(DAY_KEY)))
+    assert len(rows) >= 100
+    assert correlation(column(rows, "crash_probability"), column(rows, "sentiment_7day_avg")) < 0
