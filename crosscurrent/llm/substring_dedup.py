@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosscurrent.llm.arrays import (
@@ -22,15 +22,7 @@ from crosscurrent.llm.arrays import (
     ranges,
     unpack,
 )
-from crosscurrent.llm.frames import (
-    Columns,
-    id_and_text,
-    lookup,
-    map_batches,
-    map_texts,
-    text_slices,
-    work_tables,
-)
+from crosscurrent.llm.frames import Columns, id_and_text, map_batches, text_slices
 from crosscurrent.session import materialized
 
 _GEAR = random_words(256, seed=0).astype(np.uint16)
@@ -113,15 +105,39 @@ class GearChunker:
         return Chunks(data, cuts, digests, np.searchsorted(cuts, offsets))
 
 
-def chunk_digests(docs: DataFrame, chunker: GearChunker = GearChunker()) -> DataFrame:
-    """``doc_id`` and ``digest`` for each distinct chunk of each document."""
+def _claims(batch: pa.RecordBatch, chunker: GearChunker) -> Columns:
+    """The chunks of a sorted batch. All but the first id that holds one are ``outbid`` for it."""
+    parts = [chunker.chunks(batch["text"][rows]) for rows in text_slices(batch["text"])]
+    digests = np.concatenate([part.digests for part in parts])
+    counts = np.concatenate([np.diff(part.offsets) for part in parts])
+    ids = np.repeat(batch["doc_id"].to_numpy(), counts)
+    _, firsts, numbers = np.unique(digests, return_index=True, return_inverse=True)
+    outbid = ids > ids[firsts][numbers]
+    rows = np.append(firsts, np.flatnonzero(outbid))
+    return {"doc_id": ids[rows], "digest": digests[rows], "outbid": outbid[rows]}
+
+
+def chunks_seen_before(docs: DataFrame, chunker: GearChunker = GearChunker()) -> DataFrame:
+    """Per ``doc_id`` that has any, the digests of its chunks that a smaller id holds, as ``seen``.
+
+    Each batch settles its own repeats, so however common a chunk is, only one claim to it per batch
+    meets the others.
+    """
 
-    def digest_chunks(ids: pa.Array, texts: pa.Array) -> Columns:
-        chunks = chunker.chunks(texts)
-        firsts = np.sort(np.unique(chunks.keys(), return_index=True)[1])
-        return {"doc_id": ids.take(owners(chunks.offsets)[firsts]), "digest": chunks.digests[firsts]}
+    def claim_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        return (_claims(batch, chunker) for batch in batches)
 
-    return map_texts(docs, digest_chunks, "doc_id bigint, digest bigint")
+    # The order is total, so a task that is run again cuts the same batches.
+    texts = id_and_text(docs).where("doc_id IS NOT NULL").sortWithinPartitions("doc_id", "text")
+    claims = map_batches(texts, claim_chunks, "doc_id bigint, digest bigint, outbid boolean")
+    settled_apart = F.when(F.col("outbid"), F.col("doc_id"))
+    rivals = Window.partitionBy("digest", settled_apart).orderBy("doc_id")
+    return (
+        claims.withColumn("place", F.rank().over(rivals))
+        .where("outbid OR place > 1")
+        .groupBy("doc_id")
+        .agg(F.collect_set("digest").alias("seen"))
+    )
 
 
 def _cut_out(part: pa.RecordBatch, chunker: GearChunker, min_span_bytes: int) -> Columns:
@@ -160,7 +176,8 @@ def remove_repeats(
     its chunks take in the text around it. Spans are half-open ranges of UTF-8 bytes.
 
     A null text comes back empty. Rows that share an id do not count against each other, and a row
-    without an id is compared only with itself. Other columns are left out, and no rows give no rows.
+    without an id is compared only with itself. Other columns are left out, and no rows give no
+    rows.
     """
 
     def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -168,17 +185,7 @@ def remove_repeats(
             for rows in text_slices(batch["text"]):
                 yield _cut_out(batch[rows], chunker, min_span_bytes)
 
-    texts = id_and_text(docs)
-    chunks = chunk_digests(texts.where("doc_id IS NOT NULL"), chunker)
-    with work_tables() as keep:
-        holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
-        shared = keep(holders.where("n > 1").drop("n"))
-        seen = materialized(
-            chunks.join(lookup(shared), "digest")
-            .where("doc_id > owner")
-            .groupBy("doc_id")
-            .agg(F.collect_set("digest").alias("seen"))
-        )
+    seen = materialized(chunks_seen_before(docs, chunker))
     schema = """doc_id bigint, removed_bytes bigint,
         spans array<struct<start: bigint, end: bigint>>, text string"""
-    return map_batches(texts.join(seen, "doc_id", "left"), cut_out, schema)
+    return map_batches(id_and_text(docs).join(seen, "doc_id", "left"), cut_out, schema)
