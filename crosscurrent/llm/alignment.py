@@ -30,9 +30,9 @@ def smith_waterman(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per pair, the best local score and the half-open range of the target that earns it.
 
-    Both sides are flat word codes with their offsets. A cell holds its score times ``unit`` plus the
-    place where its alignment began, so no traceback is needed. Gaps along the target are a running
-    maximum, which leaves one array step per word of the query.
+    Both sides are flat word codes with their offsets. A cell holds its score times ``unit`` plus
+    the place where its alignment began, so no traceback is needed. Gaps along the target are a
+    running maximum, which leaves one array step per word of the query.
     """
     target = _padded(*targets, filler=-1)
     unit = len(target) + 1

@@ -28,7 +28,7 @@ _TOKENS_AT_ONCE = 2**20
 
 
 def _check_supported(spec: Mapping[str, Any]) -> None:
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
+    model, splitter, decoder = spec["model"], spec["pre_tokenizer"] or {}, spec["decoder"]
     unsupported = {
         "a model other than BPE": model.get("type") != "BPE",
         "words that are not split into bytes": (
@@ -42,7 +42,7 @@ def _check_supported(spec: Mapping[str, Any]) -> None:
             for token in spec["added_tokens"]
             for option in ("single_word", "lstrip", "rstrip", "normalized")
         ),
-        "a decoder other than ByteLevel": spec["decoder"] and spec["decoder"]["type"] != "ByteLevel",
+        "a decoder other than ByteLevel": decoder and decoder["type"] != "ByteLevel",
     }
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"The tokenizer has {' and '.join(found)}")
@@ -62,12 +62,14 @@ class BpeTokenizer(NamedTuple):
     @classmethod
     def from_file(cls, path: str | Path | None = None) -> BpeTokenizer:
         """Compile a ``tokenizers`` JSON file, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
-        spec = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
+        path = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        spec = json.loads(path.read_bytes())
         _check_supported(spec)
         vocabulary, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix")
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
 
-        symbols = [letter + end for letter in BYTE_LETTERS for end in ["", suffix][: 1 + bool(suffix)]]
+        endings = ("", suffix) if suffix else ("",)
+        symbols = [letter + ending for letter in BYTE_LETTERS for ending in endings]
         numbers, merges = {symbol: number for number, symbol in enumerate(symbols)}, []
         for merge in spec["model"]["merges"]:
             left, right = merge.split(" ") if isinstance(merge, str) else merge

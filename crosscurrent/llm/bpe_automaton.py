@@ -97,7 +97,7 @@ def _columns(symbols: int, merges: Merges) -> tuple[list[int], list[range]]:
 
 
 class MergeAutomaton(NamedTuple):
-    """The transition table of states by tokens. All arcs of one token lead to its ``targets`` entry.
+    """The transition table of states by tokens. A token's arcs all lead to its ``targets``.
 
     Nearly every cell holds an arc, so the table is stored as its sorted gaps.
     """

@@ -1,7 +1,7 @@
 """Normalises texts and splits them into the words that BPE encodes one by one.
 
-The rules come from the tokenizer's file, and the ``tokenizers`` library says what they mean. That is
-slow, so the common rules of word-end vocabularies are applied to whole arrays instead.
+The rules come from the tokenizer's file, and the ``tokenizers`` library says what they mean. That
+is slow, so the common rules of word-end vocabularies are applied to whole arrays instead.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ _WORD_SPLITTERS = [
 ]
 
 # Latin letters and common punctuation are in NFC, and have one lower case in all Unicode versions.
-_BEYOND_LATIN = re.compile("[^\x00-˿‐-‧]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u02ff\u2010-\u2027]")
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
 
@@ -46,9 +46,13 @@ def letters_to_bytes(letters: str) -> bytes:
 
 
 def _kind(library: Tokenizer, character: str) -> int:
-    """A character's class, asked of the library so that its Unicode version is the one that counts."""
-    words = [len(library.pre_tokenizer.pre_tokenize_str(lead + character)) for lead in ("", "a", "!")]
-    return {(0, 1, 1): _SPACE, (1, 1, 2): _LETTER, (1, 2, 2): _NUMBER}.get(tuple(words), _OTHER)
+    """A character's class, asked of the library so that its Unicode version counts."""
+    split = library.pre_tokenizer.pre_tokenize_str
+    if not split(character):
+        return _SPACE
+    if len(split(f"a{character}")) == 1:
+        return _LETTER
+    return _OTHER if len(split(f"!{character}")) == 1 else _NUMBER
 
 
 def _byte_kinds(library: Tokenizer, data: np.ndarray) -> np.ndarray:
@@ -95,7 +99,7 @@ def _split_one_by_one(library: Tokenizer, texts: Sequence[str]) -> tuple[pa.Arra
 
 
 def split_texts(rules: Mapping[str, Any], texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
-    """The UTF-8 words of ``texts`` under a ``normalizer`` and ``pre_tokenizer``, and their offsets."""
+    """The UTF-8 words of ``texts`` and their offsets, by a normalizer and a pre-tokenizer."""
     no_model = {"type": "BPE", "vocab": {}, "merges": []}
     library = Tokenizer.from_str(json.dumps({**rules, "model": no_model}))
     in_bulk = (rules["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS

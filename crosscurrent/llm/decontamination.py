@@ -55,7 +55,7 @@ def _sieve_bits(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sieve(table: DataFrame) -> np.ndarray:
-    """A Bloom filter of the hashes in the only column. It takes at most 16 MB, whatever their number.
+    """A Bloom filter of the hashes in the only column. It never takes more than 16 MB.
 
     It spares the shuffle nearly all n-grams of the corpus; the joins behind it remain exact.
     """
@@ -84,7 +84,7 @@ def _word_codes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 
 
 def _pieces(items: DataFrame, matching: Matching) -> DataFrame:
-    """Per piece of an item, its words and its ``grams``: each one's hash, then those of its words."""
+    """Per piece of an item, its words and its ``grams``: each one's hash, then its words'."""
     size, stride = matching.seed_words, matching.piece_words // 2
 
     def cut_items(ids: pa.Array, texts: pa.Array) -> Columns:
@@ -114,8 +114,10 @@ def _rare_seeds(docs: DataFrame, pieces: DataFrame, matching: Matching, keep: Ke
     An item that has leaked widely makes its own n-grams frequent. So the half of a piece's n-grams
     with the rarest words are seeds in any case.
     """
-    terms = pieces.select("piece", F.posexplode("grams").alias("place", "terms")).select(
-        "piece", "place", F.col("terms")[0].alias("gram"), F.posexplode("terms").alias("part", "term")
+    terms = (
+        pieces.select("piece", F.posexplode("grams").alias("place", "terms"))
+        .withColumn("gram", F.col("terms")[0])
+        .select("piece", "place", "gram", F.posexplode("terms").alias("part", "term"))
     )
     sieve = _sieve(terms.select("term"))
 
@@ -175,7 +177,8 @@ def _aligned(candidates: DataFrame, scoring: Scoring) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), _PAIRS_AT_ONCE):
                 part = batch.slice(first, _PAIRS_AT_ONCE)
-                pieces, passages = (unpack(part[name], np.uint32) for name in ("item_words", "words"))
+                pieces = unpack(part["item_words"], np.uint32)
+                passages = unpack(part["words"], np.uint32)
                 points, starts, ends = smith_waterman(pieces, passages, scoring)
                 yield {
                     "doc_id": part["doc_id"],
@@ -195,8 +198,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     """One row per ``doc_id`` that holds a copy of an ``item_id`` of ``items``, which has ``text``.
 
     It gives the best alignment's ``points``, their share of the possible ones as ``score``, and the
-    half-open range of its words, ``start_word`` and ``end_word``; of equal ones, the first. Case and
-    punctuation do not matter. Neither side needs to fit in memory.
+    half-open range of its words, ``start_word`` and ``end_word``; of equal ones, the first. Case
+    and punctuation do not matter. Neither side needs to fit in memory.
 
     Null texts, and items with fewer words than a seed, match nothing. Rows that share an id, or
     have none, are reported together. Other columns are ignored, and an empty side gives no rows.
@@ -216,12 +219,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
         score = (points / (words * matching.scoring.match)).alias("score")
         found = F.struct(score, "points", "start_word", "end_word")
         merit = F.struct(points, score, -F.col("start_word"), -F.col("end_word"))
-        copies = _aligned(candidates, matching.scoring).where(points >= matching.needed_points(words))
+        aligned = _aligned(candidates, matching.scoring)
+        copies = aligned.where(points >= matching.needed_points(words))
         best = copies.groupBy("doc_id", "item_id").agg(F.max_by(found, merit).alias("best"))
         return materialized(best.select("doc_id", "item_id", "best.*"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """The rows, with all their columns, whose own text holds no item, whatever their id."""
     by_text = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     leaked = lookup(find_leaks(by_text, items, matching).select("doc_id"))

@@ -28,10 +28,10 @@ def _matrix(cells: pa.ListArray) -> np.ndarray:
 
 
 def _fingerprinted(embeddings: DataFrame) -> DataFrame:
-    """Each row with its ``space`` of comparable vectors and, if it can link, a 128-bit ``digest``."""
+    """Each row with its ``space`` of comparable vectors and, if it can link, a long ``digest``."""
     require_columns(embeddings, ["vec_id", "embedding", "label"])
-    kind = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else None
-    vector = F.col("embedding").cast(kind or "array<double>")
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
     usable = (
         F.col("vec_id").isNotNull()
         & F.col("label").isNotNull()
@@ -81,6 +81,8 @@ def _hashed(vectors: DataFrame, schemes: Schemes) -> DataFrame:
 
 
 def _cosine(left: str, right: str) -> Column:
+    """The cosine of two vector columns; null where their lengths are too extreme to trust it."""
+
     def dot(a: str, b: str) -> Column:
         products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
         return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
@@ -96,10 +98,9 @@ def _in_teams(hashed: DataFrame, threshold: float, block_rows: int, keep: Keep)
     Every overfull bucket draws an anchor. Vectors within half the threshold's angle of one anchor
     are within the whole angle of each other, so their links are counted without being visited.
     """
-    places = hashed.select("member", "vector", F.explode("buckets").alias("bucket"))
+    places = hashed.select("member", "vec_id", "vector", F.explode("buckets").alias("bucket"))
     drawn = F.min_by("member", F.xxhash64("vec_id")).alias("anchor")
-    crowds = hashed.select("member", "vec_id", F.explode("buckets").alias("bucket"))
-    crowds = crowds.groupBy("bucket").agg(F.count("*").alias("crowd"), drawn)
+    crowds = places.groupBy("bucket").agg(F.count("*").alias("crowd"), drawn)
     anchors = hashed.select(F.col("member").alias("anchor"), F.col("vector").alias("centre"))
     anchors = keep(crowds.where(F.col("crowd") > block_rows).join(anchors, "anchor"))
     longest = anchors.agg(F.max(F.size("centre"))).first()[0] or 0
@@ -153,6 +154,22 @@ def _verified(tiled: DataFrame, threshold: float, schemes: Schemes) -> DataFrame
     return map_tiles(tiled, verify, "member bigint, links bigint, a bigint, b bigint")
 
 
+def _link_counts(vectors: DataFrame, teamed: DataFrame, found: DataFrame, keep: Keep) -> DataFrame:
+    """Per ``digest`` that has links, their number and the least id of its team as ``captain``."""
+    teams = teamed.groupBy("team").agg(
+        F.min("vec_id").alias("captain"), (F.sum("copies") - 1).alias("team_mates")
+    )
+    n_links = F.col("team_mates") + F.coalesce("links", F.lit(0))
+    return (
+        teamed.select("member", "team")
+        .join(lookup(keep(teams)), "team")
+        .join(vectors.select("member", "digest"), "member")
+        .join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
+        .select("digest", "captain", n_links.alias("n_links"))
+        .where("n_links > 0")
+    )
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.93, miss_rate: float = 1e-5, block_rows: int = 512
 ) -> DataFrame:
@@ -182,18 +199,7 @@ def near_duplicate_vectors(
         tiled = all_tiles(teamed.withColumn("bucket", F.explode("buckets")), block_rows, keep)
         found = keep(_verified(tiled, threshold, schemes))
 
-        teams = teamed.groupBy("team").agg(
-            F.min("vec_id").alias("captain"), (F.sum("copies") - 1).alias("team_mates")
-        )
-        n_links = F.col("team_mates") + F.coalesce("links", F.lit(0))
-        per_vector = keep(
-            teamed.select("member", "team")
-            .join(lookup(keep(teams)), "team")
-            .join(vectors.select("member", "digest"), "member")
-            .join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
-            .select("digest", "captain", n_links.alias("n_links"))
-            .where("n_links > 0")
-        )
+        per_vector = keep(_link_counts(vectors, teamed, found, keep))
         placed = keep(rows.select("vec_id", "digest").join(lookup(per_vector), "digest", "left"))
         in_team = placed.select(F.col("captain").alias("a"), F.col("vec_id").alias("b"))
         links = keep(found.select("a", "b").union(in_team).where("a != b").distinct())

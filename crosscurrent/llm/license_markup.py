@@ -31,7 +31,7 @@ def words_of(text: str) -> list[str]:
 
 @dataclass
 class WordAutomaton:
-    """States in a row. A word leads from a state to the next one, and a skip leads further for free.
+    """States in a row. A word leads to the next state, and a skip leads further for free.
 
     Sets of states are bit masks, so a step moves all open readings of a text at once.
     """
@@ -55,7 +55,9 @@ class WordAutomaton:
             if depth < 0:
                 break
         if depth or not mandatory:
-            raise ValueError("A template needs balanced optional regions and some mandatory wording")
+            raise ValueError(
+                "A template needs balanced optional regions and some mandatory wording"
+            )
 
         automaton, opened = cls(), []
         for number, part in enumerate(parts[mandatory[0] : mandatory[-1] + 1]):

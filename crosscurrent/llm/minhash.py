@@ -102,7 +102,7 @@ class MinHash:
         return gram_hash([used[:, row::rows] for row in range(rows)]).view(np.int64)
 
     def signatures(self, minima: np.ndarray) -> np.ndarray:
-        """Per set, the packed low bits of its minima as 64-bit words, one bit plane after another."""
+        """Per set, the packed low bits of its minima as 64-bit words, bit plane by bit plane."""
         planes = [(minima >> bit).astype(np.uint8) & 1 for bit in range(self.bits)]
         return np.packbits(np.hstack(planes), axis=1).view(np.uint64)
 

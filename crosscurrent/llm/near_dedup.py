@@ -63,7 +63,7 @@ def _suspects(sets: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _likely_pairs(tiles: Tiles, scheme: MinHash) -> Iterator[tuple[np.ndarray, ...]]:
-    """The rows and estimates of the pairs from different teams that their sketches leave possible."""
+    """The rows and estimates of the pairs across teams that their sketches leave possible."""
     team, size = (tiles.rows[name].to_numpy() for name in ("team", "n_shingles"))
     signature, parity = (
         unpack(tiles.rows[name], np.uint64)[0].reshape(len(team), -1)

@@ -27,8 +27,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(path), path)
 
 
-def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Encodes and decodes every document: its token count, and digests of its ids and their text."""
+def bpe_round_trip(
+    spark: SparkSession, folder: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Encodes and decodes every document: its token count, and digests of its ids and text."""
     tokenizer = BpeTokenizer.from_file(tokenizer_file)
     return round_trip(read_table(spark, folder, "documents"), tokenizer).select(
         "doc_id",

@@ -22,6 +22,7 @@ _SYLLABLES = [
 ]
 _SECRET_NAMES = """token api_key apiKey access_token client_secret secret password db_password
     SECRET_KEY TOKEN PASSWORD auth""".split()
+_OTHER_NAMES = ["name", "class", "href", "title", "mode"]
 _ASSIGNMENTS = [' = "', "='", '": "', "=", ": ", " = ", " is ", " "]
 _PLACEHOLDERS = """your_api_key_here <insert-token-here> ${ACCESS_TOKEN} changeme password123
     xxxxxxxxxxxxxxxxxxxx ******** [REDACTED] os.environ.get( 0000000000000000 {{secret_name}}
@@ -80,7 +81,7 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         "prose": F.lit(""),
         "secret": F.concat(_pick("secret", _SECRET_NAMES), assignment),
         "harmless": F.concat(_pick("harmless", HARMLESS_WORDS), assignment),
-        "setting": F.concat(_pick("setting", ["name", "class", "href", "title", "mode"]), assignment),
+        "setting": F.concat(_pick("setting", _OTHER_NAMES), assignment),
         "login": F.lit("postgres://admin:"),
     }
     # Which kind of string, standing where, is a secret.

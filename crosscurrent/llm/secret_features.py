@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Private keys, web tokens, quoted and bare assigned values, passwords in URLs, and long key-like runs.
-CANDIDATE = "|".join(
-    [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
-        r"(?<![\w+/-])(?:eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
-        r"""|(?<=["'])(?<=[=:] ?.)[^\s"']{8,}+(?=["'])"""
-        r"""|(?<=\w=)[^\s"'&;,<>=]{8,}+={0,2}"""
-        r"|(?<=\w:)[^\s:@/]{6,}+(?=@)"
-        r"|[\w+/-]{16,}+(?:={1,2}(?![^\s\"',;.]|[\"']\w))?)",
-    ]
-)
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]++-----END [A-Z ]{0,20}PRIVATE KEY-----"
+_TOKENS = {
+    "web token": r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+    "quoted value": r"""(?<=["'])(?<=[=:] ?.)[^\s"']{8,}+(?=["'])""",
+    "bare value": r"""(?<=\w=)[^\s"'&;,<>=]{8,}+={0,2}""",
+    "password in a url": r"(?<=\w:)[^\s:@/]{6,}+(?=@)",
+    "long run": r"[\w+/-]{16,}+={0,2}",
+}
+CANDIDATE = rf"{_PRIVATE_KEY}|(?<![\w+/-])(?:{'|'.join(_TOKENS.values())})"
 CONTEXT_CHARS = 48
 
 # Words of identifiers and placeholders. Random strings hold next to none of them.
@@ -31,7 +29,8 @@ HARMLESS_WORDS = """checksum commit digest dummy etag example fake fingerprint h
     placeholder revision sample sha sha1 sha256 sha512 uuid version""".split()
 
 # How the keys of widely used services begin.
-ISSUER_PREFIXES = "AKIA ASIA AIza ghp_ gho_ glpat- npm_ sk- sk_live_ xoxb- xoxp- eyJ -----BEGIN".split()
+ISSUER_PREFIXES = """AKIA ASIA AIza ghp_ gho_ glpat- npm_ sk- sk_live_ xoxb- xoxp- eyJ
+    -----BEGIN""".split()
 
 
 def _any_of(words: list[str]) -> str:
@@ -40,8 +39,9 @@ def _any_of(words: list[str]) -> str:
 
 def features(value: Column, before: Column, after: Column, path: Column) -> dict[str, Column]:
     """The features of a candidate ``value`` between two stretches of text. Nulls count as empty."""
-    value, before, after, path = (F.coalesce(part, F.lit("")) for part in (value, before, after, path))
-    before, after = F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS))
+    value, path = F.coalesce(value, F.lit("")), F.coalesce(path, F.lit(""))
+    before = F.right(F.coalesce(before, F.lit("")), F.lit(CONTEXT_CHARS))
+    after = F.left(F.coalesce(after, F.lit("")), F.lit(CONTEXT_CHARS))
     length = F.greatest(F.length(value), F.lit(1))
 
     def transitions(runs: str) -> Column:

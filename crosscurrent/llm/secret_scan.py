@@ -60,7 +60,8 @@ def train_forest(
         return Forest(("1D",))
     measures = features(*map(F.col, _FINDING))
     names = list(measures)
-    rows = VectorAssembler(inputCols=names, outputCol="features").transform(sample.withColumns(measures))
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    rows = assembler.transform(sample.withColumns(measures))
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
 
     spark = findings.sparkSession
@@ -77,9 +78,9 @@ def _feature_struct(*finding: Column) -> Column:
 
 
 def score_findings(findings: DataFrame, forest: Forest) -> DataFrame:
-    """The findings, of this or any other scanner, with the ``probability`` that each is a secret."""
-    measured = F.array(_feature_struct(*map(F.col, _FINDING)))
-    rows = findings.drop("probability").select(F.struct("*").alias("row"), measured.alias("measured"))
+    """The findings of any scanner, with the ``probability`` that each is a secret."""
+    measured = F.array(_feature_struct(*map(F.col, _FINDING))).alias("measured")
+    rows = findings.drop("probability").select(F.struct("*").alias("row"), measured)
     return rows.select("row.*", forest.probabilities("measured")[0].alias("probability"))
 
 
@@ -105,7 +106,7 @@ def _running_totals(sizes: Column) -> Column:
 
 
 def _scanned(docs: DataFrame, forest: Forest, path: str | None) -> DataFrame:
-    """Each ``row`` with its candidate ``values``, their ``chances``, and the ``gaps`` around them."""
+    """Each ``row`` with its candidate ``values``, their ``chances``, and the ``gaps`` between."""
     require_columns(docs, ["text", path] if path else ["text"])
     rows = docs.select(
         F.struct("*").alias("row"),
@@ -113,8 +114,7 @@ def _scanned(docs: DataFrame, forest: Forest, path: str | None) -> DataFrame:
         (F.col(path) if path else F.lit(None)).cast("string").alias("path"),
     )
     values, gaps, blank = F.col("values"), F.col("gaps"), F.array(F.lit(""))
-    rows = rows.withColumn("values", F.regexp_extract_all("whole", F.lit(CANDIDATE), 0))
-    rows = rows.withColumn("gaps", F.when(F.size(values) > 0, F.split("whole", CANDIDATE)).otherwise(blank))
+    cut_up = F.when(F.size(values) > 0, F.split("whole", CANDIDATE)).otherwise(blank)
     sides = F.arrays_zip(
         F.concat(blank, values).alias("previous"),
         gaps.alias("gap"),
@@ -125,7 +125,12 @@ def _scanned(docs: DataFrame, forest: Forest, path: str | None) -> DataFrame:
         F.slice(sides, 1, F.size(values)),
         lambda c: _feature_struct(c.value, F.concat(c.previous, c.gap), c.after, F.col("path")),
     )
-    return rows.withColumn("measured", measured).withColumn("chances", forest.probabilities("measured"))
+    return (
+        rows.withColumn("values", F.regexp_extract_all("whole", F.lit(CANDIDATE), 0))
+        .withColumn("gaps", cut_up)
+        .withColumn("measured", measured)
+        .withColumn("chances", forest.probabilities("measured"))
+    )
 
 
 def _redacted(cutoff: float) -> Column:
@@ -134,10 +139,23 @@ def _redacted(cutoff: float) -> Column:
     return F.when(F.array_max("chances") > cutoff, rebuilt).otherwise(F.col("row.text"))
 
 
+def _spans(cutoff: float) -> Column:
+    """The place and the probability of each secret. Places are only summed if there is one."""
+    lengths = F.transform("values", F.length)
+    leading_gaps = F.slice("gaps", 1, F.size("values"))
+    strides = F.zip_with(leading_gaps, lengths, lambda gap, length: F.length(gap) + length)
+    starts = F.zip_with(_given(strides, _running_totals), lengths, lambda end, length: end - length)
+    candidates = F.arrays_zip(
+        starts.alias("start"), lengths.alias("length"), F.col("chances").alias("probability")
+    )
+    secrets = F.filter(candidates, lambda candidate: candidate["probability"] > cutoff)
+    return F.when(F.array_max("chances") > cutoff, secrets).otherwise(F.array())
+
+
 def scan_secrets(
     docs: DataFrame, forest: Forest, path: str | None = None, cutoff: float = 0.5
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_secrets``, ``n_candidates``, the ``secrets`` and the redacted ``text``.
+    """Per row: ``doc_id``, ``n_secrets``, ``n_candidates``, ``secrets`` and redacted ``text``.
 
     A secret is a candidate whose ``probability`` is above the ``cutoff``. It is given by its
     ``start`` from 0 and its ``length``, in characters. ``path`` names a column that says where each
@@ -146,22 +164,12 @@ def scan_secrets(
     A text without secrets, a null one included, comes back as it is. Rows are independent, so
     repeated rows and null ids or paths pass. Other columns are left out, and no rows give no rows.
     """
-    values = F.col("values")
-    sizes = F.zip_with(F.slice("gaps", 1, F.size(values)), values, lambda g, v: F.length(g) + F.length(v))
-    candidates = F.arrays_zip(values, _given(sizes, _running_totals).alias("ends"), "chances")
-    secrets = F.transform(
-        F.filter(candidates, lambda found: found.chances > cutoff),
-        lambda found: F.struct(
-            (found.ends - F.length(found["values"])).alias("start"),
-            F.length(found["values"]).alias("length"),
-            found.chances.alias("probability"),
-        ),
-    )
-    return _scanned(docs, forest, path).select(
+    scanned = _scanned(docs, forest, path).withColumn("secrets", _spans(cutoff))
+    return scanned.select(
         "row.doc_id",
-        F.size(F.filter("chances", lambda chance: chance > cutoff)).cast("bigint").alias("n_secrets"),
-        F.size(values).cast("bigint").alias("n_candidates"),
-        F.when(F.array_max("chances") > cutoff, secrets).otherwise(F.array()).alias("secrets"),
+        F.size("secrets").cast("bigint").alias("n_secrets"),
+        F.size("values").cast("bigint").alias("n_candidates"),
+        "secrets",
         _redacted(cutoff).alias("text"),
     )
 

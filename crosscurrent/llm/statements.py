@@ -1,4 +1,4 @@
-"""What some corpus queries compute, stated a second time in DuckDB SQL so that tests can compare."""
+"""What some corpus queries compute, stated a second time in DuckDB SQL for the tests."""
 
 PAGE_RECORDS_SQL = """
 WITH payloads AS (

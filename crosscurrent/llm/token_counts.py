@@ -49,8 +49,8 @@ def length_histogram(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """One row for each length ``n_tokens`` that ``n_docs`` documents have once encoded.
 
     ``docs_at_least`` and ``tokens_at_least`` sum the documents of this length or more, and
-    ``total_docs`` and ``total_tokens`` all of them. ``quantile`` is the share that is no longer, and
-    ``truncated_tokens`` the corpus size under a context limit of this length.
+    ``total_docs`` and ``total_tokens`` all of them. ``quantile`` is the share that is no longer,
+    and ``truncated_tokens`` the corpus size under a context limit of this length.
 
     Every row counts, also a repeated one or one without an id. A null text has length 0. Other
     columns are ignored, and an empty table has no bins.
@@ -75,7 +75,7 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """Per ``context_limit``: the ``docs_cut`` short, and the ``tokens_kept`` and ``tokens_lost``."""
+    """Per ``context_limit``: the ``docs_cut`` short, the ``tokens_kept`` and ``tokens_lost``."""
 
     def largest(name: str, above: int) -> Column:
         return F.coalesce(F.max(F.when(F.col("n_tokens") > above, F.col(name))), F.lit(0))

@@ -8,14 +8,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.frames import union_all
 from crosscurrent.llm.arrays import hash_ranges, mix, owners, pack, portions, unpack
 from crosscurrent.llm.frames import (
-    SLICE_BYTES,
     Columns,
     id_and_text,
     lookup,
@@ -34,6 +32,7 @@ INSULTS = """asshole bastard bitch clown cretin disgusting dumb fool garbage idi
 
 _FEATURE_BITS = 20
 _STEM_BYTES = range(3, 7)
+_FEATURES_PER_BLOCK = 2**17
 _FOLDS = 3
 _LEAST_DOCUMENTS = 2
 _PRIOR_DOCUMENTS = 10
@@ -111,53 +110,65 @@ def severity_grades(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return graded.union(labels.where("toxic = 0").select("doc_id", F.lit(0)))
 
 
-def _sample(docs: DataFrame, grades: DataFrame, training: Training) -> list[pa.Table]:
-    """The features of the bounded sample: one table for each grade that has documents."""
+def _featurise(ids: pa.Array, texts: pa.Array) -> Columns:
+    columns, values, offsets = text_features(texts)
+    return {
+        "doc_id": ids,
+        "size": np.diff(offsets),
+        "columns": pack(columns, offsets),
+        "values": pack(values, offsets),
+    }
+
 
-    def featurise(ids: pa.Array, texts: pa.Array) -> Columns:
-        columns, values, offsets = text_features(texts)
-        return {"doc_id": ids, "columns": pack(columns, offsets), "values": pack(values, offsets)}
+def _within_bounds(rows: DataFrame, training: Training) -> pa.Table | None:
+    """The first featurised rows of one grade by ``lot``, each once; None if there are none."""
+    sizes = rows.select("lot", "size").orderBy("lot").limit(training.rows_per_grade).collect()
+    if not sizes:
+        return None
+    fitting = np.searchsorted(np.cumsum([row.size for row in sizes]), training.features_per_grade)
+    last = sizes[max(fitting - 1, 0)]
+    return rows.where(F.col("lot") <= last.lot).toArrow().sort_by("lot")
 
-    def first_of(frame: DataFrame, grade: int) -> DataFrame:
-        return frame.where(F.col("grade") == grade).orderBy("lot").limit(training.rows_per_grade)
 
+def _sample(docs: DataFrame, grades: DataFrame, training: Training) -> list[pa.Table]:
+    """The features of the bounded sample: one table for each grade that has documents."""
     with work_tables() as keep:
         known = grades.select("doc_id", F.col("grade").cast("int")).dropna()
         known = keep(known.groupBy("doc_id").agg(F.max("grade").alias("grade")))
-        levels = sorted(known.agg(F.collect_set("grade")).first()[0])
-        if not levels:
+        names = sorted(known.agg(F.collect_set("grade")).first()[0])
+        if not names:
             return []
-        known = known.withColumn("lot", F.xxhash64("doc_id"))
-        drawn = lookup(keep(union_all(*(first_of(known, grade) for grade in levels)).drop("lot")))
-        texts = id_and_text(docs).join(drawn, "doc_id", "left_semi")
-        rows = map_texts(texts, featurise, "doc_id bigint, columns binary, values binary")
+        by_grade = (known.where(F.col("grade") == name) for name in names)
+        drawn = (
+            ids.orderBy(F.xxhash64("doc_id")).limit(training.rows_per_grade) for ids in by_grade
+        )
+        drawn = lookup(keep(union_all(*drawn)))
+
+        texts = id_and_text(docs).join(drawn, "doc_id", "left_semi").distinct()
+        rows = map_texts(
+            texts, _featurise, "doc_id bigint, size int, columns binary, values binary"
+        )
         rows = keep(rows.join(drawn, "doc_id").withColumn("lot", F.xxhash64(*rows.columns)))
-
-        tables = []
-        for grade in levels:
-            sizes = first_of(rows.select("grade", "lot", F.length("values") / 4), grade).collect()
-            within = np.cumsum([size for _, _, size in sizes]) <= training.features_per_grade
-            if sizes:
-                count = max(int(within.sum()), 1)
-                chosen = rows.where((F.col("grade") == grade) & (F.col("lot") <= sizes[count - 1].lot))
-                tables.append(chosen.dropDuplicates(["lot"]).toArrow().sort_by("lot"))
-        return tables
+        tables = (_within_bounds(rows.where(F.col("grade") == name), training) for name in names)
+        return [table for table in tables if table is not None]
 
 
 def _blocks(tables: Sequence[pa.Table]) -> list[SparseRows]:
+    """The rows of all tables in order, in parts that fit the CPU cache."""
     blocks = []
     for batch in pa.concat_tables(tables).to_batches():
-        for rows in portions(pc.binary_length(batch["values"]).to_numpy(), SLICE_BYTES):
+        for rows in portions(batch["size"].to_numpy(), _FEATURES_PER_BLOCK):
             columns, offsets = unpack(batch["columns"][rows], np.int32)
-            blocks.append(SparseRows(columns, unpack(batch["values"][rows], np.float32)[0], offsets))
+            values, _ = unpack(batch["values"][rows], np.float32)
+            blocks.append(SparseRows(columns, values, offsets))
     return blocks
 
 
 def _fit_weights(tables: Sequence[pa.Table], training: Training, part: float = 1.0) -> np.ndarray:
     """Weights from one table per grade, in which every grade counts alike.
 
-    Each feature is first scaled by how unevenly it occurs in the lowest grade and above it (Wang and
-    Manning, 2012), so that many weak signs add up before rare words are learnt by heart. For a
+    Each feature is first scaled by how unevenly it occurs in the lowest grade and above it (Wang
+    and Manning, 2012), so that many weak signs add up before rare words are learnt by heart. For a
     ``part`` of the sample, prior and penalty shrink with it, so its scores have the same scale.
     """
     tables, weights = [table for table in tables if len(table)], np.zeros(2**_FEATURE_BITS)
@@ -213,8 +224,9 @@ def train_severity(
     levels = np.repeat(np.arange(len(sizes)), sizes)
     stands_for = (np.array([labelled[name] for name in names]) / sizes)[levels]
     as_feature = SparseRows(np.zeros(len(levels), int), held_out, np.arange(len(levels) + 1))
+    stands_for /= stands_for.mean()
     (slope,), thresholds = fit_ordinal(
-        [as_feature], levels, stands_for / stands_for.mean(), 1, training.penalty, training.iterations
+        [as_feature], levels, stands_for, 1, training.penalty, training.iterations
     )
     weights = _fit_weights(tables, training) * slope
     return SeverityModel(weights.astype(np.float32), thresholds.tolist(), names)
@@ -223,9 +235,9 @@ def train_severity(
 def grade_documents(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
     """Per row: ``doc_id``, ``toxic``, ``toxic_probability``, ``expected_severity`` and ``grade``.
 
-    A row is toxic above the ``cutoff``, and its grade is the median of the predicted ones. A null or
-    empty text has no features, so its score is 0. Rows are independent, so repeated rows and null
-    ids pass as they are. Other columns are left out, and no rows give no rows.
+    A row is toxic above the ``cutoff``, and its grade is the median of the predicted ones. A null
+    or empty text has no features, so its score is 0. Rows are independent, so repeated rows and
+    null ids pass as they are. Other columns are left out, and no rows give no rows.
     """
     scored = id_and_text(docs).select("doc_id", model.score(F.col("text")).alias("score"))
     steps = list(zip(model.chances(F.col("score")), np.diff(model.grades, prepend=0).tolist()))

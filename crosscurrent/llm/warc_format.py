@@ -1,7 +1,7 @@
 """WARC 1.1 records, and archives of them in the IIPC's Zstandard layout.
 
-An archive opens with a skippable frame that holds its dictionary. Each record is one Zstandard frame
-of its own, so it can be read from its offset without the records before it.
+An archive opens with a skippable frame that holds its dictionary. Each record is one Zstandard
+frame of its own, so it can be read from its offset without the records before it.
 """
 
 from __future__ import annotations
@@ -55,7 +55,12 @@ def record_id(page_id: int | None, digest: str) -> str:
 
 
 def format_record(
-    page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None, date: str
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    original: int | None,
+    date: str,
 ) -> bytes:
     """A response record, or a revisit without the payload if the page repeats an ``original``."""
     block = (
