@@ -8,6 +8,7 @@ gives an empty result.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ from crosscurrent.llm.decontamination import drop_contaminated
 from crosscurrent.llm.near_dedup import drop_near_duplicates
 from crosscurrent.llm.queries import read_table
 from crosscurrent.llm.secret_examples import starter_findings
-from crosscurrent.llm.secret_scan import redact_secrets, train_forest
+from crosscurrent.llm.secret_scan import REDACTED, redact_secrets, train_forest
 from crosscurrent.llm.toxicity import drop_toxic, severity_grades, train_severity
-from crosscurrent.session import materialized, staged
+from crosscurrent.session import build_session, materialized, staged
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, but replace the credentials in it, and count its characters anew."""
     redacted = redact_secrets(docs, train_forest(starter_findings(spark)), path="source")
-    n_chars = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
-    return redacted.withColumn("n_chars", n_chars)
+    recounted = F.when(F.col("text").contains(REDACTED), F.length("text"))
+    return redacted.withColumn("n_chars", F.coalesce(recounted, "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with tables.pop_all():
                 docs = tables.enter_context(staged(stage(spark, docs, sf_dir)))
         return materialized(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline as a job, and save its tokens as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
