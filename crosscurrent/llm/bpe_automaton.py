@@ -8,6 +8,7 @@ Tokens are numbered here by how they arise: first the single symbols, then one p
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate, chain
 from typing import NamedTuple
@@ -21,6 +22,9 @@ Merges = Sequence[tuple[int, int]]
 _NONE = -1
 _START = 0
 
+# An array step has a fixed cost, so the last few words, which may be very long, go on one by one.
+_FEWEST_IN_STEP = 24
+
 
 class Spellings(NamedTuple):
     """A trie of the arc labels, whose first nodes are the single symbols.
@@ -67,7 +71,8 @@ class Spellings(NamedTuple):
 
     def longest_tokens(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The longest token that starts at each of ``places``, as an array like ``symbols``."""
-        longest, nodes, depth = symbols.copy(), symbols[places], 0
+        longest, nodes, depth = np.full_like(symbols, _NONE), symbols[places], 0
+        longest[places] = nodes
         while len(places):
             depth += 1
             cells = self.rows.take(nodes) + symbols[depth:].take(places)
@@ -163,12 +168,12 @@ class MergeAutomaton(NamedTuple):
         ending_at = np.full(len(tape), _NONE, np.int32)
         places = starts[:-1].copy()
         tokens = longest[places]
-        while len(places):
+        while len(places) >= _FEWEST_IN_STEP:
             moves = self.has_arcs(self.targets.take(ending_at.take(places - 1)), tokens)
             places += lengths.take(tokens) * moves
             ending_at[places[moves] - 1] = tokens[moves]
             tokens = np.where(moves, longest.take(places), shorter.take(tokens))
-            stuck = np.flatnonzero(tokens == _NONE)
+            stuck = np.flatnonzero(~moves & (tokens == _NONE))
             while len(stuck):
                 last = ending_at[places[stuck] - 1]
                 ending_at[places[stuck] - 1] = _NONE
@@ -177,5 +182,25 @@ class MergeAutomaton(NamedTuple):
                 stuck = stuck[shorter[last] == _NONE]
             unfinished = np.flatnonzero(tape.take(places) != self.symbols)
             places, tokens = places.take(unfinished), tokens.take(unfinished)
+        for place, token in zip(places.tolist(), tokens.tolist()):
+            self._finish_word(place, token, memoryview(longest), memoryview(ending_at))
         ends = np.flatnonzero(ending_at != _NONE)
         return ending_at[ends], np.searchsorted(ends, starts)
+
+    def _finish_word(
+        self, place: int, token: int, longest: memoryview, ending_at: memoryview
+    ) -> None:
+        """The steps of ``encode`` for a single word, from the ``token`` to try at ``place``."""
+        targets, columns = memoryview(self.targets), memoryview(self.columns)
+        gap_starts, gap_ends = memoryview(self.gap_starts), memoryview(self.gap_ends)
+        lengths, shorter = map(memoryview, (self.spellings.lengths, self.spellings.shorter_token))
+        while token != _NONE:
+            cell = targets[ending_at[place - 1]] * len(columns) + columns[token]
+            if cell >= gap_ends[bisect_right(gap_starts, cell) - 1]:
+                place += lengths[token]
+                ending_at[place - 1], token = token, longest[place]
+                continue
+            while shorter[token] == _NONE:
+                token, ending_at[place - 1] = ending_at[place - 1], _NONE
+                place -= lengths[token]
+            token = shorter[token]

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from crosscurrent.llm import queries
+from crosscurrent.llm import bpe_automaton, queries
 from crosscurrent.llm.arrays import offsets_of
 from crosscurrent.llm.bpe import (
     DEFAULT_FILE,
@@ -53,7 +53,9 @@ def merged_by_hand(word, merges):
 
 
 @pytest.mark.parametrize("seed", range(12))
-def test_the_automaton_spells_every_word_as_the_merges_do(seed):
+@pytest.mark.parametrize("fewest_in_step", [1, 10**6])
+def test_the_automaton_spells_every_word_as_the_merges_do(seed, fewest_in_step, monkeypatch):
+    monkeypatch.setattr(bpe_automaton, "_FEWEST_IN_STEP", fewest_in_step)
     merges = random_merges(seed)
     words = [word for size in range(1, 7) for word in itertools.product(range(3), repeat=size)]
     words += [(0,) * 33, (0, 1) * 20]
@@ -70,7 +72,7 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(tokenizer_folder, nam
     ours, library = BpeTokenizer.from_file(path), Tokenizer.from_file(str(path))
     characters = [chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000]
     texts = [
-        *("", " ", "a" * 5001, "ab" * 300, "!" * 777),
+        *("", " ", "a" * 500_001, "ab" * 300, "!" * 777),
         *("".join(chance.choices(TRICKY, k=chance.randrange(30))) for _ in range(3000)),
         *("".join(characters[start : start + 64]) for start in range(0, len(characters), 64)),
         "a ".join(characters[:0x300]),
