@@ -118,8 +118,9 @@ class BpeTokenizer(NamedTuple):
         """Each sequence's arc labels, joined into bytes. Ids outside the vocabulary are skipped."""
         known = (ids >= 0) & (ids < len(self.labels))
         known &= self.labels.is_valid().to_numpy(zero_copy_only=False).take(ids, mode="clip")
-        labels = lists(self.labels.take(ids[known]), offsets_of(known)[offsets])
-        return pc.binary_join(labels, self.separator)
+        if not known.all():
+            ids, offsets = ids[known], offsets_of(known)[offsets]
+        return pc.binary_join(lists(self.labels.take(ids), offsets), self.separator)
 
 
 def _as_text(frame: DataFrame, name: str) -> DataFrame:

@@ -8,9 +8,10 @@ Tokens are numbered here by how they arise: first the single symbols, then one p
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate, chain
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,6 @@ from crosscurrent.llm.arrays import offsets_of
 Merges = Sequence[tuple[int, int]]
 
 _NONE = -1
-_START = 0
 
 # An array step has a fixed cost, so the last few words, which may be very long, go on one by one.
 _FEWEST_IN_STEP = 24
@@ -104,7 +104,8 @@ def _columns(symbols: int, merges: Merges) -> tuple[list[int], list[range]]:
 class MergeAutomaton(NamedTuple):
     """The transition table of states by tokens. A token's arcs all lead to its ``targets``.
 
-    Nearly every cell holds an arc, so the table is stored as its sorted gaps.
+    The last target is the start state. Nearly every cell holds an arc, so the table is stored as
+    its sorted gaps.
     """
 
     symbols: int
@@ -122,30 +123,29 @@ class MergeAutomaton(NamedTuple):
         turns the ``left`` arcs to a copy of their state from which ``right`` no longer leads on.
         """
         columns, closed = _columns(symbols, merges)
-        states: list[tuple[int, ...]] = [()]
-        targets, used = [_START] * symbols, [True] * symbols
+        # A state is the merges that have closed some of its arcs.
+        start: tuple[int, ...] = ()
+        targets, used = [start] * symbols, [True] * symbols
         for rank, (left, right) in enumerate(merges):
-            gaps, column = states[targets[left]], columns[right]
-            has_path = not any(column in closed[gap] for gap in gaps)
+            has_path = not any(columns[right] in closed[gap] for gap in targets[left])
             used.append(used[left] and used[right] and has_path)
             targets.append(targets[right])
-            targets[left] = len(states)
-            states.append((*gaps, rank))
-
-        reachable = sorted(set(targets))
-        ranks = np.fromiter(chain.from_iterable(states[state] for state in reachable), np.int64)
-        rows = np.repeat(reachable, [len(states[state]) for state in reachable]) * len(columns)
-        bounds = np.array([(gap.start, gap.stop) for gap in closed], np.int64).reshape(-1, 2)
-        starts, ends = (np.append(_NONE, rows + edge[ranks]) for edge in bounds.T)
-        order = np.argsort(starts)
-        return cls(
-            symbols,
-            np.array([*targets, _START], np.int64),
-            np.array(columns, np.int32),
-            starts[order],
-            np.maximum.accumulate(ends[order]),
-            Spellings.of(symbols, merges, used),
-        )
+            targets[left] = (*targets[left], rank)
+
+        numbers = {state: number for number, state in enumerate(dict.fromkeys([start, *targets]))}
+        gap_starts, gap_ends = array("q", [0]), array("q", [0])
+        for state, number in numbers.items():
+            row = number * len(columns)
+            for gap in sorted((closed[rank] for rank in state), key=lambda gap: gap.start):
+                if row + gap.start > gap_ends[-1]:
+                    gap_starts.append(row + gap.start)
+                    gap_ends.append(row + gap.stop)
+                else:
+                    gap_ends[-1] = max(gap_ends[-1], row + gap.stop)
+        cell_type = np.int32 if len(numbers) * len(columns) < 2**31 else np.int64
+        tables = [numbers[state] for state in [*targets, start]], columns, gap_starts, gap_ends
+        arrays = (np.array(table, cell_type) for table in tables)
+        return cls(symbols, *arrays, Spellings.of(symbols, merges, used))
 
     def has_arcs(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Whether each state has an arc for its token."""

@@ -54,6 +54,8 @@ def map_batches(
     def typed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.RecordBatch.from_pydict(columns, types)
+            # Arrow's allocator would hold on to freed buffers, beside those that NumPy's holds.
+            pa.default_memory_pool().release_unused()
 
     typed.__name__ = compute.__name__
     return frame.mapInArrow(typed, declared)

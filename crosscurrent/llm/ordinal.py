@@ -12,8 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from crosscurrent.llm.arrays import offsets_of
-
 _REMEMBERED_STEPS = 6
 _TOLERANCE = 1e-5
 
@@ -34,12 +32,41 @@ class SparseRows(NamedTuple):
         """Add each row, times its weight, to the ``totals`` per column."""
         np.add.at(totals, self.columns, np.repeat(row_weights, np.diff(self.offsets)) * self.values)
 
-    def renumbered(self, places: np.ndarray, scales: np.ndarray) -> SparseRows:
-        """The rows with each column moved to its place and scaled there; place -1 drops it."""
-        columns = places.take(self.columns)
-        stays = columns >= 0
-        values = (self.values[stays] * scales.take(columns[stays])).astype(np.float32)
-        return SparseRows(columns[stays], values, offsets_of(stays)[self.offsets])
+
+class Design(NamedTuple):
+    """Blocks of rows, seen through the ``used`` ones of ``width`` columns times their ``scales``.
+
+    Selecting and scaling are applied to the weights, so the rows are never copied.
+    """
+
+    blocks: Sequence[SparseRows]
+    width: int
+    used: np.ndarray
+    scales: np.ndarray
+
+    @classmethod
+    def of(cls, rows: SparseRows, width: int) -> Design:
+        """All columns of ``rows``, as they are."""
+        return cls([rows], width, np.arange(width), np.ones(width))
+
+    def column_weights(self, weights: np.ndarray) -> np.ndarray:
+        """The weights for plain rows that give the same scores."""
+        spread_out = np.zeros(self.width)
+        spread_out[self.used] = weights * self.scales
+        return spread_out
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each row."""
+        column_weights = self.column_weights(weights)
+        return np.concatenate([block.dot(column_weights) for block in self.blocks])
+
+    def totals(self, row_weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each used column."""
+        totals = np.zeros(self.width)
+        ends = np.cumsum([len(block.offsets) - 1 for block in self.blocks])
+        for block, some in zip(self.blocks, np.split(row_weights, ends)):
+            block.add_to(totals, some)
+        return totals[self.used] * self.scales
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -54,7 +81,7 @@ def _thresholds(free: np.ndarray) -> np.ndarray:
 
 def penalised_loss(
     parameters: np.ndarray,
-    blocks: Sequence[SparseRows],
+    design: Design,
     levels: np.ndarray,
     row_weights: np.ndarray,
     penalty: float,
@@ -65,8 +92,7 @@ def penalised_loss(
     """
     weights, free = np.split(parameters, [-levels.max()])
     bounds = np.concatenate([[-np.inf], _thresholds(free), [np.inf]])
-    block_scores = [block.dot(weights) for block in blocks]
-    scores = np.concatenate(block_scores)
+    scores = design.scores(weights)
     low, high = bounds[levels] - scores, bounds[levels + 1] - scores
 
     # sigmoid(high) - sigmoid(low) equals sigmoid(high) * sigmoid(-low) * width, without cancelling.
@@ -75,10 +101,7 @@ def penalised_loss(
     by_high = row_weights * (sigmoid(high) - 1 / width)
     by_low = row_weights * (1 / width - sigmoid(-low))
 
-    by_weight = penalty * weights
-    block_ends = np.cumsum([len(each) for each in block_scores])
-    for block, by_score in zip(blocks, np.split(-by_high - by_low, block_ends)):
-        block.add_to(by_weight, by_score)
+    by_weight = penalty * weights - design.totals(by_high + by_low)
     by_threshold = np.bincount(levels, by_high)[:-1] + np.bincount(levels, by_low)[1:]
     by_free = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1.0], np.exp(free[1:])])
     loss = row_weights @ losses + penalty / 2 * (weights @ weights)
@@ -112,25 +135,25 @@ def _minimise(
             break
         turned = next_gradient - gradient
         if step @ turned > 0:
-            history.append((step, turned, step @ turned))
+            history.append((step.astype(np.float32), turned.astype(np.float32), step @ turned))
         loss, gradient = next_loss, next_gradient
     return point
 
 
 def fit_ordinal(
-    blocks: Sequence[SparseRows],
+    design: Design,
     levels: np.ndarray,
     row_weights: np.ndarray,
-    width: int,
     penalty: float,
     iterations: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``width`` weights and the thresholds that best explain ``levels``.
+    """The weight of each column, and the thresholds that best explain ``levels``.
 
     The levels count from 0 without a gap, and there are at least two.
     """
+    width = len(design.used)
     start = np.zeros(width + levels.max())
     best = _minimise(
-        lambda point: penalised_loss(point, blocks, levels, row_weights, penalty), start, iterations
+        lambda point: penalised_loss(point, design, levels, row_weights, penalty), start, iterations
     )
-    return best[:width], _thresholds(best[width:])
+    return design.column_weights(best[:width]), _thresholds(best[width:])

@@ -22,7 +22,7 @@ from crosscurrent.llm.frames import (
     whole_text,
     work_tables,
 )
-from crosscurrent.llm.ordinal import SparseRows, fit_ordinal
+from crosscurrent.llm.ordinal import Design, SparseRows, fit_ordinal
 from crosscurrent.llm.words import folded_words
 from crosscurrent.session import materialized
 
@@ -104,7 +104,7 @@ def text_features(texts: pa.Array) -> SparseRows:
 def severity_grades(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``grade`` from 0/1 ``toxic`` labels: 0 clean, 1 toxic, 2 openly insulting."""
     toxic = materialized(labels.where("toxic > 0").select("doc_id"))
-    insulting = F.col("text").rlike(rf"(?i)\b({'|'.join(INSULTS)})s?\b")
+    insulting = F.col("text").rlike(rf"(?i)(?<![a-z])(?:{'|'.join(INSULTS)})s?(?![a-z])")
     graded = id_and_text(docs).join(lookup(toxic), "doc_id", "left_semi")
     graded = graded.select("doc_id", F.when(insulting, 2).otherwise(1).alias("grade"))
     return graded.union(labels.where("toxic = 0").select("doc_id", F.lit(0)))
@@ -126,8 +126,8 @@ def _within_bounds(rows: DataFrame, training: Training) -> pa.Table | None:
     if not sizes:
         return None
     fitting = np.searchsorted(np.cumsum([row.size for row in sizes]), training.features_per_grade)
-    last = sizes[max(fitting - 1, 0)]
-    return rows.where(F.col("lot") <= last.lot).toArrow().sort_by("lot")
+    count = max(int(fitting), 1)
+    return rows.where(F.col("lot") <= sizes[count - 1].lot).orderBy("lot").limit(count).toArrow()
 
 
 def _sample(docs: DataFrame, grades: DataFrame, training: Training) -> list[pa.Table]:
@@ -171,25 +171,39 @@ def _fit_weights(tables: Sequence[pa.Table], training: Training, part: float = 1
     and Manning, 2012), so that many weak signs add up before rare words are learnt by heart. For a
     ``part`` of the sample, prior and penalty shrink with it, so its scores have the same scale.
     """
-    tables, weights = [table for table in tables if len(table)], np.zeros(2**_FEATURE_BITS)
+    tables = [table for table in tables if len(table)]
     if len(tables) < 2:
-        return weights
+        return np.zeros(2**_FEATURE_BITS)
     sizes = np.array([len(table) for table in tables])
-    holders = np.zeros((2, len(weights)))
+    holders = np.zeros((2, 2**_FEATURE_BITS), np.int32)
     for counts, some in zip(holders, (tables[:1], tables[1:])):
         for block in _blocks(some):
-            np.add.at(counts, block.columns, 1.0)
-    is_used = holders.sum(axis=0) >= _LEAST_DOCUMENTS
+            np.add.at(counts, block.columns, np.int32(1))
+    used = np.flatnonzero(holders[0] + holders[1] >= _LEAST_DOCUMENTS)
     shares = np.array([[sizes[0]], [sizes[1:].sum()]]) / sizes.sum()
-    scales = np.abs(np.subtract(*np.log(holders[:, is_used] / shares + _PRIOR_DOCUMENTS * part)))
+    scales = np.abs(np.subtract(*np.log(holders[:, used] / shares + _PRIOR_DOCUMENTS * part)))
 
-    places = np.where(is_used, np.cumsum(is_used, dtype=np.int32) - 1, -1)
-    blocks = [block.renumbered(places, scales) for block in _blocks(tables)]
+    design = Design(_blocks(tables), 2**_FEATURE_BITS, used, scales)
     levels = np.repeat(np.arange(len(sizes)), sizes)
-    balance, penalty = (sizes.mean() / sizes)[levels], training.penalty * part
-    fitted, _ = fit_ordinal(blocks, levels, balance, len(scales), penalty, training.iterations)
-    weights[is_used] = fitted * scales
-    return weights
+    balance = (sizes.mean() / sizes)[levels]
+    return fit_ordinal(design, levels, balance, training.penalty * part, training.iterations)[0]
+
+
+def _held_out_scores(tables: Sequence[pa.Table], training: Training) -> np.ndarray:
+    """Each row's score under weights that have not seen it. Folds are slices, and so no copies."""
+    scores = [np.zeros(len(table)) for table in tables]
+    for fold in range(_FOLDS):
+        held = [slice(*(len(table) * n // _FOLDS for n in (fold, fold + 1))) for table in tables]
+        others = [
+            pa.concat_tables([table[: rows.start], table[rows.stop :]])
+            for table, rows in zip(tables, held)
+        ]
+        weights = _fit_weights(others, training, part=1 - 1 / _FOLDS)
+        for found, table, rows in zip(scores, tables, held):
+            found[rows] = [
+                score for block in _blocks([table[rows]]) for score in block.dot(weights)
+            ]
+    return np.concatenate(scores)
 
 
 def train_severity(
@@ -213,20 +227,13 @@ def train_severity(
         return SeverityModel(np.zeros(2**_FEATURE_BITS, np.float32), [], names or [0])
 
     sizes = np.array([len(table) for table in tables])
-    folds = [np.arange(size) % _FOLDS for size in sizes]
-    held_out = np.zeros(sizes.sum())
-    for fold in range(_FOLDS):
-        others = [table.filter(numbers != fold) for table, numbers in zip(tables, folds)]
-        fitted = _fit_weights(others, training, part=1 - 1 / _FOLDS)
-        scores = np.concatenate([block.dot(fitted) for block in _blocks(tables)])
-        held_out += scores * (np.concatenate(folds) == fold)
-
+    held_out = _held_out_scores(tables, training)
     levels = np.repeat(np.arange(len(sizes)), sizes)
     stands_for = (np.array([labelled[name] for name in names]) / sizes)[levels]
     as_feature = SparseRows(np.zeros(len(levels), int), held_out, np.arange(len(levels) + 1))
     stands_for /= stands_for.mean()
     (slope,), thresholds = fit_ordinal(
-        [as_feature], levels, stands_for, 1, training.penalty, training.iterations
+        Design.of(as_feature, 1), levels, stands_for, training.penalty, training.iterations
     )
     weights = _fit_weights(tables, training) * slope
     return SeverityModel(weights.astype(np.float32), thresholds.tolist(), names)

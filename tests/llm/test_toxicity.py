@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosscurrent.llm import queries, toxicity
-from crosscurrent.llm.ordinal import SparseRows, fit_ordinal, penalised_loss
+from crosscurrent.llm.ordinal import Design, SparseRows, fit_ordinal, penalised_loss
 from crosscurrent.llm.toxicity import (
     Training,
     drop_toxic,
@@ -49,11 +49,11 @@ def drawn():
     values = chance.normal(size=(20_000, 3))
     levels = np.searchsorted([-1, 0.5, 2], values @ [2, -1, 0] + chance.logistic(size=len(values)))
     rows = SparseRows(np.tile(np.arange(3), len(values)), values.ravel(), np.arange(0, 60_001, 3))
-    return [rows], levels, np.ones(len(levels))
+    return Design.of(rows, 3), levels, np.ones(len(levels))
 
 
 def test_the_fit_recovers_weights_and_thresholds(drawn):
-    weights, thresholds = fit_ordinal(*drawn, width=3, penalty=0.0, iterations=100)
+    weights, thresholds = fit_ordinal(*drawn, penalty=0.0, iterations=100)
     assert [*weights, *thresholds] == pytest.approx([2, -1, 0, -1, 0.5, 2], abs=0.06)
 
 
