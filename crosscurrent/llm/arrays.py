@@ -103,3 +103,9 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
 def list_rows(matrix: np.ndarray) -> pa.ListArray:
     """One list cell per row of ``matrix``."""
     return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def most_successes(trials: int, chance: float, risk: float) -> int:
+    """The least count that a binomial variable exceeds with a probability of at most ``risk``."""
+    chances = np.polynomial.polynomial.polypow([1 - chance, chance], trials)
+    return int(np.searchsorted(np.cumsum(chances), 1 - risk))

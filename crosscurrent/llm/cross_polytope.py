@@ -7,12 +7,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from crosscurrent.llm.arrays import mix, random_words
+from crosscurrent.llm.arrays import mix, most_successes, random_words
 
 # Three rounds of sign flips and Hadamard transforms act like a random rotation from this width on.
 _LEAST_WIDTH = 64
 _ROUNDS = 3
 _TRIAL_PAIRS = 2000
+_SIGN_BITS = 128
 
 
 def padded_width(dimensions: int) -> int:
@@ -36,6 +37,11 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return result
 
 
+def most_unequal_signs(threshold: float, miss_rate: float) -> int:
+    """In how many ``signs`` vectors at the ``threshold`` differ at most, save by rare chance."""
+    return most_successes(_SIGN_BITS, math.acos(threshold) / math.pi, miss_rate)
+
+
 @dataclass(frozen=True)
 class CrossPolytope:
     """``tables`` of buckets, each named by the nearest axis after each of ``hashes`` rotations.
@@ -95,3 +101,10 @@ class CrossPolytope:
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The ``tables * probes`` bucket keys of each unit vector, table by table."""
         return np.hstack([self._probe(vectors, table) for table in range(self.tables)])
+
+    def signs(self, vectors: np.ndarray) -> np.ndarray:
+        """Per vector, the packed signs of some axes under rotations that no table uses."""
+        first = self.tables * self.hashes
+        spare = range(first, first + math.ceil(_SIGN_BITS / self.width))
+        axes = np.hstack([self.rotate(vectors, rotation) for rotation in spare])
+        return np.packbits(axes[:, :_SIGN_BITS] < 0, axis=1)

@@ -11,14 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.frames import require_columns
-from crosscurrent.llm.arrays import list_rows, portions
+from crosscurrent.llm.arrays import list_rows, pack_rows, portions, unpack
 from crosscurrent.llm.components import connected_components, relabel, smallest_reachable
-from crosscurrent.llm.cross_polytope import CrossPolytope, padded_width, unit_vectors
+from crosscurrent.llm.cross_polytope import (
+    CrossPolytope,
+    most_unequal_signs,
+    padded_width,
+    unit_vectors,
+)
 from crosscurrent.llm.frames import Columns, Keep, lookup, map_batches, work_tables
-from crosscurrent.llm.tiles import Tiles, all_tiles, map_tiles
+from crosscurrent.llm.tiles import Tiles, all_tiles, in_shared_buckets, map_tiles, sample_tiles
 from crosscurrent.session import materialized
 
 _VALUES_AT_ONCE = 2**17
+_CROWD = 16
 
 Schemes = Mapping[int, CrossPolytope]
 
@@ -61,9 +67,7 @@ def _schemes(vectors: DataFrame, threshold: float, miss_rate: float, block_rows:
 
 
 def _hashed(vectors: DataFrame, schemes: Schemes) -> DataFrame:
-    """The vectors with their ``buckets``, which vectors of another space never share."""
-    carried = vectors.select("member", "vec_id", "copies", "vector")
-    names = carried.columns
+    """Each member's ``signs`` and ``buckets``, which vectors of another space never share."""
 
     def hash_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -71,13 +75,51 @@ def _hashed(vectors: DataFrame, schemes: Schemes) -> DataFrame:
             for length in np.unique(lengths).tolist():
                 alike, scheme = batch.filter(lengths == length), schemes[padded_width(length)]
                 for rows in portions(np.full(len(alike), scheme.width), _VALUES_AT_ONCE):
-                    part = alike[rows]
-                    keys = scheme.buckets(unit_vectors(_matrix(part["vector"]))).view(np.int64)
-                    keys ^= part["space"].to_numpy()[:, None]
-                    yield {**{name: part[name] for name in names}, "buckets": list_rows(keys)}
+                    units = unit_vectors(_matrix(alike["vector"][rows]))
+                    keys = scheme.buckets(units).view(np.int64)
+                    yield {
+                        "member": alike["member"][rows],
+                        "signs": pack_rows(scheme.signs(units)),
+                        "buckets": list_rows(keys ^ alike["space"][rows].to_numpy()[:, None]),
+                    }
 
-    schema = f"{carried.schema.toNullable().toDDL()}, buckets array<bigint>"
-    return map_batches(vectors.drop("digest"), hash_vectors, schema)
+    schema = "member bigint, signs binary, buckets array<bigint>"
+    return map_batches(vectors.select("member", "space", "vector"), hash_vectors, schema)
+
+
+def _suspects(
+    vectors: DataFrame, schemes: Schemes, most_unequal: int, block_rows: int, keep: Keep
+) -> DataFrame:
+    """The vectors that have ``promising`` buckets: with a mate of like signs in them, or overfull.
+
+    Most bucket mates are unrelated. This finds that out from 16 bytes, so only vectors with a
+    likely partner are ever copied to their buckets.
+    """
+
+    def screen(tiles: Tiles) -> Iterator[Columns]:
+        rows = tiles.rows
+        signs = unpack(rows["signs"], np.uint64)[0].reshape(len(rows), -1).T.copy()
+        promising = rows["bucket_size"].to_numpy() > block_rows
+        for a, b in tiles.pairs():
+            alike = sum(np.bitwise_count(word[a] ^ word[b]) for word in signs) <= most_unequal
+            promising[a[alike]] = promising[b[alike]] = True
+        yield {name: rows[name].filter(promising) for name in ("member", "bucket")}
+
+    hashed = keep(_hashed(vectors, schemes))
+    places = hashed.select("member", "signs", F.explode("buckets").alias("bucket"))
+    tiled = sample_tiles(in_shared_buckets(places, keep), block_rows)
+    passed = map_tiles(tiled, screen, "member bigint, bucket bigint")
+    passed = keep(passed.groupBy("member").agg(F.collect_list("bucket").alias("promising")))
+    most_buckets = max((scheme.tables * scheme.probes for scheme in schemes.values()), default=0)
+    return keep(
+        vectors.drop("digest", "space")
+        .join(lookup(passed, row_bytes=64 + 8 * most_buckets), "member")
+        .join(hashed.drop("signs"), "member")
+    )
+
+
+def _in_buckets(suspects: DataFrame) -> DataFrame:
+    return suspects.withColumn("bucket", F.explode("promising")).drop("promising")
 
 
 def _cosine(left: str, right: str) -> Column:
@@ -92,26 +134,29 @@ def _cosine(left: str, right: str) -> Column:
     return F.when(reliable, dot(left, right) / F.sqrt(squares[0] * squares[1]))
 
 
-def _in_teams(hashed: DataFrame, threshold: float, block_rows: int, keep: Keep) -> DataFrame:
-    """Add each vector's ``team``: vectors that are certain to be linked with each other.
+def _teams(suspects: DataFrame, threshold: float, keep: Keep) -> DataFrame:
+    """The ``team`` of each ``member`` that is certain to be linked with all others of that team.
 
-    Every overfull bucket draws an anchor. Vectors within half the threshold's angle of one anchor
+    Every crowded bucket draws an anchor. Vectors within half the threshold's angle of one anchor
     are within the whole angle of each other, so their links are counted without being visited.
     """
-    places = hashed.select("member", "vec_id", "vector", F.explode("buckets").alias("bucket"))
+    places = _in_buckets(suspects)
     drawn = F.min_by("member", F.xxhash64("vec_id")).alias("anchor")
     crowds = places.groupBy("bucket").agg(F.count("*").alias("crowd"), drawn)
-    anchors = hashed.select(F.col("member").alias("anchor"), F.col("vector").alias("centre"))
-    anchors = keep(crowds.where(F.col("crowd") > block_rows).join(anchors, "anchor"))
+    anchors = suspects.select(F.col("member").alias("anchor"), F.col("vector").alias("centre"))
+    anchors = keep(crowds.where(F.col("crowd") >= _CROWD).join(anchors, "anchor"))
     longest = anchors.agg(F.max(F.size("centre"))).first()[0] or 0
-    teams = (
+    return (
         places.join(lookup(anchors, row_bytes=64 + 8 * longest), "bucket")
         .where(_cosine("vector", "centre") >= math.sqrt((1 + threshold) / 2) + 1e-9)
         .groupBy("member")
         .agg(F.max_by("anchor", F.struct("crowd", "anchor")).alias("team"))
     )
-    joined = hashed.join(teams, "member", "left")
-    return keep(joined.withColumn("team", F.coalesce("team", "member")))
+
+
+def _with_team(members: DataFrame, teams: DataFrame) -> DataFrame:
+    """Add ``team``. A member that has none is a team of its own."""
+    return members.join(teams, "member", "left").withColumn("team", F.coalesce("team", "member"))
 
 
 def _new_links(
@@ -154,18 +199,15 @@ def _verified(tiled: DataFrame, threshold: float, schemes: Schemes) -> DataFrame
     return map_tiles(tiled, verify, "member bigint, links bigint, a bigint, b bigint")
 
 
-def _link_counts(vectors: DataFrame, teamed: DataFrame, found: DataFrame, keep: Keep) -> DataFrame:
-    """Per ``digest`` that has links, their number and the least id of its team as ``captain``."""
+def _link_counts(teamed: DataFrame, found: DataFrame, keep: Keep) -> DataFrame:
+    """Per ``digest`` that has links, their number, and its team's least id as ``captain``."""
     teams = teamed.groupBy("team").agg(
         F.min("vec_id").alias("captain"), (F.sum("copies") - 1).alias("team_mates")
     )
-    n_links = F.col("team_mates") + F.coalesce("links", F.lit(0))
     return (
-        teamed.select("member", "team")
-        .join(lookup(keep(teams)), "team")
-        .join(vectors.select("member", "digest"), "member")
+        teamed.join(lookup(keep(teams.where("team_mates > 0"))), "team", "left")
         .join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
-        .select("digest", "captain", n_links.alias("n_links"))
+        .selectExpr("digest", "captain", "zeroifnull(team_mates) + zeroifnull(links) AS n_links")
         .where("n_links > 0")
     )
 
@@ -177,7 +219,7 @@ def near_duplicate_vectors(
 
     Two rows are linked if their labels and lengths are equal and their cosine, in double precision,
     is at least ``threshold``. No link is false, and one right at the threshold is overlooked with
-    a chance of about ``miss_rate`` at any table size. A component keeps its smallest id.
+    a chance of about twice ``miss_rate`` at any table size. A component keeps its smallest id.
 
     Rows with a null id or label, and vectors that are null, empty, zero or not finite throughout,
     link with nothing and are kept. Repeated rows link with each other, and rows that share an id
@@ -195,11 +237,13 @@ def near_duplicate_vectors(
             .withColumn("member", F.monotonically_increasing_id())
         )
         schemes = _schemes(vectors, threshold, miss_rate, block_rows)
-        teamed = _in_teams(keep(_hashed(vectors, schemes)), threshold, block_rows, keep)
-        tiled = all_tiles(teamed.withColumn("bucket", F.explode("buckets")), block_rows, keep)
+        most_unequal = most_unequal_signs(threshold, miss_rate)
+        suspects = _suspects(vectors, schemes, most_unequal, block_rows, keep)
+        teams = lookup(keep(_teams(suspects, threshold, keep)))
+        tiled = all_tiles(_in_buckets(_with_team(suspects, teams)), block_rows, keep)
         found = keep(_verified(tiled, threshold, schemes))
 
-        per_vector = keep(_link_counts(vectors, teamed, found, keep))
+        per_vector = keep(_link_counts(_with_team(vectors, teams), found, keep))
         placed = keep(rows.select("vec_id", "digest").join(lookup(per_vector), "digest", "left"))
         in_team = placed.select(F.col("captain").alias("a"), F.col("vec_id").alias("b"))
         links = keep(found.select("a", "b").union(in_team).where("a != b").distinct())

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from crosscurrent.llm.arrays import mix, offsets_of, owners, random_words
+from crosscurrent.llm.arrays import mix, most_successes, offsets_of, owners, random_words
 from crosscurrent.llm.words import WHITE_SPACE, gram_hash, ngrams, split_words
 
 _PARITY_BITS = 2048
@@ -74,11 +73,7 @@ class MinHash:
     def lowest_estimate(self) -> float:
         """The estimate that a pair at the threshold reaches, but for the miss rate."""
         differ = (1 - self.percent / 100) * (1 - 2.0**-self.bits)
-        chances = [
-            math.comb(self.minima, count) * differ**count * (1 - differ) ** (self.minima - count)
-            for count in range(self.minima + 1)
-        ]
-        return self._corrected(np.searchsorted(np.cumsum(chances), 1 - self.miss_rate))
+        return self._corrected(most_successes(self.minima, differ, self.miss_rate))
 
     def _corrected(self, mismatches: np.ndarray) -> np.ndarray:
         by_chance = 2.0**-self.bits

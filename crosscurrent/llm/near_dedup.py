@@ -23,7 +23,7 @@ from crosscurrent.llm.frames import (
     work_tables,
 )
 from crosscurrent.llm.minhash import MinHash, parities, shingle_sets
-from crosscurrent.llm.tiles import Tiles, all_tiles, map_tiles, sample_tiles
+from crosscurrent.llm.tiles import Tiles, all_tiles, in_shared_buckets, map_tiles, sample_tiles
 from crosscurrent.llm.words import gram_hash
 from crosscurrent.session import materialized
 
@@ -54,9 +54,7 @@ def sketch_documents(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
 
 def _suspects(sets: DataFrame, keep: Keep) -> DataFrame:
     """The sets that share a band with another, with those ``buckets`` and their sizes."""
-    places = sets.select("member", F.explode("bands").alias("bucket"))
-    sizes = places.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    shared = places.join(lookup(keep(sizes.where("bucket_size > 1"))), "bucket")
+    shared = in_shared_buckets(sets.select("member", F.explode("bands").alias("bucket")), keep)
     buckets = F.collect_list(F.struct("bucket", "bucket_size")).alias("buckets")
     sketches = sets.select("member", "n_shingles", "signature", "parity")
     return keep(sketches.join(shared.groupBy("member").agg(buckets), "member"))

@@ -48,6 +48,12 @@ class Tiles(NamedTuple):
             yield np.repeat(row[some], counts[some]), ranges(firsts[some], counts[some])
 
 
+def in_shared_buckets(members: DataFrame, keep: Keep) -> DataFrame:
+    """The rows whose ``bucket`` holds others too, with their number as ``bucket_size``."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
+    return members.join(lookup(keep(sizes.where("bucket_size > 1"))), "bucket")
+
+
 def _block_among(count: Column) -> Column:
     return F.pmod(F.xxhash64("member", "bucket"), count)
 
