@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from crosscurrent.llm.bpe import BpeTokenizer, count_tokens
 from crosscurrent.session import materialized
 
-# Lengths are summed within bands of this many. A text holds under 2 GiB, which bounds their number.
-_BAND_BITS = 12
+# Lengths are summed within bands that share this many leading bits, which makes under 2,000 bands.
+_BAND_BITS = 6
 
 
 def suffix_sums(lengths: DataFrame) -> DataFrame:
     """``length_histogram`` for rows that already hold their ``n_tokens``; null counts as 0."""
     length = F.coalesce(F.col("n_tokens").cast("bigint"), F.lit(0)).alias("n_tokens")
     bins = materialized(lengths.groupBy(length).agg(F.count("*").alias("n_docs")))
-    bins = bins.withColumn("band", F.shiftright("n_tokens", _BAND_BITS))
+    low_bits = f"greatest(length(bin(n_tokens)) - {_BAND_BITS}, 0)"
+    bins = bins.withColumn("band", F.expr(f"n_tokens >> {low_bits} << {low_bits}"))
     docs, tokens = F.sum("n_docs"), F.sum(F.col("n_docs") * F.col("n_tokens"))
 
     above, total_docs, total_tokens = [], 0, 0
@@ -52,8 +53,8 @@ def length_histogram(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     ``total_docs`` and ``total_tokens`` all of them. ``quantile`` is the share that is no longer,
     and ``truncated_tokens`` the corpus size under a context limit of this length.
 
-    Every row counts, also a repeated one or one without an id. A null text has length 0. Other
-    columns are ignored, and an empty table has no bins.
+    Every row counts, also a repeated one or one without an id. A null or empty text has length 0,
+    and no text is cut short. Other columns are ignored, and an empty table has no bins.
     """
     return suffix_sums(count_tokens(docs, tokenizer))
 
