@@ -130,8 +130,9 @@ def _as_text(frame: DataFrame, name: str) -> DataFrame:
 def encode_documents(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens`` and the ``ids`` of its whole text, with no tokens added.
 
-    A null text has no ids. Rows are independent, so repeated rows and null ids pass as they are.
-    Other columns are left out, and no rows give no rows. Nothing is shuffled.
+    A null or empty text has no ids, and no text or word is too long. Rows are independent, so
+    repeated rows and null ids pass as they are. Other columns are left out, and no rows give no
+    rows. Nothing is shuffled.
     """
 
     def encode(doc_ids: pa.Array, texts: pa.Array) -> Columns:

@@ -199,7 +199,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
 
     It gives the best alignment's ``points``, their share of the possible ones as ``score``, and the
     half-open range of its words, ``start_word`` and ``end_word``; of equal ones, the first. Case
-    and punctuation do not matter. Neither side needs to fit in memory.
+    and punctuation do not matter. Texts and items of any length are searched whole, and neither
+    side needs to fit in memory.
 
     Null texts, and items with fewer words than a seed, match nothing. Rows that share an id, or
     have none, are reported together. Other columns are ignored, and an empty side gives no rows.

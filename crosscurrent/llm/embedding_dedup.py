@@ -224,6 +224,9 @@ def near_duplicate_vectors(
     Rows with a null id or label, and vectors that are null, empty, zero or not finite throughout,
     link with nothing and are kept. Repeated rows link with each other, and rows that share an id
     share a component. Other columns are ignored, and an empty table gives an empty result.
+
+    Equal vectors are reduced to one, hashed, and screened by their signs. Tight clouds become
+    teams, and all other bucket mates are verified in tiles of ``block_rows``, so nothing is capped.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")

@@ -67,8 +67,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """Per row: ``doc_id``, ``n_words``, all ``matches`` and their share of the words as ``score``.
 
     A match gives its template's ``label`` and ``kind``, and the half-open range of its words,
-    counted from 0. Matches may overlap. Words are runs of ASCII letters, digits and any characters
-    beyond ASCII, with A-Z in lower case.
+    counted from 0. Matches may overlap, and may lie anywhere in a text of any length. Words are
+    runs of ASCII letters, digits and any characters beyond ASCII, with A-Z in lower case.
 
     A null or empty text has no words, no matches and a score of 0. Rows are independent, so
     repeated rows and null ids pass as they are. Other columns are left out, and no rows give no

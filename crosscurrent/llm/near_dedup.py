@@ -141,6 +141,7 @@ def near_duplicates(
     A component is named by, and keeps, the smallest id that links lead to. Words are split at white
     space, with A-Z in lower case. A null or blank text links with nothing. Rows that share an id
     count as one document. A row without an id links with nothing, has no component and is kept.
+    A text of any length is shingled whole. Other columns are left out, and no rows give no rows.
 
     Equal sets are reduced to one before any comparing. Then each set tries just two partners, which
     joins up a dense group of any size at linear cost (Holm et al., 2019). A second pass tries every
@@ -179,7 +180,10 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps. Of rows with equal id and text, one stays."""
+    """The rows, with all their columns, that ``near_duplicates`` keeps.
+
+    Of rows with equal id and text, one stays; for this, null ids are equal.
+    """
     by_id = near_duplicates(docs, scheme).groupBy("doc_id", "kept").count()
     affected = materialized(by_id.where("count > 1 OR NOT kept"))
 

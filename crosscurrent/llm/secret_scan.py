@@ -161,8 +161,9 @@ def scan_secrets(
     ``start`` from 0 and its ``length``, in characters. ``path`` names a column that says where each
     document came from.
 
-    A text without secrets, a null one included, comes back as it is. Rows are independent, so
-    repeated rows and null ids or paths pass. Other columns are left out, and no rows give no rows.
+    A text of any length is scanned whole. One without secrets, a null one included, comes back as
+    it is. Rows are independent, so repeated rows and null ids or paths pass. Other columns are left
+    out, and no rows give no rows.
     """
     scanned = _scanned(docs, forest, path).withColumn("secrets", _spans(cutoff))
     return scanned.select(

@@ -175,9 +175,9 @@ def remove_repeats(
     the first occurrence of a passage. About 40 bytes stay at each end of a removed passage, where
     its chunks take in the text around it. Spans are half-open ranges of UTF-8 bytes.
 
-    A null text comes back empty. Rows that share an id do not count against each other, and a row
-    without an id is compared only with itself. Other columns are left out, and no rows give no
-    rows.
+    A null text comes back empty, and a long one is chunked whole. Rows that share an id do not
+    count against each other, and a row without an id is compared only with itself. Other columns
+    are left out, and no rows give no rows.
     """
 
     def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:

@@ -244,7 +244,8 @@ def grade_documents(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5)
 
     A row is toxic above the ``cutoff``, and its grade is the median of the predicted ones. A null
     or empty text has no features, so its score is 0. Rows are independent, so repeated rows and
-    null ids pass as they are. Other columns are left out, and no rows give no rows.
+    null ids pass as they are. A long text is scored whole, by the mix of its words. Other columns
+    are left out, and no rows give no rows.
     """
     scored = id_and_text(docs).select("doc_id", model.score(F.col("text")).alias("score"))
     steps = list(zip(model.chances(F.col("score")), np.diff(model.grades, prepend=0).tolist()))

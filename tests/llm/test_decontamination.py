@@ -106,8 +106,7 @@ def test_odd_rows(spark):
     assert starts == {(None, 1): 0, (4, None): 0, (5, 1): 0, (6, 1): 150_000}
 
     kept = drop_contaminated(docs, items)
-    assert (
-        kept.columns, column(kept.orderBy("doc_id"), "doc_id")
-    ) == (docs.columns, [None, 1, 2, 3, 5])
+    assert kept.columns == docs.columns
+    assert column(kept.orderBy("doc_id"), "doc_id") == [None, 1, 2, 3, 5]
     assert records(find_leaks(docs, benchmark(spark, []))) == []
     assert records(find_leaks(documents(spark, []), items)) == []

@@ -26,9 +26,8 @@ def test_chains_stars_and_loose_links(spark, scattered):
         *((chance.randrange(3000, 3500), chance.randrange(3000, 3500)) for _ in range(260)),
     ]
     with work_tables() as keep:
-        found = connected_components(
-            keep(frame(spark, "a bigint, b bigint", links)), keep
-        ).collect()
+        table = keep(frame(spark, "a bigint, b bigint", links))
+        found = connected_components(table, keep).collect()
     assert sorted(found) == sorted(components_of(itertools.chain(*links), links).items())
 
 

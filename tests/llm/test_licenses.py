@@ -97,9 +97,7 @@ def test_the_query_finds_every_base_place(spark, samples, tmp_path):
             (place, label)
             for phrase, label in PHRASES.items()
             for place in range(len(parts))
-            if phrase.startswith(parts[place]) and parts[place:][
-                : phrase.count(" ") + 1
-            ] == phrase.split()
+            if " ".join(parts[place : place + phrase.count(" ") + 1]) == phrase
         ]
         wanted.append(
             {

@@ -58,13 +58,11 @@ def test_the_fit_recovers_weights_and_thresholds(drawn):
 
 
 def test_the_gradient_is_that_of_the_loss(drawn):
+    def loss_at(parameters):
+        return penalised_loss(parameters, *drawn, 5)[0]
+
     point = np.array([0.3, -0.2, 0.1, -0.5, 0.2, -0.1])
-    slopes = [
-        (
-            penalised_loss(point + step, *drawn, 5)[0] - penalised_loss(point - step, *drawn, 5)[0]
-        ) / 2e-6
-        for step in np.eye(6) * 1e-6
-    ]
+    slopes = [(loss_at(point + step) - loss_at(point - step)) / 2e-6 for step in np.eye(6) * 1e-6]
     assert penalised_loss(point, *drawn, 5)[1] == pytest.approx(slopes, rel=1e-4)
 
 
@@ -102,9 +100,8 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model, scattered):
 
 
 def test_the_sample_keeps_to_its_bounds(labelled):
-    assert [
-        len(each) for each in toxicity._sample(*labelled, Training(rows_per_grade=7))
-    ] == [7] * 4
+    tables = toxicity._sample(*labelled, Training(rows_per_grade=7))
+    assert list(map(len, tables)) == [7] * 4
     for table in toxicity._sample(*labelled, Training(features_per_grade=500)):
         assert 400 < sum(len(cell) // 4 for cell in column(table, "values")) <= 500
 
