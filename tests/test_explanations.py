@@ -98,9 +98,8 @@ def test_calls_run_in_several_tasks(spark, folder, query):
 
 
 def test_no_text_counts_as_generated_without_a_generator(spark, folder):
-    assert set(
-        column(explanations.explain_anomalies(spark, folder), "origin")
-    ) == {"fixed", "fallback"}
+    explained = explanations.explain_anomalies(spark, folder)
+    assert set(column(explained, "origin")) == {"fixed", "fallback"}
 
 
 def test_a_narration_states_the_models_probability(spark, folder):

@@ -72,16 +72,14 @@ def test_a_fit_can_be_bounded_and_its_settings_are_saved(spark, tmp_path, monkey
         GBTClassifier, "fit", lambda *call: sizes.append(call[1].count()) or fit(*call)
     )
     bounded = Boosting(trees=1, max_rows=100)
-    train_crash_model(
-        planted(spark, [0, 1] * 200), ["x"], boosting=bounded
-    ).save(spark, str(tmp_path))
+    model = train_crash_model(planted(spark, [0, 1] * 200), ["x"], boosting=bounded)
+    model.save(spark, str(tmp_path))
     assert (sizes, CrashModel.load(spark, str(tmp_path)).boosting) == ([100], bounded)
 
 
 def test_a_running_job_loads_each_version_once(spark, tmp_path):
-    followed, model = NewestModel(spark, str(tmp_path)), train_crash_model(
-        planted(spark, [0]), ["x"]
-    )
+    followed = NewestModel(spark, str(tmp_path))
+    model = train_crash_model(planted(spark, [0]), ["x"])
     assert followed.if_available() is None
     model.save(spark, str(tmp_path))
     first = followed.if_available()
@@ -112,15 +110,11 @@ def test_a_backtest_learns_only_from_labels_that_were_known(spark, folder, lake,
         area([r for r in found.values() if r["train_rows"]])
     )
 
-    upside_down = F.when(
-        F.col("metric_date") >= cutoffs[2], -1
-    ).otherwise(1) * F.col("market_return")
-    run_backtest(
-        metrics.withColumn("market_return", upside_down), cutoffs, lake.backtest, FEW_TREES
-    )
-    for key, row in keyed(
-        lake.backtest.read().where(F.col("cutoff_date") == cutoffs[1]), *DAY_KEY
-    ).items():
+    sign = F.when(F.col("metric_date") >= cutoffs[2], -1).otherwise(1)
+    other_future = metrics.withColumn("market_return", sign * F.col("market_return"))
+    run_backtest(other_future, cutoffs, lake.backtest, FEW_TREES)
+    quarter = lake.backtest.read().where(F.col("cutoff_date") == cutoffs[1])
+    for key, row in keyed(quarter, *DAY_KEY).items():
         assert row["crash_probability"] == found[key]["crash_probability"]
 
 

@@ -135,3 +135,9 @@ def test_series_with_a_gloomy_week_rank_as_riskier(spark, samples):
     rows = records(ranked.join(gold_rows(spark, folder), list(DAY_KEY)))
     assert len(rows) >= 100
     assert correlation(column(rows, "crash_probability"), column(rows, "sentiment_7day_avg")) < 0
+
+
+def test_a_backtest_beats_volatility(spark, folder):
+    rows = with_vix(models.backtest_crash_model(spark, folder), gold_rows(spark, folder))
+    assert len(rows) >= 1000
+    assert area(rows) >= area(rows, "vix") + 0.05

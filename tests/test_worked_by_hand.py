@@ -196,9 +196,8 @@ def test_the_two_labels_mark_different_days(answer):
 def test_a_live_lag_is_off_on_the_two_days_around_a_spike(answer):
     columns = "feature_name row_count differing_rows max_gap"
     found = answer("live_feature_skew", columns, daily_signals=TEN_DAYS)
-    assert {
-        ("prev_day_vix", 9, 2, 30.0), ("div_high_vix", 9, 0, 0.0), ("vix", 9, 0, 0.0)
-    } <= {*found}
+    for line in (("prev_day_vix", 9, 2, 30.0), ("div_high_vix", 9, 0, 0.0), ("vix", 9, 0, 0.0)):
+        assert line in found
 
 
 def test_the_worst_series_of_a_day_is_the_smaller_id_on_a_tie(answer):
