@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crosscurrent.functions.dates import utc_noon
 from crosscurrent.functions.numbers import to_decimal
 from crosscurrent.functions.text import struct_of
-from crosscurrent.lake.day_index import index_days
+from crosscurrent.lake.day_index import write_indexed
 from crosscurrent.lake.layout import Lake
 from crosscurrent.lake.table import Resolver
 from crosscurrent.operators.scoring import score_stored_days
@@ -50,15 +50,14 @@ def backfill_provenance() -> dict[str, Column]:
 
 
 def _merge(lake: Lake, rows: DataFrame, resolve: Resolver, *, bulk: bool = False) -> int:
-    index_days(lake, rows)
-    return lake.metrics.merge(storage_decimals(rows), resolve, bulk=bulk)
+    rows = storage_decimals(rows)
+    return write_indexed(lake, rows, lambda: lake.metrics.merge(rows, resolve, bulk=bulk))
 
 
 def import_stored_days(lake: Lake, stored_days: DataFrame) -> int:
     """Score the key-value table of days and add the days that the lake lacks."""
-    rows = score_stored_days(stored_days)
-    index_days(lake, rows)
-    return lake.metrics.insert_missing(storage_decimals(rows), bulk=True)
+    rows = storage_decimals(score_stored_days(stored_days))
+    return write_indexed(lake, rows, lambda: lake.metrics.insert_missing(rows, bulk=True))
 
 
 def insert_daily_metrics(lake: Lake, days: DataFrame) -> int:
