@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosscurrent.llm.frames import Columns, Keep, lookup, map_batches
+from crosscurrent.llm.frames import Columns, Keep, map_batches
+from crosscurrent.llm.joins import join_groups, lookup
 
 LINKS_PER_BLOCK = 500_000
 
@@ -45,11 +46,19 @@ def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         yield _solved(block)
 
 
-def relabel(frame: DataFrame, name: str, components: DataFrame) -> DataFrame:
-    """Replace each node in the column ``name`` by its component; other values stay."""
-    found = lookup(components.select(F.col("node").alias(name), F.col("component").alias("found")))
-    joined = frame.join(found, name, "left").withColumn(name, F.coalesce("found", name))
-    return joined.select(*frame.columns)
+def relabel(
+    frame: DataFrame, name: str, components: DataFrame, spread_by: str | None = None
+) -> DataFrame:
+    """Replace each node in the column ``name`` by its component; other values stay.
+
+    Where many rows may hold the same node, ``spread_by`` names a column that tells them apart.
+    """
+    found = components.select(F.col("node").alias(name), F.col("component").alias("found"))
+    if spread_by is None:
+        joined = frame.join(lookup(found), name, "left")
+    else:
+        joined = join_groups(frame, found, name, "left", spread_by=spread_by)
+    return joined.withColumn(name, F.coalesce("found", name)).select(*frame.columns)
 
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
@@ -71,4 +80,5 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     disputes = nodes.select(first.alias("a"), F.explode(others).alias("b"), "node")
     if disputes.count() == 0:
         return labels
-    return keep(relabel(labels, "component", connected_components(disputes, keep)))
+    settled = connected_components(disputes, keep)
+    return keep(relabel(labels, "component", settled, spread_by="node"))

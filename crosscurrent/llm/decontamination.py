@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from crosscurrent.llm.alignment import Scoring, smith_waterman
 from crosscurrent.llm.arrays import list_rows, lists, offsets_of, pack, ranges, unpack
-from crosscurrent.llm.frames import Columns, Keep, lookup, map_batches, map_texts, work_tables
+from crosscurrent.llm.frames import Columns, Keep, map_batches, map_texts, work_tables
+from crosscurrent.llm.joins import join_groups, lookup
 from crosscurrent.llm.words import folded_words, ngrams
 from crosscurrent.session import materialized
 
@@ -109,7 +110,7 @@ def _pieces(items: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _rare_seeds(docs: DataFrame, pieces: DataFrame, matching: Matching, keep: Keep) -> DataFrame:
-    """The ``gram`` and ``piece`` of each seed, by counts over the whole corpus.
+    """The ``gram`` and ``piece`` of each seed, chosen by its ``occurrences`` in the whole corpus.
 
     An item that has leaked widely makes its own n-grams frequent. So the half of a piece's n-grams
     with the rarest words are seeds in any case.
@@ -132,7 +133,7 @@ def _rare_seeds(docs: DataFrame, pieces: DataFrame, matching: Matching, keep: Ke
     counts = keep(counts.groupBy("term").agg(F.sum("count").alias("count")))
     count, is_word = F.coalesce("count", F.lit(0)), F.col("part") > 0
     grams = (
-        terms.join(lookup(counts), "term", "left")
+        join_groups(terms, counts, "term", "left", spread_by="piece")
         .repartition("piece")
         .groupBy("piece", "place", "gram")
         .agg(
@@ -143,7 +144,7 @@ def _rare_seeds(docs: DataFrame, pieces: DataFrame, matching: Matching, keep: Ke
     )
     is_rare = F.col("occurrences") <= max(matching.rare_count, matching.rare_rate * docs.count())
     seeds = grams.where((F.col("occurrences") > 0) & (is_rare | (F.col("rank") <= 0.5)))
-    return keep(seeds.select("gram", "piece").distinct())
+    return keep(seeds.select("gram", "piece", "occurrences").distinct())
 
 
 def _seeded_passages(docs: DataFrame, sieve: np.ndarray, matching: Matching) -> DataFrame:
@@ -172,6 +173,19 @@ def _seeded_passages(docs: DataFrame, sieve: np.ndarray, matching: Matching) ->
     return map_texts(docs, cut_passages, schema)
 
 
+def _candidates(docs: DataFrame, pieces: DataFrame, matching: Matching, keep: Keep) -> DataFrame:
+    """Each passage beside each piece that it shares a seed with, once."""
+    seeds, hits = _rare_seeds(docs, pieces, matching, keep), F.col("occurrences")
+    hits_per_piece = seeds.groupBy("piece").agg(F.sum(hits).alias("occurrences"))
+    pieces = keep(pieces.drop("grams").join(hits_per_piece, "piece"))
+    passages = _seeded_passages(docs, _sieve(seeds.select("gram")), matching)
+    passages = passages.withColumn("gram", F.explode(F.array_distinct("grams"))).drop("grams")
+    met = join_groups(passages, seeds, "gram", spread_by="doc_id", size=hits)
+    met = met.select("doc_id", "first_word", "words", "piece").distinct()
+    piece_bytes = 64 + 4 * matching.piece_words
+    return join_groups(met, pieces, "piece", spread_by="doc_id", size=hits, row_bytes=piece_bytes)
+
+
 def _aligned(candidates: DataFrame, scoring: Scoring) -> DataFrame:
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -206,16 +220,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     have none, are reported together. Other columns are ignored, and an empty side gives no rows.
     """
     with work_tables() as keep:
-        pieces = keep(_pieces(items, matching))
-        seeds = _rare_seeds(docs, pieces, matching, keep)
-        candidates = (
-            _seeded_passages(docs, _sieve(seeds.select("gram")), matching)
-            .withColumn("gram", F.explode(F.array_distinct("grams")))
-            .join(lookup(seeds), "gram")
-            .select("doc_id", "first_word", "words", "piece")
-            .distinct()
-            .join(lookup(pieces.drop("grams"), row_bytes=64 + 4 * matching.piece_words), "piece")
-        )
+        candidates = _candidates(docs, keep(_pieces(items, matching)), matching, keep)
         points, words = F.col("points"), F.col("piece_words")
         score = (points / (words * matching.scoring.match)).alias("score")
         found = F.struct(score, "points", "start_word", "end_word")
@@ -230,6 +235,8 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows, with all their columns, whose own text holds no item, whatever their id."""
-    by_text = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    leaked = lookup(find_leaks(by_text, items, matching).select("doc_id"))
-    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["doc_id"], "left_anti")
+    # The id is part of the key, so that the copies of one text do not meet in one task.
+    row_key = F.xxhash64(docs["doc_id"], docs["text"])
+    keyed = docs.select(row_key.alias("doc_id"), "text")
+    leaked = find_leaks(keyed, items, matching).select("doc_id")
+    return docs.join(lookup(leaked), row_key == leaked["doc_id"], "left_anti")

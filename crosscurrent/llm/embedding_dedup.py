@@ -19,7 +19,8 @@ from crosscurrent.llm.cross_polytope import (
     padded_width,
     unit_vectors,
 )
-from crosscurrent.llm.frames import Columns, Keep, lookup, map_batches, work_tables
+from crosscurrent.llm.frames import Columns, Keep, map_batches, work_tables
+from crosscurrent.llm.joins import join_groups, lookup
 from crosscurrent.llm.tiles import Tiles, all_tiles, in_shared_buckets, map_tiles, sample_tiles
 from crosscurrent.session import materialized
 
@@ -147,7 +148,7 @@ def _teams(suspects: DataFrame, threshold: float, keep: Keep) -> DataFrame:
     anchors = keep(crowds.where(F.col("crowd") >= _CROWD).join(anchors, "anchor"))
     longest = anchors.agg(F.max(F.size("centre"))).first()[0] or 0
     return (
-        places.join(lookup(anchors, row_bytes=64 + 8 * longest), "bucket")
+        join_groups(places, anchors, "bucket", spread_by="member", row_bytes=64 + 8 * longest)
         .where(_cosine("vector", "centre") >= math.sqrt((1 + threshold) / 2) + 1e-9)
         .groupBy("member")
         .agg(F.max_by("anchor", F.struct("crowd", "anchor")).alias("team"))
@@ -204,8 +205,9 @@ def _link_counts(teamed: DataFrame, found: DataFrame, keep: Keep) -> DataFrame:
     teams = teamed.groupBy("team").agg(
         F.min("vec_id").alias("captain"), (F.sum("copies") - 1).alias("team_mates")
     )
+    teams = keep(teams.where("team_mates > 0"))
     return (
-        teamed.join(lookup(keep(teams.where("team_mates > 0"))), "team", "left")
+        join_groups(teamed, teams, "team", "left", spread_by="member")
         .join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
         .selectExpr("digest", "captain", "zeroifnull(team_mates) + zeroifnull(links) AS n_links")
         .where("n_links > 0")
@@ -247,7 +249,8 @@ def near_duplicate_vectors(
         found = keep(_verified(tiled, threshold, schemes))
 
         per_vector = keep(_link_counts(_with_team(vectors, teams), found, keep))
-        placed = keep(rows.select("vec_id", "digest").join(lookup(per_vector), "digest", "left"))
+        ids = rows.select("vec_id", "digest")
+        placed = keep(join_groups(ids, per_vector, "digest", "left", spread_by="vec_id"))
         in_team = placed.select(F.col("captain").alias("a"), F.col("vec_id").alias("b"))
         links = keep(found.select("a", "b").union(in_team).where("a != b").distinct())
 

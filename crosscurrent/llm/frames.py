@@ -18,7 +18,6 @@ from crosscurrent.llm.arrays import portions
 from crosscurrent.session import staged
 
 SLICE_BYTES = 2**19
-BROADCAST_BYTES = 32 * 2**20
 
 # Work arrays grow with the rows as well as the bytes, so even an empty text counts as this long.
 _ROW_BYTES = 256
@@ -83,12 +82,3 @@ def work_tables() -> Iterator[Keep]:
     """A function that writes a frame to the shared folder, where it stays until the block ends."""
     with ExitStack() as tables:
         yield lambda frame: tables.enter_context(staged(frame))
-
-
-def lookup(table: DataFrame, row_bytes: int = 64) -> DataFrame:
-    """A written table as the side of a join: broadcast if it is counted small, else shuffled.
-
-    ``row_bytes`` bounds the size of a row. As the table is read from files, a shuffled join with it
-    has the plain shape in which adaptive execution splits a hot key.
-    """
-    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table

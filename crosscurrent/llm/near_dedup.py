@@ -17,11 +17,11 @@ from crosscurrent.llm.frames import (
     Columns,
     Keep,
     id_and_text,
-    lookup,
     map_batches,
     map_texts,
     work_tables,
 )
+from crosscurrent.llm.joins import join_groups, lookup
 from crosscurrent.llm.minhash import MinHash, parities, shingle_sets
 from crosscurrent.llm.tiles import Tiles, all_tiles, in_shared_buckets, map_tiles, sample_tiles
 from crosscurrent.llm.words import gram_hash
@@ -52,6 +52,18 @@ def sketch_documents(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     return map_texts(docs, sketch, schema)
 
 
+def _distinct_sets(sketches: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Each set once, under its smallest id as ``member``, and the links from that id to copies."""
+    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    alike = (F.first(name).alias(name) for name in sketches.drop("doc_id", "digest").columns)
+    holders = F.min("doc_id").alias("member"), F.count("*").alias("holders")
+    sets = keep(linkable.groupBy("digest").agg(*holders, *alike))
+    repeated = sets.where("holders > 1").select("digest", "holders", F.col("member").alias("a"))
+    ids = linkable.select("digest", F.col("doc_id").alias("b"))
+    copies = join_groups(ids, repeated, "digest", spread_by="b", size=F.col("holders"))
+    return sets, copies.where("a != b").select("a", "b").distinct()
+
+
 def _suspects(sets: DataFrame, keep: Keep) -> DataFrame:
     """The sets that share a band with another, with those ``buckets`` and their sizes."""
     shared = in_shared_buckets(sets.select("member", F.explode("bands").alias("bucket")), keep)
@@ -149,17 +161,7 @@ def near_duplicates(
     """
     with work_tables() as keep:
         sketches = keep(sketch_documents(docs, scheme))
-        linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        alike = (F.first(name).alias(name) for name in sketches.drop("doc_id", "digest").columns)
-        sets = keep(linkable.groupBy("digest").agg(F.min("doc_id").alias("member"), *alike))
-        copies = (
-            linkable.select("digest", F.col("doc_id").alias("b"))
-            .join(sets.select("digest", F.col("member").alias("a")), "digest")
-            .where("a != b")
-            .select("a", "b")
-            .distinct()
-        )
-
+        sets, copies = _distinct_sets(sketches, keep)
         suspects = _suspects(sets, keep).withColumn("team", F.col("member"))
         wanted = lookup(suspects.select(F.col("member").alias("doc_id")))
         texts = keep(id_and_text(docs).join(wanted, "doc_id", "left_semi").distinct())
@@ -175,7 +177,8 @@ def near_duplicates(
         merged = connected_components(keep(between_teams), keep)
 
         rows = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-        rows = relabel(relabel(rows, "component_id", teams), "component_id", merged)
+        rows = relabel(rows, "component_id", teams)
+        rows = relabel(rows, "component_id", merged, spread_by="doc_id")
         return materialized(rows.withColumn("kept", F.expr("doc_id <=> component_id")))
 
 

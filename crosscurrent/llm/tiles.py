@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosscurrent.llm.arrays import owners, portions, ranges
-from crosscurrent.llm.frames import Columns, Keep, lookup, map_batches
+from crosscurrent.llm.frames import Columns, Keep, map_batches
+from crosscurrent.llm.joins import join_groups
 
 _ALONE, _LEFT, _RIGHT = range(3)
 _PAIRS_AT_ONCE = 2**15
@@ -51,7 +52,8 @@ class Tiles(NamedTuple):
 def in_shared_buckets(members: DataFrame, keep: Keep) -> DataFrame:
     """The rows whose ``bucket`` holds others too, with their number as ``bucket_size``."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    return members.join(lookup(keep(sizes.where("bucket_size > 1"))), "bucket")
+    shared = keep(sizes.where("bucket_size > 1"))
+    return join_groups(members, shared, "bucket", spread_by="member", size=F.col("bucket_size"))
 
 
 def _block_among(count: Column) -> Column:
@@ -84,7 +86,8 @@ def all_tiles(members: DataFrame, block_rows: int, keep: Keep) -> DataFrame:
         )
         .where("outsiders > 0")
     )
-    full = F.col("insiders") + F.col("outsiders") > block_rows
+    size = F.col("insiders") + F.col("outsiders")
+    full = size > block_rows
     outer_blocks = F.ceil(F.col("outsiders") / block_rows)
     inner_blocks = F.when(full, F.ceil(F.col("insiders") / block_rows)).otherwise(0)
     inside = full & (F.col("team") == F.col("main_team"))
@@ -94,7 +97,7 @@ def all_tiles(members: DataFrame, block_rows: int, keep: Keep) -> DataFrame:
 
     own, other = F.col("own_block"), F.col("other_block")
     return (
-        members.join(lookup(plans), "bucket")
+        join_groups(members, plans, "bucket", spread_by="member", size=size)
         .withColumn("own_block", block)
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), met_blocks - 1)))
         .select(

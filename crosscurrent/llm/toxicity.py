@@ -16,12 +16,12 @@ from crosscurrent.llm.arrays import hash_ranges, mix, owners, pack, portions, un
 from crosscurrent.llm.frames import (
     Columns,
     id_and_text,
-    lookup,
     map_texts,
     text_slices,
     whole_text,
     work_tables,
 )
+from crosscurrent.llm.joins import lookup
 from crosscurrent.llm.ordinal import Design, SparseRows, fit_ordinal
 from crosscurrent.llm.words import folded_words
 from crosscurrent.session import materialized

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from crosscurrent import files
 from crosscurrent.functions.frames import require_columns
-from crosscurrent.llm.frames import Columns, lookup, map_batches, text_slices
+from crosscurrent.llm.frames import Columns, map_batches, text_slices
+from crosscurrent.llm.joins import join_groups, salted_join
 from crosscurrent.llm.warc_format import (
     Compression,
     Record,
@@ -28,6 +30,18 @@ RECORD_COLUMNS = """page_id bigint, url string, record_id string, record_type st
 
 _BATCH_BYTES = 4 * 2**20
 _HEADER_BYTES = 512
+_RENAMES_AT_ONCE = 32
+
+
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files of the text writer, which fixes their suffix, that of archives."""
+
+    def rename(name: str) -> None:
+        files.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")
+
+    written = [name for name in files.names_in(spark, folder) if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, written))
 
 
 def write_warc(
@@ -67,22 +81,27 @@ def write_warc(
             # The text writer copies a cell's bytes and adds the line feed that ends the archive.
             yield {"archive": [archive[:-1]]}
 
+    # Short payloads are never revisited. Keys of their own keep the many empty ones apart.
+    is_long = F.length("payload") >= min_revisit_bytes
+    own_key = F.xxhash64("page_id", "url").cast("string")
+    rows = rows.withColumn("shared", F.when(is_long, F.col("digest")).otherwise(own_key))
     repeated = (
-        rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
+        rows.where(is_long)
+        .groupBy("shared")
         .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    with staged(repeated.drop("copies")) as originals:
-        marked = rows.join(lookup(originals, row_bytes=192), "digest", "left")
+    with staged(repeated) as originals:
+        copies = F.col("copies")
+        marked = join_groups(
+            rows, originals, "shared", "left", spread_by="page_id", size=copies, row_bytes=192
+        )
         marked = marked.withColumn("original", F.nullif("original", "page_id"))
+        marked = marked.drop("shared", "copies")
         archives = map_batches(marked, write_archives, "archive binary")
         as_text = archives.select(F.col("archive").cast("string"))
         as_text.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
-    spark = pages.sparkSession
-    for name in files.names_in(spark, folder):
-        if name.endswith(".txt"):
-            files.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")
+    _name_archives(pages.sparkSession, folder)
 
 
 def _row(record: Record, path: str) -> dict:
@@ -128,7 +147,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, *names: str) -> DataFrame:
     """Give each revisit the columns ``names`` of its response, and that page's id as ``refers_to``.
 
-    They are null where the response is missing. ``records`` is read three times, so write it first.
+    They are null where the response is missing. ``records`` is read four times, so write it first.
     """
     is_revisit = F.col("record_type") == "revisit"
     responses = records.where(~is_revisit)
@@ -136,5 +155,6 @@ def resolve_revisits(records: DataFrame, *names: str) -> DataFrame:
         F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *names
     )
     targets = materialized(targets.dropDuplicates(["refers_to_record"]))
-    revisits = records.where(is_revisit).drop(*names).join(targets, "refers_to_record", "left")
+    revisits = records.where(is_revisit).drop(*names)
+    revisits = salted_join(revisits, targets, "refers_to_record", "left", spread_by="record_id")
     return responses.unionByName(revisits, allowMissingColumns=True)

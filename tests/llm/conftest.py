@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from crosscurrent.llm import frames
+from crosscurrent.llm import joins
 from crosscurrent.llm.bpe import DEFAULT_FILE, BpeTokenizer
 from tests.llm.corpus import SCATTERED
 from tests.support import settings
@@ -18,8 +18,9 @@ from tests.support import settings
 
 @pytest.fixture
 def scattered(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Run as on a large input: over many partitions, and with every lookup shuffled."""
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    """Run as on a large input: over many partitions, with lookups shuffled and keys salted."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 8)
     with settings(spark, SCATTERED):
         yield
 
