@@ -21,7 +21,7 @@ from crosscurrent.llm.frames import (
     map_texts,
     work_tables,
 )
-from crosscurrent.llm.joins import join_groups, lookup
+from crosscurrent.llm.joins import join_groups, lookup, salted_join
 from crosscurrent.llm.minhash import MinHash, parities, shingle_sets
 from crosscurrent.llm.tiles import Tiles, all_tiles, in_shared_buckets, map_tiles, sample_tiles
 from crosscurrent.llm.words import gram_hash
@@ -121,7 +121,17 @@ def _remaining_pairs(members: DataFrame, scheme: MinHash, block_rows: int, keep:
     return map_tiles(all_tiles(members, block_rows, keep), propose, "a bigint, b bigint")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+def _with_texts(pairs: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
+    """Each distinct pair with its ``text_a`` and ``text_b``.
+
+    A text at the edge of a large group is paired with every member, so either id may be hot.
+    """
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    with_one = salted_join(keep(ordered.distinct()), texts.toDF("b", "text_b"), "b", spread_by="a")
+    return salted_join(with_one, texts.toDF("a", "text_a"), "a", spread_by="b")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: MinHash, keep: Keep) -> DataFrame:
     """The distinct pairs whose whole shingle sets reach the threshold."""
 
     def sets_of(some_texts: pa.Array) -> list[np.ndarray]:
@@ -140,9 +150,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame
                 held = list(map(similar, sets_of(part["text_a"]), sets_of(part["text_b"])))
                 yield {"a": part["a"].filter(held), "b": part["b"].filter(held)}
 
-    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    both = ordered.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-    return map_batches(both, confirm, "a bigint, b bigint")
+    return map_batches(_with_texts(pairs, texts, keep), confirm, "a bigint, b bigint")
 
 
 def near_duplicates(
@@ -169,10 +177,11 @@ def near_duplicates(
         def in_buckets(frame: DataFrame) -> DataFrame:
             return frame.select("*", F.inline("buckets")).drop("buckets")
 
-        sampled = _confirmed(_sampled_pairs(in_buckets(suspects), scheme), texts, scheme)
+        sampled = _confirmed(_sampled_pairs(in_buckets(suspects), scheme), texts, scheme, keep)
         teams = connected_components(keep(copies.unionByName(sampled)), keep)
         members = in_buckets(relabel(suspects, "team", teams))
-        bridges = _confirmed(_remaining_pairs(members, scheme, block_rows, keep), texts, scheme)
+        remaining = _remaining_pairs(members, scheme, block_rows, keep)
+        bridges = _confirmed(remaining, texts, scheme, keep)
         between_teams = relabel(relabel(bridges, "a", teams), "b", teams).distinct()
         merged = connected_components(keep(between_teams), keep)
 
