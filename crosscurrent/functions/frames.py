@@ -25,6 +25,17 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*keys, "winner.*")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salts: int = 64) -> DataFrame:
+    """A left join on a ``key`` that any share of the ``rows`` may have in common, or lack.
+
+    The rows of each key are dealt over ``salts`` by the hash of their values, so a task that is run
+    again deals them alike. ``table`` is copied once per salt, and should therefore be narrow.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
+
+
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
     """Raise a ``ValueError`` that names every column that ``frame`` lacks."""
     present = set(frame.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
@@ -15,9 +16,10 @@ from crosscurrent.operators.assembly import attach_news
 from crosscurrent.plans import alignment, detection, evaluation, features, history, news, polls
 from crosscurrent.plans.inputs import gold_rows
 from crosscurrent.session import materialized, shared_folder, staged
+from crosscurrent.sources.archives import NEWS_FILE, latest_archive
 from crosscurrent.sources.tables import Sources
 from crosscurrent.streaming.news import stream_sentiment
-from tests.support import land, settings
+from tests.support import column, land, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -93,18 +95,22 @@ def test_documents_are_only_shuffled_if_their_files_leave_cores_idle(
     assert shuffled == [True, True, True, False]
 
 
-def test_a_hot_archive_is_shared_by_several_tasks(spark, sources, archives, plan_of):
-    hot_url = F.when(F.col("id") % 3 > 0, archives[0]["archive_url"]).otherwise(F.hex("id"))
-    readings = spark.range(0, 60_000, 1, 8).withColumn("archive_url", hot_url)
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, NO_BROADCAST | small_limits):
-        ticks = attach_news(readings, sources.read("news_archives"))
-        assert ticks.toArrow().num_rows == 60_000
-    assert "skew=true" in plan_of(ticks)
+@pytest.mark.parametrize("join", [attach_news, latest_archive])
+@pytest.mark.parametrize("names_one", [True, False])
+def test_a_hot_or_missing_archive_is_shared_by_all_tasks(spark, sources, archives, join, names_one):
+    common = F.lit(archives[0]["archive_url"] if names_one else None)
+    url = F.when(F.col("id") % 3 > 0, common).otherwise(F.concat(F.hex("id"), F.lit(NEWS_FILE)))
+    readings = spark.range(0, 60_000, 1, 8).select(
+        F.col("id").alias("poll_id"),
+        url.alias("archive_url"),
+        F.concat(F.lit("1 checksum "), url).alias("manifest_text"),
+    )
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    with settings(spark, NO_BROADCAST | unaided):
+        joined = join(readings, sources.read("news_archives"))
+        per_task = Counter(column(joined.withColumn("task", F.spark_partition_id()), "task"))
+    assert per_task.total() == 60_000
+    assert max(per_task.values()) < 15_000
 
 
 def test_a_batch_of_totals_is_checked_against_its_own_rows_only(sources, lake, plan_of):
