@@ -19,6 +19,7 @@ from crosscurrent.llm.arrays import lists, offsets_of, pack, portions, ranges, u
 from crosscurrent.llm.bpe_automaton import MergeAutomaton
 from crosscurrent.llm.bpe_splitting import BYTE_LETTERS, letters_to_bytes, split_texts
 from crosscurrent.llm.frames import Columns, map_batches, map_texts
+from crosscurrent.llm.memory import returning_memory
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -60,6 +61,7 @@ class BpeTokenizer(NamedTuple):
     separator: bytes
 
     @classmethod
+    @returning_memory()
     def from_file(cls, path: str | Path | None = None) -> BpeTokenizer:
         """Compile a ``tokenizers`` JSON file, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
         path = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
