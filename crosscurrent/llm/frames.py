@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from crosscurrent.functions.frames import require_columns
 from crosscurrent.llm.arrays import portions
+from crosscurrent.llm.memory import Sweeper
 from crosscurrent.session import staged
 
 SLICE_BYTES = 2**19
@@ -79,6 +80,16 @@ def map_texts(
 
 @contextmanager
 def work_tables() -> Iterator[Keep]:
-    """A function that writes a frame to the shared folder, where it stays until the block ends."""
+    """A function that writes a frame to the shared folder, where it stays until the block ends.
+
+    The shuffles and broadcasts behind a written table are swept away as the work goes on.
+    """
+    sweeper = Sweeper()
     with ExitStack() as tables:
-        yield lambda frame: tables.enter_context(staged(frame))
+
+        def keep(frame: DataFrame) -> DataFrame:
+            table = tables.enter_context(staged(frame))
+            sweeper.sweep(frame.sparkSession)
+            return table
+
+        yield keep

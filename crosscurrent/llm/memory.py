@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 
 @contextmanager
@@ -22,3 +24,21 @@ def returning_memory() -> Iterator[None]:
         gc.collect()
         pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
+
+
+class Sweeper:
+    """Lets Spark drop the shuffle files and broadcasts that no plan refers to any more.
+
+    Spark learns of them only from a garbage collection in the session's JVM, which it asks for
+    every half hour. A collection pauses scheduling, so there is at most one per ``seconds``.
+    """
+
+    def __init__(self, seconds: float = 5.0) -> None:
+        self._seconds, self._last = seconds, time.monotonic()
+
+    def sweep(self, spark: SparkSession) -> None:
+        """Collect now, if it is due."""
+        if time.monotonic() - self._last >= self._seconds:
+            gc.collect()
+            spark._jvm.System.gc()
+            self._last = time.monotonic()
