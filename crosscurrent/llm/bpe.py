@@ -61,7 +61,7 @@ class BpeTokenizer(NamedTuple):
     separator: bytes
 
     @classmethod
-    @returning_memory()
+    @returning_memory
     def from_file(cls, path: str | Path | None = None) -> BpeTokenizer:
         """Compile a ``tokenizers`` JSON file, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
         path = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)

@@ -4,26 +4,30 @@ from __future__ import annotations
 
 import gc
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import wraps
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
 
-@contextmanager
-def returning_memory() -> Iterator[None]:
-    """After a block or a decorated function, hand what it has freed back to the operating system.
+def returning_memory(step: Callable[..., Any]) -> Callable[..., Any]:
+    """Make ``step`` hand what it has freed back to the operating system when it ends.
 
     Python, NumPy and Arrow each allocate in their own way, and none can reuse what another keeps
     in reserve. Without this, the peaks of successive steps would add up.
     """
-    try:
-        yield
-    finally:
+
+    @wraps(step)
+    def tidy_step(*args: Any, **kwargs: Any) -> Any:
+        result = step(*args, **kwargs)
         gc.collect()
         pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
+        return result
+
+    return tidy_step
 
 
 class Sweeper:

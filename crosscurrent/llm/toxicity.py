@@ -131,7 +131,7 @@ def _within_bounds(rows: DataFrame, training: Training) -> pa.Table | None:
     return rows.where(F.col("lot") <= sizes[count - 1].lot).orderBy("lot").limit(count).toArrow()
 
 
-@returning_memory()
+@returning_memory
 def _sample(docs: DataFrame, grades: DataFrame, training: Training) -> list[pa.Table]:
     """The features of the bounded sample: one table for each grade that has documents."""
     with work_tables() as keep:
@@ -166,7 +166,7 @@ def _blocks(tables: Sequence[pa.Table]) -> list[SparseRows]:
     return blocks
 
 
-@returning_memory()
+@returning_memory
 def _fit_weights(tables: Sequence[pa.Table], training: Training, part: float = 1.0) -> np.ndarray:
     """Weights from one table per grade, in which every grade counts alike.
 
@@ -209,7 +209,7 @@ def _held_out_scores(tables: Sequence[pa.Table], training: Training) -> np.ndarr
     return np.concatenate(scores)
 
 
-@returning_memory()
+@returning_memory
 def train_severity(
     docs: DataFrame, grades: DataFrame, training: Training = Training()
 ) -> SeverityModel:
