@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_WORD_CELLS = 2**12
+
 
 class Scoring(NamedTuple):
     """The points for an equal word, and the costs of a replaced one and of a skipped one."""
@@ -23,6 +25,29 @@ def _padded(codes: np.ndarray, offsets: np.ndarray, filler: int) -> np.ndarray:
     return np.ascontiguousarray(matrix.T)
 
 
+def score_bounds(
+    queries: tuple[np.ndarray, np.ndarray],
+    targets: tuple[np.ndarray, np.ndarray],
+    scoring: Scoring = Scoring(),
+) -> np.ndarray:
+    """Per pair, a score that ``smith_waterman`` cannot exceed, in time linear in its words.
+
+    At best, a word is a match if the other side holds it anywhere, and otherwise costs the cheaper
+    penalty. Words that share a cell count as equal, which can only raise the bound.
+    """
+
+    def best_stretch(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        pairs = np.arange(own.shape[1])
+        held = np.zeros((len(pairs), _WORD_CELLS), bool)
+        held[pairs, other & _WORD_CELLS - 1] = True
+        shared = held[pairs, own & _WORD_CELLS - 1] & (own >= 0)
+        totals = np.where(shared, scoring.match, -min(scoring.mismatch, scoring.gap)).cumsum(axis=0)
+        return (totals - np.minimum.accumulate(np.minimum(totals, 0))).max(axis=0)
+
+    query, target = _padded(*queries, filler=-2), _padded(*targets, filler=-1)
+    return np.minimum(best_stretch(query, target), best_stretch(target, query))
+
+
 def smith_waterman(
     queries: tuple[np.ndarray, np.ndarray],
     targets: tuple[np.ndarray, np.ndarray],

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosscurrent.llm.alignment import Scoring, smith_waterman
-from crosscurrent.llm.arrays import list_rows, lists, offsets_of, pack, ranges, unpack
+from crosscurrent.llm.alignment import Scoring, score_bounds, smith_waterman
+from crosscurrent.llm.arrays import lists, offsets_of, pack, ranges, unpack
 from crosscurrent.llm.frames import Columns, Keep, map_batches, map_texts, work_tables
 from crosscurrent.llm.joins import join_groups, lookup
 from crosscurrent.llm.words import folded_words, ngrams
@@ -28,8 +28,8 @@ class Matching:
     An alignment must earn ``min_share`` of the item's points, but never less than ``least_words``
     equal words would, unless the item is shorter. The points of ``enough_words`` always suffice.
 
-    Items are aligned in overlapping pieces of ``piece_words``, around their n-grams of
-    ``seed_words`` that are rare: found at most ``rare_count`` times, or ``rare_rate`` per document.
+    Items are aligned in overlapping pieces of ``piece_words``, around every run of ``seed_words``
+    that they share with a document, however common it is.
     """
 
     min_share: float = 0.5
@@ -37,8 +37,6 @@ class Matching:
     enough_words: int = 13
     piece_words: int = 80
     seed_words: int = 3
-    rare_count: int = 20
-    rare_rate: float = 1e-4
     scoring: Scoring = Scoring()
 
     def needed_points(self, words: Column) -> Column:
@@ -85,7 +83,7 @@ def _word_codes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 
 
 def _pieces(items: DataFrame, matching: Matching) -> DataFrame:
-    """Per piece of an item, its words and its ``grams``: each one's hash, then its words'."""
+    """Per piece of an item, its words and the hashes of its ``grams``."""
     size, stride = matching.seed_words, matching.piece_words // 2
 
     def cut_items(ids: pa.Array, texts: pa.Array) -> Columns:
@@ -97,54 +95,35 @@ def _pieces(items: DataFrame, matching: Matching) -> DataFrame:
         starts = words.offsets[item] + np.minimum(ranges(0 * pieces, pieces) * stride, slack[item])
         lengths = (counts - slack)[item]
         grams, offsets = ngrams(hashes[ranges(starts, lengths)], offsets_of(lengths), size)
-        parts = hashes[ranges(starts, lengths - size + 1)[:, None] + np.arange(size)]
         return {
             "item_id": ids.take(item),
             "item_words": _word_codes(hashes, starts, lengths),
-            "grams": lists(list_rows(np.column_stack([grams, parts]).view(np.int64)), offsets),
+            "grams": lists(grams.view(np.int64), offsets),
         }
 
-    schema = "item_id bigint, item_words binary, grams array<array<bigint>>"
+    schema = "item_id bigint, item_words binary, grams array<bigint>"
     cut = map_texts(items.select(F.col("item_id").alias("doc_id"), "text"), cut_items, schema)
     return cut.withColumn("piece", F.monotonically_increasing_id())
 
 
-def _rare_seeds(docs: DataFrame, pieces: DataFrame, matching: Matching, keep: Keep) -> DataFrame:
-    """The ``gram`` and ``piece`` of each seed, chosen by its ``occurrences`` in the whole corpus.
+def _seeds(docs: DataFrame, pieces: DataFrame, matching: Matching, keep: Keep) -> DataFrame:
+    """Each ``gram`` of a ``piece`` that the corpus holds, with its ``occurrences`` there.
 
-    An item that has leaked widely makes its own n-grams frequent. So the half of a piece's n-grams
-    with the rarest words are seeds in any case.
+    An item that has leaked widely makes its own n-grams frequent, so no count rules a seed out.
+    The counts tell the joins which keys to salt.
     """
-    terms = (
-        pieces.select("piece", F.posexplode("grams").alias("place", "terms"))
-        .withColumn("gram", F.col("terms")[0])
-        .select("piece", "place", "gram", F.posexplode("terms").alias("part", "term"))
-    )
-    sieve = _sieve(terms.select("term"))
-
-    def count_terms(_: pa.Array, texts: pa.Array) -> Columns:
+    grams = pieces.select("piece", F.explode(F.array_distinct("grams")).alias("gram"))
+    sieve = _sieve(grams.select("gram"))
+
+    def count_grams(_: pa.Array, texts: pa.Array) -> Columns:
         words = folded_words(texts)
-        hashes = words.hashes()
-        hashes = np.append(hashes, ngrams(hashes, words.offsets, matching.seed_words)[0])
+        hashes = ngrams(words.hashes(), words.offsets, matching.seed_words)[0]
         found, counts = np.unique(hashes[_sifted(hashes, sieve)], return_counts=True)
-        return {"term": found.view(np.int64), "count": counts}
-
-    counts = map_texts(docs, count_terms, "term bigint, count bigint")
-    counts = keep(counts.groupBy("term").agg(F.sum("count").alias("count")))
-    count, is_word = F.coalesce("count", F.lit(0)), F.col("part") > 0
-    grams = (
-        join_groups(terms, counts, "term", "left", spread_by="piece")
-        .repartition("piece")
-        .groupBy("piece", "place", "gram")
-        .agg(
-            F.max(F.when(~is_word, count)).alias("occurrences"),
-            F.sum(F.when(is_word, F.floor(F.log1p(count) * 1000))).alias("plainness"),
-        )
-        .withColumn("rank", F.percent_rank().over(Window.partitionBy("piece").orderBy("plainness")))
-    )
-    is_rare = F.col("occurrences") <= max(matching.rare_count, matching.rare_rate * docs.count())
-    seeds = grams.where((F.col("occurrences") > 0) & (is_rare | (F.col("rank") <= 0.5)))
-    return keep(seeds.select("gram", "piece", "occurrences").distinct())
+        return {"gram": found.view(np.int64), "count": counts}
+
+    counts = map_texts(docs, count_grams, "gram bigint, count bigint")
+    counts = keep(counts.groupBy("gram").agg(F.sum("count").alias("occurrences")))
+    return keep(join_groups(grams, counts, "gram", spread_by="piece"))
 
 
 def _seeded_passages(docs: DataFrame, sieve: np.ndarray, matching: Matching) -> DataFrame:
@@ -173,17 +152,37 @@ def _seeded_passages(docs: DataFrame, sieve: np.ndarray, matching: Matching) ->
     return map_texts(docs, cut_passages, schema)
 
 
+def _promising(pairs: DataFrame, matching: Matching) -> DataFrame:
+    """The pairs whose shared words could earn the points of a copy. No copy is lost here."""
+    columns = ["doc_id", "first_word", "words", "item_id", "item_words"]
+
+    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for first in range(0, len(batch), _PAIRS_AT_ONCE):
+                part = batch.slice(first, _PAIRS_AT_ONCE)
+                pieces = unpack(part["item_words"], np.uint32)
+                passages = unpack(part["words"], np.uint32)
+                bounds = score_bounds(pieces, passages, matching.scoring)
+                part = part.filter(bounds >= part["needed"].to_numpy())
+                yield {name: part[name] for name in columns}
+
+    needed = matching.needed_points(F.length("item_words") / 4).alias("needed")
+    schema = "doc_id bigint, first_word bigint, words binary, item_id bigint, item_words binary"
+    return map_batches(pairs.select(*columns, needed), screen, schema)
+
+
 def _candidates(docs: DataFrame, pieces: DataFrame, matching: Matching, keep: Keep) -> DataFrame:
-    """Each passage beside each piece that it shares a seed with, once."""
-    seeds, hits = _rare_seeds(docs, pieces, matching, keep), F.col("occurrences")
+    """Each passage beside each piece that it shares a seed with and may be a copy of, once."""
+    seeds, hits = _seeds(docs, pieces, matching, keep), F.col("occurrences")
     hits_per_piece = seeds.groupBy("piece").agg(F.sum(hits).alias("occurrences"))
     pieces = keep(pieces.drop("grams").join(hits_per_piece, "piece"))
     passages = _seeded_passages(docs, _sieve(seeds.select("gram")), matching)
     passages = passages.withColumn("gram", F.explode(F.array_distinct("grams"))).drop("grams")
     met = join_groups(passages, seeds, "gram", spread_by="doc_id", size=hits)
-    met = met.select("doc_id", "first_word", "words", "piece").distinct()
+    met = met.select("doc_id", "first_word", "words", "piece")
     piece_bytes = 64 + 4 * matching.piece_words
-    return join_groups(met, pieces, "piece", spread_by="doc_id", size=hits, row_bytes=piece_bytes)
+    pairs = join_groups(met, pieces, "piece", spread_by="doc_id", size=hits, row_bytes=piece_bytes)
+    return _promising(pairs, matching).distinct()
 
 
 def _aligned(candidates: DataFrame, scoring: Scoring) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from crosscurrent.llm import decontamination, queries
-from crosscurrent.llm.alignment import smith_waterman
+from crosscurrent.llm.alignment import Scoring, score_bounds, smith_waterman
 from crosscurrent.llm.arrays import offsets_of
 from crosscurrent.llm.decontamination import drop_contaminated, find_leaks
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
@@ -41,6 +41,14 @@ def test_alignment_equals_the_plain_recurrence():
         )
 
 
+def test_no_alignment_exceeds_its_bound():
+    chance = random.Random(2)
+    sides = [[chance.choices(range(25), k=chance.randint(1, 40)) for _ in range(500)] for _ in "qt"]
+    flat = [(np.concatenate(side), offsets_of(list(map(len, side)))) for side in sides]
+    for scoring in (Scoring(), Scoring(3, 4, 1), Scoring(3, 1, 4)):
+        assert (score_bounds(*flat, scoring) >= smith_waterman(*flat, scoring)[0]).all()
+
+
 def test_edited_copies_are_found_and_scraps_are_not(spark, scattered):
     item, long = words("item", 40), words("long", 700)
     copies = {
@@ -76,6 +84,19 @@ def test_stock_phrases_seed_nothing_but_a_widespread_leak_is_found(spark, monkey
     assert sorted(column(found, "doc_id")) == sorted(set(aligned)) == list(range(0, 300, 3))
 
 
+def test_an_excerpt_is_found_however_many_documents_hold_it(spark, scattered):
+    item, other = words("item", 50), words("other", 50)
+    reworded = [word if n % 4 else "changed" for n, word in enumerate(other[10:30])]
+    excerpts = [" ".join(item[20:35]), " ".join(reworded), ""]
+    rows = {n: f"{prose(n, 40)} {excerpts[n % 3]} {prose(-n - 1, 9)}" for n in range(300)}
+    # One whole copy makes the n-grams that the rewording broke the rarest of their item.
+    docs = documents(spark, rows | {300: " ".join(other)})
+    items = benchmark(spark, [(0, " ".join(item)), (1, " ".join(other))])
+    found = keyed(find_leaks(docs, items), "doc_id", "item_id")
+    assert found.keys() == {(n, n % 3) for n in rows if n % 3 < 2} | {(300, 1)}
+    assert sorted(column(drop_contaminated(docs, items), "doc_id")) == list(range(2, 300, 3))
+
+
 def test_the_query_finds_every_shared_run_of_thirteen_words(spark, samples):
     def runs(table, key, size):
         for row in pq.read_table(samples / f"sf0.01/{table}.parquet").to_pylist():
