@@ -5,15 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]++-----END [A-Z ]{0,20}PRIVATE KEY-----"
-_TOKENS = {
-    "web token": r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
-    "quoted value": r"""(?<=["'])(?<=[=:] ?.)[^\s"']{8,}+(?=["'])""",
-    "bare value": r"""(?<=\w=)[^\s"'&;,<>=]{8,}+={0,2}""",
-    "password in a url": r"(?<=\w:)[^\s:@/]{6,}+(?=@)",
-    "long run": r"[\w+/-]{16,}+={0,2}",
-}
-CANDIDATE = rf"{_PRIVATE_KEY}|(?<![\w+/-])(?:{'|'.join(_TOKENS.values())})"
 CONTEXT_CHARS = 48
 
 # Words of identifiers and placeholders. Random strings hold next to none of them.
@@ -37,6 +28,32 @@ def _any_of(words: list[str]) -> str:
     return f"(?:{'|'.join(sorted(words, key=len, reverse=True))})"
 
 
+_SECRET_NAME = rf"(?i:{_any_of(SECRET_WORDS)}s?)"
+_PADDING = rf"[ \t]{{0,{CONTEXT_CHARS}}}"
+# Looking back for a name is slow, so a look at the nearest characters comes first.
+_AFTER_SECRET_NAME = (
+    rf"""(?<=[=:>]|[=:> \t][ \t])(?<={_SECRET_NAME}["']?{_PADDING}(?::=|=>|[=:]){_PADDING})"""
+    rf"|(?<=[ \t])(?<={_SECRET_NAME}(?: is:?)?[ \t])"
+)
+# A value must not swallow a url or the next setting, whose own secrets would then go unseen.
+_URL_OR_SETTING = rf"[\w+.:-]*?(?:://|{_SECRET_NAME}:)"
+_END_OF_VALUE = r"""[&;,]\w++=|[.,;:)\]}`]{1,4}+(?![^\s"'<>])"""
+
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]++-----END [A-Z ]{0,20}PRIVATE KEY-----"
+_TOKENS = {
+    "web token": r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+    "quoted value": r"""(?<=["'])(?<=[=:] ?.)[^\s"']{8,}+(?=["'])""",
+    "bare value": r"""(?<=\w=)[^\s"'&;,<>=]{8,}+={0,2}""",
+    "password in a url": r"(?<=\w:)[^\s:@/]{6,}+(?=@)",
+    "named value": (
+        rf"(?=[^\s(\[{{`]\S{{7}})(?:{_AFTER_SECRET_NAME})(?!{_URL_OR_SETTING})"
+        rf"""(?:(?!{_END_OF_VALUE})[^\s"'<>=]){{8,}}+={{0,2}}"""
+    ),
+    "long run": r"[\w+/-]{16,}+={0,2}",
+}
+CANDIDATE = rf"{_PRIVATE_KEY}|(?<![\w+/-])(?:{'|'.join(_TOKENS.values())})"
+
+
 def features(value: Column, before: Column, after: Column, path: Column) -> dict[str, Column]:
     """The features of a candidate ``value`` between two stretches of text. Nulls count as empty."""
     value, path = F.coalesce(value, F.lit("")), F.coalesce(path, F.lit(""))
