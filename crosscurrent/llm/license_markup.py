@@ -2,7 +2,7 @@
 
 ``<<beginOptional>> ... <<endOptional>>`` encloses wording that may be absent, and may nest.
 ``<<var;name="...";original="...";match="...">>`` is a replaceable region: if ``match`` lists plain
-alternatives between ``|``, one of them must stand there, and otherwise any few words may.
+alternatives between ``|``, one of them must stand there, and otherwise any number of words may.
 All other wording is mandatory. Case, punctuation and line breaks never matter.
 """
 
@@ -10,18 +10,15 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from crosscurrent.llm.words import ASCII_NON_ALPHANUMERIC
 
-# A free region takes this many words, or twice as many as its original if that is more.
-FREE_WORDS = 16
-
 _TAG = re.compile(r"<<(.*?)>>", re.DOTALL)
 _ATTRIBUTE = re.compile(r'(\w+)="(.*?)"', re.DOTALL)
 _PLAIN_ALTERNATIVES = re.compile(r"[\w\s|]+")
-_ANY_WORD = ""
 
 
 def words_of(text: str) -> list[str]:
@@ -33,10 +30,12 @@ def words_of(text: str) -> list[str]:
 class WordAutomaton:
     """States in a row. A word leads to the next state, and a skip leads further for free.
 
-    Sets of states are bit masks, so a step moves all open readings of a text at once.
+    Sets of states are bit masks, so a step moves all open readings of a text at once. The states
+    in ``loops`` are free regions: they stay open on any word.
     """
 
     last: int = 0
+    loops: int = 0
     takers: dict[str, int] = field(default_factory=lambda: defaultdict(int))
     skips: dict[int, int] = field(default_factory=lambda: defaultdict(int))
 
@@ -91,23 +90,20 @@ class WordAutomaton:
         return junction
 
     def _add_replaceable(self, attributes: dict[str, str]) -> None:
-        exits = []
         if _PLAIN_ALTERNATIVES.fullmatch(attributes.get("match", "")):
-            entry = self._add_dead_end()
+            entry, exits = self._add_dead_end(), []
             for alternative in attributes["match"].split("|"):
                 self._add_skip(entry)
                 self._add_words(words_of(alternative))
                 exits.append(self._add_dead_end())
+            for source in exits:
+                self._add_skip(source)
         else:
-            for _ in range(max(FREE_WORDS, 2 * len(words_of(attributes.get("original", ""))))):
-                exits.append(self.last)
-                self._add_words([_ANY_WORD])
-        for source in exits:
-            self._add_skip(source)
+            self.loops |= 1 << self._add_junction()
 
     def step(self, states: int, word: str | None) -> int:
         """The states after ``word``; None stands for a word that no template holds."""
-        pending = (states & (self.takers.get(word, 0) | self.takers.get(_ANY_WORD, 0))) << 1
+        pending = ((states & self.takers.get(word, 0)) << 1) | (states & self.loops)
         reached = 0
         while pending:
             lowest = pending & -pending
@@ -125,3 +121,26 @@ class WordAutomaton:
             if not states:
                 break
         return 0
+
+    def find(self, words: Sequence[str | None], starts: Sequence[int]) -> Iterator[tuple[int, int]]:
+        """The half-open ranges of the shortest matches from the ascending ``starts``.
+
+        Of matches that end together only the innermost counts, so an unfinished licence does not
+        claim the text up to a later one. Readings in equal states are merged for the same reason,
+        which keeps the time linear however many of them stay open.
+        """
+        readings = {}
+        for start, stop in pairwise([*starts, len(words)]):
+            readings[1] = start
+            for place in range(start, stop):
+                moved, ended = {}, []
+                for states, begun in readings.items():
+                    states = self.step(states, words[place])
+                    if states >> self.last:
+                        ended.append(begun)
+                    elif states:
+                        moved[states] = max(begun, moved.get(states, 0))
+                if ended:
+                    yield max(ended), place + 1
+                if not (readings := moved):
+                    break

@@ -24,17 +24,18 @@ class _Scanner:
 
     def __init__(self, templates: Sequence[Template]) -> None:
         automata = [WordAutomaton.compile(template.markup) for template in templates]
-        known = sorted({word for automaton in automata for word in automaton.takers if word})
+        known = sorted({word for automaton in automata for word in automaton.takers})
         hashes = split_words(pa.array(known, pa.string()), ASCII_NON_ALPHANUMERIC).hashes()
         self.hashes = np.append(np.sort(hashes), np.uint64(2**64 - 1))
-        self.vocabulary = [*(known[place] for place in np.argsort(hashes)), None]
+        self.vocabulary = np.array([*(known[place] for place in np.argsort(hashes)), None], object)
+        self.templates, self.automata = templates, automata
 
         self.opens = np.zeros((len(self.vocabulary),) * 2, bool)
         self.by_first_word = defaultdict(list)
-        for template, automaton in zip(templates, automata):
+        for index, automaton in enumerate(automata):
             for first, word in enumerate(self.vocabulary):
                 if states := automaton.step(1, word):
-                    self.by_first_word[first].append((template, automaton))
+                    self.by_first_word[first].append(index)
                     goes_on = [automaton.step(states, second) > 0 for second in self.vocabulary]
                     self.opens[first] |= np.array(goes_on) | bool(automaton.match([word]))
 
@@ -44,20 +45,32 @@ class _Scanner:
         places = np.searchsorted(self.hashes, hashes)
         return np.where(self.hashes[places] == hashes, places, len(self.vocabulary) - 1)
 
+    def _matches(self, numbers: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int]]:
+        """The start, the template's index and the end of each match in one text, in that order."""
+        words, openings = self.vocabulary[numbers], defaultdict(list)
+        for start in starts.tolist():
+            for index in self.by_first_word[numbers[start]]:
+                openings[index].append(start)
+        return sorted(
+            (start, index, end)
+            for index, places in openings.items()
+            for start, end in self.automata[index].find(words, places)
+        )
+
     def scan(self, ids: pa.Array, texts: pa.Array) -> Columns:
         words = split_words(texts, ASCII_NON_ALPHANUMERIC)
         numbers = self._numbers(words)
         starts = np.flatnonzero(self.opens[numbers, np.roll(numbers, -1)])
-        rows = np.searchsorted(words.offsets, starts, side="right") - 1
-        matches, covered, covered_to = [[] for _ in texts], np.zeros(len(texts)), 0
-        for start, row in zip(starts.tolist(), rows.tolist()):
-            first, end = words.offsets[row : row + 2].tolist()
-            for template, automaton in self.by_first_word[numbers[start]]:
-                if length := automaton.match(self.vocabulary[n] for n in numbers[start:end]):
-                    place = start - first
-                    matches[row].append((template.label, template.kind, place, place + length))
-                    covered[row] += max(start + length - max(start, covered_to), 0)
-                    covered_to = max(covered_to, start + length)
+        bounds = np.searchsorted(starts, words.offsets)
+        matches, covered = [[] for _ in texts], np.zeros(len(texts))
+        for row in np.flatnonzero(np.diff(bounds)).tolist():
+            first, last = words.offsets[row : row + 2].tolist()
+            places, covered_to = starts[bounds[row] : bounds[row + 1]] - first, 0
+            for start, index, end in self._matches(numbers[first:last], places):
+                template = self.templates[index]
+                matches[row].append((template.label, template.kind, start, end))
+                covered[row] += max(end - max(start, covered_to), 0)
+                covered_to = max(covered_to, end)
         counts = np.diff(words.offsets)
         score = covered / np.maximum(counts, 1)
         return {"doc_id": ids, "n_words": counts, "score": score, "matches": matches}

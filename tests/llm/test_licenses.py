@@ -48,7 +48,8 @@ def labels_found(spark, texts):
         ("You may use make use of the work of Ada for tea", False),
         ("You may the work of Ada for tea", False),
         ("You may use the work of Ada for coffee", False),
-        (f"You may use the work of {'Ada ' * 17} for tea", False),
+        (f"You may use the work of {'Ada ' * 17} for tea", True),
+        (f"You may use the work of {'Ada ' * 17} for coffee", False),
     ],
 )
 def test_only_optional_and_replaceable_regions_may_differ(text, accepted):
@@ -77,6 +78,21 @@ def test_a_licence_may_change_its_holder_but_not_its_terms(spark):
     assert not any(labels_found(spark, [re.sub(r"In\s+no\s", "In any ", text) for text in texts]))
 
 
+@pytest.mark.parametrize("count", [17, 5000])
+def test_holders_may_take_any_number_of_words(spark, count):
+    texts = [filled_in(template.markup) for template in TEXTS]
+    renamed = [text.replace("the authors or copyright holders", prose(1, count)) for text in texts]
+    assert labels_found(spark, renamed) == [{template.label} for template in TEXTS]
+
+
+def test_unfinished_licences_do_not_claim_the_text_up_to_a_later_one(spark):
+    # The last word of this licence is replaceable, and a match ends at the last mandatory one.
+    whole = words_of(filled_in(TEXTS[0].markup))[:-1]
+    lead = [*whole[:-5], *whole[:30] * 3000]
+    [matches] = column(scan_licenses(documents(spark, {1: " ".join(lead + whole)})), "matches")
+    assert [(match["start"], match["end"]) for match in matches] == [(len(lead), len(lead + whole))]
+
+
 def test_the_query_finds_every_base_place(spark, samples, tmp_path):
     texts = [
         *column(pq.read_table(samples / "sf0.01/documents.parquet"), "text"),
