@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosscurrent.lake.anomalies import tick_events
+from crosscurrent.lake import table
+from crosscurrent.lake.anomalies import tick_events, with_stored_explanation
 from crosscurrent.operators.assembly import attach_news
 from crosscurrent.plans import alignment, detection, evaluation, features, history, news, polls
 from crosscurrent.plans.inputs import gold_rows
@@ -119,6 +120,16 @@ def test_a_batch_of_totals_is_checked_against_its_own_rows_only(sources, lake, p
     assert "EqualNullSafe(batch_id,1)" in plan_of(lake.article_totals.missing(next_batch))
 
 
+def test_keyed_writes_never_broadcast_their_keys(spark, lake, plan_of, monkeypatch):
+    day = F.lit(date(2024, 1, 5)).alias("metric_date")
+    lake.events.append(spark.range(1000).select(F.col("id").alias("series_id"), day))
+    events = materialized(lake.events.read().drop("explanation"))
+    joins = [lake.events.missing(events), with_stored_explanation(lake, events)]
+    monkeypatch.setattr(table, "staged", lambda winners: joins.append(winners) or staged(winners))
+    assert lake.events.merge(events, lambda stored, incoming: incoming) == 1000
+    assert ["Broadcast" in plan_of(join) for join in joins] == [False] * 3
+
+
 def test_event_ids_stay_distinct_within_one_crowded_second(spark):
     ticks = spark.range(500_000).select(
         F.col("id").alias("tick_id"),
