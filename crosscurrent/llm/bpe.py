@@ -23,8 +23,6 @@ from crosscurrent.llm.memory import returning_memory
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# Each distinct word of a slice is encoded once, so larger slices trade memory for less work.
-_SLICE_BYTES = 3 * 2**20
 _TOKENS_AT_ONCE = 2**20
 
 
@@ -141,7 +139,7 @@ def encode_documents(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
         ids, offsets = tokenizer.encode(texts)
         return {"doc_id": doc_ids, "n_tokens": np.diff(offsets), "ids": lists(ids, offsets)}
 
-    return map_texts(docs, encode, "doc_id bigint, n_tokens bigint, ids array<int>", _SLICE_BYTES)
+    return map_texts(docs, encode, "doc_id bigint, n_tokens bigint, ids array<int>")
 
 
 def count_tokens(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -150,7 +148,7 @@ def count_tokens(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     def count(doc_ids: pa.Array, texts: pa.Array) -> Columns:
         return {"doc_id": doc_ids, "n_tokens": np.diff(tokenizer.encode(texts)[1])}
 
-    return map_texts(docs, count, "doc_id bigint, n_tokens bigint", _SLICE_BYTES)
+    return map_texts(docs, count, "doc_id bigint, n_tokens bigint")
 
 
 def decode_documents(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -189,4 +187,4 @@ def round_trip(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
         }
 
     schema = "doc_id bigint, n_tokens bigint, packed_ids binary, decoded binary"
-    return _as_text(map_texts(docs, encode_and_decode, schema, _SLICE_BYTES), "decoded")
+    return _as_text(map_texts(docs, encode_and_decode, schema), "decoded")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from crosscurrent.functions.frames import require_columns
 from crosscurrent.llm.arrays import portions
-from crosscurrent.llm.memory import Sweeper
+from crosscurrent.llm.memory import Sweeper, return_memory
 from crosscurrent.session import staged
 
 SLICE_BYTES = 2**19
@@ -56,6 +56,8 @@ def map_batches(
             yield pa.RecordBatch.from_pydict(columns, types)
             # Arrow's allocator would hold on to freed buffers, beside those that NumPy's holds.
             pa.default_memory_pool().release_unused()
+        # Spark keeps idle workers, and what they hold in reserve counts against the executor.
+        return_memory()
 
     typed.__name__ = compute.__name__
     return frame.mapInArrow(typed, declared)

@@ -12,19 +12,24 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 
-def returning_memory(step: Callable[..., Any]) -> Callable[..., Any]:
-    """Make ``step`` hand what it has freed back to the operating system when it ends.
+def return_memory() -> None:
+    """Hand what this process has freed back to the operating system.
 
     Python, NumPy and Arrow each allocate in their own way, and none can reuse what another keeps
     in reserve. Without this, the peaks of successive steps would add up.
     """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def returning_memory(step: Callable[..., Any]) -> Callable[..., Any]:
+    """Make ``step`` collect its garbage and ``return_memory`` when it ends."""
 
     @wraps(step)
     def tidy_step(*args: Any, **kwargs: Any) -> Any:
         result = step(*args, **kwargs)
         gc.collect()
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        return_memory()
         return result
 
     return tidy_step

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import json
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,12 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from crosscurrent.llm import bpe_automaton, queries
+from crosscurrent.llm import bpe_automaton, frames, queries
 from crosscurrent.llm.arrays import offsets_of
 from crosscurrent.llm.bpe import (
     DEFAULT_FILE,
     BpeTokenizer,
+    count_tokens,
     decode_documents,
     encode_documents,
     round_trip,
@@ -114,6 +116,26 @@ def test_odd_rows(spark, tokenizer, library_tokenizer):
     assert round_trip(documents(spark, []), tokenizer).isEmpty()
 
 
+@pytest.mark.parametrize("operator", [round_trip, encode_documents, count_tokens])
+def test_a_large_batch_needs_little_work_space(spark, tokenizer, monkeypatch, operator):
+    seen = {}
+
+    def traced(rows, compute, schema):
+        batches = rows.toArrow().combine_chunks().to_batches()
+        tracemalloc.start()
+        try:
+            seen["rows"] = sum(len(columns["doc_id"]) for columns in compute(batches))
+            seen["peak"] = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        return frame(spark, schema, [])
+
+    monkeypatch.setattr(frames, "map_batches", traced)
+    operator(documents(spark, dict.fromkeys(range(2000), prose(1, 300))), tokenizer)
+    assert seen["rows"] == 2000
+    assert seen["peak"] < 16 * 2**20
+
+
 def test_invalid_bytes_are_read_as_the_replacement_character(spark, tokenizer, library_tokenizer):
     # The text is damaged on purpose.
     docs = spark.sql("SELECT 1 AS doc_id, cast(X'61FF62' AS string) AS text")
