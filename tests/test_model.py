@@ -11,6 +11,7 @@ from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from crosscurrent.jobs import backtest
 from crosscurrent.jobs.backtest import run_backtest
 from crosscurrent.operators.features import GOLD_FEATURES
 from crosscurrent.operators.model import (
@@ -118,6 +119,25 @@ def test_a_backtest_learns_only_from_labels_that_were_known(spark, folder, lake,
         assert row["crash_probability"] == found[key]["crash_probability"]
 
 
+def test_backtest_fits_take_turns_when_memory_is_short(spark, folder, lake, monkeypatch):
+    cutoffs, metrics = [date(2023, 7, 1), date(2023, 10, 1)], stored_metrics(spark, folder)
+    run_backtest(metrics, cutoffs, lake.backtest, FEW_TREES)
+    at_once = records(lake.backtest.read())
+    events, fit = [], GBTClassifier.fit
+
+    def watched(*call):
+        events.append("start")
+        ensemble = fit(*call)
+        events.append("end")
+        return ensemble
+
+    monkeypatch.setattr(GBTClassifier, "fit", watched)
+    monkeypatch.setattr(backtest, "cache_capacity", lambda _: 1000)
+    run_backtest(metrics, cutoffs, lake.backtest, FEW_TREES)
+    assert events == ["start", "end"] * 2
+    assert_same_rows(lake.backtest.read(), at_once)
+
+
 def test_rare_crashes_weigh_as_much_as_all_normal_rows(spark):
     rows = planted(spark, [int(n % 10 == 0) for n in range(2000)]).withColumn("x", F.lit(1.0))
     model = train_crash_model(rows, ["x"], boosting=FEW_TREES)
