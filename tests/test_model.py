@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from crosscurrent.jobs import backtest
@@ -78,6 +80,18 @@ def test_a_fit_can_be_bounded_and_its_settings_are_saved(spark, tmp_path, monkey
     assert (sizes, CrashModel.load(spark, str(tmp_path)).boosting) == ([100], bounded)
 
 
+def test_answers_equal_the_saved_pipelines_without_running_its_assembler(spark, monkeypatch):
+    rows = planted(spark, [0] * 50 + [1] * 50).withColumn("odd", F.col("series_id") % 2 == 1)
+    gaps = rows.withColumn("x", F.when(F.col("x") > 5, F.col("x")).when(F.col("odd"), math.nan))
+    with monkeypatch.context() as patch:
+        patch.setattr(VectorAssembler, "transform", lambda *_: pytest.fail("The assembler ran"))
+        model = train_crash_model(rows, ["odd", "x"], boosting=FEW_TREES)
+        found = model.predict(gaps)
+    answer = vector_to_array(F.col("probability"))[1].alias("crash_probability")
+    wanted = model.pipeline.transform(gaps).select("series_id", answer)
+    assert_same_rows(found.select(*wanted.columns), wanted)
+
+
 def test_a_running_job_loads_each_version_once(spark, tmp_path):
     followed = NewestModel(spark, str(tmp_path))
     model = train_crash_model(planted(spark, [0]), ["x"])
