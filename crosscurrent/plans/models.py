@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.frames import latest_per_key
@@ -29,6 +29,9 @@ from crosscurrent.sources.tables import Sources
 # The starts of the quarters that have at least half a year of stored days before them.
 BACKTEST_CUTOFFS = (date(2023, 7, 1), date(2023, 10, 1), date(2024, 1, 1))
 
+# All that a fit reads of a gold row.
+_EXAMPLE = (*DAY_KEY, *GOLD_FEATURES, "did_crash")
+
 
 def _fit_by_class(spark: SparkSession, folder: str, boosting: Boosting) -> CrashModel:
     """The model that the training job fits, without that job's exports and reports."""
@@ -140,8 +143,12 @@ def predict_latest_day(
 
     The model learns only from days whose label has seen its whole horizon.
     """
-    gold = materialized(gold_candidates(stored_metrics(spark, folder)).where(is_complete()))
+    complete = gold_candidates(stored_metrics(spark, folder)).where(is_complete())
+    gold = materialized(complete.select(*_EXAMPLE, "horizon_rows"))
     model = train_crash_model(gold.where(has_full_horizon()), boosting=boosting)
-    newest = latest_per_key(gold, ["series_id"], ["metric_date"])
+    # Dropping the older days by rank is cheaper than passing their features through an aggregate.
+    recency = F.rank().over(Window.partitionBy("series_id").orderBy(F.desc("metric_date")))
+    last_days = gold.withColumn("recency", recency).where(F.col("recency") == 1)
+    newest = latest_per_key(last_days, ["series_id"], ["metric_date"])
     risks = prediction_bands(model.predict(newest)).select(*DAY_KEY, "anomaly_score", *PREDICTION)
     return number_rows(risks, [F.desc("crash_probability"), "series_id"], "risk_rank")

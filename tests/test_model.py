@@ -268,6 +268,15 @@ def test_series_are_ranked_by_their_newest_day(spark, folder, expected):
     assert column(ranked, "risk_rank") == list(range(1, len(ranked) + 1))
 
 
+def test_older_days_are_dropped_before_whole_rows_are_compared(spark, folder, monkeypatch):
+    sizes, latest = [], models.latest_per_key
+    monkeypatch.setattr(
+        models, "latest_per_key", lambda *call: sizes.append(call[0].count()) or latest(*call)
+    )
+    ranked = models.predict_latest_day(spark, folder, Boosting(trees=1))
+    assert sizes == [ranked.count()]
+
+
 def test_equal_signals_get_equal_answers(spark, folder, expected, scored_polls):
     ticks = keyed(models.predict_crash(spark, folder, FEW_TREES), "tick_id")
     polls = keyed(streams.run_live(spark, folder, FEW_TREES), "poll_id")
