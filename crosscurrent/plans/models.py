@@ -35,7 +35,7 @@ _EXAMPLE = (*DAY_KEY, *GOLD_FEATURES, "did_crash")
 
 def _fit_by_class(spark: SparkSession, folder: str, boosting: Boosting) -> CrashModel:
     """The model that the training job fits, without that job's exports and reports."""
-    with staged(gold_rows(spark, folder)) as gold:
+    with staged(gold_rows(spark, folder).select(*_EXAMPLE)) as gold:
         return train_crash_model(stratified_split(gold).where(is_train()), boosting=boosting)
 
 

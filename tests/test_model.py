@@ -258,6 +258,13 @@ def test_feature_importance_lists_the_features_in_order(spark, folder):
     assert column(rows, "feature_name") == list(GOLD_FEATURES)
 
 
+def test_a_fit_by_class_stores_only_keys_features_and_labels(spark, folder, monkeypatch):
+    stored, staged = [], models.staged
+    monkeypatch.setattr(models, "staged", lambda rows: stored.append(rows.columns) or staged(rows))
+    models.feature_importance(spark, folder, Boosting(trees=1))
+    assert stored == [[*DAY_KEY, *GOLD_FEATURES, "did_crash"]]
+
+
 def test_series_are_ranked_by_their_newest_day(spark, folder, expected):
     gold = sorted(records(expected("run_gold_etl")), key=lambda row: row["metric_date"])
     newest = list({row["series_id"]: row for row in gold}.values())
