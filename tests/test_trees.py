@@ -10,7 +10,9 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from crosscurrent.operators.model import Boosting, train_crash_model
+from crosscurrent.operators.features import live_feature_vector
+from crosscurrent.operators.model import Boosting, CrashModel, predict_crash, train_crash_model
+from crosscurrent.operators.scoring import detect_anomalies
 from crosscurrent.operators.trees import read_trees
 from tests.support import assert_same_rows, frame, keyed, records, settings
 
@@ -71,3 +73,20 @@ def test_a_split_that_cannot_be_read_is_refused(model, monkeypatch):
     monkeypatch.setattr(GBTClassificationModel, "toDebugString", text)
     with pytest.raises(ValueError, match="Could read"):
         read_trees(model.ensemble)
+
+
+def test_a_loaded_model_scores_ticks_in_one_pass_of_batches(spark, tmp_path, monkeypatch):
+    draw = random.Random(2)
+    signals = [(n, draw.gauss(-0.3, 0.3), draw.gauss(), draw.uniform(10, 45)) for n in range(500)]
+    schema = "tick_id bigint, sentiment double, market_return double, vix double"
+    ticks = detect_anomalies(frame(spark, schema, signals))
+    vectors = live_feature_vector(ticks)
+    labelled = vectors.withColumn("did_crash", F.col("vix") - 9 * F.col("market_return") > 35)
+    trained = train_crash_model(labelled, key=["tick_id"], boosting=Boosting(trees=3))
+    trained.save(spark, str(tmp_path))
+    wanted = row_by_row(trained, vectors, "tick_id")
+
+    forbid_row_by_row(monkeypatch)
+    found = predict_crash(ticks, CrashModel.load(spark, str(tmp_path)))
+    assert_same_rows(found.select("tick_id", "crash_probability"), wanted)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
